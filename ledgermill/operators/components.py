@@ -1,0 +1,65 @@
+"""Connected components by repeated contraction.
+
+In each pass, tasks join up whatever is connected within one Arrow batch of edges, every node moves to the best
+leader that any batch found for it, and the edges are redrawn between leaders. Leaders are chosen by a hash that
+changes with the pass, so even one long chain shrinks by a steady share each time: the passes grow with the
+logarithm of a component's size, and no task ever holds more than a batch.
+"""
+
+from collections.abc import Iterator
+from itertools import count
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgermill.operators.skew import skew_join
+from ledgermill.scratch import materialize
+
+
+def _leaders_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find over each batch, on nodes given as (lot, name). The node of least lot leads its set."""
+
+    def leader(node: tuple) -> tuple:
+        while (above := parents.setdefault(node, node)) != node:
+            parents[node], node = parents[above], above
+        return node
+
+    for batch in batches:
+        parents = {}
+        for left_lot, left, right_lot, right in zip(*batch.to_pydict().values()):
+            first, second = sorted([leader((left_lot, left)), leader((right_lot, right))])
+            parents[second] = first
+        rows = [(node[1], *leader(node)) for node in parents]
+        row_type = pa.struct([("node", batch.schema[1].type), ("lot", pa.int64()), ("leader", batch.schema[1].type)])
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+
+def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    node_type = edges.schema["left"].dataType.simpleString()
+    both_ways = edges.union(edges.select("right", "left")).hint("rebalance", "left").sortWithinPartitions("left")
+    drawn = both_ways.select(F.xxhash64("left", F.lit(seed)), "left", F.xxhash64("right", F.lit(seed)), "right")
+    offers = drawn.mapInArrow(_leaders_within_batches, f"node {node_type}, lot bigint, leader {node_type}")
+    return offers.groupBy("node").agg(F.min(F.struct("lot", "leader"))["leader"].alias("leader"))
+
+
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    for end in ("left", "right"):
+        edges = skew_join(edges, leaders.toDF(end, "leader"), [end]).drop(end).withColumnRenamed("leader", end)
+    between = edges.where(F.col("left") != F.col("right"))
+    return between.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each `node` in the two columns of `edges`, with a `leader` that exactly the nodes of its component share."""
+    edges, passes = materialize(edges.toDF("left", "right")), []
+    for seed in count():
+        passes.append(materialize(_choose_leaders(edges, seed)))
+        edges = materialize(_contract(edges, passes[-1]))
+        if edges.isEmpty():
+            break
+    components = passes.pop()
+    for leaders in reversed(passes):
+        moved = skew_join(leaders, components.toDF("leader", "final"), ["leader"], "left")
+        components = moved.select("node", F.coalesce("final", "leader").alias("leader"))
+    return components
