@@ -1,0 +1,41 @@
+"""Upserts and deletes on plain Parquet, at a cost that follows the change and not the table."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ledgermill.operators.skew import skew_join
+from ledgermill.sinks.store import Draft, Version
+
+# A change with this column set to true removes its key.
+DELETED = "_deleted"
+_VERSION = "_version"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per key. Changes are appended, and a reader takes the newest row of each key."""
+
+    name: str
+    keys: tuple[str, ...]
+
+    def upsert(self, draft: Draft, changes: DataFrame) -> None:
+        """Apply at most one change per key and transaction. Applying a change again has no effect."""
+        marked = changes if DELETED in changes.columns else changes.withColumn(DELETED, F.lit(False))
+        draft.append(self.name, marked.withColumn(_VERSION, F.lit(draft.number)), compact=self._newest)
+
+    def read(self, version: Version, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that agree with a row of `matching`.
+
+        `matching` is applied before the history is merged, so its columns must never change for a key.
+        """
+        rows = version.read(self.name)
+        if matching is not None:
+            rows = skew_join(rows, matching.distinct(), matching.columns, "left_semi").select(*rows.columns)
+        current = self._newest(rows) if len(version.paths(self.name)) > 1 else rows.where(~F.col(DELETED))
+        return current.drop(DELETED, _VERSION)
+
+    def _newest(self, history: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
+        return history.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col(DELETED)).drop("_age")
