@@ -4,6 +4,7 @@ Filings are rarely well-formed XML, so `xpath` fails on them, and no regular exp
 The standard library's forgiving tokenizer finds the raw elements; cleaning and typing them is left to Spark.
 """
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 from html.parser import HTMLParser
@@ -28,6 +29,9 @@ ATTRIBUTE_COLUMNS = {
 # HTML elements that have no content and no end tag.
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# Python refuses to convert thousands of digits. Eight tell as well as any more that an entity is out of range.
+_ENDLESS_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 _ELEMENTS_TYPE = pa.list_(pa.struct([(name, pa.string()) for name in ("tag", "text", *ATTRIBUTE_COLUMNS.values())]))
 
 
@@ -91,7 +95,7 @@ def inline_elements(html: Column, tags: Sequence[str]) -> Column:
 
     def elements_of(page: str | None) -> list[dict]:
         collector = _ElementCollector(tags)
-        collector.feed(page or "")
+        collector.feed(_ENDLESS_ENTITY.sub(r"&#\1", page or ""))
         collector.close()
         return collector.elements
 

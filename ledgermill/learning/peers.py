@@ -37,7 +37,8 @@ def nearest_peers(gold: GoldTables, peers: int = 5) -> DataFrame:
 def peer_clusters(gold: GoldTables, clusters: int = 6) -> DataFrame:
     """Each company's profile and its k-means peer group, numbered from 0."""
     profiles = materialize(company_profiles(gold))
-    if profiles.isEmpty():
+    # MLlib's k-means needs two different points.
+    if len(profiles.select(*PROFILE_BOUNDS).distinct().take(2)) < 2:
         return profiles.withColumn("cluster", F.lit(0))
     vectors = VectorAssembler(inputCols=list(PROFILE_BOUNDS), outputCol="features").transform(profiles)
     model = KMeans(k=clusters, maxIter=100, seed=0, predictionCol="cluster").fit(vectors)

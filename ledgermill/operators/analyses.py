@@ -22,9 +22,12 @@ AVERAGED = {"revenue": "cash_rows", "net_income": "cash_rows", "operating_cash_f
 SUMS = tuple(f"{metric}_{part}" for metric in AVERAGED for part in ("sum", "count"))
 
 
+def _metrics_of(statements: DataFrame) -> list[str]:
+    return [name for name in statements.columns if name in METRICS]
+
+
 def _figures(statements: DataFrame, id_name: str = "statement_id") -> DataFrame:
-    metrics = [name for name in statements.columns if name in METRICS]
-    return statements.select(F.col("id").alias(id_name), "document_id", *finite_columns(*metrics))
+    return statements.select(F.col("id").alias(id_name), "document_id", *finite_columns(*_metrics_of(statements)))
 
 
 def document_headers(documents: DataFrame) -> DataFrame:
@@ -33,7 +36,8 @@ def document_headers(documents: DataFrame) -> DataFrame:
 
 def join_documents(statements: DataFrame, documents: DataFrame) -> DataFrame:
     """Each statement that has a document, with that document's headers. Non-finite metrics become null."""
-    return skew_join(_figures(statements), document_headers(documents), ["document_id"])
+    joined = skew_join(_figures(statements), document_headers(documents), ["document_id"])
+    return joined.select("document_id", "statement_id", *HEADERS, *_metrics_of(statements))
 
 
 def join_income_cash(gold: GoldTables) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.markup import ATTRIBUTE_COLUMNS, inline_elements
+from ledgermill.functions.markup import inline_elements
 from ledgermill.functions.numbers import finite, finite_columns, is_finite, parse_number, to_millions
 from ledgermill.functions.replies import NULL_HEADER
 from ledgermill.functions.text import ascii_lower, attribute_or_default, strip_text
@@ -24,10 +24,9 @@ def extract_elements(html_filings: DataFrame, tags: Sequence[str] = FACT_TAGS, k
     With `keep_untagged`, a file without elements leaves one row of nulls.
     """
     explode = F.posexplode_outer if keep_untagged else F.posexplode
-    pages = use_all_cores(html_filings.select("file_name", "html"), "file_name")
-    found = pages.select("file_name", explode(inline_elements(F.col("html"), tags)).alias("position", "element"))
-    columns = [f"element.{name}" for name in ("tag", "text", *ATTRIBUTE_COLUMNS.values())]
-    return found.select("file_name", "position", *columns).withColumn("scale", F.col("scale").try_cast("int"))
+    elements = explode(inline_elements(F.col("html"), tags)).alias("position", "element")
+    found = use_all_cores(html_filings, "file_name").select("*", elements).select("*", "element.*")
+    return found.drop("html", "element").withColumn("scale", F.col("scale").try_cast("int"))
 
 
 def _is_numeric() -> Column:

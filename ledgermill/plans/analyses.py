@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.operators import analyses, sketches
 from ledgermill.operators.analyses import order_by_fiscal_year
+from ledgermill.schemas import DOCUMENTS
 from ledgermill.sinks.exports import replace_export, replace_report, stored_export, stored_report
 from ledgermill.sinks.store import TableStore
-from ledgermill.sources.tables import read_gold
+from ledgermill.sources.tables import read_gold, read_table
 
 
 def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def summary_by_year_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def companies_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which companies are stored, with how many filings and for which years."""
-    return analyses.companies_overview(read_gold(spark, data_dir).documents)
+    return analyses.companies_overview(read_table(spark, data_dir, DOCUMENTS))
 
 
 def changes_in_single_series(spark: SparkSession, data_dir: str) -> DataFrame:

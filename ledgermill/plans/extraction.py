@@ -4,16 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.models import Model, quote_labelled_fields
-from ledgermill.operators import facts, filings, inference, model_checks, passages, records
+from ledgermill.operators import facts, filings, inference, model_checks, passages
 from ledgermill.schemas import FIELDS, SECTIONS
 from ledgermill.sinks.replies import collect_replies
 from ledgermill.sinks.store import TableStore
-from ledgermill.sources.tables import read_table, read_tables
-
-
-def logged_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validated records that the logged conversation holds for the listed filings."""
-    return records.extract_records(*read_tables(spark, data_dir, "raw_filings", "model_messages"))
+from ledgermill.sources.tables import logged_records, read_table, read_tables
 
 
 def parse_file_name(spark: SparkSession, data_dir: str) -> DataFrame:

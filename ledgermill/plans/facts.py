@@ -1,8 +1,10 @@
 """Jobs over inline-XBRL filings and their tagged elements."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgermill.operators import companies, concepts, continuations, fact_checks, facts, sketches
+from ledgermill.schemas import CONTINUATION_TAG, FACT_TAGS, TABLE_SCHEMAS
 from ledgermill.sinks.store import TableStore
 from ledgermill.sources.tables import read_table, read_tables
 
@@ -13,6 +15,13 @@ def html_to_facts(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return TableStore(spark, output_dir).publish("facts", found).orderBy("file_name", "tag", "position")
 
 
+def html_to_tagged_elements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the uncleaned elements of the HTML filings, continuations included, as input for the jobs below."""
+    elements = facts.extract_elements(read_table(spark, data_dir, "html_filings"), (*FACT_TAGS, CONTINUATION_TAG))
+    layout = StructType.fromDDL(TABLE_SCHEMAS["tagged_elements"])
+    return TableStore(spark, output_dir).publish("tagged_elements", elements.select(layout.names))
+
+
 def normalize_to_millions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tagged numbers brought to one scale, millions, so that they can be compared."""
     return facts.normalize_to_millions(read_table(spark, data_dir, "tagged_elements"))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermill.learning import concept_fields, forecasts, peers
-from ledgermill.sources.tables import read_gold, read_tables
+from ledgermill.learning import concept_fields, forecasts, peers, semantic_search
+from ledgermill.sources.tables import read_gold, read_table, read_tables
 
 
 def forecast_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +34,8 @@ def peer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_concept_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed metric for every unmapped numeric concept, for a person to confirm."""
     return concept_fields.suggest_concept_fields(*read_tables(spark, data_dir, "tagged_elements", "concept_map"))
+
+
+def search_passages_by_meaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each filing and metric, the three passages whose meaning comes closest to stating that metric."""
+    return semantic_search.search_passages(read_table(spark, data_dir, "filing_texts"))

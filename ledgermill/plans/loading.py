@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.times import run_instant
-from ledgermill.models import Model
+from ledgermill.models import Model, read_labelled_amounts
 from ledgermill.operators import records as record_steps
 from ledgermill.operators.facts import records_from_html
 from ledgermill.operators.merging import documents_after_merge
 from ledgermill.operators.records import accepted, assign_ids, extract_records, read_replies, rejected
-from ledgermill.plans.extraction import logged_records
 from ledgermill.schemas import DOCUMENTS, FIELDS
 from ledgermill.scratch import materialize
 from ledgermill.session import side_by_side
@@ -21,7 +20,7 @@ from ledgermill.sinks.exports import RESULTS_JSON, replace_report, replace_resul
 from ledgermill.sinks.replies import CallLimits, collect_replies
 from ledgermill.sinks.snapshots import add_snapshots
 from ledgermill.sinks.store import TableStore, Version
-from ledgermill.sources.tables import read_gold, read_table, read_tables
+from ledgermill.sources.tables import logged_records, read_gold, read_table, read_tables
 
 PROCESSING_SUMMARY = "processing_summary"
 
@@ -92,6 +91,11 @@ def filings_to_report(
     return stored_report(run_filings(filings, model or read_table(spark, data_dir, "model_messages"), output_dir, run_time))
 
 
+def pdfs_to_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The whole run from the filings' own bytes, read by the offline model for labelled PDFs; no log is needed."""
+    return filings_to_report(spark, data_dir, output_dir, read_labelled_amounts)
+
+
 def html_to_gold_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the HTML filings without a model, and return every record from the tables or from the quarantine."""
     published = run_html_filings(*read_tables(spark, data_dir, "html_filings", "concept_map"), output_dir)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.operators import companies, quality
-from ledgermill.sources.tables import read_gold
+from ledgermill.schemas import DOCUMENTS
+from ledgermill.sources.tables import read_gold, read_table
 
 
 def orphan_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def duplicate_company_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_fiscal_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes in a company's series of years, across which growth is not yearly."""
-    return quality.missing_fiscal_years(read_gold(spark, data_dir).documents)
+    return quality.missing_fiscal_years(read_table(spark, data_dir, DOCUMENTS))
 
 
 def default_record_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,14 +44,14 @@ def unit_error_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty documents of each fiscal year to check by hand, the same ones on every run."""
-    return quality.review_sample(read_gold(spark, data_dir).documents)
+    return quality.review_sample(read_table(spark, data_dir, DOCUMENTS))
 
 
 def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """A canonical spelling for every stored company name."""
-    return companies.company_name_variants(read_gold(spark, data_dir).documents)
+    return companies.company_name_variants(read_table(spark, data_dir, DOCUMENTS))
 
 
 def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company names that differ in a single character, and so may be one company."""
-    return companies.similar_company_names(read_gold(spark, data_dir).documents)
+    return companies.similar_company_names(read_table(spark, data_dir, DOCUMENTS))

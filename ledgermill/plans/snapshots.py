@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.operators import snapshots
 from ledgermill.sinks.store import TableStore
-from ledgermill.sources.tables import read_income_snapshots
+from ledgermill.sources.tables import read_table
 
 
 def consolidate_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the most recent figures that any run had for each company and year."""
-    consolidated = snapshots.consolidate_snapshots(read_income_snapshots(spark, data_dir))
+    consolidated = snapshots.consolidate_snapshots(read_table(spark, data_dir, "income_snapshots"))
     return TableStore(spark, output_dir).publish("consolidated_income", consolidated)
 
 
 def snapshot_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every version of the figures with the runs between which it was valid."""
-    history = snapshots.snapshot_history(read_income_snapshots(spark, data_dir))
+    history = snapshots.snapshot_history(read_table(spark, data_dir, "income_snapshots"))
     return TableStore(spark, output_dir).publish("income_versions", history)
 
 
 def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stable extraction is: what each run added, lost and changed against the one before."""
-    return snapshots.snapshot_drift(read_income_snapshots(spark, data_dir))
+    return snapshots.snapshot_drift(read_table(spark, data_dir, "income_snapshots"))

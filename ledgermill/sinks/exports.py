@@ -1,8 +1,11 @@
 """Outputs for people and other tools: the text report, the JSON dump and the wide export."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.filesystem import Location
 from ledgermill.operators.company_years import is_four_digit_year, joined_statements
 from ledgermill.operators.records import nest_records
 from ledgermill.operators.report import report_entries, report_lines, report_values
@@ -26,6 +29,14 @@ def stored_report(version: Version) -> DataFrame:
     return report_values(version.read(REPORT_ENTRIES))
 
 
+def report_text(version: Version) -> Iterator[str]:
+    """The lines of the written text, streamed in order from its part files, for showing it on a terminal."""
+    (folder,) = version.paths(REPORT_TEXT)
+    for name in sorted(Location(version.spark, folder).child_names()):
+        if name.startswith("part-"):
+            yield from (row.value for row in version.spark.read.text(f"{folder}/{name}").toLocalIterator())
+
+
 def replace_results_json(draft: Draft, records: DataFrame) -> None:
     """Dump the records as JSON Lines, nested by section, with every null spelled out."""
     draft.replace(RESULTS_JSON, nest_records(records), "json", ignoreNullFields=False)

@@ -12,7 +12,7 @@ from ledgermill.operators.company_years import COMPANY_YEAR, joined_statements
 from ledgermill.operators.merging import plan_merge
 from ledgermill.operators.records import accepted, assign_ids, gold_tables, rejected
 from ledgermill.operators.skew import skew_join
-from ledgermill.schemas import FIELDS, GOLD_TABLES, GoldTables
+from ledgermill.schemas import DOCUMENTS, FIELDS, GOLD_TABLES, GoldTables
 from ledgermill.scratch import materialize
 from ledgermill.sinks.store import Draft, Version
 
@@ -26,18 +26,17 @@ RETIRED_DOCUMENTS = "retired_documents"
 MERGE_PLAN = "merge_plan"
 
 
-def _as_written(version: Version) -> GoldTables:
-    return GoldTables(*map(version.read, GOLD_TABLES))
+def stored_gold_table(version: Version, name: str) -> DataFrame:
+    """One of the four tables, without the rows that merges have replaced."""
+    rows = version.read(name)
+    if RETIRED_DOCUMENTS not in version:
+        return rows
+    key = "id" if name == DOCUMENTS else "document_id"
+    return skew_join(rows, version.read(RETIRED_DOCUMENTS).toDF(key), [key], "left_anti").select(rows.columns)
 
 
 def stored_gold(version: Version) -> GoldTables:
-    """The four tables of one version."""
-    documents, *statements = _as_written(version)
-    if RETIRED_DOCUMENTS in version:
-        retired = version.read(RETIRED_DOCUMENTS)
-        documents = documents.join(retired.toDF("id"), "id", "left_anti")
-        statements = [skew_join(rows, retired, ["document_id"], "left_anti").select(rows.columns) for rows in statements]
-    return GoldTables(documents, *statements)
+    return GoldTables(*(stored_gold_table(version, name) for name in GOLD_TABLES))
 
 
 def stored_filings(version: Version) -> DataFrame:
@@ -70,8 +69,9 @@ def refresh_gold(
     replace_gold(draft, gold_tables(draft.read(LOADED_RECORDS), run_time))
 
 
-def _greatest_id(gold: GoldTables) -> int:
-    documents, *statements = gold
+def _greatest_id(version: Version) -> int:
+    """Orphans and retired rows count too, so that no new document adopts their statements."""
+    documents, *statements = map(version.read, GOLD_TABLES)
     ids = [documents.select("id"), *(rows.select(F.greatest("id", "document_id")) for rows in statements)]
     return reduce(DataFrame.union, ids).agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
 
@@ -88,9 +88,8 @@ def merge_gold(draft: Draft, records: DataFrame, run_time: datetime) -> None:
     if arriving.isEmpty():
         return
 
-    # Orphans and retired rows count too: a new document must not adopt their statements.
-    first_id = _greatest_id(_as_written(draft)) + 1
+    first_id = _greatest_id(draft) + 1
     numbered = materialize(assign_ids(arriving, ["filing_id"], first_id).select("document_id", "file_name", *FIELDS))
-    replaced = document_headers(stored_gold(draft).documents).join(arriving, COMPANY_YEAR, "left_semi")
+    replaced = document_headers(stored_gold_table(draft, DOCUMENTS)).join(arriving, COMPANY_YEAR, "left_semi")
     additions = dict(zip(GOLD_TABLES, gold_tables(numbered, run_time)))
     draft.append_all({**additions, LOADED_RECORDS: numbered, RETIRED_DOCUMENTS: replaced.select("document_id")})

@@ -18,14 +18,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgermill.functions.file_names import base_name
+from ledgermill.operators.ordering import with_row_number
+from ledgermill.scratch import materialize
+
+# One path or pattern, or several.
+Names = str | Sequence[str]
+HTML_PATTERNS = ("*.htm", "*.html")
 
 # This many folder levels are listed one at a time and spread over the cluster; deeper ones go with their parent.
 FAN_OUT_LEVELS = 2
 ROWS_PER_BATCH = 10_000
 BYTES_PER_BATCH = 32 << 20
 
-_LISTING = pa.schema([("path", pa.string()), ("modified_at", pa.timestamp("us", "UTC")), ("is_file", pa.bool_())])
-_FILES = pa.schema([("path", pa.string()), ("modified_at", pa.timestamp("us", "UTC")), ("content", pa.binary())])
+_LISTING = pa.schema(
+    [("place", pa.int64()), ("path", pa.string()), ("modified_at", pa.timestamp("us", "UTC")), ("is_file", pa.bool_())]
+)
 
 
 class FileSystems(dict):
@@ -43,71 +50,87 @@ class FileSystems(dict):
         return system, root + path.removeprefix(origin)
 
 
-def _entries(systems: FileSystems, path: str, pattern: Sequence[str], recursive: bool) -> Iterator[dict]:
-    system, inner = systems.locate(path)
+def _as_list(names: Names) -> list[str]:
+    return [str(name) for name in (names if isinstance(names, (list, tuple)) else [names])]
+
+
+def _entries(systems: FileSystems, row: dict, patterns: Sequence[str], recursive: bool) -> Iterator[dict]:
+    """The listing rows for what a path holds, or for the path itself if it is a file."""
+    system, inner = systems.locate(row["path"])
     if (info := system.get_file_info(inner)).is_file:
-        yield {"path": path, "modified_at": info.mtime, "is_file": True}
+        yield {**row, "modified_at": info.mtime, "is_file": True}
         return
     for info in system.get_file_info(fs.FileSelector(inner, recursive=recursive)):
-        if any(fnmatchcase(info.base_name, wanted) for wanted in pattern) if info.is_file else not recursive:
-            yield {"path": path + info.path.removeprefix(inner), "modified_at": info.mtime, "is_file": info.is_file}
+        if any(fnmatchcase(info.base_name, pattern) for pattern in patterns) if info.is_file else not recursive:
+            path = row["path"] + info.path.removeprefix(inner)
+            yield {**row, "path": path, "modified_at": info.mtime, "is_file": info.is_file}
 
 
-def _list_folders(batches: Iterator[pa.RecordBatch], pattern: Sequence[str], recursive: bool):
+def _list_folders(batches: Iterator[pa.RecordBatch], patterns: Sequence[str], recursive: bool):
     systems = FileSystems()
     listed = (
         entry
         for batch in batches
         for row in batch.to_pylist()
-        for entry in ([row] if row["is_file"] else _entries(systems, row["path"], pattern, recursive))
+        for entry in ([row] if row["is_file"] else _entries(systems, row, patterns, recursive))
     )
     while rows := list(islice(listed, ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(rows, _LISTING)
 
 
-def _read_contents(batches: Iterator[pa.RecordBatch]):
-    systems, rows, size = FileSystems(), [], 0
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        system, inner = systems.locate(row["path"])
-        with system.open_input_file(inner) as file:
-            rows.append({**row, "content": file.read()})
-        size += len(rows[-1]["content"])
-        if size >= BYTES_PER_BATCH or len(rows) >= ROWS_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(rows, _FILES)
-            rows, size = [], 0
-    yield pa.RecordBatch.from_pylist(rows, _FILES)
+def _add_contents(batches: Iterator[pa.RecordBatch]):
+    systems = FileSystems()
+    for batch in batches:
+        contents, size = [], 0
+        for done, path in enumerate(batch["path"].to_pylist(), 1):
+            system, inner = systems.locate(path)
+            with system.open_input_file(inner) as file:
+                contents.append(file.read())
+            size += len(contents[-1])
+            if size >= BYTES_PER_BATCH or done == batch.num_rows:
+                yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
+                contents, size = [], 0
 
 
-def _spread(paths: DataFrame) -> DataFrame:
-    """A row stands for much work here, so the width is fixed rather than left to shrink with the bytes."""
-    spark = paths.sparkSession
-    width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return paths.repartition(width, "path")
+def _task_count(spark: SparkSession) -> int:
+    """A path stands for much work, so shuffles of paths get a fixed width instead of one that follows their bytes."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def list_files(spark: SparkSession, paths: str | Sequence[str], pattern: str | Sequence[str] = "*") -> DataFrame:
-    """The `path` and `modified_at` of each named file, and of each file under a named folder that fits `pattern`.
+def _with_contents(listing: DataFrame) -> DataFrame:
+    return listing.mapInArrow(_add_contents, f"{listing.schema.toDDL()}, content binary")
 
-    A pattern is a case-sensitive shell pattern for the file name. A path that does not exist fails the job.
+
+def list_files(spark: SparkSession, paths: Names, pattern: Names = "*") -> DataFrame:
+    """Each named file, and each file under a named folder that fits a case-sensitive shell `pattern`.
+
+    Gives `path`, `modified_at` and the `place` in `paths` that led to it. A missing path fails the job.
     """
-    roots = [str(path).rstrip("/") for path in (paths if isinstance(paths, (list, tuple)) else [paths])]
-    patterns = (pattern,) if isinstance(pattern, str) else tuple(pattern)
-    listing = spark.createDataFrame(pa.Table.from_pylist([{"path": root, "is_file": False} for root in roots], _LISTING))
+    roots = [{"place": place, "path": path.rstrip("/"), "is_file": False} for place, path in enumerate(_as_list(paths))]
+    listing = spark.createDataFrame(pa.Table.from_pylist(roots, _LISTING))
     for level in range(FAN_OUT_LEVELS + 1):
-        list_level = partial(_list_folders, pattern=patterns, recursive=level == FAN_OUT_LEVELS)
-        listing = (_spread(listing) if level else listing).mapInArrow(list_level, from_arrow_schema(_LISTING))
+        list_level = partial(_list_folders, patterns=_as_list(pattern), recursive=level == FAN_OUT_LEVELS)
+        spread = listing.repartition(_task_count(spark), "path") if level else listing
+        listing = spread.mapInArrow(list_level, from_arrow_schema(_LISTING))
     return listing.drop("is_file")
 
 
-def read_files(spark: SparkSession, paths: str | Sequence[str], pattern: str | Sequence[str] = "*.pdf") -> DataFrame:
-    """The `path`, `modified_at`, whole `content` and `file_name` of the files that `list_files` finds."""
-    files = _spread(list_files(spark, paths, pattern)).mapInArrow(_read_contents, from_arrow_schema(_FILES))
-    return files.withColumn("file_name", base_name(F.col("path")))
+def read_files(listing: DataFrame) -> DataFrame:
+    """Add the `file_name` and whole `content` of each `path`."""
+    spread = listing.repartition(_task_count(listing.sparkSession), "path")
+    return _with_contents(spread).withColumn("file_name", base_name(F.col("path")))
+
 
+def read_filings(spark: SparkSession, paths: Names, pattern: Names = "*.pdf") -> DataFrame:
+    """Files as the input list of a run, laid out like `raw_filings`: in the order of `paths`, then by path."""
+    numbered = with_row_number(materialize(list_files(spark, paths, pattern)), ["place", "path"], "filing_id")
+    files = _with_contents(numbered.repartitionByRange(_task_count(spark), "filing_id"))
+    return files.select("filing_id", "path", "content", "modified_at")
 
-def scan_filings(spark: SparkSession, paths: str | Sequence[str], pattern: str | Sequence[str] = "*.pdf") -> DataFrame:
+
+def scan_filings(spark: SparkSession, paths: Names, pattern: Names = "*.pdf") -> DataFrame:
     """An inventory of a landing folder: each file's size and checksum, and whether it really is a PDF."""
-    return read_files(spark, paths, pattern).select(
+    return read_files(list_files(spark, paths, pattern)).select(
         "path",
         "file_name",
         F.length("content").cast("bigint").alias("size_bytes"),
@@ -116,15 +139,23 @@ def scan_filings(spark: SparkSession, paths: str | Sequence[str], pattern: str |
     )
 
 
-def scan_html(
-    spark: SparkSession, paths: str | Sequence[str], pattern: str | Sequence[str] = ("*.htm", "*.html")
-) -> DataFrame:
-    """Each file as one text with LF line ends. A file that is not valid UTF-8 is flagged, never repaired."""
+def _decoded(files: DataFrame) -> DataFrame:
     text = F.col("content").cast("string")
-    return read_files(spark, paths, pattern).select(
+    return files.select(
         "path",
         "file_name",
         F.col("modified_at").alias("received_at"),
         F.is_valid_utf8(text).alias("valid_utf8"),
         F.regexp_replace(F.try_validate_utf8(text), r"\r\n?", "\n").alias("html"),
     )
+
+
+def scan_html(spark: SparkSession, paths: Names, pattern: Names = HTML_PATTERNS) -> DataFrame:
+    """Each file as one text with LF line ends. A file that is not valid UTF-8 is flagged, never repaired."""
+    return _decoded(read_files(list_files(spark, paths, pattern)))
+
+
+def read_html_filings(spark: SparkSession, paths: Names, pattern: Names = HTML_PATTERNS) -> DataFrame:
+    """Like `scan_html`, but of several files with one name only the last listed one is read."""
+    by_name = list_files(spark, paths, pattern).groupBy(base_name(F.col("path")))
+    return _decoded(read_files(by_name.agg(F.max(F.struct("place", "path", "modified_at")).alias("last")).select("last.*")))

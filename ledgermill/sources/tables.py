@@ -2,33 +2,40 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgermill.operators.records import extract_records
 from ledgermill.schemas import DOCUMENTS, GOLD_TABLES, INCOME, TABLE_SCHEMAS, GoldTables
-from ledgermill.sinks.gold import stored_gold
+from ledgermill.sinks.gold import stored_gold_table
 from ledgermill.sinks.snapshots import snapshot_runs, stored_snapshots
-from ledgermill.sinks.store import TableStore
+from ledgermill.sinks.store import TableStore, Version
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet file or folder `<data_dir>/<name>.parquet`."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def _read(published: Version, name: str) -> DataFrame:
+    if name in GOLD_TABLES and DOCUMENTS in published:
+        return stored_gold_table(published, name)
+    if name == "income_snapshots" and snapshot_runs(published, INCOME):
+        return stored_snapshots(published, INCOME)
+    if name in published:
+        return published.read(name)
+    return published.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{published.root}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+    """Tables of a data folder: as a job published them there, all from one version, or else `<name>.parquet`."""
+    published = TableStore(spark, data_dir).current()
+    return [_read(published, name) for name in names]
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_tables(spark, data_dir, name)[0]
 
 
 def read_gold(spark: SparkSession, data_dir: str) -> GoldTables:
-    """The four gold tables, from the output folder of a load or from a folder of plain tables."""
-    published = TableStore(spark, data_dir).current()
-    return stored_gold(published) if DOCUMENTS in published else GoldTables(*read_tables(spark, data_dir, *GOLD_TABLES))
+    return GoldTables(*read_tables(spark, data_dir, *GOLD_TABLES))
 
 
-def read_income_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The income snapshots of all runs, from the output folder of those runs or from a folder of plain tables."""
-    published = TableStore(spark, data_dir).current()
-    if snapshot_runs(published, INCOME):
-        return stored_snapshots(published, INCOME)
-    return read_table(spark, data_dir, "income_snapshots")
+def logged_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validated records that the logged conversation with the model holds for the listed filings."""
+    return extract_records(*read_tables(spark, data_dir, "raw_filings", "model_messages"))
 
 
 def stream_table(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
