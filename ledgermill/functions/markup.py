@@ -1,20 +1,21 @@
 """Finding inline-XBRL elements in HTML.
 
-Filings are rarely well-formed XML, so `xpath` fails on them, and no regular expression can pair nested tags.
-The standard library's forgiving tokenizer finds the raw elements; cleaning and typing them is left to Spark.
+Filings are rarely well-formed XML, so `xpath` fails on them, and pairing nested tags takes a stack. This is the
+one step that needs Python; cleaning and typing the elements is left to Spark. Pages are split with one pattern
+that never backtracks, because `html.parser` takes quadratic time on some broken files and could stall a job.
 """
 
+import html
 import re
 from collections import Counter
 from collections.abc import Sequence
-from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-# The attributes that are kept, in the tokenizer's lower case, and the column that each one fills.
+# The attributes that are kept, in lower case, and the column that each one fills.
 ATTRIBUTE_COLUMNS = {
     "name": "name",
     "unitref": "unit_ref",
@@ -29,77 +30,74 @@ ATTRIBUTE_COLUMNS = {
 # HTML elements that have no content and no end tag.
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+_ATTRIBUTES = r"""(?: [^>=/]++ | /(?!>) | =\s*+ (?: "[^"]*+"? | '[^']*+'? | [^\s>]*+ ) )*+"""
+_MARKUP = re.compile(
+    rf"""<(?:
+        (script|style) (?=[\s/>]) {_ATTRIBUTES} > .*? (?: </\s*+\1\s*+> | \Z )  # code, with all that it holds
+      | (/?[a-z][^\s/>]*+) ({_ATTRIBUTES}) (/?>)?                               # a tag: name, attributes, ending
+      | !-- .*? (?: --> | \Z )                                                  # a comment
+      | !\[CDATA\[ (.*?) (?: \]\]> | \Z )                                       # literal text
+      | [!?/] [^>]*+ >?                                                         # a declaration, or debris
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++) (?: \s*+=\s*+ (?: "([^"]*+)" | '([^']*+)' | (\S*+) ) )?""", re.VERBOSE)
+
 # Python refuses to convert thousands of digits. Eight tell as well as any more that an entity is out of range.
 _ENDLESS_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _ELEMENTS_TYPE = pa.list_(pa.struct([(name, pa.string()) for name in ("tag", "text", *ATTRIBUTE_COLUMNS.values())]))
 
 
-class _ElementCollector(HTMLParser):
-    """Collects the wanted elements in the order of their start tags. An unclosed one ends with its parent."""
-
-    def __init__(self, tags: Sequence[str]):
-        super().__init__()
-        self.elements = []
-        self._wanted = {f"ix:{tag}": tag for tag in tags}
-        self._open = []
-        self._open_by_tag = Counter()
-        self._text = []
-
-    def handle_starttag(self, tag, attrs):
-        if tag in VOID_ELEMENTS:
-            return
-        element = None
-        if tag in self._wanted:
-            element = {ATTRIBUTE_COLUMNS[key]: value or "" for key, value in attrs if key in ATTRIBUTE_COLUMNS}
-            element["tag"] = self._wanted[tag]
-            self.elements.append(element)
-        self._open.append((tag, element, len(self._text)))
-        self._open_by_tag[tag] += 1
-
-    def handle_endtag(self, tag):
-        if self._open_by_tag[tag]:
-            while self._close_innermost() != tag:
-                pass
+def _decoded(text: str) -> str:
+    return html.unescape(_ENDLESS_ENTITY.sub(r"&#\1", text)) if "&" in text else text
 
-    def handle_data(self, data):
-        if self.cdata_elem not in ("script", "style"):
-            self._text.append(data)
-
-    def unknown_decl(self, data):
-        if data.startswith("CDATA["):
-            self._text.append(data.removeprefix("CDATA["))
-
-    def parse_marked_section(self, i, report=1):
-        """Read a broken `<![...` as a comment, like a browser, instead of giving up on the file."""
-        try:
-            return super().parse_marked_section(i, report)
-        except AssertionError:
-            return self.parse_bogus_comment(i, report)
-
-    def close(self):
-        super().close()
-        while self._open:
-            self._close_innermost()
-
-    def _close_innermost(self) -> str:
-        tag, element, first_piece = self._open.pop()
-        self._open_by_tag[tag] -= 1
-        if element is not None:
-            element["text"] = "".join(self._text[first_piece:])
-        return tag
 
+def _kept_attributes(attributes: str) -> dict[str, str]:
+    return {
+        column: _decoded(double_quoted or single_quoted or bare)
+        for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(attributes)
+        if (column := ATTRIBUTE_COLUMNS.get(name.lower()))
+    }
 
-def inline_elements(html: Column, tags: Sequence[str]) -> Column:
-    """An array of the `ix:` elements with these tags: their attributes and all the text inside them, as strings."""
 
-    def elements_of(page: str | None) -> list[dict]:
-        collector = _ElementCollector(tags)
-        collector.feed(_ENDLESS_ENTITY.sub(r"&#\1", page or ""))
-        collector.close()
-        return collector.elements
+def find_elements(page: str, tags: Sequence[str]) -> list[dict]:
+    """The `ix:` elements with these tags, in the order of their start tags. An unclosed one ends with its parent."""
+    wanted = {f"ix:{tag}": tag for tag in tags}
+    elements, texts, stack, depth_of = [], [], [], Counter()
 
-    def find_elements(pages: pa.Array) -> pa.Array:
-        return pa.array([elements_of(page.as_py()) for page in pages], _ELEMENTS_TYPE)
+    def close_innermost() -> str:
+        tag, element, first_text = stack.pop()
+        depth_of[tag] -= 1
+        if element:
+            element["text"] = "".join(map(_decoded, texts[first_text:]))
+        return tag
 
-    return F.arrow_udf(find_elements, from_arrow_type(_ELEMENTS_TYPE))(html)
+    pieces = iter(_MARKUP.split(page)[1:])
+    for _, tag, attributes, ending, literal, text_after in zip(*[pieces] * (_MARKUP.groups + 1)):
+        if literal:
+            texts.append(html.escape(literal))
+        elif ending and (tag := tag.lower())[0] == "/":
+            while depth_of[tag[1:]] and close_innermost() != tag[1:]:
+                pass
+        elif ending and tag not in VOID_ELEMENTS:
+            if element := tag in wanted and {"tag": wanted[tag], **_kept_attributes(attributes)}:
+                elements.append(element)
+            stack.append((tag, element, len(texts)))
+            depth_of[tag] += 1
+            if ending == "/>":
+                close_innermost()
+        if text_after:
+            texts.append(text_after)
+    while stack:
+        close_innermost()
+    return elements
+
+
+def inline_elements(page: Column, tags: Sequence[str]) -> Column:
+    """An array of what `find_elements` finds: each element's attributes and all the text inside it, as strings."""
+
+    def elements_of(pages: pa.Array) -> pa.Array:
+        return pa.array([find_elements(page.as_py() or "", tags) for page in pages], _ELEMENTS_TYPE)
+
+    return F.arrow_udf(elements_of, from_arrow_type(_ELEMENTS_TYPE))(page)
