@@ -7,8 +7,7 @@ class Location:
     """A file or folder on any file system that the session is configured for."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -43,5 +42,9 @@ class Location:
         """Give the file a name that is still free, and tell whether that worked."""
         return not target.exists() and self._files.rename(self._path, target._path)
 
+    def remove(self) -> None:
+        """Only for scratch folders that this application made itself, like `remove_on_exit`."""
+        self._files.delete(self._path, True)
+
     def remove_on_exit(self) -> None:
         self._files.deleteOnExit(self._path)

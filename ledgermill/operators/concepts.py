@@ -3,33 +3,39 @@
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.file_names import filer_code
 from ledgermill.functions.numbers import parse_number
+from ledgermill.functions.positions import distinct_positions, position_word
 from ledgermill.functions.text import attribute_or_default
 from ledgermill.operators.facts import with_periods
 from ledgermill.operators.skew import skew_join
 from ledgermill.schemas import FACT_TAGS, NUMERIC_TAG
-from ledgermill.scratch import materialize
+from ledgermill.scratch import materialize, materialize_all
+
+# Up to this many names of one figure are always compared with each other directly.
+SMALL_CROWD = 16
 
 
 def concept_usage(elements: DataFrame, concept_map: DataFrame) -> DataFrame:
     """Every used or mapped concept with its field and its numbers of elements, files and filers."""
-    facts = elements.where(F.col("tag").isin(*FACT_TAGS)).withColumn("name", attribute_or_default(F.col("name")))
-    per_file = facts.groupBy("name", "file_name").agg(F.count_distinct("position").alias("elements"))
-    usage = per_file.groupBy("name").agg(
-        F.sum("elements").alias("elements"),
-        F.count("*").alias("files"),
-        F.count_distinct(filer_code(F.col("file_name"))).alias("filers"),
+    usage = (
+        elements.where(F.col("tag").isin(*FACT_TAGS))
+        .groupBy(attribute_or_default(F.col("name")).alias("name"), "file_name", position_word())
+        .agg(distinct_positions().alias("elements"))
+        .groupBy("name", filer_code(F.col("file_name")))
+        .agg(F.sum("elements").alias("elements"), F.count_distinct("file_name").alias("files"))
+        .groupBy("name")
+        .agg(F.sum("elements").alias("elements"), F.sum("files").alias("files"), F.count("*").alias("filers"))
     )
     counts = [F.zeroifnull(name).alias(name) for name in ("elements", "files", "filers")]
     return usage.join(concept_map, "name", "full").select("name", "field", *counts)
 
 
 def _shared_figures(elements: DataFrame, contexts: DataFrame) -> DataFrame:
-    """The names of each `figure` that a filer shows under several names and in several files.
+    """One row per `name` of each `figure` that a filer shows in several files and under a `crowd` of several names.
 
     `only_file` is the one file in which the name shows the figure, and null if there are more.
     """
@@ -40,50 +46,94 @@ def _shared_figures(elements: DataFrame, contexts: DataFrame) -> DataFrame:
     )
     filer = filer_code(F.col("file_name")).alias("filer")
     figure = F.struct(filer, "number", "scale", "sign", "period_start", "period_end").alias("figure")
-    sightings = with_periods(numbers, contexts.where(F.isnull("segment"))).select(figure, "name", "file_name")
-    shared = sightings.groupBy("figure").agg(
-        ((F.min("name") != F.max("name")) & (F.min("file_name") != F.max("file_name"))).alias("is_shared")
+    uses = (
+        with_periods(numbers, contexts.where(F.isnull("segment")))
+        .groupBy(figure, "name")
+        .agg(F.min("file_name").alias("first_file"), F.max("file_name").alias("last_file"))
     )
-    only_file = F.when(F.min("file_name") == F.max("file_name"), F.min("file_name"))
-    return (
-        skew_join(sightings, shared.where("is_shared"), ["figure"])
-        .groupBy("figure", "name")
-        .agg(only_file.alias("only_file"))
+    shared = (
+        uses.groupBy("figure")
+        .agg(F.count("*").alias("crowd"), (F.min("first_file") != F.max("last_file")).alias("in_several_files"))
+        .where("crowd > 1 AND in_several_files")
     )
+    only_file = F.when(F.col("first_file") == F.col("last_file"), F.col("first_file")).alias("only_file")
+    return skew_join(uses, shared, ["figure"]).select("figure.filer", "figure", "name", only_file, "crowd")
+
+
+def _in_different_files(one: str, other: str) -> Column:
+    """Given the `only_file` of two names, whether they show the figure in different files."""
+    return F.coalesce(F.col(one) != F.col(other), F.lit(True))
 
 
-def _linked_names(figures: DataFrame, frontier: DataFrame, settled: DataFrame) -> DataFrame:
-    """The unsettled names that share figures of two periods with a frontier name, each with its first source."""
-    known = skew_join(figures, frontier, ["name"]).withColumnsRenamed({"name": "known", "only_file": "known_file"})
-    in_different_files = F.coalesce(F.col("only_file") != F.col("known_file"), F.lit(True))
+def _links_and_hubs(uses: DataFrame, small_crowd: int) -> list[DataFrame]:
+    """Who is linked to whom, as direct links between names and as hubs: two figures that many names share.
+
+    Comparing all names of a crowded figure would be quadratic, and so would pairing all figures of a busy name.
+    So each use is followed only through the smaller of its two ends, which still meets every two names with two
+    common figures (Chiba and Nishizeki, "Arboricity and subgraph listing algorithms", 1985).
+    """
+    per_name = uses.groupBy("filer", "name").agg(F.greatest(F.count("*"), F.lit(small_crowd)).alias("allowance"))
+    rated, is_crowded = skew_join(uses, per_name, ["filer", "name"]), F.col("crowd") > F.col("allowance")
     period_end = F.col("figure.period_end")
-    return (
-        skew_join(skew_join(figures, settled, ["name"], "left_anti"), known, ["figure"])
-        .where(in_different_files)
-        .groupBy("name", "known", "source_name", F.col("figure.filer"))
-        .agg((F.min(period_end) != F.max(period_end)).alias("is_linked"))
-        .where("is_linked")
-        .groupBy("name")
-        .agg(F.min("source_name").alias("source_name"))
+
+    other_names = uses.selectExpr("figure", "name AS linked_name", "only_file AS linked_file")
+    links = (
+        skew_join(rated.where(~is_crowded), other_names, ["figure"])
+        .where((F.col("name") != F.col("linked_name")) & _in_different_files("only_file", "linked_file"))
+        .groupBy("filer", F.least("name", "linked_name").alias("one"), F.greatest("name", "linked_name").alias("two"))
+        .agg((F.min(period_end) != F.max(period_end)).alias("in_two_periods"))
+        .where("in_two_periods")
+        .selectExpr("stack(2, one, two, two, one) AS (name, linked_name)")
+    )
+    other_figures = uses.selectExpr("filer", "name", "figure AS second_figure", "only_file AS second_file")
+    hubs = (
+        skew_join(rated.where(is_crowded), other_figures, ["filer", "name"])
+        .where(period_end != F.col("second_figure.period_end"))
+        .select(F.struct("figure", "second_figure").alias("hub"), "name", "only_file", "second_file")
     )
+    return materialize_all(links, hubs)
+
+
+def _reached_through_hubs(hubs: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The members of each hub with the sources of its frontier members, of which five are enough.
+
+    A member cannot use a frontier name that has the same only file for either figure. With no more than two
+    names kept per file, that rules out at most four, so its best choice is among the first five.
+    """
+    # A name that has a figure in several files clashes with nobody, as if it had a file of its own.
+    files = {
+        f"{file}_key": F.array(file, F.when(F.isnull(file), F.col("name"))) for file in ("only_file", "second_file")
+    }
+    offers = skew_join(hubs, frontier, ["name"]).withColumns(files).groupBy("hub", *files)
+    offers = offers.agg(F.min("source_name").alias("source_name"))
+    for scope, kept in [*(([file], 2) for file in files), ([], 5)]:
+        place = F.row_number().over(Window.partitionBy("hub", *scope).orderBy("source_name", *files))
+        offers = offers.withColumn("place", place).where(F.col("place") <= kept)
+    offers = offers.selectExpr("hub", "source_name", "only_file_key[0] AS file_one", "second_file_key[0] AS file_two")
+    is_linked = _in_different_files("only_file", "file_one") & _in_different_files("second_file", "file_two")
+    return skew_join(hubs, offers, ["hub"]).where(is_linked).select("name", "source_name")
 
 
-def inherit_concept_fields(elements: DataFrame, contexts: DataFrame, concept_map: DataFrame) -> DataFrame:
+def inherit_concept_fields(
+    elements: DataFrame, contexts: DataFrame, concept_map: DataFrame, small_crowd: int = SMALL_CROWD
+) -> DataFrame:
     """The field that each renamed concept inherits from the nearest mapped one, and how many `hops` away that is.
 
     A filer that renames a concept repeats its earlier figures under the new name. Two names are linked if
     different files of one filer show equal figures under them for two or more periods. The search spreads
-    breadth-first from the map, and each step compares only the names just reached with those still open. The
-    links among all names of a figure are never listed.
+    breadth-first from the mapped names until it reaches no new one. `small_crowd` does not affect the result.
     """
-    figures = materialize(_shared_figures(elements, contexts))
-    levels = [concept_map.select("name", F.col("name").alias("source_name"), F.lit(0).alias("hops"))]
+    links, hubs = _links_and_hubs(materialize(_shared_figures(elements, contexts)), small_crowd)
+    has_hubs = not hubs.isEmpty()
+    levels = [concept_map.selectExpr("name", "name AS source_name", "0 AS hops")]
     for hops in count(1):
+        reached = skew_join(links, levels[-1], ["name"]).selectExpr("linked_name AS name", "source_name")
+        if has_hubs:
+            reached = reached.union(_reached_through_hubs(hubs, levels[-1]))
+        nearest = reached.groupBy("name").agg(F.min("source_name").alias("source_name"), F.lit(hops).alias("hops"))
         # Links go both ways, so a step can lead back only into the last two levels.
-        settled = reduce(DataFrame.union, levels[-2:]).select("name")
-        levels.append(materialize(_linked_names(figures, levels[-1], settled).withColumn("hops", F.lit(hops))))
+        levels.append(materialize(nearest.join(reduce(DataFrame.union, levels[-2:]), "name", "left_anti")))
         if levels[-1].isEmpty():
             break
-    fields = concept_map.select(F.col("name").alias("source_name"), "field")
-    reached = reduce(DataFrame.union, levels[1:])
-    return reached.join(fields, "source_name").select("name", "hops", "source_name", "field")
+    fields = concept_map.selectExpr("name AS source_name", "field")
+    return reduce(DataFrame.union, levels[1:]).join(fields, "source_name").select("name", "hops", "source_name", "field")

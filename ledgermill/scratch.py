@@ -2,10 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.filesystem import Location
+from ledgermill.session import side_by_side
+
+_SCOPE: ContextVar[list[Location] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,7 +33,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once, as a scratch table that is removed when the application ends.
+    """Compute `frame` once, as a scratch table that is removed when the application or the `scratch_scope` ends.
 
     Unlike a cache, the table survives lost executors and cuts the lineage. Unlike a row checkpoint, it can be
     read column by column and tells the optimizer its true size.
@@ -34,5 +41,26 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = new_folder(spark, "scratch")
     frame.write.parquet(path)
-    Location(spark, path).remove_on_exit()
+    if (scope := _SCOPE.get()) is None:
+        Location(spark, path).remove_on_exit()
+    else:
+        scope.append(Location(spark, path))
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent frames side by side."""
+    return side_by_side(frames[0].sparkSession, [partial(materialize, frame) for frame in frames])
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made inside the block at its end, so that a long-lived application piles up none."""
+    made: list[Location] = []
+    outer = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for table in made:
+            table.remove()

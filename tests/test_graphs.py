@@ -7,12 +7,14 @@ from datetime import date
 from itertools import combinations, pairwise
 
 import pyarrow.parquet as pq
+import pytest
 
 from ledgermill.operators.companies import similar_company_names
 from ledgermill.operators.components import connected_components
+from ledgermill.operators.concepts import inherit_concept_fields
 from ledgermill.operators.continuations import continued_text_facts
 from ledgermill.plans import facts, facts_sql, quality
-from ledgermill.sources.tables import read_table
+from ledgermill.sources.tables import read_table, read_tables
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, table, write_tables
 
 
@@ -65,6 +67,26 @@ def test_fields_are_inherited_along_renamings(spark, tmp_path):
     assert_same_rows(facts.inherit_concept_fields(spark, folder), expected)
 
 
+@pytest.mark.parametrize("seed, small_crowd", [(0, 0), (1, 0), (2, 3)])
+def test_crowded_figures_link_the_same_names_as_comparing_all_pairs(spark, tmp_path, seed, small_crowd):
+    draw, years = random.Random(seed), range(2018, 2022)
+    files = [f"{filer}-{number}.htm" for filer in "fg" for number in (1, 1, 1, 1, 2, 3)]
+    elements = [
+        {"file_name": file_name, "context_ref": str(year), "name": f"n{number:03}", "text": draw.choice("1123")}
+        for number in range(150)
+        for file_name in draw.sample(files, draw.choice([1, 1, 1, 2]))
+        for year in draw.sample(years, draw.choice([2, 2, 3]))
+    ]
+    folder = write_tables(
+        tmp_path,
+        tagged_elements=[{**element, "position": position} for position, element in enumerate(elements)],
+        fact_contexts=[{"file_name": f, "context_ref": str(y), "period_end": date(y, 1, 1)} for f in files for y in years],
+        concept_map=[{"name": f"n{number:03}", "field": "revenue"} for number in range(0, 150, 4 + 10 * seed)],
+    )
+    tables = read_tables(spark, folder, "tagged_elements", "fact_contexts", "concept_map")
+    assert_matches_sql(inherit_concept_fields(*tables, small_crowd), facts_sql.INHERIT_CONCEPT_FIELDS, folder)
+
+
 def test_similar_names_equal_a_comparison_of_all_pairs(spark):
     def one_edit_apart(short: str, long: str) -> bool:
         if len(short) == len(long):
