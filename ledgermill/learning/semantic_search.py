@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.operators.passages import split_passages
 from ledgermill.operators.skew import use_all_cores
+from ledgermill.scratch import materialize
 
 # Turns a column of texts into a column of equally long arrays of numbers.
 Encoder = Callable[[Column], Column]
@@ -36,16 +37,17 @@ QUESTIONS = {
     "financing_cash_flow": "financing cash flow in $",
 }
 
-# The learned space is a matrix of at most this many terms by dimensions, 16 MB, whatever the size of the corpus.
-MAX_TERMS = 16_384
+# Words are hashed into this many terms, so the learned space takes at most 16 MB however large the corpus is.
+TERMS = 1 << 14
 DIMENSIONS = 128
 POWER_ITERATIONS = 2
 PASSAGES_PER_SLICE = 256
 
 
 def _terms(text: Column) -> Column:
-    """The distinct words of a text. The dollar sign counts as one, as it marks passages that state an amount."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{2,}|\$"), 0))
+    """The distinct terms of a text. The dollar sign counts as a word, as it marks passages that state an amount."""
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{2,}|\$"), 0)
+    return F.array_distinct(F.transform(words, lambda word: F.hash(word).bitwiseAND(TERMS - 1)))
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -54,7 +56,7 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """An encoder made of a vocabulary, the weight of each term, and a row of `axes` per term."""
+    """An encoder made of the sorted terms that a corpus uses, with a weight and a row of `axes` for each."""
 
     vocabulary: pa.Array
     weights: np.ndarray
@@ -92,14 +94,14 @@ class LatentSpace:
 
 def learn_latent_space(passages: DataFrame, dimensions: int = DIMENSIONS) -> LatentSpace:
     """Learn an encoder from a column `passage`, in one pass for the vocabulary and one per power iteration."""
-    terms = passages.select(_terms(F.col("passage")).alias("terms"))
-    # The empty term is in every passage, so it comes first and brings their number along.
-    uses = terms.select(F.explode(F.array_append("terms", "")).alias("term")).groupBy("term").count()
-    common = uses.orderBy(F.desc("count"), "term").limit(MAX_TERMS + 1).toArrow()
-    counts = common["count"].to_numpy()
+    terms = materialize(passages.select(_terms(F.col("passage")).alias("terms")))
+    # The extra term -1 is in every passage, so it sorts first and brings their number along.
+    uses = terms.select(F.explode(F.array_append("terms", -1)).alias("term"))
+    frequencies = uses.groupBy("term").count().toArrow().sort_by("term")
+    counts = frequencies["count"].to_numpy()
     weights = np.log1p(counts[:1] / counts[1:])
     axes = np.random.default_rng(0).standard_normal((len(weights), min(dimensions, len(weights))))
-    space = LatentSpace(common["term"].combine_chunks()[1:], weights, axes)
+    space = LatentSpace(frequencies["term"].combine_chunks()[1:], weights, axes)
 
     for _ in range(POWER_ITERATIONS if axes.size else 0):
         shares = terms.mapInArrow(space.times_cooccurrence, "term_no bigint, share array<double>")

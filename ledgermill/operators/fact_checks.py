@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.file_names import filer_code
 from ledgermill.functions.numbers import is_close, is_plain_number, number_text
+from ledgermill.functions.positions import distinct_positions, position_word
 from ledgermill.operators.facts import amounts, with_periods
 from ledgermill.schemas import NUMERIC_TAG
 
@@ -61,9 +62,10 @@ def segment_sum_check(elements: DataFrame, contexts: DataFrame, tolerance: float
 def dropped_number_audit(elements: DataFrame) -> DataFrame:
     """The numeric facts that are no plain number, counted by written shape: '(1,204.5)' has the shape '(9.9)'."""
     numeric = elements.where(F.col("tag") == NUMERIC_TAG)
-    total = numeric.select(F.count_distinct("file_name", "position")).scalar()
+    positions, elements_sum = distinct_positions().alias("positions"), F.sum("positions").alias("elements")
+    total = numeric.groupBy("file_name", position_word()).agg(positions).select(elements_sum).scalar()
     text = number_text(F.coalesce("text", F.lit("")))
-    shape = F.regexp_replace(F.regexp_replace(text, "[0-9]+", "9"), "[A-Za-z]+", "a")
-    dropped = numeric.where(~is_plain_number(text)).select(shape.alias("shape"), "file_name", "position").distinct()
-    counts = dropped.groupBy("shape").agg(F.count("*").alias("elements"), F.count_distinct("file_name").alias("files"))
+    shape = F.regexp_replace(F.regexp_replace(text, "[0-9]+", "9"), "[A-Za-z]+", "a").alias("shape")
+    dropped = numeric.where(~is_plain_number(text)).groupBy(shape, "file_name", position_word()).agg(positions)
+    counts = dropped.groupBy("shape").agg(elements_sum, F.count_distinct("file_name").alias("files"))
     return counts.withColumn("share", F.col("elements") / total)

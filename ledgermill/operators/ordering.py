@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.scratch import materialize
+from ledgermill.session import shuffle_width
 
 BLOCK = "_block"
 
@@ -26,8 +27,7 @@ MAX_SAMPLED_SHARE = 1 / 16
 
 def draw_sample(rows: DataFrame) -> DataFrame:
     """Rows to cut at. Their number follows the shuffle width, not the data, up to about 130,000."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(partitions * BLOCKS_PER_PARTITION, MAX_BLOCKS) * SAMPLED_ROWS_PER_BLOCK
+    wanted = min(shuffle_width(rows.sparkSession) * BLOCKS_PER_PARTITION, MAX_BLOCKS) * SAMPLED_ROWS_PER_BLOCK
     return rows.sample(min(wanted / max(rows.count(), 1), MAX_SAMPLED_SHARE), seed=0)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _ROUTE = "_route"
+FEW_FILES = 32
 
 
 def skew_join(many: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -21,8 +22,8 @@ def skew_join(many: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
 
 
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan that has too few splits for the cluster, before costly per-row work. Large scans stay put."""
+    """Spread a scan of very few files over the cluster before costly per-row work. Any larger scan stays put."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() * 2 > cores:
+    if scan.isStreaming or not 0 < len(scan.inputFiles()) < min(cores, FEW_FILES):
         return scan
     return scan.repartition(cores, key)

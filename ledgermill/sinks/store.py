@@ -15,6 +15,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from copy import deepcopy
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,8 +110,10 @@ class TableStore:
     def transaction(self) -> Iterator[Draft]:
         """Write any number of tables, and publish them together if the block ends without an error."""
         base = self.current()
-        draft = Draft(self.spark, self.root, base.number + 1, base.tables, base.progress)
+        draft = Draft(self.spark, self.root, base.number + 1, deepcopy(base.tables), dict(base.progress))
         yield draft
+        if (draft.tables, draft.progress) == (base.tables, base.progress):
+            return
         pending = Location(self.spark, f"{self.root}/_versions/.{uuid.uuid4().hex}")
         pending.write_text(json.dumps({"tables": draft.tables, "progress": draft.progress}))
         if not pending.rename_to(self._manifest(draft.number)):

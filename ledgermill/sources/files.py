@@ -2,7 +2,8 @@
 
 Spark's file sources silently skip empty files and names that start with '_' or '.', and they take brackets in
 a listed path for a pattern. A filing must never vanish like that, so tasks list and read the files themselves,
-through Arrow's file systems: shared mounts, HDFS, S3 and GCS.
+through Arrow's file systems: shared mounts, HDFS, S3 and GCS. A path is a small row that stands for much work,
+so paths are always spread over a fixed number of tasks, which adaptive execution does not merge.
 """
 
 import re
@@ -20,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ledgermill.functions.file_names import base_name
 from ledgermill.operators.ordering import with_row_number
 from ledgermill.scratch import materialize
+from ledgermill.session import shuffle_width
 
 # One path or pattern, or several.
 Names = str | Sequence[str]
@@ -92,11 +94,6 @@ def _add_contents(batches: Iterator[pa.RecordBatch]):
                 contents, size = [], 0
 
 
-def _task_count(spark: SparkSession) -> int:
-    """A path stands for much work, so shuffles of paths get a fixed width instead of one that follows their bytes."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def _with_contents(listing: DataFrame) -> DataFrame:
     return listing.mapInArrow(_add_contents, f"{listing.schema.toDDL()}, content binary")
 
@@ -110,21 +107,21 @@ def list_files(spark: SparkSession, paths: Names, pattern: Names = "*") -> DataF
     listing = spark.createDataFrame(pa.Table.from_pylist(roots, _LISTING))
     for level in range(FAN_OUT_LEVELS + 1):
         list_level = partial(_list_folders, patterns=_as_list(pattern), recursive=level == FAN_OUT_LEVELS)
-        spread = listing.repartition(_task_count(spark), "path") if level else listing
+        spread = listing.repartition(shuffle_width(spark), "path") if level else listing
         listing = spread.mapInArrow(list_level, from_arrow_schema(_LISTING))
     return listing.drop("is_file")
 
 
 def read_files(listing: DataFrame) -> DataFrame:
     """Add the `file_name` and whole `content` of each `path`."""
-    spread = listing.repartition(_task_count(listing.sparkSession), "path")
+    spread = listing.repartition(shuffle_width(listing.sparkSession), "path")
     return _with_contents(spread).withColumn("file_name", base_name(F.col("path")))
 
 
 def read_filings(spark: SparkSession, paths: Names, pattern: Names = "*.pdf") -> DataFrame:
     """Files as the input list of a run, laid out like `raw_filings`: in the order of `paths`, then by path."""
     numbered = with_row_number(materialize(list_files(spark, paths, pattern)), ["place", "path"], "filing_id")
-    files = _with_contents(numbered.repartitionByRange(_task_count(spark), "filing_id"))
+    files = _with_contents(numbered.repartitionByRange(shuffle_width(spark), "filing_id"))
     return files.select("filing_id", "path", "content", "modified_at")
 
 

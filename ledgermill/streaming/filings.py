@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgermill.functions.positions import position_bit, position_word
 from ledgermill.operators.facts import all_facts, best_candidates, extract_elements, with_field_candidates
 from ledgermill.operators.filings import latest_per_file_name
 from ledgermill.operators.skew import skew_join
@@ -59,12 +60,11 @@ class RecordAssembler(StreamingJob):
     RECORDS = KeyedTable("fact_records", ("file_name",))
 
     def start(self, elements: DataFrame, concept_map: DataFrame) -> StreamingQuery:
-        position = F.col("position")
         candidates = with_field_candidates(elements, concept_map).select(
             "file_name",
-            F.shiftright(position, 6).alias("word"),
+            position_word(),
             F.when(F.col("amount").isNotNull(), F.col("field")).alias("field"),
-            F.call_function("shiftleft", F.lit(1).cast("bigint"), position.bitwiseAND(63)).alias("bits"),
+            position_bit().alias("bits"),
             "amount",
             "preference",
         )

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ledgermill.scratch import scratch_scope
 from ledgermill.sinks.store import Draft, TableStore
 
 
@@ -43,7 +44,7 @@ class StreamingJob(ABC):
                 # Spark saves a batch's state only when the batch is computed in full.
                 batch.write.format("noop").mode("append").save()
                 return
-            with store.transaction() as draft:
+            with scratch_scope(), store.transaction() as draft:
                 write_batch(draft, batch)
                 draft.progress[job] = number
 

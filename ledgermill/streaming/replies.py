@@ -3,7 +3,7 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,7 @@ from ledgermill.operators.skew import skew_join
 from ledgermill.schemas import FIELDS
 from ledgermill.scratch import materialize
 from ledgermill.sinks.gold import QUARANTINE
-from ledgermill.sinks.keyed import KeyedTable
+from ledgermill.sinks.keyed import DELETED, KeyedTable
 from ledgermill.sinks.store import Draft
 from ledgermill.streaming.job import StreamingJob
 
@@ -76,36 +76,34 @@ class OverdueRequests(StreamingJob):
     """
 
     ANSWER_TIMES = "answer_times"
-    OVERDUE = "overdue_requests"
+    OVERDUE = KeyedTable("overdue_requests", ("message_id",))
+    SLOT = ("filing_id", "slot")
 
     def start(self, messages: DataFrame, deadline: timedelta = timedelta(minutes=10)) -> StreamingQuery:
-        timed = messages.select("message_id", "filing_id", "turn", "role", "created_at")
+        """Start watching. The `deadline` must stay the same for one output folder."""
+        slot = F.floor(F.unix_micros("created_at") / (deadline // timedelta(microseconds=1)))
+        timed = messages.select("message_id", "filing_id", "turn", "role", "created_at", slot.alias("slot"))
         return self._publish(timed, partial(self._write_batch, deadline=deadline))
 
     def result(self) -> DataFrame:
-        return self.store.current().read(self.OVERDUE)
+        return self.OVERDUE.read(self.store.current()).drop("slot").withColumnRenamed("created_at", "requested_at")
 
     def _write_batch(self, draft: Draft, messages: DataFrame, deadline: timedelta) -> None:
-        def slot_of(moment: Column) -> Column:
-            return F.floor(F.unix_micros(moment) / (deadline // timedelta(microseconds=1)))
-
-        created, requested = F.col("created_at"), F.col("requested_at")
-        own_and_earlier_slot = F.posexplode(F.array(slot_of(created), slot_of(created) - 1)).alias("ahead", "slot")
-        answers = messages.where(F.col("role") == "assistant").select("filing_id", created, own_and_earlier_slot)
-        times = answers.withColumns(
-            {"last_own": F.when(F.col("ahead") == 0, created), "first_next": F.when(F.col("ahead") == 1, created)}
+        answers = messages.where("role = 'assistant'").selectExpr(
+            "filing_id", "stack(2, slot, created_at, NULL, slot - 1, NULL, created_at) AS (slot, last_own, first_next)"
         )
-        draft.append(self.ANSWER_TIMES, self._per_slot(times), compact=self._per_slot)
-
-        requests = messages.where(F.col("role") == "user").drop("role").withColumnRenamed("created_at", "requested_at")
-        if self.OVERDUE in draft:
-            requests = requests.unionByName(draft.read(self.OVERDUE))
-        slots = self._per_slot(draft.read(self.ANSWER_TIMES))
-        in_time = (F.col("last_own") >= requested) | (F.col("first_next") <= requested + F.lit(deadline))
-        checked = skew_join(requests.withColumn("slot", slot_of(requested)), slots, ["filing_id", "slot"], "left")
-        draft.replace(self.OVERDUE, checked.where(~F.coalesce(in_time, F.lit(False))).select(requests.columns).distinct())
-
-    @staticmethod
-    def _per_slot(times: DataFrame) -> DataFrame:
-        by_slot = times.groupBy("filing_id", "slot")
+        draft.append(self.ANSWER_TIMES, self._per_slot(answers), compact=self._per_slot)
+
+        # Only new requests need checking, and those overdue ones that a new answer falls close to.
+        requests = messages.where("role = 'user'").drop("role")
+        if self.OVERDUE.name in draft:
+            requests = requests.unionByName(self.OVERDUE.read(draft, answers.select(*self.SLOT)))
+        requests, asked = requests.distinct(), F.col("created_at")
+        times = draft.read(self.ANSWER_TIMES).join(requests.select(*self.SLOT).distinct(), list(self.SLOT), "left_semi")
+        in_time = (F.col("last_own") >= asked) | (F.col("first_next") <= asked + F.lit(deadline))
+        checked = skew_join(requests, self._per_slot(times), self.SLOT, "left")
+        self.OVERDUE.upsert(draft, checked.select(*requests.columns, F.coalesce(in_time, F.lit(False)).alias(DELETED)))
+
+    def _per_slot(self, times: DataFrame) -> DataFrame:
+        by_slot = times.groupBy(*self.SLOT)
         return by_slot.agg(F.max("last_own").alias("last_own"), F.min("first_next").alias("first_next"))
