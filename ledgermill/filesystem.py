@@ -13,10 +13,14 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def child_names(self) -> list[str]:
+    def working_folder(self) -> str:
+        """The full address of the folder that relative paths start from."""
+        return self._files.getWorkingDirectory().toString()
+
+    def child_names(self, folders_only: bool = False) -> list[str]:
         """The names inside this folder; none if it does not exist."""
         children = self._files.listStatus(self._path) if self.exists() else []
-        return [child.getPath().getName() for child in children]
+        return [child.getPath().getName() for child in children if not folders_only or child.isDirectory()]
 
     def last_match(self) -> str | None:
         """Taking the path as a glob pattern: the greatest name that matches, without fetching the others."""

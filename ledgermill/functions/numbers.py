@@ -26,7 +26,7 @@ def finite(value: Column) -> Column:
 
 def finite_columns(*names: str) -> list[Column]:
     """The named columns, with null for values that are not finite."""
-    return [finite(F.col(name)).alias(name) for name in names]
+    return [F.expr(f"if(abs({name}) < double('inf'), {name}, NULL) AS {name}") for name in names]
 
 
 def round2(value: Column) -> Column:

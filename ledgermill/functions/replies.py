@@ -20,7 +20,7 @@ from ledgermill.schemas import HEADERS, METRICS, SECTIONS
 # Why a reply's record may not be stored, the gravest reason first.
 MISSING_KEY, NULL_HEADER, BAD_METRIC = REJECT_REASONS = ("missing_key", "null_header", "bad_metric")
 
-_NOT_JSON = ...
+_NOT_JSON = object()
 _JSON_NUMBER = re.compile(r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?")
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 _JSON_TYPES = {dict: "object", list: "array", str: "string", Decimal: "number", float: "number", bool: "boolean"}

@@ -97,8 +97,8 @@ def impute_operating_income(gold: GoldTables, last_training_year: int = 2020) ->
     examples = materialize(
         company_years(gold, INCOME, CASH)
         .where((F.col("revenue") > 0) & F.col("net_income").isNotNull())
-        .withColumns({**features, "is_test": F.col("year") > last_training_year})
-        .select(*COMPANY_YEAR, "is_test", "revenue", "net_income", F.col("operating_income").alias("reported"), *features)
+        .withColumns({**features, "is_test": F.col("year") > last_training_year, "reported": F.col("operating_income")})
+        .select(*COMPANY_YEAR, "is_test", "revenue", "net_income", "reported", *features)
     )
     training = examples.where(~F.col("is_test") & (F.abs(margin) <= MAX_RATIO))
     operating_margin = fit_regression(training, list(features), _plausible(_of_revenue("reported"), MAX_RATIO))

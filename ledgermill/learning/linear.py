@@ -24,7 +24,8 @@ def _fit(examples: DataFrame, features: Sequence[str], label: Column, family: st
         return mean, None
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)
     model = GeneralizedLinearRegression(family=family, regParam=RIDGE).fit(vectors)
-    intercept, *weights = (round(float(value), COEFFICIENT_DECIMALS) for value in (model.intercept, *model.coefficients))
+    intercept = round(model.intercept, COEFFICIENT_DECIMALS)
+    weights = model.coefficients.toArray().round(COEFFICIENT_DECIMALS).tolist()
     return mean, sum((weight * F.col(name) for weight, name in zip(weights, features)), F.lit(intercept))
 
 

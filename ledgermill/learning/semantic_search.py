@@ -122,8 +122,8 @@ def search_passages(
     """
     passages = split_passages(use_all_cores(texts, "file_name")).where(F.col("passage").rlike(r"\p{L}"))
     encoder = encoder or learn_latent_space(passages)
-    asked = texts.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(questions.values()))).alias("text"))
-    targets = _unit_rows(np.array([vector for (vector,) in asked.select(encoder(F.col("text"))).collect()]))
+    asked = texts.sparkSession.createDataFrame(pa.table({"text": list(questions.values())}))
+    targets = _unit_rows(np.array([vector for (vector,) in asked.coalesce(1).select(encoder(F.col("text"))).collect()]))
 
     def cosines(vectors: pa.Array) -> pa.Array:
         matrix = vectors.flatten().to_numpy().reshape(len(vectors), targets.shape[1])

@@ -31,7 +31,7 @@ def _figures(statements: DataFrame, id_name: str = "statement_id") -> DataFrame:
 
 
 def document_headers(documents: DataFrame) -> DataFrame:
-    return documents.select(F.col("id").alias("document_id"), *HEADERS)
+    return documents.selectExpr("id AS document_id", *HEADERS)
 
 
 def join_documents(statements: DataFrame, documents: DataFrame) -> DataFrame:
@@ -126,10 +126,10 @@ def metric_totals(*metrics: str) -> list[Column]:
 def weigh_combinations(per_document: DataFrame) -> DataFrame:
     """Turn a document's totals per table into totals over its combinations of income and cash flow rows.
 
-    Each income row is part of as many combinations as there are cash flow rows, and the other way round.
+    Each income row is part of as many combinations as there are cash flow rows, and vice versa.
     Multiplying by these counts gives the totals without ever forming the combinations.
     """
-    weighted = {name: F.col(name) * F.col(AVERAGED[name.rpartition("_")[0]]) for name in SUMS}
+    weighted = {name: F.expr(f"{name} * {AVERAGED[name.rpartition('_')[0]]}") for name in SUMS}
     combined = per_document.withColumns({**weighted, "filings": F.col("income_rows") * F.col("cash_rows")})
     return combined.where(F.col("filings") > 0)
 

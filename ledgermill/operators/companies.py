@@ -18,9 +18,9 @@ def _names(documents: DataFrame) -> DataFrame:
 
 def company_name_variants(documents: DataFrame) -> DataFrame:
     """Each spelling with the most used one among those that differ only in case, spacing, punctuation or form."""
+    keyed = materialize(_names(documents).withColumn("name_key", name_key(F.col("company_name"))))
     # A name without letters or digits groups with itself alone; it cannot equal another name's key.
-    group = F.coalesce(F.nullif("name_key", F.lit("")), "company_name")
-    names = materialize(_names(documents).withColumn("name_key", name_key(F.col("company_name")))).withColumn("group", group)
+    names = keyed.withColumn("group", F.coalesce(F.nullif("name_key", F.lit("")), "company_name"))
     groups = names.groupBy("group").agg(
         F.count("*").alias("variants"),
         F.min_by("company_name", F.struct(-F.col("filings"), "company_name")).alias("canonical_name"),

@@ -18,11 +18,10 @@ def is_four_digit_year(fiscal_year: Column) -> Column:
 def with_statements(documents: DataFrame, gold: GoldTables, *statements: Statement) -> DataFrame:
     """Add to each `document_id` the metrics of its newest row in each statement table, and its number of rows there."""
     for statement in statements:
-        rows = ROW_COUNTS[statement]
-        newest = [F.max_by(metric, "id").alias(metric) for metric in statement.metrics]
-        per_document = gold.of(statement).groupBy("document_id").agg(*newest, F.count("*").alias(rows))
-        documents = documents.join(per_document, "document_id", "left").withColumn(rows, F.zeroifnull(rows))
-    return documents
+        newest = [F.expr(f"max_by({metric}, id) AS {metric}") for metric in statement.metrics]
+        per_document = gold.of(statement).groupBy("document_id").agg(*newest, F.count("*").alias(ROW_COUNTS[statement]))
+        documents = documents.join(per_document, "document_id", "left")
+    return documents.fillna(0, [ROW_COUNTS[statement] for statement in statements])
 
 
 def is_whole() -> Column:

@@ -43,7 +43,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min(F.struct("lot", "leader"))["leader"].alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("left", "right"):
         edges = skew_join(edges, leaders.toDF(end, "leader"), [end]).drop(end).withColumnRenamed("leader", end)
     between = edges.where(F.col("left") != F.col("right"))
@@ -55,7 +55,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, passes = materialize(edges.toDF("left", "right")), []
     for seed in count():
         passes.append(materialize(_choose_leaders(edges, seed)))
-        edges = materialize(_contract(edges, passes[-1]))
+        edges = materialize(_between_leaders(edges, passes[-1]))
         if edges.isEmpty():
             break
     components = passes.pop()

@@ -136,4 +136,5 @@ def inherit_concept_fields(
         if levels[-1].isEmpty():
             break
     fields = concept_map.selectExpr("name AS source_name", "field")
-    return reduce(DataFrame.union, levels[1:]).join(fields, "source_name").select("name", "hops", "source_name", "field")
+    inherited = reduce(DataFrame.union, levels[1:]).join(fields, "source_name")
+    return inherited.select("name", "hops", "source_name", "field")

@@ -62,15 +62,17 @@ def _visits_by_walking(links: DataFrame) -> DataFrame:
 
 def _visits_by_doubling(links: DataFrame) -> DataFrame:
     """After pass k, `visits` holds each chain's first 2^k steps and `jumps` leads 2^k steps ahead."""
-    visits = links.where("is_head").select("file_name", F.col("position").alias("head"), "position", F.lit(0).alias("step"))
+    visits = links.where("is_head").selectExpr("file_name", "position AS head", "position", "0 AS step")
     jumps, known = links.select(*ELEMENT, "next"), visits.count()
     for power in count():
         ahead = skew_join(visits, jumps, ELEMENT).select("file_name", "head", "next", F.col("step") + 2**power)
-        visits = materialize(visits.union(ahead).groupBy("file_name", "head", "position").agg(F.min("step").alias("step")))
-        if known == (known := visits.count()):
+        by_piece = visits.union(ahead).groupBy("file_name", "head", "position")
+        visits = materialize(by_piece.agg(F.min("step").alias("step")))
+        known, known_before = visits.count(), known
+        if known == known_before:
             return visits
-        halfway = jumps.toDF("file_name", "start", "position")
-        jumps = materialize(skew_join(halfway, jumps, ELEMENT).select("file_name", "start", "next").toDF(*ELEMENT, "next"))
+        twice = skew_join(jumps.toDF("file_name", "start", "position"), jumps, ELEMENT)
+        jumps = materialize(twice.selectExpr("file_name", "start AS position", "next"))
 
 
 def _visits(pieces: DataFrame, max_walked_links: int) -> DataFrame:
@@ -79,8 +81,9 @@ def _visits(pieces: DataFrame, max_walked_links: int) -> DataFrame:
     large_files = links.groupBy("file_name").count().where(F.col("count") > max_walked_links)
     if large_files.isEmpty():
         return _visits_by_walking(links)
-    walked = _visits_by_walking(skew_join(links, large_files, ["file_name"], "left_anti"))
-    return walked.unionByName(_visits_by_doubling(materialize(skew_join(links, large_files, ["file_name"], "left_semi"))))
+    in_small_files = skew_join(links, large_files, ["file_name"], "left_anti")
+    in_large_files = materialize(skew_join(links, large_files, ["file_name"], "left_semi"))
+    return _visits_by_walking(in_small_files).unionByName(_visits_by_doubling(in_large_files))
 
 
 def continued_text_facts(elements: DataFrame, max_walked_links: int = MAX_WALKED_LINKS) -> DataFrame:

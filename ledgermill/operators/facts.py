@@ -18,7 +18,9 @@ CONTEXT_KEY = ["file_name", "context_ref"]
 YEAR_DAYS = (350, 380)
 
 
-def extract_elements(html_filings: DataFrame, tags: Sequence[str] = FACT_TAGS, keep_untagged: bool = False) -> DataFrame:
+def extract_elements(
+    html_filings: DataFrame, tags: Sequence[str] = FACT_TAGS, keep_untagged: bool = False
+) -> DataFrame:
     """The raw elements of each filing, laid out like `tagged_elements`. Each file is parsed once.
 
     With `keep_untagged`, a file without elements leaves one row of nulls.
@@ -93,16 +95,16 @@ def with_periods(elements: DataFrame, contexts: DataFrame) -> DataFrame:
 
 
 def with_field_candidates(elements: DataFrame, concept_map: DataFrame, how: str = "left") -> DataFrame:
-    """Add the record `field` that an element feeds, its `header` text or `amount`, and its `preference`.
+    """Add the record `field` that an element feeds, its `header` text or `amount`, and its `precedence`.
 
-    A lower preference is better: it orders by the map's priority, then by position in the file.
+    The lowest precedence wins: it orders by the map's priority, then by position in the file.
     """
     field = F.col("field")
     valued = skew_join(elements, concept_map, ["name"], how).withColumns(
         {
             "header": F.when(field.isin(*HEADERS) & (F.col("tag") == TEXT_TAG), _text_value()),
             "amount": F.when(field.isin(*METRICS) & _is_numeric(), _amount()),
-            "preference": F.shiftleft(F.col("priority").cast("bigint"), 32) + (F.col("position") + 2**31),
+            "precedence": F.shiftleft(F.col("priority").cast("bigint"), 32) + (F.col("position") + 2**31),
         }
     )
     return valued.withColumn("amount", finite(F.col("amount")))
@@ -112,10 +114,10 @@ def best_candidates(fields: Sequence[str]) -> list[Column]:
     """Aggregates over `with_field_candidates`: the preferred usable value of each field, or null."""
 
     def best(field: str) -> Column:
-        value = F.col("header" if field in HEADERS else "amount")
-        return F.min_by(value, F.when((F.col("field") == field) & value.isNotNull(), F.col("preference")))
+        value = "header" if field in HEADERS else "amount"
+        return F.expr(f"min_by({value}, precedence) FILTER (WHERE field = '{field}' AND {value} IS NOT NULL) {field}")
 
-    return [best(field).alias(field) for field in fields]
+    return [best(field) for field in fields]
 
 
 def records_from_facts(elements: DataFrame, concept_map: DataFrame) -> DataFrame:

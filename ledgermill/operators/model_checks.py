@@ -22,7 +22,7 @@ def _real(records: DataFrame) -> DataFrame:
 
 
 def reconcile_with_facts(model_records: DataFrame, fact_records: DataFrame) -> DataFrame:
-    """Each metric of the model against the tagged figure of the same report: missing, match, sign, unit or different."""
+    """Each of the model's metrics against the same report's tags: missing, match, sign, unit or different."""
 
     def side(records: DataFrame, name: str) -> DataFrame:
         report = file_stem(F.col("file_name"))
@@ -77,7 +77,8 @@ def reply_key_census(messages: DataFrame) -> DataFrame:
     """In how many replies each key occurs with each JSON type, and whether the record asks for that key."""
     replies = assistant_replies(messages).select("message_id", "reply").distinct()
     keys = replies.select(F.inline(reply_keys(F.col("reply"))))
-    asked = [(F.col("section") == section) & F.coalesce(F.col("field").isin(*fields), F.lit(True)) for section, fields in SECTIONS.items()]
+    section, field = F.col("section"), F.col("field")
+    asked = [(section == name) & (field.isNull() | field.isin(*fields)) for name, fields in SECTIONS.items()]
     census = keys.groupBy("section", "field", "json_type").agg(F.count("*").alias("messages"))
     return census.withColumn("expected", F.greatest(*asked))
 

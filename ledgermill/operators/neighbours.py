@@ -21,12 +21,12 @@ def _z_order(bounds: Bounds, curve: int) -> Column:
     """A point's place on one curve: the bits of its shifted grid coordinates, interleaved."""
     side = max(high - low for low, high in bounds.values())
     cells, shifts = 2 ** min(62 // len(bounds), 31), random.Random(curve)
-    place = F.lit(0).cast("bigint")
+    spread_bits = []
     for axis, (name, (low, _)) in enumerate(bounds.items()):
-        cell = F.floor(((F.col(name) - low) / side + shifts.random()) / 2 * cells)
+        cell = f"floor(((`{name}` - ({low})) / {side} + {shifts.random()}) / 2 * {cells})"
         # Reading binary digits in base 2^d moves them d bits apart.
-        place += F.shiftleft(F.conv(F.bin(cell), 2 ** len(bounds), 10).cast("bigint"), axis)
-    return place
+        spread_bits.append(f"shiftleft(bigint(conv(bin({cell}), {2 ** len(bounds)}, 10)), {axis})")
+    return F.expr(" + ".join(spread_bits))
 
 
 def nearest_neighbours(points: DataFrame, key: str, bounds: Bounds, wanted: int, curves: int = 6) -> DataFrame:

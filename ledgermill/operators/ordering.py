@@ -44,10 +44,11 @@ def _cut_rows(sample: DataFrame, series: Sequence[str], order: Sequence[str], va
 def _block_number(cuts: Column, series: Sequence[str], order: Sequence[str]) -> Column:
     """How many cut rows come strictly before the row, found by binary search."""
     key = F.struct(*series, *order)
-    strides = F.lit([1 << bit for bit in reversed(range(MAX_BLOCKS.bit_length()))])
+    strides = F.expr(f"transform(sequence({MAX_BLOCKS.bit_length() - 1}, 0), bit -> shiftleft(1, bit))")
 
     def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1)["key"] < key, passed + stride).otherwise(passed)
+        further = passed + stride
+        return F.when(F.try_element_at(cuts, further)["key"] < key, further).otherwise(passed)
 
     return F.aggregate(strides, F.lit(0), advance)
 

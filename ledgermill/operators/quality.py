@@ -76,22 +76,21 @@ def missing_fiscal_years(documents: DataFrame) -> DataFrame:
 
 
 def _metric_profile(gold: GoldTables, statement: Statement) -> DataFrame:
-    as_default = [F.col(name).eqNullSafe(DEFAULT_RECORD[name]) for name in (*HEADERS, *statement.metrics)]
-    flagged = join_documents(gold.of(statement), gold.documents).withColumn("is_default", F.least(*as_default))
-    is_default = F.col("is_default")
-    profiles = [
-        F.struct(
-            F.lit(metric).alias("metric"),
-            F.count("*").alias("statements"),
-            F.count_if(is_default).alias("default_rows"),
-            F.count_if(F.isnull(metric)).alias("null_values"),
-            F.count_if(~is_default & (F.col(metric) == 0)).alias("other_zeros"),
-            F.avg(metric).alias("mean_all"),
-            F.avg(F.when(~is_default, F.col(metric))).alias("mean_without_defaults"),
-        )
+    as_default = " AND ".join(f"{name} <=> {DEFAULT_RECORD[name]!r}" for name in (*HEADERS, *statement.metrics))
+    flagged = join_documents(gold.of(statement), gold.documents).withColumn("is_default", F.expr(as_default))
+    profiles = ", ".join(
+        f"""struct(
+            '{metric}' AS metric,
+            count(*) AS statements,
+            count_if(is_default) AS default_rows,
+            count_if({metric} IS NULL) AS null_values,
+            count_if({metric} = 0 AND NOT is_default) AS other_zeros,
+            avg({metric}) AS mean_all,
+            avg({metric}) FILTER (WHERE NOT is_default) AS mean_without_defaults
+        )"""
         for metric in statement.metrics
-    ]
-    return flagged.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    )
+    return flagged.selectExpr(f"inline(array({profiles}))")
 
 
 def default_record_impact(gold: GoldTables) -> DataFrame:

@@ -36,14 +36,17 @@ def read_replies(replies: DataFrame) -> DataFrame:
     """Add the twelve fields, the `extraction_status` and the `reason` to reject the record, null if there is none.
 
     Where the filing was not `answered`, or its `reply` is not JSON, the default record stands in. That record
-    is valid, so only the status tells it from a real one.
+    is valid, so only the status tells it from a real one. The `reply` is kept for rejected records alone.
     """
     # Expanding the parsed struct with a generator keeps later filters from being pushed down into a second parse.
     parsed = replies.select("*", F.inline(F.array(parse_reply(F.col("reply")))))
-    is_json = F.col("is_json")
-    fields = {name: F.when(is_json, F.col(name)).otherwise(default) for name, default in DEFAULT_RECORD.items()}
-    status = F.when(is_json, OK).when(F.col("answered"), UNPARSABLE).otherwise(NO_REPLY)
-    return parsed.withColumns({**fields, "extraction_status": status}).drop("is_json", "answered")
+    return parsed.selectExpr(
+        *[name for name in replies.columns if name not in ("reply", "answered")],
+        f"CASE WHEN is_json THEN '{OK}' WHEN answered THEN '{UNPARSABLE}' ELSE '{NO_REPLY}' END AS extraction_status",
+        *[f"if(is_json, {field}, {default!r}) AS {field}" for field, default in DEFAULT_RECORD.items()],
+        "reason",
+        "if(reason IS NULL, NULL, reply) AS reply",
+    )
 
 
 def extract_records(filings: DataFrame, messages: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ def finite(value: str) -> str:
 
 
 def round2(value: str) -> str:
-    """Rounds the double's shortest decimal form, so that 1.005 gives 1.01."""
+    """Works on the double's shortest decimal form, so that 1.005 gives 1.01."""
     return f"coalesce(round(TRY_CAST(CAST({value} AS VARCHAR) AS DECIMAL(38, 20)), 2)::DOUBLE, {value})"
 
 

@@ -8,6 +8,8 @@ from ledgermill.schemas import CONTINUATION_TAG, FACT_TAGS, TABLE_SCHEMAS
 from ledgermill.sinks.store import TableStore
 from ledgermill.sources.tables import read_table, read_tables
 
+_WITH_CONTEXTS_AND_MAP = ("tagged_elements", "fact_contexts", "concept_map")
+
 
 def html_to_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish all facts of the HTML filings, and return them by file: numbers first, then texts."""
@@ -34,7 +36,7 @@ def records_from_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_period_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filing's metrics for its own year, leaving aside earlier years, quarters, segments and other currencies."""
-    return facts.current_period_metrics(*read_tables(spark, data_dir, "tagged_elements", "fact_contexts", "concept_map"))
+    return facts.current_period_metrics(*read_tables(spark, data_dir, *_WITH_CONTEXTS_AND_MAP))
 
 
 def continued_text_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +46,7 @@ def continued_text_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restated_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figures that a filer has changed since first reporting them."""
-    return fact_checks.restated_amounts(*read_tables(spark, data_dir, "tagged_elements", "fact_contexts", "concept_map"))
+    return fact_checks.restated_amounts(*read_tables(spark, data_dir, *_WITH_CONTEXTS_AND_MAP))
 
 
 def inconsistent_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +71,7 @@ def concept_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inherit_concept_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unmapped concepts that are new names for mapped ones, with the field that they should feed."""
-    tables = read_tables(spark, data_dir, "tagged_elements", "fact_contexts", "concept_map")
-    return concepts.inherit_concept_fields(*tables)
+    return concepts.inherit_concept_fields(*read_tables(spark, data_dir, *_WITH_CONTEXTS_AND_MAP))
 
 
 def company_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,8 @@ def filings_to_report(
 ) -> DataFrame:
     """Take the listed filings through the whole run and return its report. The log answers unless `model` does."""
     filings = read_table(spark, data_dir, "raw_filings")
-    return stored_report(run_filings(filings, model or read_table(spark, data_dir, "model_messages"), output_dir, run_time))
+    model_or_log = model or read_table(spark, data_dir, "model_messages")
+    return stored_report(run_filings(filings, model_or_log, output_dir, run_time))
 
 
 def pdfs_to_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,10 +106,7 @@ def html_to_gold_tables(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def validate_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the records that must not be stored to the quarantine, and return the verdict on every filing."""
-    verdicts = logged_records(spark, data_dir).select(
-        "file_name", "reason", F.when(F.col("reason").isNotNull(), F.col("reply")).alias("reply")
-    )
-    verdicts = materialize(verdicts)
+    verdicts = materialize(logged_records(spark, data_dir).select("file_name", "reason", "reply"))
     TableStore(spark, output_dir).publish(gold.QUARANTINE, rejected(verdicts))
     return verdicts.select("file_name", F.isnull("reason").alias("accepted"), "reason")
 

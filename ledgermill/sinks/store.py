@@ -12,6 +12,7 @@ one writer at a time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -28,6 +29,8 @@ from ledgermill.session import side_by_side
 # A table that has grown by this many appends is rewritten into one folder.
 MAX_FOLDERS = 64
 
+_DATA_FOLDER = re.compile(r"([0-9]{10})-[0-9a-f]{12}")
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published to the folder first. Nothing of this job became visible."""
@@ -130,13 +133,14 @@ class TableStore:
         newest = self.current()
         kept = [self.version(number) for number in range(max(newest.number - keep_versions, 0) + 1, newest.number)]
         needed = {path for version in (*kept, newest) for name in version.tables for path in version.paths(name)}
-        written = (
-            f"{self.root}/{name}/{folder}"
-            for name in newest.tables
-            for folder in Location(self.spark, f"{self.root}/{name}").child_names()
-            if folder[:10].isdigit() and int(folder[:10]) <= newest.number
-        )
-        return sorted(path for path in written if path not in needed)
+        return sorted(set(self._data_folders(self.root, newest.number)) - needed)
+
+    def _data_folders(self, parent: str, up_to_version: int) -> Iterator[str]:
+        for name in Location(self.spark, parent).child_names(folders_only=True):
+            if not (numbered := _DATA_FOLDER.fullmatch(name)):
+                yield from self._data_folders(f"{parent}/{name}", up_to_version)
+            elif int(numbered[1]) <= up_to_version:
+                yield f"{parent}/{name}"
 
     def _manifest(self, number: int) -> Location:
         return Location(self.spark, f"{self.root}/_versions/{number:010d}.json")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from ledgermill.filesystem import Location
 from ledgermill.functions.file_names import base_name
 from ledgermill.operators.ordering import with_row_number
 from ledgermill.scratch import materialize
@@ -37,8 +38,13 @@ _LISTING = pa.schema(
 )
 
 
+def _origin(path: str) -> str:
+    """The `scheme://authority` of a path; empty if it has none."""
+    return re.match(r"\w+://[^/]*|file:|", path).group()
+
+
 class FileSystems(dict):
-    """The file systems that one task has connected to, by their `scheme://authority`."""
+    """The file systems that one task has connected to, by their origin."""
 
     def __missing__(self, origin: str) -> tuple[fs.FileSystem, str]:
         uri = re.sub(r"^s3[an]:", "s3:", origin) if "//" in origin else "file://"
@@ -47,7 +53,7 @@ class FileSystems(dict):
 
     def locate(self, path: str) -> tuple[fs.FileSystem, str]:
         """The file system of a path, and the path within it. Nothing is unescaped."""
-        origin = re.match(r"\w+://[^/]*|file:|", path).group()
+        origin = _origin(path)
         system, root = self[origin]
         return system, root + path.removeprefix(origin)
 
@@ -56,6 +62,16 @@ def _as_list(names: Names) -> list[str]:
     return [str(name) for name in (names if isinstance(names, (list, tuple)) else [names])]
 
 
+def qualified(spark: SparkSession, paths: Names) -> list[str]:
+    """The paths in a form that means the same on every machine: without a scheme, they mean what they do to Spark."""
+    working_folder = Location(spark, ".").working_folder().removeprefix("file:")
+
+    def prefix(path: str) -> str:
+        return "" if _origin(path) else _origin(working_folder) if path.startswith("/") else f"{working_folder}/"
+
+    return [prefix(path) + path.rstrip("/") for path in _as_list(paths)]
+
+
 def _entries(systems: FileSystems, row: dict, patterns: Sequence[str], recursive: bool) -> Iterator[dict]:
     """The listing rows for what a path holds, or for the path itself if it is a file."""
     system, inner = systems.locate(row["path"])
@@ -103,7 +119,7 @@ def list_files(spark: SparkSession, paths: Names, pattern: Names = "*") -> DataF
 
     Gives `path`, `modified_at` and the `place` in `paths` that led to it. A missing path fails the job.
     """
-    roots = [{"place": place, "path": path.rstrip("/"), "is_file": False} for place, path in enumerate(_as_list(paths))]
+    roots = [{"place": place, "path": path, "is_file": False} for place, path in enumerate(qualified(spark, paths))]
     listing = spark.createDataFrame(pa.Table.from_pylist(roots, _LISTING))
     for level in range(FAN_OUT_LEVELS + 1):
         list_level = partial(_list_folders, patterns=_as_list(pattern), recursive=level == FAN_OUT_LEVELS)
@@ -155,4 +171,5 @@ def scan_html(spark: SparkSession, paths: Names, pattern: Names = HTML_PATTERNS)
 def read_html_filings(spark: SparkSession, paths: Names, pattern: Names = HTML_PATTERNS) -> DataFrame:
     """Like `scan_html`, but of several files with one name only the last listed one is read."""
     by_name = list_files(spark, paths, pattern).groupBy(base_name(F.col("path")))
-    return _decoded(read_files(by_name.agg(F.max(F.struct("place", "path", "modified_at")).alias("last")).select("last.*")))
+    last_listed = by_name.agg(F.max(F.struct("place", "path", "modified_at")).alias("file")).select("file.*")
+    return _decoded(read_files(last_listed))

@@ -66,7 +66,7 @@ class RecordAssembler(StreamingJob):
             F.when(F.col("amount").isNotNull(), F.col("field")).alias("field"),
             position_bit().alias("bits"),
             "amount",
-            "preference",
+            "precedence",
         )
         return self._publish(candidates, self._write_batch)
 
@@ -77,8 +77,8 @@ class RecordAssembler(StreamingJob):
     def _summarize(rows: DataFrame) -> DataFrame:
         return rows.groupBy("file_name", "word", "field").agg(
             F.bit_or("bits").alias("bits"),
-            F.min_by("amount", "preference").alias("amount"),
-            F.min("preference").alias("preference"),
+            F.min_by("amount", "precedence").alias("amount"),
+            F.min("precedence").alias("precedence"),
         )
 
     def _write_batch(self, draft: Draft, candidates: DataFrame) -> None:
@@ -86,4 +86,5 @@ class RecordAssembler(StreamingJob):
         draft.append(self.SUMMARIES, arrived, compact=self._summarize)
         touched = skew_join(draft.read(self.SUMMARIES), arrived.select("file_name").distinct(), ["file_name"])
         elements = F.sum(F.bit_count("bits")).alias("elements")
-        self.RECORDS.upsert(draft, self._summarize(touched).groupBy("file_name").agg(elements, *best_candidates(METRICS)))
+        by_file = self._summarize(touched).groupBy("file_name")
+        self.RECORDS.upsert(draft, by_file.agg(elements, *best_candidates(METRICS)))

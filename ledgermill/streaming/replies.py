@@ -52,7 +52,8 @@ class ExtractionHealth(StreamingJob):
 
     def start(self, messages: DataFrame, max_lateness: str | None = None) -> StreamingQuery:
         """Start counting. A `max_lateness`, such as '3 days', bounds the state by giving up on later rows."""
-        answers = assistant_replies(messages).select("message_id", "created_at", is_json(F.col("reply")).alias("is_json"))
+        verdict = is_json(F.col("reply")).alias("is_json")
+        answers = assistant_replies(messages).select("message_id", "created_at", verdict)
         if max_lateness:
             answers = answers.withWatermark("created_at", max_lateness)
         hours = (
@@ -60,8 +61,9 @@ class ExtractionHealth(StreamingJob):
             .groupBy(F.window("created_at", "1 hour"))
             .agg(F.count("*").alias("replies"), F.count_if(~F.col("is_json")).alias("unparsable"))
             .select(F.col("window.start").alias("hour_start"), "replies", "unparsable")
+            .withColumn("failure_rate", F.col("unparsable") / F.col("replies"))
         )
-        return self._publish(hours.withColumn("failure_rate", F.col("unparsable") / F.col("replies")), self.HOURS.upsert)
+        return self._publish(hours, self.HOURS.upsert)
 
     def result(self) -> DataFrame:
         return self.HOURS.read(self.store.current())

@@ -11,11 +11,12 @@ from datetime import UTC, date, datetime, timedelta
 from ledgermill.schemas import INCOME, METRICS, STATEMENTS
 from tests.support import message, reply_text
 
-COMPANIES = ["Alder", "alder", "Alder ", "Aalder", "Older", "Ａlder", "Ålder", "", "-", ".", "x", "😀x", "￿x"]
+COMPANIES = ["Alder", "alder", "Alder ", "Aalder", "Older", "Ａlder", "Ålder", "", "-", ".", "x", "😀x", "\uffffx"]
 YEARS = [str(year) for year in range(2016, 2025)] * 3 + ["", "21", "FY2021", "2021 ", "2021\n", "٢٠٢١", "0000", "a/b"]
 FIGURES = [None, 0.0, -0.0, math.nan, math.inf, -math.inf, 1.005, -40.0, 100.0, 100.0, 125.5, 250.0, 9e7, 0.002]
+DAYS = ["20201231", "20210229", "00000101", "15821010"]
 FILE_NAMES = [
-    *(f"{code}-{day}.pdf" for code in ("ab", "a-b", "c\nd") for day in ("20201231", "20210229", "00000101", "15821010")),
+    *(f"{code}-{day}.pdf" for code in ("ab", "a-b", "c\nd") for day in DAYS),
     *(f"f{number}-20211231.pdf" for number in range(25)),
     *("-20201231.pdf", "ab-20201231.PDF", "_x.pdf", ".pdf", "é 5%+[1]:*.pdf", "", "plain", "x.htm", ".y.html", "z.gz"),
 ]
@@ -28,8 +29,8 @@ CONTENTS = [
     b"\xef\xbb\xbf<p>a\r\nb\rc</p>",
     b"<p>\xff\xed\xa0\x80</p>",
 ]
-NUMBERS = ["10", "10", "1,0", "20", " 20 ", "30", "0", "-10", "0.01", "9" * 400, "(5)", "1e3", "5.", "٣", "", None]
-TEXTS = ["Alder", " ALDER\xa0", "Birch", "Cedar", "Élm", "élm", "Fir", "Gum", "2020", "", " ", "​", None]
+NUMBERS = ["10", "10", "1,0", "20", " 20\u2009", "30", "0", "-10", "0.01", "9" * 400, "(5)", "1e3", "5.", "٣", "", None]
+TEXTS = ["Alder", " ALDER\xa0", "Birch", "Cedar", "Élm", "élm", "Fir", "Gum", "2020", "", " ", "\u200b", None]
 CONCEPT_MAP = [
     {"name": f"m:{field}{variant}", "field": field, "priority": priority}
     for field in ("company_name", "fiscal_year", "document_type", "revenue", "total_assets")
@@ -134,8 +135,8 @@ def _tagged(draw: random.Random) -> dict[str, list[dict]]:
         for position in range(700 if name == "f0-20211231.htm" else draw.choice([1, 12, 90]))
     ]
     end = date(2020, 12, 31)
-    periods = [(365, end, None), (None, date(2019, 12, 31), None), (365, end, "East"), (365, end, ""), (None, end, None)]
-    periods += [(90, end, None), (381, date(2021, 12, 31), None), (None, None, None)]
+    periods = [(365, end, None), (None, date(2019, 12, 31), None), (365, end, "East"), (365, end, "")]
+    periods += [(None, end, None), (90, end, None), (381, date(2021, 12, 31), None), (None, None, None)]
     contexts = [
         {
             "file_name": name,

@@ -1,6 +1,7 @@
 """Folders of filings and the command line. All files are made up, some with broken bytes on purpose."""
 
 import hashlib
+import os
 from pathlib import Path
 
 import pytest
@@ -31,7 +32,7 @@ def test_no_matching_file_is_skipped(spark, tmp_path, scheme):
 
 def test_listed_paths_keep_their_order(spark, tmp_path):
     lay_out(tmp_path, {"z[1].txt": b"1", "more/b.pdf": b"3", "more/a.pdf": b"2"})
-    filings = read_filings(spark, [tmp_path / "z[1].txt", tmp_path / "more", tmp_path / "z[1].txt"])
+    filings = read_filings(spark, [tmp_path / "z[1].txt", os.path.relpath(tmp_path / "more"), tmp_path / "z[1].txt"])
     assert_same_rows(filings.select("filing_id", "content"), [(1, b"1"), (2, b"2"), (3, b"3"), (4, b"1")])
 
 
@@ -43,7 +44,7 @@ def test_a_missing_path_is_an_error(spark, tmp_path):
 def test_html_is_decoded_strictly(spark, tmp_path):
     pages = {"a.htm": b"\xef\xbb\xbf1\r\n2\r3\n", "b.html": b"", "bad.htm": b"a\xff", "half.htm": b"\xed\xa0\x80"}
     found = scan_html(spark, lay_out(tmp_path, pages | {"c.HTM": b""})).select("file_name", "valid_utf8", "html")
-    decoded = [("a.htm", True, "﻿1\n2\n3\n"), ("b.html", True, "")]
+    decoded = [("a.htm", True, "\ufeff1\n2\n3\n"), ("b.html", True, "")]
     assert_same_rows(found, [*decoded, ("bad.htm", False, None), ("half.htm", False, None)])
 
 
@@ -60,7 +61,7 @@ def test_command_line_from_pdfs_to_report(tmp_path, store, capsys):
 
 def test_command_line_from_html_to_tables(tmp_path, store):
     page = b"<p><ix:nonNumeric name=n>%s</p><p><ix:nonNumeric name=y>2020</p><ix:nonNumeric name=t>10-K"
-    files = {"1/a.htm": page % b"Old", "2/a.htm": page % b"New"}
-    folder = lay_out(tmp_path, files | {"map.csv": b"name,field,priority\nn,company_name,1\ny,fiscal_year,1\nt,document_type,1"})
+    concept_map = b"name,field,priority\nn,company_name,1\ny,fiscal_year,1\nt,document_type,1"
+    folder = lay_out(tmp_path, {"1/a.htm": page % b"Old", "2/a.htm": page % b"New", "map.csv": concept_map})
     main(["load-html", folder, "--concept-map", f"{folder}/map.csv", "--output", store.root])
     assert rows_of(store.current().read("gold_documents").drop("created_at")) == [(1, "New", "2020", "10-K")]

@@ -16,7 +16,7 @@ def check(spark, function, types: str, cases: dict) -> None:
 
 
 def test_strip_text_removes_unicode_white_space_only(spark):
-    cases = {"\t\xa0 a b  \n": "a b", "​a": "​a", "　": "", None: None}
+    cases = {"\t\xa0 a b\u2009\u202f\n": "a b", "\u200ba": "\u200ba", "\u3000": "", None: None}
     check(spark, text.strip_text, "string", cases)
 
 
@@ -25,7 +25,7 @@ def test_only_absent_attributes_default(spark):
 
 
 def test_ascii_lower_leaves_other_letters(spark):
-    check(spark, text.ascii_lower, "string", {"USD ÉK": "usd ÉK"})
+    check(spark, text.ascii_lower, "string", {"USD É\N{KELVIN SIGN}": "usd É\N{KELVIN SIGN}"})
 
 
 def test_only_plain_numbers_parse(spark):

@@ -54,7 +54,8 @@ def test_fields_are_inherited_along_renamings(spark, tmp_path):
             elements.append({**place, "position": len(elements), "name": name, "text": "5"})
             contexts.append({**place, "period_end": date(year, 12, 31)})
 
-    for filer, (old, new) in enumerate([("B", "n1"), ("A", "n1"), ("n1", "n2"), ("n2", "n3"), ("n3", "n4"), ("n4", "n2")]):
+    renamings = [("B", "n1"), ("A", "n1"), ("n1", "n2"), ("n2", "n3"), ("n3", "n4"), ("n4", "n2")]
+    for filer, (old, new) in enumerate(renamings):
         show(f"f{filer}-1.htm", old, 2020, 2021)
         show(f"f{filer}-2.htm", new, 2020, 2021)
     show("g-1.htm", "A", 2020, 2021)
@@ -80,7 +81,7 @@ def test_crowded_figures_link_the_same_names_as_comparing_all_pairs(spark, tmp_p
     folder = write_tables(
         tmp_path,
         tagged_elements=[{**element, "position": position} for position, element in enumerate(elements)],
-        fact_contexts=[{"file_name": f, "context_ref": str(y), "period_end": date(y, 1, 1)} for f in files for y in years],
+        fact_contexts=[{**element, "period_end": date(int(element["context_ref"]), 1, 1)} for element in elements],
         concept_map=[{"name": f"n{number:03}", "field": "revenue"} for number in range(0, 150, 4 + 10 * seed)],
     )
     tables = read_tables(spark, folder, "tagged_elements", "fact_contexts", "concept_map")

@@ -38,7 +38,8 @@ def test_a_run_publishes_everything_and_a_stopped_one_nothing(spark, tmp_path, s
     published = store.current()
     assert contents(published)[0] == [(1, "Alder Works", "2020", "10-K", RUN), (2, "Unknown", "2023", "10-K", RUN)]
     assert contents(published)[1] == [(1, 1, 1.0, 1.0, None, RUN), (2, 2, 0.0, 0.0, 0.0, RUN)]
-    assert rows_of(published.read("quarantine").select("file_name", "reason", "reply")) == [("b.pdf", "bad_metric", bad)]
+    quarantine = published.read("quarantine").select("file_name", "reason", "reply")
+    assert rows_of(quarantine) == [("b.pdf", "bad_metric", bad)]
     assert rows_of(published.read("processing_summary").where("succeeded").select("file_name")) == [("a.pdf",)]
     parts = Path(published.paths("results_json")[0]).glob("*.json")
     dump = {(record := json.loads(line))["file_name"]: record for part in parts for line in part.open()}

@@ -66,7 +66,8 @@ def test_verdict(by_case, case):
 
 def test_values_are_converted(by_case):
     record = by_case["converted"]
-    assert (record.company_name, record.fiscal_year, record.revenue, record.net_income) == (str(10**30), "2020", 12, -150)
+    assert (record.company_name, record.fiscal_year) == (str(10**30), "2020")
+    assert (record.revenue, record.net_income) == (12, -150)
     assert by_case["last key wins"].revenue == 7
     assert by_case["metric True"].revenue is None
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ledgermill.scratch import materialize, shared_folder
+from ledgermill.scratch import materialize, materialize_all, scratch_scope, shared_folder
 from ledgermill.sinks import store as store_module
 from ledgermill.sinks.keyed import DELETED, KeyedTable
 from ledgermill.sinks.store import ConcurrentWriteError
@@ -57,6 +57,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
+    outside = materialize(spark.range(1))
+    with scratch_scope():
+        inside = materialize_all(spark.range(1), spark.range(2))
+    exists = [Path(frame.inputFiles()[0].removeprefix("file://")).exists() for frame in (outside, *inside)]
+    assert exists == [True, False, False]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
