@@ -104,7 +104,7 @@ def with_field_candidates(elements: DataFrame, concept_map: DataFrame, how: str
         {
             "header": F.when(field.isin(*HEADERS) & (F.col("tag") == TEXT_TAG), _text_value()),
             "amount": F.when(field.isin(*METRICS) & _is_numeric(), _amount()),
-            "precedence": F.shiftleft(F.col("priority").cast("bigint"), 32) + (F.col("position") + 2**31),
+            "precedence": F.shiftleft(F.col("priority").cast("bigint"), 32).bitwiseOR(F.col("position") + 2**31),
         }
     )
     return valued.withColumn("amount", finite(F.col("amount")))

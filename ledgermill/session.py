@@ -7,12 +7,15 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results do not depend on these, but splitting the hot keys of a join relies on adaptive execution.
+# No result depends on these settings.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Splitting the hot keys of a join relies on these two.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A run builds many plans: skip recording a call site per expression, and reuse generated code between them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

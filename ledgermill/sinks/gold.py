@@ -25,6 +25,8 @@ RETIRED_DOCUMENTS = "retired_documents"
 # What the latest merge did for each company and year.
 MERGE_PLAN = "merge_plan"
 
+MAX_ID = 2**63 - 1
+
 
 def stored_gold_table(version: Version, name: str) -> DataFrame:
     """One of the four tables, without the rows that merges have replaced."""
@@ -69,11 +71,20 @@ def refresh_gold(
     replace_gold(draft, gold_tables(draft.read(LOADED_RECORDS), run_time))
 
 
-def _greatest_id(version: Version) -> int:
-    """Orphans and retired rows count too, so that no new document adopts their statements."""
+def _first_free_id(version: Version, needed: int) -> int:
+    """Where `needed` unused ids start: after the greatest one in use, or in a gap if too few come after that.
+
+    Orphans and retired rows count as in use, so that no new document adopts their statements.
+    """
     documents, *statements = map(version.read, GOLD_TABLES)
-    ids = [documents.select("id"), *(rows.select(F.greatest("id", "document_id")) for rows in statements)]
-    return reduce(DataFrame.union, ids).agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
+    ids = [documents.select("id"), *(rows.selectExpr("stack(2, id, document_id)") for rows in statements)]
+    used = reduce(DataFrame.union, ids)
+    greatest = used.agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
+    if greatest + needed <= MAX_ID:
+        return greatest + 1
+    taken = used.where("id >= 0").selectExpr(f"id div {needed} AS stretch").distinct()
+    just_below = taken.selectExpr("stretch - 1 AS stretch")
+    return just_below.subtract(taken).agg(F.max("stretch")).first()[0] * needed
 
 
 def merge_gold(draft: Draft, records: DataFrame, run_time: datetime) -> None:
@@ -85,10 +96,10 @@ def merge_gold(draft: Draft, records: DataFrame, run_time: datetime) -> None:
     plan = plan_merge(stored_gold(draft), accepted(records, keep_defaults=False))
     draft.replace_all({QUARANTINE: rejected(records), MERGE_PLAN: plan})
     arriving = draft.read(MERGE_PLAN).where(~F.col("is_stored"))
-    if arriving.isEmpty():
+    if not (arrivals := arriving.count()):
         return
 
-    first_id = _greatest_id(draft) + 1
+    first_id = _first_free_id(draft, arrivals)
     numbered = materialize(assign_ids(arriving, ["filing_id"], first_id).select("document_id", "file_name", *FIELDS))
     replaced = document_headers(stored_gold_table(draft, DOCUMENTS)).join(arriving, COMPANY_YEAR, "left_semi")
     additions = dict(zip(GOLD_TABLES, gold_tables(numbered, run_time)))

@@ -34,7 +34,7 @@ TEXTS = ["Alder", " ALDER\xa0", "Birch", "Cedar", "Élm", "élm", "Fir", "Gum",
 CONCEPT_MAP = [
     {"name": f"m:{field}{variant}", "field": field, "priority": priority}
     for field in ("company_name", "fiscal_year", "document_type", "revenue", "total_assets")
-    for variant, priority in (("", -1), ("Too", -1), ("Else", 5))
+    for variant, priority in (("", -(2**31)), ("Too", -(2**31)), ("Else", 2**31 - 1))
 ]
 
 

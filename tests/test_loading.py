@@ -103,6 +103,13 @@ def test_merge_writes_only_the_change_and_is_idempotent(spark, tmp_path, store):
     assert contents(store.current()) == once and "retired_documents" not in store.current()
 
 
+def test_merge_finds_free_ids_when_the_greatest_one_is_taken(spark, tmp_path, store):
+    old = [{"id": 2**63 - back, "company_name": "Old", "fiscal_year": "2020"} for back in (1, 4)]
+    replies = {name: reply_text(company_name=name) for name in "ab"}
+    loading.upsert_gold_tables(spark, run_input(tmp_path / "data", replies, gold_documents=old), store.root)
+    assert len({row[0] for row in contents(store.current())[0]}) == 4
+
+
 def test_updated_growth_equals_a_rebuild(spark, awkward_dir, store):
     gold, is_late = read_gold(spark, awkward_dir), F.minute("created_at") < 20
     rebuild_growth(store, gold._replace(documents=gold.documents.where(~is_late)))
