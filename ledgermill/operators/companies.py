@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions.file_names import filer_code
 from ledgermill.functions.names import deletion_hashes, name_key
 from ledgermill.functions.text import ascii_lower, strip_text
-from ledgermill.operators.components import connected_components
+from ledgermill.operators.graphs import connected_components
 from ledgermill.operators.skew import skew_join
 from ledgermill.schemas import TEXT_TAG
 from ledgermill.scratch import materialize

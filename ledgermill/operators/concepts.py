@@ -1,16 +1,17 @@
 """Maintaining the concept map: what filers use, and which unmapped concepts are renamed mapped ones."""
 
-from functools import reduce
-from itertools import count
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgermill.functions.evaluation import computed_once
 from ledgermill.functions.file_names import filer_code
 from ledgermill.functions.numbers import parse_number
 from ledgermill.functions.positions import distinct_positions, position_word
 from ledgermill.functions.text import attribute_or_default
 from ledgermill.operators.facts import with_periods
+from ledgermill.operators.graphs import nearest_sources
 from ledgermill.operators.skew import skew_join
 from ledgermill.schemas import FACT_TAGS, NUMERIC_TAG
 from ledgermill.scratch import materialize, materialize_all
@@ -41,7 +42,7 @@ def _shared_figures(elements: DataFrame, contexts: DataFrame) -> DataFrame:
     """
     numbers = (
         elements.where((F.col("tag") == NUMERIC_TAG) & F.col("name").isNotNull())
-        .withColumn("number", parse_number(F.col("text")))
+        .withColumn("number", computed_once(parse_number(F.col("text"))))
         .where(F.col("number") != 0)
     )
     filer = filer_code(F.col("file_name")).alias("filer")
@@ -57,7 +58,9 @@ def _shared_figures(elements: DataFrame, contexts: DataFrame) -> DataFrame:
         .where("crowd > 1 AND in_several_files")
     )
     only_file = F.when(F.col("first_file") == F.col("last_file"), F.col("first_file")).alias("only_file")
-    return skew_join(uses, shared, ["figure"]).select("figure.filer", "figure", "name", only_file, "crowd")
+    digest = F.unhex(F.sha2(F.to_json("figure"), 256)).alias("figure")
+    shared_uses = skew_join(uses, shared, ["figure"])
+    return shared_uses.select("figure.filer", "figure.period_end", digest, "name", only_file, "crowd")
 
 
 def _in_different_files(one: str, other: str) -> Column:
@@ -74,7 +77,7 @@ def _links_and_hubs(uses: DataFrame, small_crowd: int) -> list[DataFrame]:
     """
     per_name = uses.groupBy("filer", "name").agg(F.greatest(F.count("*"), F.lit(small_crowd)).alias("allowance"))
     rated, is_crowded = skew_join(uses, per_name, ["filer", "name"]), F.col("crowd") > F.col("allowance")
-    period_end = F.col("figure.period_end")
+    period_end = F.col("period_end")
 
     other_names = uses.selectExpr("figure", "name AS linked_name", "only_file AS linked_file")
     links = (
@@ -83,35 +86,36 @@ def _links_and_hubs(uses: DataFrame, small_crowd: int) -> list[DataFrame]:
         .groupBy("filer", F.least("name", "linked_name").alias("one"), F.greatest("name", "linked_name").alias("two"))
         .agg((F.min(period_end) != F.max(period_end)).alias("in_two_periods"))
         .where("in_two_periods")
-        .selectExpr("stack(2, one, two, two, one) AS (name, linked_name)")
+        .selectExpr("filer", "stack(2, one, two, two, one) AS (name, linked_name)")
     )
-    other_figures = uses.selectExpr("filer", "name", "figure AS second_figure", "only_file AS second_file")
+    second = F.struct("figure", "period_end", "only_file", "crowd").alias("second")
     hubs = (
-        skew_join(rated.where(is_crowded), other_figures, ["filer", "name"])
-        .where(period_end != F.col("second_figure.period_end"))
-        .select(F.struct("figure", "second_figure").alias("hub"), "name", "only_file", "second_file")
+        skew_join(rated.where(is_crowded), uses.select("filer", "name", second), ["filer", "name"])
+        .where("period_end != second.period_end AND (crowd, figure) > (second.crowd, second.figure)")
+        .selectExpr("concat(figure, second.figure) AS hub", "name", "only_file", "second.only_file AS second_file")
     )
     return materialize_all(links, hubs)
 
 
-def _reached_through_hubs(hubs: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The members of each hub with the sources of its frontier members, of which five are enough.
+def _step_through_hubs(hubs: DataFrame, routes: DataFrame) -> DataFrame:
+    """Offer the members of each hub the routes of its other members, of which the best five are enough.
 
-    A member cannot use a frontier name that has the same only file for either figure. With no more than two
-    names kept per file, that rules out at most four, so its best choice is among the first five.
+    A member cannot take the route of a name that has the same only file for either figure. With no more than
+    two routes kept per file, that rules out at most four, so its best choice is among the first five.
     """
     # A name that has a figure in several files clashes with nobody, as if it had a file of its own.
     files = {
         f"{file}_key": F.array(file, F.when(F.isnull(file), F.col("name"))) for file in ("only_file", "second_file")
     }
-    offers = skew_join(hubs, frontier, ["name"]).withColumns(files).groupBy("hub", *files)
-    offers = offers.agg(F.min("source_name").alias("source_name"))
+    offers = skew_join(hubs, routes, ["name"]).withColumns(files).groupBy("hub", *files)
+    offers = offers.agg(F.min(F.struct("hops", "source_name")).alias("route"))
     for scope, kept in [*(([file], 2) for file in files), ([], 5)]:
-        place = F.row_number().over(Window.partitionBy("hub", *scope).orderBy("source_name", *files))
+        place = F.row_number().over(Window.partitionBy("hub", *scope).orderBy("route", *files))
         offers = offers.withColumn("place", place).where(F.col("place") <= kept)
-    offers = offers.selectExpr("hub", "source_name", "only_file_key[0] AS file_one", "second_file_key[0] AS file_two")
+    offers = offers.selectExpr("hub", "route", "only_file_key[0] AS file_one", "second_file_key[0] AS file_two")
     is_linked = _in_different_files("only_file", "file_one") & _in_different_files("second_file", "file_two")
-    return skew_join(hubs, offers, ["hub"]).where(is_linked).select("name", "source_name")
+    usable = skew_join(hubs, offers, ["hub"]).where(is_linked)
+    return usable.selectExpr("name", "route.hops + 1 AS hops", "route.source_name")
 
 
 def inherit_concept_fields(
@@ -120,21 +124,10 @@ def inherit_concept_fields(
     """The field that each renamed concept inherits from the nearest mapped one, and how many `hops` away that is.
 
     A filer that renames a concept repeats its earlier figures under the new name. Two names are linked if
-    different files of one filer show equal figures under them for two or more periods. The search spreads
-    breadth-first from the mapped names until it reaches no new one. `small_crowd` does not affect the result.
+    different files of one filer show equal figures under them for two or more periods. `small_crowd` does not
+    affect the result.
     """
     links, hubs = _links_and_hubs(materialize(_shared_figures(elements, contexts)), small_crowd)
-    has_hubs = not hubs.isEmpty()
-    levels = [concept_map.selectExpr("name", "name AS source_name", "0 AS hops")]
-    for hops in count(1):
-        reached = skew_join(links, levels[-1], ["name"]).selectExpr("linked_name AS name", "source_name")
-        if has_hubs:
-            reached = reached.union(_reached_through_hubs(hubs, levels[-1]))
-        nearest = reached.groupBy("name").agg(F.min("source_name").alias("source_name"), F.lit(hops).alias("hops"))
-        # Links go both ways, so a step can lead back only into the last two levels.
-        levels.append(materialize(nearest.join(reduce(DataFrame.union, levels[-2:]), "name", "left_anti")))
-        if levels[-1].isEmpty():
-            break
+    routes = nearest_sources(concept_map, links, "filer", None if hubs.isEmpty() else partial(_step_through_hubs, hubs))
     fields = concept_map.selectExpr("name AS source_name", "field")
-    inherited = reduce(DataFrame.union, levels[1:]).join(fields, "source_name")
-    return inherited.select("name", "hops", "source_name", "field")
+    return routes.where("hops > 0").join(fields, "source_name").select("name", "hops", "source_name", "field")

@@ -7,6 +7,7 @@ from ledgermill.functions.file_names import filer_code
 from ledgermill.functions.numbers import is_close, is_plain_number, number_text
 from ledgermill.functions.positions import distinct_positions, position_word
 from ledgermill.operators.facts import amounts, with_periods
+from ledgermill.operators.skew import skew_join
 from ledgermill.schemas import NUMERIC_TAG
 
 PERIOD = ["period_start", "period_end"]
@@ -44,8 +45,11 @@ def restated_amounts(elements: DataFrame, contexts: DataFrame, concept_map: Data
 def segment_sum_check(elements: DataFrame, contexts: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Each figure that is given in total and by segment, and whether the segments add up within `tolerance`."""
     figure = ["file_name", "name", "unit_ref", *PERIOD]
+    # Most periods have no segments. Leaving them out early spares their facts both shuffles below.
+    periods = contexts.withColumn("period", F.struct("file_name", *PERIOD))
+    segmented = skew_join(periods, periods.where(F.isnotnull("segment")).select("period").distinct(), ["period"])
     per_segment = (
-        with_periods(amounts(elements).where(F.col("name").isNotNull()), contexts)
+        with_periods(amounts(elements).where(F.col("name").isNotNull()), segmented.drop("period"))
         .groupBy(*figure, "segment")
         .agg(F.min_by("value", "position").alias("value"))
     )

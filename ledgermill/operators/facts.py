@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.functions.evaluation import computed_once
 from ledgermill.functions.markup import inline_elements
 from ledgermill.functions.numbers import finite, finite_columns, is_finite, parse_number, to_millions
 from ledgermill.functions.replies import NULL_HEADER
@@ -59,7 +60,7 @@ def all_facts(elements: DataFrame) -> DataFrame:
         "position",
         "tag",
         attribute_or_default(F.col("name")).alias("name"),
-        F.when(_is_numeric(), parse_number(F.col("text"))).alias("value_num"),
+        computed_once(F.when(_is_numeric(), parse_number(F.col("text")))).alias("value_num"),
         F.when(F.col("tag") == TEXT_TAG, _text_value()).alias("value_text"),
         for_numbers("unit_ref").alias("unit"),
         for_numbers("decimals").alias("decimals"),
@@ -77,7 +78,7 @@ def normalize_to_millions(elements: DataFrame) -> DataFrame:
         "file_name",
         "position",
         *[attribute_or_default(F.col(source)).alias(name) for name, source in attributes.items()],
-        parse_number(F.col("text")).alias("value_num"),
+        computed_once(parse_number(F.col("text"))).alias("value_num"),
         _amount().alias("value_millions"),
     )
     plain = parsed.where(F.col("value_num").isNotNull())
@@ -86,7 +87,7 @@ def normalize_to_millions(elements: DataFrame) -> DataFrame:
 
 def amounts(elements: DataFrame) -> DataFrame:
     """The elements that show a plain, finite number, with its signed `value` in millions."""
-    return elements.where(_is_numeric()).withColumn("value", _amount()).where(is_finite(F.col("value")))
+    return elements.where(_is_numeric()).withColumn("value", computed_once(_amount())).where(is_finite(F.col("value")))
 
 
 def with_periods(elements: DataFrame, contexts: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.functions.evaluation import computed_once
 from ledgermill.functions.replies import first_block_text, parse_reply
 from ledgermill.functions.times import created_at
 from ledgermill.operators.filings import latest_per_file_name
@@ -38,8 +39,7 @@ def read_replies(replies: DataFrame) -> DataFrame:
     Where the filing was not `answered`, or its `reply` is not JSON, the default record stands in. That record
     is valid, so only the status tells it from a real one. The `reply` is kept for rejected records alone.
     """
-    # Expanding the parsed struct with a generator keeps later filters from being pushed down into a second parse.
-    parsed = replies.select("*", F.inline(F.array(parse_reply(F.col("reply")))))
+    parsed = replies.withColumn("parsed", computed_once(parse_reply(F.col("reply")))).select("*", "parsed.*")
     return parsed.selectExpr(
         *[name for name in replies.columns if name not in ("reply", "answered")],
         f"CASE WHEN is_json THEN '{OK}' WHEN answered THEN '{UNPARSABLE}' ELSE '{NO_REPLY}' END AS extraction_status",

@@ -40,9 +40,10 @@ SECTIONS = (
     ),
 )
 
-# Column formats of the text. A longer value widens its line and is never cut.
-_LABELS_FORMAT = "%-11s  %-40s"
-_FIGURE_FORMAT = "  %32s"
+# Column widths of the text. A longer value widens its line and is never cut.
+_LABEL_WIDTHS = {"fiscal_year": 11, "company_name": 40}
+_FIGURE_WIDTH = 32
+_GAP = "  "
 
 
 def _entries(number: int, section: Section, gold: GoldTables) -> DataFrame:
@@ -72,8 +73,8 @@ def report_values(entries: DataFrame) -> DataFrame:
 
 def _section_head(number: int, section: Section) -> str:
     per_filing = section.analysis is not analyses.summary_statistics
-    labels = _LABELS_FORMAT % ("fiscal_year", "company_name") if per_filing else ""
-    columns = labels + "".join(_FIGURE_FORMAT % metric for metric in section.metrics)
+    labels = [name.ljust(width) for name, width in _LABEL_WIDTHS.items() if per_filing]
+    columns = _GAP.join(labels + [metric.rjust(_FIGURE_WIDTH) for metric in section.metrics])
     opening = [HEADING, "=" * len(HEADING)] if number == 1 else []
     return "\n".join([*opening, "", section.title, "-" * len(section.title), columns])
 
@@ -82,7 +83,7 @@ def _figure_text(figure: Column) -> Column:
     """Two decimals where that loses nothing, else the figure in full."""
     short = figure.try_cast("decimal(18, 2)")
     text = F.when(short == figure, short.cast("string")).otherwise(figure.cast("string"))
-    return F.format_string(_FIGURE_FORMAT, F.coalesce(text, F.lit("n/a")))
+    return F.lpad(F.coalesce(text, F.lit("n/a")), _FIGURE_WIDTH, " ")
 
 
 def report_lines(entries: DataFrame) -> DataFrame:
@@ -92,9 +93,11 @@ def report_lines(entries: DataFrame) -> DataFrame:
     titles = entries.sparkSession.range(1, len(SECTIONS) + 1, numPartitions=1).select(
         number.alias("section_no"), F.element_at(heads, number).alias("head")
     )
-    labels = F.regexp_replace(F.format_string(_LABELS_FORMAT, "fiscal_year", "company_name"), r"\v", " ")
-    figures = F.array_join(F.transform("figures", _figure_text), "")
-    row = F.concat_ws("", F.when(F.col("company_name").isNotNull(), labels), figures)
+    labels = [
+        F.rpad(F.regexp_replace(name, r"\v", " "), F.greatest(F.length(name), F.lit(width)), " ")
+        for name, width in _LABEL_WIDTHS.items()
+    ]
+    row = F.concat_ws(_GAP, *labels, F.transform("figures", _figure_text))
     return (
         titles.unionByName(entries, allowMissingColumns=True)
         .orderBy("section_no", "fiscal_year", "company_name", "statement_ids")

@@ -10,9 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgermill.operators.companies import similar_company_names
-from ledgermill.operators.components import connected_components
 from ledgermill.operators.concepts import inherit_concept_fields
 from ledgermill.operators.continuations import continued_text_facts
+from ledgermill.operators.graphs import connected_components, nearest_sources
 from ledgermill.plans import facts, facts_sql, quality
 from ledgermill.sources.tables import read_table, read_tables
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, table, write_tables
@@ -28,6 +28,16 @@ def test_components_that_span_many_batches(spark, configure):
     assert sorted(Counter(leaders.values()).values()) == [2, 108, 150]
 
 
+@pytest.mark.parametrize("length, batch_size", [(2001, 10_000), (9, 2)])
+def test_nearest_sources_from_both_ends_of_a_chain(spark, configure, length, batch_size):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_size)})
+    names = ["z", *(f"n{number}" for number in range(length - 2)), "a"]
+    links = [(*pair, 0) for chain in (names, names[::-1], ["cut", "off"]) for pair in pairwise(chain)]
+    sources = spark.createDataFrame([("a",), ("z",)], ["name"])
+    routes = nearest_sources(sources, spark.createDataFrame(links, ["name", "linked_name", "filer"]), "filer")
+    assert_same_rows(routes, [(name, *min((at, "z"), (length - 1 - at, "a"))) for at, name in enumerate(names)])
+
+
 def test_large_and_small_files_give_the_same_continuations(spark, awkward_dir):
     texts = continued_text_facts(read_table(spark, awkward_dir, "tagged_elements"), max_walked_links=10)
     assert_matches_sql(texts, facts_sql.CONTINUED_TEXT_FACTS, awkward_dir)
