@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.functions.times import run_instant
 from ledgermill.models import DEFAULT_MODEL_NAME, ChatModel, read_labelled_amounts
-from ledgermill.plans import analyses, extraction, facts, learning, loading, quality, snapshots, steps, trends
+from ledgermill.plans import analyses, extraction, facts, learning, loading, quality, snapshots, steps, streams, trends
 from ledgermill.schemas import DOCUMENTS, TABLE_SCHEMAS
 from ledgermill.scratch import materialize
 from ledgermill.session import build_session
-from ledgermill.sinks.exports import report_text
+from ledgermill.sinks.exports import REPORT_TEXT, report_text
 from ledgermill.sinks.gold import QUARANTINE
 from ledgermill.sinks.replies import CallLimits
 from ledgermill.sinks.store import TableStore, Version
@@ -24,7 +24,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job in `ledgermill.plans` by its name."""
     return {
         name: function
-        for module in (loading, extraction, analyses, trends, quality, facts, snapshots, learning, steps)
+        for module in (loading, extraction, analyses, trends, quality, facts, snapshots, streams, learning, steps)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -58,6 +58,7 @@ def _load_html(spark: SparkSession, given: argparse.Namespace) -> None:
     concept_map = reader.csv(given.concept_map, header=True) if is_csv else reader.parquet(given.concept_map)
     filings = read_html_filings(spark, given.paths)
     _print_outcome(loading.run_html_filings(filings, concept_map, given.output, run_instant(given.run_time)))
+    analyses.analysis_report(spark, given.output, given.output)
 
 
 def _run_job(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -72,7 +73,10 @@ def _run_job(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 def _print_report(spark: SparkSession, given: argparse.Namespace) -> None:
-    for line in report_text(TableStore(spark, given.output).current()):
+    published = TableStore(spark, given.output).current()
+    if REPORT_TEXT not in published:
+        raise SystemExit(f"No report has been published to {given.output}.")
+    for line in report_text(published):
         print(line)
 
 
@@ -95,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     pdfs.add_argument("--drop-failed", action="store_true", help="load no default record for a failed extraction")
     pdfs.set_defaults(run=_load_pdfs)
 
-    html = commands.add_parser("load-html", parents=[load], help="publish the tables from inline-XBRL filings")
+    html = commands.add_parser("load-html", parents=[load], help="read inline-XBRL filings; publish tables and report")
     html.add_argument("--concept-map", required=True, help="a CSV or Parquet table of name, field and priority")
     html.set_defaults(run=_load_html)
 

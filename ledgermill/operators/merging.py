@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.operators.analyses import FILING, document_headers
+from ledgermill.operators.analyses import document_headers
 from ledgermill.operators.company_years import COMPANY_YEAR, is_whole, joined_statements, with_statements
 from ledgermill.operators.skew import skew_join
 from ledgermill.schemas import FIELDS, METRICS, STATEMENTS, GoldTables
@@ -41,19 +41,17 @@ def documents_after_merge(gold: GoldTables, plan: DataFrame) -> DataFrame:
 
 def growth_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The statements whose revenue growth is inserted, updated or deleted from one result to the other."""
-
-    def side(growth: DataFrame, name: str) -> DataFrame:
-        return growth.select(*FILING, F.struct(F.col("revenue_growth_percent").alias("percent")).alias(name))
-
-    change = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
+    result = "struct(company_name, fiscal_year, revenue_growth_percent AS percent)"
     return (
-        side(old, "old")
-        .join(side(new, "new"), list(FILING), "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(
-            *FILING,
-            change.alias("change"),
-            F.col("old.percent").alias("old_percent"),
-            F.col("new.percent").alias("new_percent"),
+        old.selectExpr("statement_id", f"{result} AS old")
+        .join(new.selectExpr("statement_id", f"{result} AS new"), "statement_id", "full")
+        .where("old IS DISTINCT FROM new")
+        .selectExpr(
+            "statement_id",
+            "coalesce(new, old).company_name AS company_name",
+            "coalesce(new, old).fiscal_year AS fiscal_year",
+            "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END AS change",
+            "old.percent AS old_percent",
+            "new.percent AS new_percent",
         )
     )

@@ -8,9 +8,9 @@ how the work is spread; no result depends on it.
 
 import json
 from collections.abc import Sequence
-from itertools import groupby
+from itertools import accumulate, groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgermill.scratch import materialize
@@ -83,38 +83,33 @@ def with_previous(
     return rows.withColumn(BLOCK, _block_number(cuts, series, order)).withColumns(previous).drop(BLOCK)
 
 
-def with_running_count(rows: DataFrame, series: Sequence[str], order: Sequence[str], weight: Column) -> DataFrame:
-    """Add `before`, the summed weight of the earlier rows of the series, and `total`, that of the whole series.
+def with_row_number(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
+    """Number all rows along the unique `order`, from `first` and without gaps.
 
-    `order` must tell the rows of a series apart, and `series` must not be null. `rows` is read several times,
-    so it should be a stored table.
+    Only the size of each block is collected. `rows` is read several times, so it should be a stored table.
     """
-    blocked = with_blocks(rows, series, order)
-    keys = [*series, BLOCK]
-    earlier = (Window.unboundedPreceding, -1)
-
-    whole_series = Window.partitionBy(*series).orderBy(BLOCK)
-    sizes = blocked.groupBy(*keys).agg(F.sum(weight).alias("_size"))
-    offsets = sizes.select(
-        *keys,
-        F.sum("_size").over(whole_series.rowsBetween(*earlier)).alias("_offset"),
-        F.sum("_size").over(Window.partitionBy(*series)).alias("total"),
-    )
-    within_block = F.sum(weight).over(Window.partitionBy(*keys).orderBy(*order).rowsBetween(*earlier))
-    counted = blocked.withColumn("_within", within_block).join(offsets, keys, "left")
-    return counted.select(*rows.columns, (F.zeroifnull("_offset") + F.zeroifnull("_within")).alias("before"), "total")
-
-
-def with_row_number(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
-    """Number all rows along the unique `order`, from `first` and without gaps."""
-    counted = with_running_count(rows, (), order, F.lit(1))
-    return counted.select(*rows.columns, (F.col("before") + first).alias(name))
+    blocked = with_blocks(rows, (), order)
+    sizes = dict(blocked.groupBy(BLOCK).count().collect())
+    first_numbers = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=first)
+    starts = F.from_json(F.lit(json.dumps(list(first_numbers))), "array<bigint>")
+    rows_before = F.row_number().over(Window.partitionBy(BLOCK).orderBy(*order)) - 1
+    return blocked.withColumn(name, F.get(starts, BLOCK) + rows_before).drop(BLOCK)
 
 
 def value_places(rows: DataFrame, series: Sequence[str], value: str) -> DataFrame:
     """Each distinct `value` of a series: how many rows are `tied` at it, come `before` it, and exist in `total`."""
-    distinct = materialize(rows.groupBy(*series, value).agg(F.count("*").alias("tied")))
-    return with_running_count(distinct, series, [value], F.col("tied"))
+    blocked = with_blocks(materialize(rows.groupBy(*series, value).agg(F.count("*").alias("tied"))), series, [value])
+    keys, whole_series = [*series, BLOCK], Window.partitionBy(*series)
+
+    def earlier(window: WindowSpec) -> Column:
+        return F.sum("tied").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tied")
+
+    sizes = blocked.groupBy(keys).agg(F.sum("tied").alias("tied"))
+    offsets = sizes.select(
+        *keys, earlier(whole_series.orderBy(BLOCK)).alias("offset"), F.sum("tied").over(whole_series).alias("total")
+    )
+    placed = blocked.withColumn("within", earlier(Window.partitionBy(keys).orderBy(value))).join(offsets, keys, "left")
+    return placed.select(*series, value, "tied", (F.col("offset") + F.col("within")).alias("before"), "total")
 
 
 def value_at(value: str, place: Column) -> Column:

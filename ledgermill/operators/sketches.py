@@ -40,9 +40,10 @@ def daily_concept_summaries(elements: DataFrame) -> DataFrame:
 
 
 def filings_per_concept(summaries: DataFrame) -> DataFrame:
-    """Merge daily summaries, of any range of days, into each concept's estimated number of distinct files."""
+    """Merge summaries, of any days and also several of one day, into each concept's estimated number of files."""
     return summaries.groupBy("name").agg(
-        F.count("day").alias("days"), F.hll_sketch_estimate(F.hll_union_agg("files")).alias("approx_files")
+        F.size(F.collect_set("day")).cast("bigint").alias("days"),
+        F.hll_sketch_estimate(F.hll_union_agg("files")).alias("approx_files"),
     )
 
 

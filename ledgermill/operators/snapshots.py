@@ -1,6 +1,6 @@
 """What the full income snapshots of successive runs say when they are compared.
 
-Runs are numbered in one small window, since a run is a whole execution of the load: their number follows the
+Runs are numbered in one short list, since a run is a whole execution of the load: their number follows the
 calendar, not the data. A window over one version of a figure holds at most one row per run.
 """
 
@@ -22,17 +22,10 @@ def _identified(snapshots: DataFrame) -> DataFrame:
 
 def _runs(snapshots: DataFrame) -> DataFrame:
     """Each run with its number and neighbours; stored, so that Spark broadcasts it by its measured size."""
-    in_time = Window.orderBy("run_ts")
-    return materialize(
-        snapshots.select("run_ts")
-        .distinct()
-        .select(
-            "run_ts",
-            F.row_number().over(in_time).alias("run_no"),
-            F.lag("run_ts").over(in_time).alias("previous_run"),
-            F.lead("run_ts").over(in_time).alias("next_run"),
-        )
-    )
+    in_order = snapshots.agg(F.sort_array(F.collect_set("run_ts")).alias("runs"))
+    numbered = in_order.select("runs", F.posexplode("runs").alias("run_no", "run_ts"))
+    neighbours = ("get(runs, run_no - 1) AS previous_run", "get(runs, run_no + 1) AS next_run")
+    return materialize(numbered.selectExpr("run_ts", "run_no", *neighbours))
 
 
 def consolidate_snapshots(snapshots: DataFrame) -> DataFrame:

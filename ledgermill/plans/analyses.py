@@ -6,6 +6,7 @@ from ledgermill.operators import analyses, sketches
 from ledgermill.operators.analyses import order_by_fiscal_year
 from ledgermill.schemas import DOCUMENTS
 from ledgermill.sinks.exports import replace_export, replace_report, stored_export, stored_report
+from ledgermill.sinks.growth import update_growth
 from ledgermill.sinks.store import TableStore
 from ledgermill.sources.tables import read_gold, read_table
 
@@ -67,6 +68,11 @@ def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stored_report(draft)
 
 
+def update_revenue_growth(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Correct the published growth table for the filings that came or changed since, and return the corrections."""
+    return update_growth(TableStore(spark, output_dir), read_gold(spark, data_dir))
+
+
 def export_joined_statements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every document with its nine metrics in a folder per fiscal year, and return that export."""
     with TableStore(spark, output_dir).transaction() as draft:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.models import Model, quote_labelled_fields
+from ledgermill.models import Model, quote_labelled_fields, read_labelled_amounts
 from ledgermill.operators import facts, filings, inference, model_checks, passages
 from ledgermill.schemas import FIELDS, SECTIONS
 from ledgermill.sinks.replies import collect_replies
@@ -46,6 +46,15 @@ def model_extract(
     )
 
 
+def resume_extraction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: Model = read_labelled_amounts
+) -> DataFrame:
+    """Finish an extraction that was stopped: `model` is asked only where neither the log nor the store has a reply."""
+    listed, messages = read_tables(spark, data_dir, "raw_filings", "model_messages")
+    replies = collect_replies(TableStore(spark, output_dir), listed, model, messages)
+    return replies.select("file_name", "filing_id", "action", "reply")
+
+
 def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filing's twelve fields as the model last gave them, or the default record if it gave no JSON."""
     return logged_records(spark, data_dir).select("file_name", "filing_id", "extraction_status", *FIELDS)

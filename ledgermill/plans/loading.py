@@ -18,7 +18,7 @@ from ledgermill.session import side_by_side
 from ledgermill.sinks import gold
 from ledgermill.sinks.exports import RESULTS_JSON, replace_report, replace_results_json, stored_report
 from ledgermill.sinks.replies import CallLimits, collect_replies
-from ledgermill.sinks.snapshots import add_snapshots
+from ledgermill.sinks.snapshots import add_snapshots, all_snapshots
 from ledgermill.sinks.store import TableStore, Version
 from ledgermill.sources.tables import logged_records, read_gold, read_table, read_tables
 
@@ -139,6 +139,15 @@ def upsert_gold_tables(
     return documents_after_merge(gold.stored_gold(draft), draft.read(gold.MERGE_PLAN))
 
 
+def write_snapshots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
+) -> DataFrame:
+    """Add this run's accepted records to the statement snapshots, and return the snapshots of all runs."""
+    with TableStore(spark, output_dir).transaction() as draft:
+        add_snapshots(draft, materialize(accepted(logged_records(spark, data_dir))), run_instant(run_time))
+    return all_snapshots(draft)
+
+
 def write_results_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish all records, valid or not, as nested JSON for inspection, and return that dump."""
     with TableStore(spark, output_dir).transaction() as draft:

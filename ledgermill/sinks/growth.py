@@ -1,16 +1,9 @@
-"""A stored revenue growth table that is corrected, not rebuilt, when filings arrive late."""
+"""A stored revenue growth table that is corrected, not rebuilt, when filings arrive late or are amended."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.operators.analyses import (
-    FILING,
-    FILING_ORDER,
-    PER_COMPANY,
-    growth_from_lag,
-    join_documents,
-    revenue_growth,
-)
+from ledgermill.operators.analyses import FILING, FILING_ORDER, PER_COMPANY, growth_from_lag, join_documents
 from ledgermill.operators.merging import growth_changes
 from ledgermill.operators.ordering import with_previous
 from ledgermill.operators.skew import skew_join
@@ -20,18 +13,22 @@ from ledgermill.sinks.keyed import DELETED, KeyedTable
 from ledgermill.sinks.store import Draft, TableStore, Version
 
 GROWTH = KeyedTable("revenue_growth", ("statement_id",))
+# What the latest update inserted, updated and deleted.
 GROWTH_CHANGES = "revenue_growth_changes"
+# Per company, a checksum of the statements that its stored growth was computed from.
+GROWTH_CHECKSUMS = "revenue_growth_checksums"
 
 
-def pending_changes(version: Version, income: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """What must change in the stored table, now that the companies in `arrivals` have new filings.
+def pending_changes(version: Version, income: DataFrame, touched: DataFrame) -> DataFrame:
+    """What must change in the stored table for the companies named in `touched`; no other is recomputed.
 
-    `income` holds all income statements with their documents, old and new. Only those companies are recomputed.
+    `income` holds all income statements with their documents, old and new.
     """
-    companies = arrivals.select("company_name").distinct()
+    companies = touched.select("company_name").distinct()
     affected = skew_join(income, companies, PER_COMPANY, "left_semi").select(*PER_COMPANY, *FILING_ORDER, "revenue")
     new = growth_from_lag(with_previous(materialize(affected), PER_COMPANY, FILING_ORDER, ["revenue"]))
-    return growth_changes(GROWTH.read(version, companies) if GROWTH.name in version else new.limit(0), new)
+    old = GROWTH.read(version, companies) if GROWTH.name in version else new.where(F.lit(False))
+    return growth_changes(old, new)
 
 
 def apply_changes(draft: Draft, changes: DataFrame) -> None:
@@ -40,17 +37,17 @@ def apply_changes(draft: Draft, changes: DataFrame) -> None:
     GROWTH.upsert(draft, changes.select(*FILING, percent, is_deleted.alias(DELETED)))
 
 
-def rebuild_growth(store: TableStore, gold: GoldTables) -> None:
-    """Compute the table from scratch."""
-    with store.transaction() as draft:
-        draft.forget(GROWTH.name)
-        GROWTH.upsert(draft, revenue_growth(gold))
-
+def update_growth(store: TableStore, gold: GoldTables) -> DataFrame:
+    """Make the stored table equal a full computation from `gold`, and return the changes that this took.
 
-def update_growth(store: TableStore, gold: GoldTables, new_documents: DataFrame) -> DataFrame:
-    """Make the table equal a rebuild from `gold`, which has gained `new_documents`. Returns what changed."""
+    Checksums tell which companies have new, amended or removed statements, since load times can be out of order.
+    """
+    income = join_documents(gold.income_statements, gold.documents)
+    checksums = income.groupBy("company_name").agg(F.bit_xor(F.xxhash64(*FILING_ORDER, "revenue")).alias("checksum"))
     with store.transaction() as draft:
-        income = join_documents(gold.income_statements, gold.documents)
-        draft.replace(GROWTH_CHANGES, pending_changes(draft, income, new_documents))
+        before = draft.read(GROWTH_CHECKSUMS) if GROWTH_CHECKSUMS in draft else checksums.where(F.lit(False))
+        draft.replace(GROWTH_CHECKSUMS, checksums)
+        touched = draft.read(GROWTH_CHECKSUMS).union(before).groupBy(checksums.columns).count().where("count = 1")
+        draft.replace(GROWTH_CHANGES, pending_changes(draft, income, touched))
         apply_changes(draft, draft.read(GROWTH_CHANGES))
     return draft.read(GROWTH_CHANGES)

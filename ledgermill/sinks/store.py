@@ -136,11 +136,16 @@ class TableStore:
         return sorted(set(self._data_folders(self.root, newest.number)) - needed)
 
     def _data_folders(self, parent: str, up_to_version: int) -> Iterator[str]:
-        for name in Location(self.spark, parent).child_names(folders_only=True):
-            if not (numbered := _DATA_FOLDER.fullmatch(name)):
+        """This store's data folders. Those of another output folder inside it are none of its business."""
+        names = Location(self.spark, parent).child_names(folders_only=True)
+        if parent != self.root and "_versions" in names:
+            return
+        for name in names:
+            if numbered := _DATA_FOLDER.fullmatch(name):
+                if int(numbered[1]) <= up_to_version:
+                    yield f"{parent}/{name}"
+            elif not name.startswith("_"):
                 yield from self._data_folders(f"{parent}/{name}", up_to_version)
-            elif int(numbered[1]) <= up_to_version:
-                yield f"{parent}/{name}"
 
     def _manifest(self, number: int) -> Location:
         return Location(self.spark, f"{self.root}/_versions/{number:010d}.json")

@@ -38,7 +38,9 @@ def logged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_records(*read_tables(spark, data_dir, "raw_filings", "model_messages"))
 
 
-def stream_table(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """The rows of table `name` as a stream, from the Parquet files that keep landing in a folder."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """A table as a stream, from the Parquet files that keep landing in or under `<name>.parquet`."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(str(landing_dir))
+    # As a pattern, the path may also name a single file, or a folder that does not exist yet.
+    pattern = f"{data_dir}/{{{name}.parquet}}"
+    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(pattern)

@@ -18,6 +18,7 @@ from ledgermill.streaming.job import StreamingJob
 class FilingRegistry(StreamingJob):
     """The current entry of each file name, and how many entries that name has had. No content enters the state."""
 
+    STREAMED = ("raw_filings",)
     REGISTRY = KeyedTable("filing_registry", ("file_name",))
 
     def start(self, filings: DataFrame) -> StreamingQuery:
@@ -31,6 +32,8 @@ class FilingRegistry(StreamingJob):
 class FactAppender(StreamingJob):
     """The facts of HTML filings as they land. It needs no state, and Spark's file sink appends exactly once."""
 
+    STREAMED = ("html_filings",)
+
     def start(self, html_filings: DataFrame) -> StreamingQuery:
         return self._writer(all_facts(extract_elements(html_filings))).start(f"{self.store.root}/facts", "parquet")
 
@@ -56,6 +59,7 @@ class RecordAssembler(StreamingJob):
     Batches append these small summaries, and the records of the files that they touch are merged from them anew.
     """
 
+    STREAMED, STATIC = ("tagged_elements",), ("concept_map",)
     SUMMARIES = "element_summaries"
     RECORDS = KeyedTable("fact_records", ("file_name",))
 

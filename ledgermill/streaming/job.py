@@ -17,9 +17,17 @@ class StreamingJob(ABC):
     keeps running.
     """
 
+    # The tables that `start` takes, in order: first as streams, then as plain DataFrames.
+    STREAMED: tuple[str, ...]
+    STATIC: tuple[str, ...] = ()
+
     def __init__(self, store: TableStore, every: str | None = None):
         self.store, self.every = store, every
 
+    @abstractmethod
+    def start(self, *tables: DataFrame) -> StreamingQuery:
+        """Start or resume the stream."""
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The table as published so far."""

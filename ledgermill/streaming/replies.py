@@ -24,6 +24,7 @@ class RecordLoader(StreamingJob):
     A newer answer replaces an older one even if it is worse. Rejected replies are also added to the quarantine.
     """
 
+    STREAMED = ("model_messages",)
     RECORDS = KeyedTable("reply_records", ("filing_id",))
 
     def start(self, messages: DataFrame) -> StreamingQuery:
@@ -48,6 +49,7 @@ class RecordLoader(StreamingJob):
 class ExtractionHealth(StreamingJob):
     """Per UTC hour, how many answers the model gave and how many of them were not JSON."""
 
+    STREAMED = ("model_messages",)
     HOURS = KeyedTable("extraction_health", ("hour_start",))
 
     def start(self, messages: DataFrame, max_lateness: str | None = None) -> StreamingQuery:
@@ -77,6 +79,7 @@ class OverdueRequests(StreamingJob):
     and slot are all that is kept of the answers, and requests are never paired with them.
     """
 
+    STREAMED = ("model_messages",)
     ANSWER_TIMES = "answer_times"
     OVERDUE = KeyedTable("overdue_requests", ("message_id",))
     SLOT = ("filing_id", "slot")

@@ -14,6 +14,7 @@ from ledgermill.operators.analyses import (
     metric_totals,
     weigh_combinations,
 )
+from ledgermill.schemas import CASH, DOCUMENTS, INCOME
 from ledgermill.scratch import materialize
 from ledgermill.sinks.growth import GROWTH, apply_changes, pending_changes
 from ledgermill.sinks.keyed import KeyedTable
@@ -27,6 +28,7 @@ class RevenueGrowthTracker(StreamingJob):
     Spark has no `lag` on streams, so each batch joins a stored history and its companies are recomputed.
     """
 
+    STREAMED, STATIC = (INCOME.table,), (DOCUMENTS,)
     HISTORY = "income_history"
 
     def start(self, income_statements: DataFrame, documents: DataFrame) -> StreamingQuery:
@@ -50,7 +52,8 @@ class YearlySummary(StreamingJob):
     summed per document, and each batch moves the yearly totals by what changed for its documents.
     """
 
-    DOCUMENTS = KeyedTable("document_totals", ("document_id",))
+    STREAMED = (DOCUMENTS, INCOME.table, CASH.table)
+    PER_DOCUMENT = KeyedTable("document_totals", ("document_id",))
     YEARS = "yearly_totals"
 
     def start(self, documents: DataFrame, income_statements: DataFrame, cash_flows: DataFrame) -> StreamingQuery:
@@ -77,8 +80,8 @@ class YearlySummary(StreamingJob):
         changed = materialize(complete.select("document_id", "fiscal_year", *totals))
         years = changed.drop("document_id")
         if self.YEARS in draft:
-            outdated = self.DOCUMENTS.read(draft, changed.select("document_id"))
+            outdated = self.PER_DOCUMENT.read(draft, changed.select("document_id"))
             retracted = outdated.select("fiscal_year", *[(-F.col(name)).alias(name) for name in totals])
             years = years.unionByName(retracted).unionByName(draft.read(self.YEARS))
         draft.replace(self.YEARS, years.groupBy("fiscal_year").agg(*merged_totals()))
-        self.DOCUMENTS.upsert(draft, changed)
+        self.PER_DOCUMENT.upsert(draft, changed)

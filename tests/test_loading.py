@@ -12,7 +12,7 @@ from ledgermill.operators.analyses import revenue_growth
 from ledgermill.plans import analyses, loading, quality, snapshots
 from ledgermill.schemas import GOLD_TABLES, INCOME
 from ledgermill.sinks.gold import replace_gold, stored_gold
-from ledgermill.sinks.growth import GROWTH, apply_changes, rebuild_growth, update_growth
+from ledgermill.sinks.growth import GROWTH, apply_changes, update_growth
 from ledgermill.sinks.snapshots import snapshot_runs, stored_snapshots
 from ledgermill.sources.tables import read_gold
 from tests.support import arrow_table, assert_same_rows, gold_rows, message, reply_text, rows_of, write_tables
@@ -111,9 +111,14 @@ def test_merge_finds_free_ids_when_the_greatest_one_is_taken(spark, tmp_path, st
 
 
 def test_updated_growth_equals_a_rebuild(spark, awkward_dir, store):
-    gold, is_late = read_gold(spark, awkward_dir), F.minute("created_at") < 20
-    rebuild_growth(store, gold._replace(documents=gold.documents.where(~is_late)))
-    changes = update_growth(store, gold, gold.documents.where(is_late))
+    gold = read_gold(spark, awkward_dir)
+    earlier_names = F.expr("if(company_name = 'x', 'Since removed', company_name)")
+    earlier = gold._replace(
+        documents=gold.documents.where(F.minute("created_at") >= 20).withColumn("company_name", earlier_names),
+        income_statements=gold.income_statements.replace(125.5, 99.0, "revenue"),
+    )
+    update_growth(store, earlier)
+    changes = update_growth(store, gold)
     assert {change for (change,) in rows_of(changes.select("change"))} == {"inserted", "updated", "deleted"}
     rebuilt = revenue_growth(gold).toArrow()
     assert_same_rows(GROWTH.read(store.current()), rebuilt)
@@ -121,4 +126,4 @@ def test_updated_growth_equals_a_rebuild(spark, awkward_dir, store):
     with store.transaction() as draft:
         apply_changes(draft, changes)
     assert_same_rows(GROWTH.read(store.current()), rebuilt)
-    assert update_growth(store, gold, gold.documents.where(is_late)).isEmpty()
+    assert analyses.update_revenue_growth(spark, awkward_dir, store.root).isEmpty()

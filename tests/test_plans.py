@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermill.operators.skew import skew_join
-from ledgermill.plans import analyses, extraction, facts, quality, steps
+from ledgermill.plans import analyses, extraction, facts, loading, quality, steps, trends
 from tests.support import sample_data
 
 
@@ -33,6 +33,9 @@ def plan(spark, configure):
         analyses.liquidity_indicator,
         analyses.changes_in_single_series,
         facts.current_period_metrics,
+        loading.assign_document_ids,
+        trends.margin_peer_ranks,
+        extraction.model_latency,
     ],
     ids=lambda job: job.__name__,
 )

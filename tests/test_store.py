@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgermill.scratch import materialize, materialize_all, scratch_scope, shared_folder
 from ledgermill.sinks import store as store_module
 from ledgermill.sinks.keyed import DELETED, KeyedTable
-from ledgermill.sinks.store import ConcurrentWriteError
+from ledgermill.sinks.store import ConcurrentWriteError, TableStore
 from tests.support import assert_same_rows, rows_of
 
 
@@ -36,6 +36,7 @@ def test_the_slower_of_two_writers_is_refused(spark, store):
 def test_unused_folders_are_listed_and_left_in_place(spark, store):
     for size in (1, 2, 3):
         store.publish("a", spark.range(size))
+    TableStore(spark, f"{store.root}/nested").publish("b", spark.range(1))
     assert store.unused_folders() == store.version(1).paths("a")
     assert [Path(path).is_dir() for path in store.unused_folders(keep_versions=1)] == [True, True]
 
