@@ -35,11 +35,10 @@ def similar_company_names(documents: DataFrame) -> DataFrame:
     insertion apart if cutting from one leaves the other. Joining on hashes of those rests meets true pairs only,
     bar hash collisions, so the work follows the length of the names and the size of the answer.
     """
-    names = materialize(_names(documents).withColumn("id", F.monotonically_increasing_id()))
-    hashes = F.posexplode(deletion_hashes(F.col("company_name"))).alias("place", "rest")
-    rests = names.select("id", F.length("company_name").alias("length"), hashes)
-    is_uncut = F.col("place") == F.col("length")
-    cut, uncut = rests.where(~is_uncut).select("id", "rest", "place"), rests.where(is_uncut).select("id", "rest")
+    additions = {"id": F.monotonically_increasing_id(), "hashes": deletion_hashes(F.col("company_name"))}
+    names = materialize(_names(documents).withColumns(additions))
+    cut = names.selectExpr("id", "posexplode(slice(hashes, 1, size(hashes) - 1)) AS (place, rest)")
+    uncut = names.selectExpr("id", "element_at(hashes, -1) AS rest")
 
     replaced = cut.join(cut.withColumnRenamed("id", "other"), ["rest", "place"]).where(F.col("id") < F.col("other"))
     inserted = cut.join(uncut.withColumnRenamed("id", "other"), "rest")

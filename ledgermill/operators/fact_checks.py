@@ -29,7 +29,7 @@ def inconsistent_facts(elements: DataFrame) -> DataFrame:
 
 def restated_amounts(elements: DataFrame, contexts: DataFrame, concept_map: DataFrame) -> DataFrame:
     """The mapped whole-company figures that differ between a filer's first and last report of their period."""
-    mapped = amounts(elements.where(F.col("file_name").rlike(DATED_REPORT))).join(concept_map, "name", "left_semi")
+    mapped = amounts(elements.where(F.col("file_name").rlike(DATED_REPORT)).join(concept_map, "name", "left_semi"))
     items = with_periods(mapped, contexts.where(F.isnull("segment"))).groupBy(
         filer_code(F.col("file_name")).alias("filer"), "name", "unit_ref", *PERIOD
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.file_names import base_name, filer_code, named_period_end
 from ledgermill.operators.skew import skew_join
+from ledgermill.scratch import materialize
 
 
 def describe_entries(filings: DataFrame) -> DataFrame:
@@ -18,28 +19,32 @@ def describe_entries(filings: DataFrame) -> DataFrame:
     )
 
 
+def _last_listed(entries: DataFrame, *details: str) -> DataFrame:
+    return entries.groupBy("file_name").agg(
+        F.max("filing_id").alias("filing_id"),
+        *[F.max_by(detail, "filing_id").alias(detail) for detail in details],
+        F.min("filing_id").alias("first_filing_id"),
+        F.count("*").alias("entries"),
+    )
+
+
 def latest_per_file_name(filings: DataFrame, *details: str) -> DataFrame:
     """The entry that counts for each file name: the last one listed, whatever its folder.
 
     Gives its `filing_id` and the asked-for `details` of `describe_entries`, along with the `first_filing_id`
     and the number of `entries` under that name.
     """
-    by_name = describe_entries(filings).groupBy("file_name")
-    return by_name.agg(
-        F.max("filing_id").alias("filing_id"),
-        *[F.max_by(detail, "filing_id").alias(detail) for detail in details],
-        F.min("filing_id").alias("first_filing_id"),
-        F.count("*").alias("entries"),
-    )
+    return _last_listed(describe_entries(filings), *details)
 
 
 def superseded_filings(filings: DataFrame) -> DataFrame:
     """The entries that a later one of the same file name replaces, and whether the two hold the same bytes."""
-    winners = latest_per_file_name(filings, "path", "sha256").where(F.col("entries") > 1)
+    entries = materialize(describe_entries(filings))
+    winners = _last_listed(entries, "path", "sha256").where(F.col("entries") > 1)
     winners = winners.withColumnsRenamed({"filing_id": "winner_id", "path": "winner_path", "sha256": "winner_sha256"})
     same_content = F.col("sha256").eqNullSafe(F.col("winner_sha256"))
     return (
-        skew_join(describe_entries(filings), winners, ["file_name"])
+        skew_join(entries, winners, ["file_name"])
         .where(F.col("filing_id") != F.col("winner_id"))
         .select("filing_id", "path", "file_name", "winner_id", "winner_path", same_content.alias("same_content"))
     )

@@ -12,6 +12,7 @@ from ledgermill.operators.passages import split_passages
 from ledgermill.operators.records import OK, assistant_replies
 from ledgermill.operators.skew import skew_join
 from ledgermill.schemas import METRICS, SECTIONS
+from ledgermill.scratch import materialize
 
 # A number in running text: digits with optional thousands groups and fraction. Signs and brackets are no part of it.
 NUMBER_IN_TEXT = r"[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?"
@@ -47,18 +48,18 @@ def reconcile_with_facts(model_records: DataFrame, fact_records: DataFrame) -> D
 def ground_metrics_in_text(records: DataFrame, texts: DataFrame) -> DataFrame:
     """How often each figure of the model stands in its filing's text, ignoring its sign, and on which line first.
 
-    Texts are reduced to their numbers where they are read, so that no narrative is shuffled.
+    Texts are read once and reduced to their numbers on the spot, so that no narrative is shuffled.
     """
     numbers = F.regexp_extract_all("passage", F.lit(NUMBER_IN_TEXT), 0)
-    mentions = (
+    mentions = materialize(
         split_passages(texts)
-        .withColumn("number", F.explode(numbers))
+        .withColumn("number", F.explode_outer(numbers))
         .groupBy("file_name", remove_commas(F.col("number")).cast("double").alias("magnitude"))
         .agg(F.count("*").alias("mentions"), F.min("line_no").alias("first_line"))
     )
     figures = (
         _real(records)
-        .join(texts.where(F.col("text").isNotNull()), "file_name", "left_semi")
+        .join(mentions.select("file_name").distinct(), "file_name")
         .unpivot("file_name", list(METRICS), "metric", "value")
         .where(F.col("value").isNotNull())
         .withColumn("magnitude", F.abs("value"))

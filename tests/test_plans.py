@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import io
+import re
 from contextlib import redirect_stdout
 
 import pytest
@@ -48,6 +49,11 @@ def test_records_are_extracted_without_reading_any_file_content(plan):
     assert "content:binary" not in plan(extraction.extract_records)
 
 
+@pytest.mark.parametrize("job", [extraction.superseded_filings, extraction.ground_metrics_in_text])
+def test_bulky_columns_are_not_scanned_twice(plan, job):
+    assert len(re.findall("content:binary|ReadSchema: struct<file_name:string,text", plan(job))) <= 1
+
+
 @pytest.mark.parametrize("job", [steps.default_record, steps.numeric_facts, extraction.ground_metrics_in_text])
 def test_filters_do_not_cause_a_second_parse(plan, job):
     assert plan(job).count("ArrowEvalPython") == 1
