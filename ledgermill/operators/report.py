@@ -1,7 +1,7 @@
 """The analysis report: the six standard analyses as one table, and as lines of text."""
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.operators import analyses
 from ledgermill.schemas import GoldTables
+from ledgermill.session import side_by_side
 
 
 class Section(NamedTuple):
@@ -58,8 +59,12 @@ def _entries(number: int, section: Section, gold: GoldTables) -> DataFrame:
 
 
 def report_entries(gold: GoldTables) -> DataFrame:
-    """One row per result row of each section, with its `figures` in the order of the section's metrics."""
-    parts = [_entries(number, section, gold) for number, section in enumerate(SECTIONS, 1)]
+    """One row per result row of each section, with its `figures` in the order of the section's metrics.
+
+    The sections form one plan, so Spark runs the shuffles that they have in common only once.
+    """
+    steps = [partial(_entries, number, section, gold) for number, section in enumerate(SECTIONS, 1)]
+    parts = side_by_side(gold.documents.sparkSession, steps)
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
 
 

@@ -17,6 +17,8 @@ QUANTILE_ACCURACY = 1000
 HLL_LOG_REGISTERS = 14
 # A frequent-items summary with M counters miscounts by at most this many times N / M.
 FREQUENT_ITEMS_ERROR = 3.5
+# The summaries of all tasks are first merged in this many groups, so that no one task has to read them all.
+MERGE_GROUPS = 512
 
 
 def approx_margin_quantiles(gold: GoldTables, percentiles: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
@@ -54,9 +56,16 @@ def approx_frequent_concepts(elements: DataFrame, share: float = 0.005, error: f
     """
     least = share - error
     most_listed, counters = math.ceil(1 / (least - error)), math.ceil(FREQUENT_ITEMS_ERROR / error)
-    summary = elements.where(F.col("name").isNotNull()).agg(
-        F.call_function("approx_top_k", F.col("name"), F.lit(most_listed), F.lit(counters)).alias("top"),
-        F.count("*").alias("total_elements"),
+    partial_summaries = (
+        elements.where(F.col("name").isNotNull())
+        .groupBy(F.spark_partition_id().bitwiseAND(MERGE_GROUPS - 1))
+        .agg(F.expr(f"approx_top_k_accumulate(name, {counters}) AS summary"), F.count("*").alias("elements"))
+    )
+    # Spark 4.1 fails on the empty summary that an ungrouped merge starts for each empty partition.
+    merged = partial_summaries.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(summary, {counters}) AS summary"), F.sum("elements").alias("total_elements")
+    )
+    listed = merged.selectExpr(
+        f"inline(approx_top_k_estimate(summary, {most_listed})) AS (name, approx_elements)", "total_elements"
     )
-    listed = summary.select(F.inline("top").alias("name", "approx_elements"), "total_elements")
     return listed.where(F.col("approx_elements") >= least * F.col("total_elements"))

@@ -17,7 +17,7 @@ from ledgermill.plans import extraction, loading
 from ledgermill.schemas import FIELDS, SECTIONS
 from ledgermill.sinks import replies as reply_store
 from ledgermill.sinks.replies import CallLimits, collect_replies
-from tests.support import assert_same_rows, message, rows_of, table, write_tables
+from tests.support import assert_same_rows, message, reply_text, rows_of, table, write_tables
 
 
 @pytest.fixture
@@ -109,6 +109,16 @@ def test_the_prompt_names_the_whole_record():
     assert all(name in PROMPT for name in (*SECTIONS, *FIELDS, "millions of USD"))
 
 
+def test_the_chat_model_runs_inside_tasks(spark, tmp_path):
+    """A file address stands in for the service, and always gives the same response."""
+    response = tmp_path / "response.json"
+    response.write_text(json.dumps({"choices": [{"message": {"content": reply_text(revenue=12.5)}}]}))
+    filings = [{"filing_id": 1, "path": "a.pdf", "content": b"%PDF-"}, {"filing_id": 2, "path": "b.pdf"}]
+    folder = write_tables(tmp_path, raw_filings=filings)
+    read = extraction.model_extract(spark, folder, model=ChatModel(response.as_uri()))
+    assert_same_rows(read.select("call_status", "revenue"), [("replied", "12.5"), ("failed", None)])
+
+
 @pytest.fixture
 def service(monkeypatch):
     """Stands in for the hosted model: it fails with each of `statuses`, then answers."""

@@ -7,8 +7,10 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
+from ledgermill.operators.report import report_entries
 from ledgermill.operators.skew import skew_join
 from ledgermill.plans import analyses, extraction, facts, loading, quality, steps, trends
+from ledgermill.sources.tables import read_gold
 from tests.support import sample_data
 
 
@@ -68,6 +70,13 @@ def test_the_sample_is_cut_before_the_shuffle(plan):
     assert "row_number(), 20, Partial" in plan(quality.review_sample)
 
 
+def test_the_sections_of_the_report_share_their_shuffles(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    entries = report_entries(read_gold(spark, sample_data("sf0.001")))
+    entries.collect()
+    assert plan_of(entries).count("ReusedExchange") >= 4
+
+
 def test_a_join_with_the_own_aggregate_splits_its_hot_key(spark, configure):
     configure(
         {

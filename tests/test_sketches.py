@@ -36,7 +36,12 @@ def test_summaries_stay_small_and_merge_without_counting_twice(spark):
     assert days == 2 and abs(files - 200_000) <= 0.05 * 200_000
 
 
-def test_frequent_concepts_stand_out_from_a_long_tail(spark):
+def test_no_elements_give_no_frequent_concepts(spark, empty_dir):
+    assert facts.approx_frequent_concepts(spark, empty_dir).collect() == []
+
+
+def test_frequent_concepts_stand_out_from_a_long_tail(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     name = "CASE WHEN id < 60000 THEN 'hot' WHEN id < 61000 THEN '' WHEN id < 61799 THEN 'rare' WHEN id < 200000"
     elements = spark.range(210_000).selectExpr(f"{name} THEN string(id) END AS name").repartition(4)
     found = {name: (count, total) for name, count, total in rows_of(approx_frequent_concepts(elements))}
