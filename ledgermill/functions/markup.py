@@ -8,7 +8,8 @@ that never backtracks, because `html.parser` takes quadratic time on some broken
 import html
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -61,32 +62,39 @@ def _kept_attributes(attributes: str) -> dict[str, str]:
     }
 
 
+def _tokens(page: str) -> Iterator[tuple]:
+    """For each piece of markup, the groups of its match and then the text that follows it."""
+    return batched(_MARKUP.split(page)[1:], _MARKUP.groups + 1)
+
+
 def find_elements(page: str, tags: Sequence[str]) -> list[dict]:
     """The `ix:` elements with these tags, in the order of their start tags. An unclosed one ends with its parent."""
     wanted = {f"ix:{tag}": tag for tag in tags}
-    elements, texts, stack, depth_of = [], [], [], Counter()
+    elements, texts, stack, open_tags = [], [], [], Counter()
 
     def close_innermost() -> str:
         tag, element, first_text = stack.pop()
-        depth_of[tag] -= 1
+        open_tags[tag] -= 1
         if element:
             element["text"] = "".join(map(_decoded, texts[first_text:]))
         return tag
 
-    pieces = iter(_MARKUP.split(page)[1:])
-    for _, tag, attributes, ending, literal, text_after in zip(*[pieces] * (_MARKUP.groups + 1)):
-        if literal:
-            texts.append(html.escape(literal))
-        elif ending and (tag := tag.lower())[0] == "/":
-            while depth_of[tag[1:]] and close_innermost() != tag[1:]:
+    for _, name, attributes, ending, literal, text_after in _tokens(page):
+        # A tag without an ending was cut off with the file.
+        tag = name.lower() if ending else ""
+        if tag.startswith("/"):
+            while open_tags[tag[1:]] and close_innermost() != tag[1:]:
                 pass
-        elif ending and tag not in VOID_ELEMENTS:
-            if element := tag in wanted and {"tag": wanted[tag], **_kept_attributes(attributes)}:
+        elif tag and tag not in VOID_ELEMENTS:
+            element = {"tag": wanted[tag], **_kept_attributes(attributes)} if tag in wanted else None
+            if element:
                 elements.append(element)
             stack.append((tag, element, len(texts)))
-            depth_of[tag] += 1
+            open_tags[tag] += 1
             if ending == "/>":
                 close_innermost()
+        elif literal:
+            texts.append(html.escape(literal))
         if text_after:
             texts.append(text_after)
     while stack:

@@ -7,7 +7,7 @@ from ledgermill.functions.file_names import filer_code
 from ledgermill.functions.names import deletion_hashes, name_key
 from ledgermill.functions.text import ascii_lower, strip_text
 from ledgermill.operators.graphs import connected_components
-from ledgermill.operators.skew import skew_join
+from ledgermill.operators.skew import lookup_join, skew_join
 from ledgermill.schemas import TEXT_TAG
 from ledgermill.scratch import materialize
 
@@ -60,8 +60,7 @@ def company_identity_groups(elements: DataFrame, concept_map: DataFrame) -> Data
     filer = filer_code(F.col("file_name")).alias("filer")
     name_concepts = concept_map.where(F.col("field") == "company_name")
     claims = (
-        elements.where(F.col("tag") == TEXT_TAG)
-        .join(name_concepts, "name", "left_semi")
+        lookup_join(elements.where(F.col("tag") == TEXT_TAG), name_concepts, ["name"], "left_semi")
         .select(filer, ascii_lower(strip_text(F.col("text"))).alias("company"))
         .where(F.col("company") != "")
         .distinct()

@@ -7,7 +7,7 @@ from ledgermill.functions.file_names import filer_code
 from ledgermill.functions.numbers import is_close, is_plain_number, number_text
 from ledgermill.functions.positions import distinct_positions, position_word
 from ledgermill.operators.facts import amounts, with_periods
-from ledgermill.operators.skew import skew_join
+from ledgermill.operators.skew import lookup_join, skew_join
 from ledgermill.schemas import NUMERIC_TAG
 
 PERIOD = ["period_start", "period_end"]
@@ -29,7 +29,8 @@ def inconsistent_facts(elements: DataFrame) -> DataFrame:
 
 def restated_amounts(elements: DataFrame, contexts: DataFrame, concept_map: DataFrame) -> DataFrame:
     """The mapped whole-company figures that differ between a filer's first and last report of their period."""
-    mapped = amounts(elements.where(F.col("file_name").rlike(DATED_REPORT)).join(concept_map, "name", "left_semi"))
+    dated = elements.where(F.col("file_name").rlike(DATED_REPORT))
+    mapped = amounts(lookup_join(dated, concept_map, ["name"], "left_semi"))
     items = with_periods(mapped, contexts.where(F.isnull("segment"))).groupBy(
         filer_code(F.col("file_name")).alias("filer"), "name", "unit_ref", *PERIOD
     )

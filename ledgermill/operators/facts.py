@@ -10,7 +10,7 @@ from ledgermill.functions.markup import inline_elements
 from ledgermill.functions.numbers import finite, finite_columns, is_finite, parse_number, to_millions
 from ledgermill.functions.replies import NULL_HEADER
 from ledgermill.functions.text import ascii_lower, attribute_or_default, strip_text
-from ledgermill.operators.skew import skew_join, use_all_cores
+from ledgermill.operators.skew import lookup_join, skew_join, use_all_cores
 from ledgermill.schemas import FACT_TAGS, FIELDS, HEADERS, METRICS, NOT_APPLICABLE, NUMERIC_TAG, TEXT_TAG
 
 CONTEXT_KEY = ["file_name", "context_ref"]
@@ -101,7 +101,7 @@ def with_field_candidates(elements: DataFrame, concept_map: DataFrame, how: str
     The lowest precedence wins: it orders by the map's priority, then by position in the file.
     """
     field = F.col("field")
-    valued = skew_join(elements, concept_map, ["name"], how).withColumns(
+    valued = lookup_join(elements, concept_map, ["name"], how).withColumns(
         {
             "header": F.when(field.isin(*HEADERS) & (F.col("tag") == TEXT_TAG), _text_value()),
             "amount": F.when(field.isin(*METRICS) & _is_numeric(), _amount()),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 _ROUTE = "_route"
 FEW_FILES = 32
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 def skew_join(many: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -21,6 +22,17 @@ def skew_join(many: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     return many.withColumn(_ROUTE, route).join(other.withColumn(_ROUTE, route), [*keys, _ROUTE], how).drop(_ROUTE)
 
 
+def lookup_join(many: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a table that is expected to be small. It is measured, and broadcast only if it really is.
+
+    This spares `many` its shuffle even when the table's source tells Spark nothing about its size.
+    """
+    size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size > MAX_BROADCAST_BYTES:
+        return skew_join(many, table, keys, how)
+    return many.join(F.broadcast(table), list(keys), how)
+
+
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Spread a scan of very few files over the cluster before costly per-row work. Any larger scan stays put."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

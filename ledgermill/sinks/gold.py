@@ -14,7 +14,7 @@ from ledgermill.operators.records import accepted, assign_ids, gold_tables, reje
 from ledgermill.operators.skew import skew_join
 from ledgermill.schemas import DOCUMENTS, FIELDS, GOLD_TABLES, GoldTables
 from ledgermill.scratch import materialize
-from ledgermill.sinks.store import Draft, Version
+from ledgermill.sinks.store import Draft, TableStore, Version
 
 # The records that the latest load turned away, each with its reason.
 QUARANTINE = "quarantine"
@@ -49,11 +49,17 @@ def stored_filings(version: Version) -> DataFrame:
 
 
 def replace_gold(draft: Draft, gold: GoldTables) -> None:
-    """Make these the four tables. Given `stored_gold(draft)`, this rewrites them without their retired rows."""
+    """Make these the four tables."""
     draft.replace_all(dict(zip(GOLD_TABLES, gold)))
     draft.forget(RETIRED_DOCUMENTS)
 
 
+def compact_gold(store: TableStore) -> None:
+    """Rewrite the four tables without the rows that merges have replaced. Their content stays the same."""
+    with store.transaction() as draft:
+        replace_gold(draft, stored_gold(draft))
+
+
 def refresh_gold(
     draft: Draft,
     records: DataFrame,

@@ -79,7 +79,9 @@ def _entries(systems: FileSystems, row: dict, patterns: Sequence[str], recursive
         yield {**row, "modified_at": info.mtime, "is_file": True}
         return
     for info in system.get_file_info(fs.FileSelector(inner, recursive=recursive)):
-        if any(fnmatchcase(info.base_name, pattern) for pattern in patterns) if info.is_file else not recursive:
+        is_wanted_file = info.is_file and any(fnmatchcase(info.base_name, pattern) for pattern in patterns)
+        is_unlisted_folder = not info.is_file and not recursive
+        if is_wanted_file or is_unlisted_folder:
             path = row["path"] + info.path.removeprefix(inner)
             yield {**row, "path": path, "modified_at": info.mtime, "is_file": info.is_file}
 

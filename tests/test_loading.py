@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgermill.operators.analyses import revenue_growth
 from ledgermill.plans import analyses, loading, quality, snapshots
 from ledgermill.schemas import GOLD_TABLES, INCOME
-from ledgermill.sinks.gold import replace_gold, stored_gold
+from ledgermill.sinks.gold import compact_gold, replace_gold, stored_gold
 from ledgermill.sinks.growth import GROWTH, apply_changes, update_growth
 from ledgermill.sinks.snapshots import snapshot_runs, stored_snapshots
 from ledgermill.sources.tables import read_gold
@@ -98,8 +98,7 @@ def test_merge_writes_only_the_change_and_is_idempotent(spark, tmp_path, store):
 
     loading.upsert_gold_tables(spark, folder, store.root, RUN + timedelta(1))
     assert contents(store.current()) == once
-    with store.transaction() as draft:
-        replace_gold(draft, stored_gold(draft))
+    compact_gold(store)
     assert contents(store.current()) == once and "retired_documents" not in store.current()
 
 

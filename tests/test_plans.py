@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermill.operators.report import report_entries
-from ledgermill.operators.skew import skew_join
+from ledgermill.operators.skew import lookup_join, skew_join
 from ledgermill.plans import analyses, extraction, facts, loading, quality, steps, trends
 from ledgermill.sources.tables import read_gold
 from tests.support import sample_data
@@ -77,6 +77,14 @@ def test_the_sections_of_the_report_share_their_shuffles(spark, configure):
     assert plan_of(entries).count("ReusedExchange") >= 4
 
 
+@pytest.mark.parametrize("limit, is_broadcast", [(1000, True), (10, False)])
+def test_a_lookup_table_is_broadcast_only_if_it_is_small(spark, configure, monkeypatch, limit, is_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("ledgermill.operators.skew.MAX_BROADCAST_BYTES", limit)
+    joined = lookup_join(spark.range(100), spark.range(5), ["id"])
+    assert joined.count() == 5 and ("Broadcast" in plan_of(joined)) == is_broadcast
+
+
 def test_a_join_with_the_own_aggregate_splits_its_hot_key(spark, configure):
     configure(
         {
