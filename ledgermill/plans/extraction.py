@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.models import Model, quote_labelled_fields, read_labelled_amounts
-from ledgermill.operators import facts, filings, inference, model_checks, passages
+from ledgermill.operators import facts, filings, inference, model_checks, passages, repairs
 from ledgermill.schemas import FIELDS, SECTIONS
 from ledgermill.sinks.replies import collect_replies
 from ledgermill.sinks.store import TableStore
@@ -60,6 +60,17 @@ def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return logged_records(spark, data_dir).select("file_name", "filing_id", "extraction_status", *FIELDS)
 
 
+def recover_wrapped_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real records of the filings that got the default one only because the model wrapped its JSON in text."""
+    return repairs.recover_wrapped_replies(*read_tables(spark, data_dir, "raw_filings", "model_messages"))
+
+
+def fill_gaps_from_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tagged current-year figures for the metrics that the model left null."""
+    tables = read_tables(spark, data_dir, "tagged_elements", "fact_contexts", "concept_map")
+    return repairs.fill_gaps_from_facts(logged_records(spark, data_dir), facts.current_period_metrics(*tables))
+
+
 def reconcile_replies_with_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's accuracy, figure by figure, on the reports that also exist in tagged form."""
     tagged = facts.records_from_facts(*read_tables(spark, data_dir, "tagged_elements", "concept_map"))

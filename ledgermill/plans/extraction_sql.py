@@ -4,13 +4,16 @@ from ledgermill.models import INSTRUCTIONS, PROMPT
 from ledgermill.plans.common_sql import (
     ENTRIES,
     FACT_RECORDS,
+    FIELD_LIST,
     METRIC_LIST,
     RECORDS,
     REPLY_KEYS,
     ascii_lower,
     close,
     each,
+    is_json,
 )
+from ledgermill.plans.facts_sql import CURRENT_PERIOD_METRICS
 from ledgermill.schemas import METRICS
 
 PARSE_FILE_NAME = f"""
@@ -48,9 +51,27 @@ FROM passages WHERE score > 0 QUALIFY passage_rank <= 10"""
 
 EXTRACT_RECORDS = f"""
 WITH {RECORDS}
-SELECT file_name, filing_id, extraction_status, company_name, fiscal_year, document_type, {METRIC_LIST} FROM records"""
+SELECT file_name, filing_id, extraction_status, {FIELD_LIST} FROM records"""
 
 _BY_METRIC = f"UNPIVOT INCLUDE NULLS (value FOR metric IN ({METRIC_LIST}))"
+_SAME_REPORT = "regexp_replace(m.file_name, '[.][^.]*$', '') = regexp_replace(f.file_name, '[.][^.]*$', '')"
+
+RECOVER_WRAPPED_REPLIES = f"""
+WITH texts AS (SELECT *, content[1].text AS text FROM main.model_messages),
+model_messages AS (
+  SELECT * REPLACE ([{{'text': if({is_json("text")}, NULL, regexp_extract(text, '(?s)[{{].*[}}]'))}}] AS content)
+  FROM texts
+),
+{RECORDS}
+SELECT file_name, filing_id, {FIELD_LIST} FROM accepted WHERE extraction_status = 'ok'
+"""
+
+FILL_GAPS_FROM_FACTS = f"""
+WITH {RECORDS}, tagged AS ({CURRENT_PERIOD_METRICS}),
+gaps AS (SELECT * FROM accepted {_BY_METRIC} WHERE value IS NULL AND contains(file_name, '.')),
+known AS (SELECT * FROM tagged {_BY_METRIC} WHERE value IS NOT NULL AND contains(file_name, '.'))
+SELECT m.file_name, m.metric, max(f.file_name) AS fact_file, arg_max(f.value, f.file_name) AS value
+FROM gaps m JOIN known f ON m.metric = f.metric AND {_SAME_REPORT} GROUP BY m.file_name, m.metric"""
 
 RECONCILE_REPLIES_WITH_FACTS = f"""
 WITH {RECORDS}, {FACT_RECORDS},
@@ -62,8 +83,7 @@ SELECT m.file_name AS model_file, f.file_name AS fact_file, m.metric, m.value AS
        WHEN {close("m.value", "-f.value")} THEN 'sign'
        WHEN {close("m.value * 1000", "f.value")} OR {close("m.value", "f.value * 1000")} THEN 'unit'
        ELSE 'different' END AS outcome
-FROM said m JOIN tagged f ON m.metric = f.metric
-  AND regexp_replace(m.file_name, '[.][^.]*$', '') = regexp_replace(f.file_name, '[.][^.]*$', '')"""
+FROM said m JOIN tagged f ON m.metric = f.metric AND {_SAME_REPORT}"""
 
 GROUND_METRICS_IN_TEXT = f"""
 WITH {RECORDS},
