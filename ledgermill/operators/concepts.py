@@ -12,7 +12,7 @@ from ledgermill.functions.positions import distinct_positions, position_word
 from ledgermill.functions.text import attribute_or_default
 from ledgermill.operators.facts import with_periods
 from ledgermill.operators.graphs import nearest_sources
-from ledgermill.operators.skew import skew_join
+from ledgermill.operators.skew import lookup_join, skew_join
 from ledgermill.schemas import FACT_TAGS, NUMERIC_TAG
 from ledgermill.scratch import materialize, materialize_all
 
@@ -130,4 +130,4 @@ def inherit_concept_fields(
     links, hubs = _links_and_hubs(materialize(_shared_figures(elements, contexts)), small_crowd)
     routes = nearest_sources(concept_map, links, "filer", None if hubs.isEmpty() else partial(_step_through_hubs, hubs))
     fields = concept_map.selectExpr("name AS source_name", "field")
-    return routes.where("hops > 0").join(fields, "source_name").select("name", "hops", "source_name", "field")
+    return lookup_join(routes.where("hops > 0"), fields, ["source_name"]).select("name", "hops", "source_name", "field")

@@ -15,6 +15,7 @@ from ledgermill.operators.company_years import (
     over_years,
     with_statements,
 )
+from ledgermill.operators.skew import skew_join
 from ledgermill.schemas import BALANCE, DEFAULT_RECORD, HEADERS, INCOME, STATEMENTS, UNKNOWN, GoldTables, Statement
 
 
@@ -24,7 +25,7 @@ def orphan_statements(gold: GoldTables) -> DataFrame:
         gold.of(kind).select(F.lit(kind.table).alias("table_name"), F.col("id").alias("statement_id"), "document_id")
         for kind in STATEMENTS
     ]
-    orphans = reduce(DataFrame.unionByName, keys).join(document_headers(gold.documents), "document_id", "left_anti")
+    orphans = skew_join(reduce(DataFrame.union, keys), document_headers(gold.documents), ["document_id"], "left_anti")
     return orphans.select("table_name", "statement_id", "document_id")
 
 

@@ -1,6 +1,5 @@
 """Approximate statistics from mergeable summaries of bounded size: one pass, and next to no shuffle."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,16 +8,13 @@ from pyspark.sql import functions as F
 from ledgermill.functions.numbers import percent_of
 from ledgermill.functions.times import utc_day
 from ledgermill.operators.analyses import join_documents
+from ledgermill.operators.frequent import frequent_values
 from ledgermill.schemas import GoldTables
 
 # A quantile is off by at most one place in this many.
 QUANTILE_ACCURACY = 1000
 # 2^14 registers keep a HyperLogLog summary within 16 KB, with a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
-# A frequent-items summary with M counters miscounts by at most this many times N / M.
-FREQUENT_ITEMS_ERROR = 3.5
-# The summaries of all tasks are first merged in this many groups, so that no one task has to read them all.
-MERGE_GROUPS = 512
 
 
 def approx_margin_quantiles(gold: GoldTables, percentiles: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
@@ -50,22 +46,5 @@ def filings_per_concept(summaries: DataFrame) -> DataFrame:
 
 
 def approx_frequent_concepts(elements: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:
-    """The concepts that hold at least `share` of all elements, with counts that are off by at most `error` of all.
-
-    No such concept is missed, and none below `share` minus twice the error is listed.
-    """
-    least = share - error
-    most_listed, counters = math.ceil(1 / (least - error)), math.ceil(FREQUENT_ITEMS_ERROR / error)
-    partial_summaries = (
-        elements.where(F.col("name").isNotNull())
-        .groupBy(F.spark_partition_id().bitwiseAND(MERGE_GROUPS - 1))
-        .agg(F.expr(f"approx_top_k_accumulate(name, {counters}) AS summary"), F.count("*").alias("elements"))
-    )
-    # Spark 4.1 fails on the empty summary that an ungrouped merge starts for each empty partition.
-    merged = partial_summaries.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_combine(summary, {counters}) AS summary"), F.sum("elements").alias("total_elements")
-    )
-    listed = merged.selectExpr(
-        f"inline(approx_top_k_estimate(summary, {most_listed})) AS (name, approx_elements)", "total_elements"
-    )
-    return listed.where(F.col("approx_elements") >= least * F.col("total_elements"))
+    """The concepts that hold at least `share` of all elements, with counts that are off by at most `error` of all."""
+    return frequent_values(elements, F.col("name"), share, error).toDF("name", "approx_elements", "total_elements")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.numbers import finite_columns
+from ledgermill.operators.skew import lookup_join
 from ledgermill.schemas import INCOME, UNKNOWN
 from ledgermill.scratch import materialize
 
@@ -21,7 +22,7 @@ def _identified(snapshots: DataFrame) -> DataFrame:
 
 
 def _runs(snapshots: DataFrame) -> DataFrame:
-    """Each run with its number and neighbours; stored, so that Spark broadcasts it by its measured size."""
+    """Each run with its number and neighbours."""
     in_order = snapshots.agg(F.sort_array(F.collect_set("run_ts")).alias("runs"))
     numbered = in_order.select("runs", F.posexplode("runs").alias("run_no", "run_ts"))
     neighbours = ("get(runs, run_no - 1) AS previous_run", "get(runs, run_no + 1) AS next_run")
@@ -52,7 +53,7 @@ def snapshot_history(snapshots: DataFrame) -> DataFrame:
 
     `valid_to` is the first run without the version, and null while it is current.
     """
-    sightings = _identified(snapshots).distinct().join(_runs(snapshots), "run_ts")
+    sightings = lookup_join(_identified(snapshots).distinct(), _runs(snapshots), ["run_ts"])
     # Along a stretch the run number and the number of sightings rise together, so their difference names it.
     stretch = F.col("run_no") - F.row_number().over(Window.partitionBy(VERSION).orderBy("run_no"))
     return (
@@ -72,8 +73,7 @@ def snapshot_drift(snapshots: DataFrame) -> DataFrame:
     runs = _runs(snapshots)
     # A row takes part in two comparisons: as the new side for its own run, and as the old side for the next.
     sides = (
-        _identified(snapshots)
-        .join(runs, "run_ts")
+        lookup_join(_identified(snapshots), runs, ["run_ts"])
         .select(*VERSION, F.posexplode(F.array("run_ts", "next_run")).alias("age", "run_ts"))
         .where(F.col("run_ts").isNotNull())
     )

@@ -10,9 +10,10 @@ from pyspark.sql import SparkSession
 # No result depends on these settings.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Splitting the hot keys of a join relies on these two.
+    # With these three, Spark splits the hot keys of a join by itself, which spares the jobs a pass to find them.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A run builds many plans: skip recording a call site per expression, and reuse generated code between them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -34,6 +35,20 @@ def shuffle_width(spark: SparkSession) -> int:
     return max([spark.sparkContext.defaultParallelism, *widths])
 
 
+def splits_hot_join_keys(spark: SparkSession) -> bool:
+    """Whether adaptive execution will notice and split an oversized join partition.
+
+    In a shuffle of more than 2,000 partitions, Spark by default records only the average size of most blocks,
+    and a hot key goes unseen.
+    """
+    setting = spark.conf.get
+    if any(setting(f"spark.sql.adaptive.{name}").lower() != "true" for name in ("enabled", "skewJoin.enabled")):
+        return False
+    if float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0:
+        return True
+    return shuffle_width(spark) <= int(setting("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+
+
 def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> list:
     """Run independent steps as concurrent Spark jobs, wait for all of them, and return their results in order."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

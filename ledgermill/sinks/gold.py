@@ -107,6 +107,6 @@ def merge_gold(draft: Draft, records: DataFrame, run_time: datetime) -> None:
 
     first_id = _first_free_id(draft, arrivals)
     numbered = materialize(assign_ids(arriving, ["filing_id"], first_id).select("document_id", "file_name", *FIELDS))
-    replaced = document_headers(stored_gold_table(draft, DOCUMENTS)).join(arriving, COMPANY_YEAR, "left_semi")
+    replaced = skew_join(document_headers(stored_gold_table(draft, DOCUMENTS)), arriving, COMPANY_YEAR, "left_semi")
     additions = dict(zip(GOLD_TABLES, gold_tables(numbered, run_time)))
     draft.append_all({**additions, LOADED_RECORDS: numbered, RETIRED_DOCUMENTS: replaced.select("document_id")})

@@ -2,6 +2,7 @@
 
 import io
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 
 import pytest
@@ -11,7 +12,7 @@ from ledgermill.operators.report import report_entries
 from ledgermill.operators.skew import lookup_join, skew_join
 from ledgermill.plans import analyses, extraction, facts, loading, quality, steps, trends
 from ledgermill.sources.tables import read_gold
-from tests.support import sample_data
+from tests.support import assert_same_rows, rows_of, sample_data
 
 
 def plan_of(frame) -> str:
@@ -85,11 +86,24 @@ def test_a_lookup_table_is_broadcast_only_if_it_is_small(spark, configure, monke
     assert joined.count() == 5 and ("Broadcast" in plan_of(joined)) == is_broadcast
 
 
-def test_a_join_with_the_own_aggregate_splits_its_hot_key(spark, configure):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_hot_keys_are_salted_where_spark_would_not_split_them(spark, configure, how):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.shuffle.partitions": "64"})
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 3 = 1 THEN NULL ELSE id END AS key"
+    rows, other = spark.range(9000, numPartitions=32).selectExpr("id", key), spark.range(3000).toDF("key")
+    joined = skew_join(rows, other.withColumn("found", F.lit(True)), ["key"], how)
+    assert_same_rows(joined, rows.join(other.withColumn("found", F.lit(True)), "key", how))
+    sizes = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert max(sizes.values()) < 3000 / 4
+
+
+@pytest.mark.parametrize("partitions", ["32", "2100"])
+def test_a_join_with_the_own_aggregate_splits_its_hot_key(spark, configure, partitions):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.shuffle.partitions": partitions,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
         }
