@@ -4,46 +4,51 @@ import json
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.frequent import frequent_values
 from ledgermill.session import shuffle_width, splits_hot_join_keys
 
-_ROUTE = "_route"
 FEW_FILES = 32
 MAX_BROADCAST_BYTES = 16 << 20
 # Keys with a smaller share of the rows are never salted, which bounds the list of hot keys at 2,000.
 MIN_HOT_SHARE = 0.001
 
 
-def _salt_count(many: DataFrame, key_hash: Column) -> Column:
-    """Over how many tasks a row's key must be spread: as many as its share of `many` would fill."""
-    width = shuffle_width(many.sparkSession)
+def _salted(side: DataFrame, other: DataFrame, keys: Sequence[str], salt: str) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of each hot key of `side` over as many salts as tasks they would fill; repeat `other` for each."""
+    key_hash, width = F.hash(*keys), shuffle_width(side.sparkSession)
     share = max(1 / width, MIN_HOT_SHARE)
-    hot = frequent_values(many, key_hash, share, error=share / 4).collect()
-    salts = {value: math.ceil(width * estimate / total) for value, estimate, total in hot}
-    by_hash = F.from_json(F.lit(json.dumps(salts)), "map<string, int>")
-    return F.when(key_hash.isin(list(salts)), by_hash[key_hash.cast("string")]).otherwise(1)
+    hot = frequent_values(side, key_hash, share, error=share / 4).collect()
+    counts = {value: math.ceil(width * estimate / total) for value, estimate, total in hot}
+    by_hash = F.from_json(F.lit(json.dumps(counts)), "map<string, int>")
+    salts = F.when(key_hash.isin(list(counts)), by_hash[key_hash.cast("string")]).otherwise(1)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return side.withColumn(salt, F.spark_partition_id() % salts), other.withColumn(salt, every_salt)
 
 
-def skew_join(many: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left equi-join of any kind, in which a hot key of `many` is split over many tasks.
+def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join that splits hot keys over many tasks: of either side if it is inner, else of the left one.
 
     Adaptive execution splits oversized join partitions for free, but only if both sides come straight from a
     shuffle and no later step relies on their partitioning. So it never splits a join of rows with their own
     aggregate, or a chain of joins on one key. One more join key, dropped afterwards, gives the join shuffles of
     its own and makes it splittable wherever it stands.
 
-    In a session that would not split them, one more pass finds the hot keys, and the extra key becomes a salt:
-    their rows in `many` are dealt over several values, and their rows in `other` are repeated for each.
+    In a session that would not split them, hot keys are found in a pass of their own and salted.
     """
-    own_route = other_routes = F.hash(*keys)
-    if not many.isStreaming and not splits_hot_join_keys(many.sparkSession):
-        salts = _salt_count(many, F.hash(*keys))
-        own_route, other_routes = F.spark_partition_id() % salts, F.explode(F.sequence(F.lit(0), salts - 1))
-    joined = many.withColumn(_ROUTE, own_route).join(other.withColumn(_ROUTE, other_routes), [*keys, _ROUTE], how)
-    return joined.drop(_ROUTE)
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A {how} join cannot be split.")
+    routes = ["_route"]
+    if left.isStreaming or splits_hot_join_keys(left.sparkSession):
+        left, right = (side.withColumn("_route", F.hash(*keys)) for side in (left, right))
+    else:
+        left, right = _salted(left, right, keys, "_route")
+        if how == "inner":
+            routes.append("_second_route")
+            right, left = _salted(right, left, keys, "_second_route")
+    return left.join(right, [*keys, *routes], how).drop(*routes)
 
 
 def lookup_join(many: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -95,6 +95,8 @@ def test_hot_keys_are_salted_where_spark_would_not_split_them(spark, configure,
     joined = skew_join(rows, other.withColumn("found", F.lit(True)), ["key"], how)
     assert_same_rows(joined, rows.join(other.withColumn("found", F.lit(True)), "key", how))
     sizes = Counter(rows_of(joined.select(F.spark_partition_id())))
+    if how == "inner":
+        sizes |= Counter(rows_of(skew_join(other, rows, ["key"]).select(F.spark_partition_id())))
     assert max(sizes.values()) < 3000 / 4
 
 
