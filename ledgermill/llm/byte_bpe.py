@@ -5,6 +5,7 @@ character. A token is a run of bytes, and may hold only a part of a text's chara
 """
 
 import base64
+import json
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -72,7 +73,9 @@ def _token_bytes(encoder: Encoder) -> pa.Array:
     """The bytes of each id, by reading the byte table backwards. An added token outside that table is its text."""
     bytes_by_sign = {sign: byte for byte, sign in enumerate(byte_characters())}
     table: list[bytes | None] = [None] * (encoder.vocabulary_size + 1)
-    for token, token_id in encoder.tokenizer().get_vocab().items():
+    definition = json.loads(encoder.definition)
+    added = {token["content"]: token["id"] for token in definition["added_tokens"]}
+    for token, token_id in (definition["model"]["vocab"] | added).items():
         table[token_id] = bytes(map(bytes_by_sign.get, token)) if set(token) <= bytes_by_sign.keys() else token.encode()
     return pa.array(table, pa.binary())
 

@@ -2,6 +2,7 @@
 classification", EMNLP 2014): embeddings, filters of several widths, max pooling over the whole text, one logistic unit.
 """
 
+import io
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -66,6 +67,16 @@ class TextCnn:
     def layers(self) -> list[np.ndarray]:
         return [self.filters, self.filter_biases, self.weights, self.bias]
 
+    def to_bytes(self) -> bytes:
+        """The weights as a NumPy archive."""
+        archive = io.BytesIO()
+        np.savez(archive, **vars(self))
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, archive: bytes) -> "TextCnn":
+        return cls(**np.load(io.BytesIO(archive)))
+
     def gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[list[np.ndarray], tuple, np.ndarray]:
         """Of the mean log loss: for each of the `layers`, and then which cells of the table have one, and theirs."""
         words = np.concatenate(texts)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.llm import text_cnn
-from ledgermill.llm.batches import slices
+from ledgermill.llm.batches import Batches, slices
 from ledgermill.llm.corpus import unpacked, whole_text
 from ledgermill.llm.sampling import training_sample
 from ledgermill.llm.stages import stored, stores_result
@@ -47,13 +47,19 @@ def _score(network: text_cnn.TextCnn) -> Column:
 
 
 def _fit_network(sample: DataFrame, epochs: int) -> text_cnn.TextCnn:
-    alphabet, examples = letter_alphabet(), []
-    for batch in sample.select("text_hash", "label", "text").toArrow().to_batches():
-        for rows in slices(batch, "text"):
+    """Descent is sequential and the sample is bounded, so one task fits the network and returns its weights."""
+
+    def fit(batches: Batches) -> Batches:
+        alphabet, examples = letter_alphabet(), []
+        for rows in (part for batch in batches for part in slices(batch, "text")):
             words, bounds = hash_words(rows["text"], alphabet)
             examples += zip(rows["text_hash"].to_pylist(), rows["label"].to_pylist(), np.split(words, bounds[1:-1]))
-    examples.sort(key=lambda example: example[0])
-    return text_cnn.train([words for *_, words in examples], np.array([label for _, label, _ in examples]), epochs)
+        examples.sort(key=lambda example: example[0])
+        texts, labels = [words for *_, words in examples], np.array([label for _, label, _ in examples])
+        yield pa.record_batch({"weights": [text_cnn.train(texts, labels, epochs).to_bytes()]})
+
+    fitted = sample.select("text_hash", "label", "text").coalesce(1).mapInArrow(fit, "weights binary").collect()
+    return text_cnn.TextCnn.from_bytes(fitted[0].weights) if fitted else text_cnn.train([], np.zeros(0), epochs)
 
 
 @stores_result
