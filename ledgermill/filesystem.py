@@ -1,8 +1,16 @@
 """Small-file operations through the session's Hadoop file systems, so that every path Spark can use works here."""
 
+import os
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """The path for one of Spark's readers, which would otherwise take brackets and stars in it for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder on any file system that the session is configured for."""
 
@@ -22,11 +30,6 @@ class Location:
         children = self._files.listStatus(self._path) if self.exists() else []
         return [child.getPath().getName() for child in children if not folders_only or child.isDirectory()]
 
-    def last_match(self) -> str | None:
-        """Taking the path as a glob pattern: the greatest name that matches, without fetching the others."""
-        matches = self._files.globStatus(self._path)
-        return matches[-1].getPath().getName() if matches else None
-
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -43,11 +46,24 @@ class Location:
             stream.close()
 
     def rename_to(self, target: "Location") -> bool:
-        """Give the file a name that is still free, and tell whether that worked."""
+        """Give a file that this application wrote a name that is still free, and tell whether that worked.
+
+        Of two rivals only one succeeds on HDFS, whose rename refuses a taken name, and on a disk or mount with hard
+        links, which do too. Elsewhere, as on S3, a rival is noticed only if it has finished before.
+        """
+        if self._files.getUri().getScheme() == "file":
+            try:
+                os.link(*(self._files.makeQualified(each._path).toUri().getPath() for each in (self, target)))
+                self.remove()
+                return True
+            except FileExistsError:
+                return False
+            except OSError:
+                pass
         return not target.exists() and self._files.rename(self._path, target._path)
 
     def remove(self) -> None:
-        """Only for scratch folders that this application made itself, like `remove_on_exit`."""
+        """Only for scratch files and folders that this application made itself, like `remove_on_exit`."""
         self._files.delete(self._path, True)
 
     def remove_on_exit(self) -> None:

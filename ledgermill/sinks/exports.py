@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.filesystem import Location
+from ledgermill.filesystem import Location, literal_path
 from ledgermill.operators.company_years import is_four_digit_year, joined_statements
 from ledgermill.operators.records import nest_records
 from ledgermill.operators.report import report_entries, report_lines, report_values
@@ -18,6 +18,12 @@ RESULTS_JSON = "results_json"
 JOINED_STATEMENTS = "joined_statements"
 
 
+def withdraw_derived_outputs(draft: Draft) -> None:
+    """Stop publishing the report and the export, which no longer match the gold tables once those change."""
+    for name in (REPORT_ENTRIES, REPORT_TEXT, JOINED_STATEMENTS):
+        draft.forget(name)
+
+
 def replace_report(draft: Draft, gold: GoldTables) -> None:
     """Write the report as a table and as text. The text's part files, taken in name order, are one document."""
     draft.replace(REPORT_ENTRIES, report_entries(gold))
@@ -34,7 +40,8 @@ def report_text(version: Version) -> Iterator[str]:
     (folder,) = version.paths(REPORT_TEXT)
     for name in sorted(Location(version.spark, folder).child_names()):
         if name.startswith("part-"):
-            yield from (row.value for row in version.spark.read.text(f"{folder}/{name}").toLocalIterator())
+            lines = version.spark.read.text(literal_path(f"{folder}/{name}"))
+            yield from (row.value for row in lines.toLocalIterator())
 
 
 def replace_results_json(draft: Draft, records: DataFrame) -> None:

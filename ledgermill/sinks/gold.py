@@ -14,6 +14,7 @@ from ledgermill.operators.records import accepted, assign_ids, gold_tables, reje
 from ledgermill.operators.skew import skew_join
 from ledgermill.schemas import DOCUMENTS, FIELDS, GOLD_TABLES, GoldTables
 from ledgermill.scratch import materialize
+from ledgermill.sinks.exports import withdraw_derived_outputs
 from ledgermill.sinks.store import Draft, TableStore, Version
 
 # The records that the latest load turned away, each with its reason.
@@ -75,6 +76,7 @@ def refresh_gold(
     numbered = assign_ids(valid, load_order).select("document_id", "file_name", *FIELDS)
     draft.replace_all({QUARANTINE: rejected(records), LOADED_RECORDS: numbered})
     replace_gold(draft, gold_tables(draft.read(LOADED_RECORDS), run_time))
+    withdraw_derived_outputs(draft)
 
 
 def _first_free_id(version: Version, needed: int) -> int:
@@ -110,3 +112,4 @@ def merge_gold(draft: Draft, records: DataFrame, run_time: datetime) -> None:
     replaced = skew_join(document_headers(stored_gold_table(draft, DOCUMENTS)), arriving, COMPANY_YEAR, "left_semi")
     additions = dict(zip(GOLD_TABLES, gold_tables(numbered, run_time)))
     draft.append_all({**additions, LOADED_RECORDS: numbered, RETIRED_DOCUMENTS: replaced.select("document_id")})
+    withdraw_derived_outputs(draft)

@@ -14,6 +14,7 @@ one writer at a time.
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
@@ -22,18 +23,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgermill.filesystem import Location
+from ledgermill.filesystem import Location, literal_path
 from ledgermill.scratch import new_folder
 from ledgermill.session import side_by_side
 
-# A table that has grown by this many appends is rewritten into one folder.
-MAX_FOLDERS = 64
+# So many folders of equally many appends are merged into one, so a row is rewritten logarithmically often.
+MERGE_WIDTH = 16
 
 _DATA_FOLDER = re.compile(r"([0-9]{10})-[0-9a-f]{12}")
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job published to the folder first. Nothing of this job became visible."""
+    """Another job published to the folder first. Nothing of this job became visible.
+
+    On an object store without an exclusive rename, such as S3, two commits at the same moment go unnoticed.
+    """
 
 
 class Version:
@@ -53,7 +57,7 @@ class Version:
 
     def read(self, name: str) -> DataFrame:
         """The table, with the schema that it was written with."""
-        paths, table = self.paths(name), self.tables[name]
+        paths, table = list(map(literal_path, self.paths(name))), self.tables[name]
         return self.spark.read.load(paths, table["format"], StructType.fromJson(table["schema"]))
 
 
@@ -65,15 +69,27 @@ class Draft(Version):
         folder = self._write(name, frame, file_format, **options)
         self.tables[name] = {"format": file_format, "schema": frame.schema.jsonValue(), "folders": [folder]}
 
-    def append(self, name: str, frame: DataFrame, compact: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Add rows to a Parquet table. `compact` thins out the rows whenever the table is rewritten."""
+    def append(
+        self, name: str, frame: DataFrame, compact: Callable[[DataFrame, bool], DataFrame] | None = None, **options
+    ) -> None:
+        """Add rows to a Parquet table, and merge its newest folders the way a counter carries its digits.
+
+        `compact` may thin out or reorder the rows of a merge. It is told whether they are the whole table.
+        """
         if name not in self:
-            self.replace(name, frame)
-        elif len(self.tables[name]["folders"]) < MAX_FOLDERS:
-            self.tables[name]["folders"].append(self._write(name, frame, "parquet"))
-        else:
-            everything = self.read(name).unionByName(frame)
-            self.replace(name, compact(everything) if compact else everything)
+            self.replace(name, frame, **options)
+            return
+        table = self.tables[name]
+        carry = appends = table.get("appends", len(table["folders"])) + 1
+        kept = len(table["folders"])
+        while carry % MERGE_WIDTH == 0:
+            carry, kept = carry // MERGE_WIDTH, kept - (MERGE_WIDTH - 1)
+        if merged := self.paths(name)[kept:]:
+            stored = self.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*map(literal_path, merged))
+            frame = stored.unionByName(frame)
+            frame = compact(frame, kept == 0) if compact else frame
+        folder = self._write(name, frame, "parquet", **options)
+        table.update(folders=[*table["folders"][:kept], folder], appends=appends)
 
     def forget(self, name: str) -> None:
         """Leave a table out of this version."""
@@ -102,9 +118,12 @@ class TableStore:
 
     def current(self) -> Version:
         """The newest published version; number 0, without tables, before the first commit."""
-        if newest := Location(self.spark, f"{self.root}/_versions/*.json").last_match():
-            return self.version(int(newest.removesuffix(".json")))
-        return Version(self.spark, self.root, 0, {}, {})
+        # Versions have no gaps, so a few probes find the newest however many there are.
+        beyond = 1
+        while self._manifest(beyond).exists():
+            beyond *= 2
+        newest = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._manifest(n).exists()) - 1
+        return self.version(newest) if newest else Version(self.spark, self.root, 0, {}, {})
 
     def version(self, number: int) -> Version:
         return Version(self.spark, self.root, number, **json.loads(self._manifest(number).read_text()))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgermill.filesystem import literal_path
 from ledgermill.operators.records import extract_records
 from ledgermill.schemas import DOCUMENTS, GOLD_TABLES, INCOME, TABLE_SCHEMAS, GoldTables
 from ledgermill.sinks.gold import stored_gold_table
@@ -16,7 +17,7 @@ def _read(published: Version, name: str) -> DataFrame:
         return stored_snapshots(published, INCOME)
     if name in published:
         return published.read(name)
-    return published.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{published.root}/{name}.parquet")
+    return published.spark.read.schema(TABLE_SCHEMAS[name]).parquet(literal_path(f"{published.root}/{name}.parquet"))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -42,5 +43,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """A table as a stream, from the Parquet files that keep landing in or under `<name>.parquet`."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     # As a pattern, the path may also name a single file, or a folder that does not exist yet.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
+    pattern = f"{literal_path(str(data_dir))}/{{{name}.parquet}}"
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(pattern)

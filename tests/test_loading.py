@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgermill.operators.analyses import revenue_growth
 from ledgermill.plans import analyses, loading, quality, snapshots
 from ledgermill.schemas import GOLD_TABLES, INCOME
+from ledgermill.sinks.exports import REPORT_TEXT
 from ledgermill.sinks.gold import compact_gold, replace_gold, stored_gold
 from ledgermill.sinks.growth import GROWTH, apply_changes, update_growth
 from ledgermill.sinks.snapshots import snapshot_runs, stored_snapshots
@@ -64,6 +65,12 @@ def test_a_run_publishes_everything_and_a_stopped_one_nothing(spark, tmp_path, s
     assert pq.read_metadata(part).row_group(0).column(0).compression == "SNAPPY"
 
 
+def test_a_refresh_withdraws_the_report_of_the_earlier_tables(spark, empty_dir, store):
+    store.publish(REPORT_TEXT, spark.range(1))
+    loading.refresh_gold_tables(spark, empty_dir, store.root)
+    assert REPORT_TEXT not in store.current()
+
+
 def test_no_records_leave_four_empty_tables_and_no_snapshot(spark, tmp_path, store):
     loading.filings_to_report(spark, run_input(tmp_path / "data", {"a.pdf": "{}"}), store.root)
     assert snapshot_runs(store.current(), INCOME) == []
