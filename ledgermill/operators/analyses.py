@@ -65,13 +65,14 @@ def order_by_fiscal_year(results: DataFrame) -> DataFrame:
     return results.orderBy("fiscal_year", "company_name", *ids).drop(*ids)
 
 
-def _change(metric: str, name: str) -> Column:
+def rounded_change(metric: str, name: str) -> Column:
+    """The percent change of a metric from its `previous_<metric>`."""
     return round2(percent_change(F.col(metric), F.col(f"previous_{metric}"))).alias(name)
 
 
 def growth_from_lag(lagged: DataFrame) -> DataFrame:
     """Revenue growth of income statements that already have their `previous_revenue`."""
-    return require_prior_period(lagged, "revenue").select(*FILING, _change("revenue", "revenue_growth_percent"))
+    return require_prior_period(lagged, "revenue").select(*FILING, rounded_change("revenue", "revenue_growth_percent"))
 
 
 def revenue_growth(gold: GoldTables, series: Sequence[str] = PER_COMPANY) -> DataFrame:
@@ -90,8 +91,8 @@ def assets_liabilities_change(gold: GoldTables, series: Sequence[str] = PER_COMP
     lagged = lag_metrics(gold.balance_sheets, gold.documents, ["total_assets", "total_liabilities"], series)
     return require_prior_period(lagged, "total_assets").select(
         *FILING,
-        _change("total_assets", "assets_change_percent"),
-        _change("total_liabilities", "liabilities_change_percent"),
+        rounded_change("total_assets", "assets_change_percent"),
+        rounded_change("total_liabilities", "liabilities_change_percent"),
     )
 
 

@@ -12,7 +12,7 @@ from ledgermill.scratch import materialize
 from ledgermill.sinks.keyed import DELETED, KeyedTable
 from ledgermill.sinks.store import Draft, TableStore, Version
 
-GROWTH = KeyedTable("revenue_growth", ("statement_id",))
+GROWTH = KeyedTable("revenue_growth", ("statement_id",), PER_COMPANY)
 # What the latest update inserted, updated and deleted.
 GROWTH_CHANGES = "revenue_growth_changes"
 # Per company, a checksum of the statements that its stored growth was computed from.

@@ -1,5 +1,10 @@
-"""Upserts and deletes on plain Parquet, at a cost that follows the change and not the table."""
+"""Tables on plain Parquet that are written and read at a cost that follows the change and not the table.
 
+Rows are sorted by a hash of the columns that they are looked up by. A lookup turns its keys into a filter on that
+hash, with which Parquet's own statistics skip all other files and pages.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -10,32 +15,86 @@ from ledgermill.sinks.store import Draft, Version
 
 # A change with this column set to true removes its key.
 DELETED = "_deleted"
-_VERSION = "_version"
+_VERSION, _HASH = "_version", "_lookup_hash"
+# For more keys than this, only their least and greatest narrow a scan.
+MAX_LISTED_KEYS = 256
+PAGE_LAYOUT = {"parquet.page.row.count.limit": 1024}
+
+
+def narrowed(table: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The stored `table`, filtered at its scan to at least the rows whose integer `column` is among `keys`."""
+
+    def any_of(values: list[int]) -> str:
+        half = len(values) // 2
+        return f"({any_of(values[:half])} OR {any_of(values[half:])})" if half else f"{column} = {values[0]}"
+
+    if not (listed := [key for (key,) in keys.distinct().limit(MAX_LISTED_KEYS + 1).collect()]):
+        return table.limit(0)
+    if len(listed) <= MAX_LISTED_KEYS:
+        # Parquet judges an IN list only by its least and greatest value.
+        return table.where(any_of(listed))
+    return table.where(F.col(column).between(*keys.agg(F.min(keys[0]), F.max(keys[0])).first()))
+
+
+@dataclass(frozen=True)
+class KeyedLog:
+    """Rows that are only ever added, and are read back by the columns `lookup`."""
+
+    name: str
+    lookup: tuple[str, ...]
+
+    def append(
+        self, draft: Draft, rows: DataFrame, compact: Callable[[DataFrame, bool], DataFrame] | None = None
+    ) -> None:
+        """Add rows. `compact` is as for `Draft.append`."""
+
+        def hashed(frame: DataFrame) -> DataFrame:
+            return frame.withColumn(_HASH, F.xxhash64(*self.lookup))
+
+        def merge(merged: DataFrame, is_whole: bool) -> DataFrame:
+            thinned = hashed(compact(merged, is_whole)) if compact else merged
+            return thinned.repartitionByRange(_HASH, F.xxhash64(*thinned.columns)).sortWithinPartitions(_HASH)
+
+        draft.append(self.name, hashed(rows).sortWithinPartitions(_HASH), merge, **PAGE_LAYOUT)
+
+    def read(self, version: Version, matching: DataFrame | None = None) -> DataFrame:
+        """All rows, or only those that agree with a row of `matching` in the columns `lookup`."""
+        rows = version.read(self.name)
+        if matching is not None:
+            keys = matching.select(*self.lookup).distinct()
+            nearby = narrowed(rows, _HASH, keys.select(F.xxhash64(*self.lookup)))
+            rows = skew_join(nearby, keys, self.lookup, "left_semi").select(rows.columns)
+        return rows.drop(_HASH)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key. Changes are appended, and a reader takes the newest row of each key."""
+    """A table with one row per key. Changes are appended, and a reader takes the newest row of each key.
+
+    Rows are looked up by their `keys`, or by other `lookup` columns that never change for a key.
+    """
 
     name: str
     keys: tuple[str, ...]
+    lookup: tuple[str, ...] = ()
+
+    @property
+    def _log(self) -> KeyedLog:
+        return KeyedLog(self.name, self.lookup or self.keys)
 
     def upsert(self, draft: Draft, changes: DataFrame) -> None:
         """Apply at most one change per key and transaction. Applying a change again has no effect."""
         marked = changes if DELETED in changes.columns else changes.withColumn(DELETED, F.lit(False))
-        draft.append(self.name, marked.withColumn(_VERSION, F.lit(draft.number)), compact=self._newest)
+        self._log.append(draft, marked.withColumn(_VERSION, F.lit(draft.number)), self._newest)
 
     def read(self, version: Version, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of `matching`.
-
-        `matching` is applied before the history is merged, so its columns must never change for a key.
-        """
-        rows = version.read(self.name)
-        if matching is not None:
-            rows = skew_join(rows, matching.distinct(), matching.columns, "left_semi").select(*rows.columns)
+        """The current rows, or only those that agree with a row of `matching` in the lookup columns."""
+        rows = self._log.read(version, matching)
         current = self._newest(rows) if len(version.paths(self.name)) > 1 else rows.where(~F.col(DELETED))
         return current.drop(DELETED, _VERSION)
 
-    def _newest(self, history: DataFrame) -> DataFrame:
+    def _newest(self, history: DataFrame, is_whole: bool = True) -> DataFrame:
+        """In only a part of the history, a deletion has to stay, since it may hide an older row."""
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
-        return history.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col(DELETED)).drop("_age")
+        newest = history.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return newest.where(~F.col(DELETED)) if is_whole else newest

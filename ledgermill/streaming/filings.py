@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgermill.filesystem import literal_path
 from ledgermill.functions.positions import position_bit, position_word
 from ledgermill.operators.facts import all_facts, best_candidates, extract_elements, with_field_candidates
 from ledgermill.operators.filings import latest_per_file_name
-from ledgermill.operators.skew import skew_join
 from ledgermill.schemas import METRICS, NUMERIC_TAG, TABLE_SCHEMAS, TEXT_TAG
 from ledgermill.scratch import materialize
-from ledgermill.sinks.keyed import KeyedTable
+from ledgermill.sinks.keyed import KeyedLog, KeyedTable
 from ledgermill.sinks.store import Draft
 from ledgermill.streaming.job import StreamingJob
 
@@ -38,7 +38,7 @@ class FactAppender(StreamingJob):
         return self._writer(all_facts(extract_elements(html_filings))).start(f"{self.store.root}/facts", "parquet")
 
     def result(self) -> DataFrame:
-        return self.store.spark.read.schema(TABLE_SCHEMAS["facts"]).parquet(f"{self.store.root}/facts")
+        return self.store.spark.read.schema(TABLE_SCHEMAS["facts"]).parquet(literal_path(f"{self.store.root}/facts"))
 
     def facts_per_concept(self) -> DataFrame:
         """What has been appended, in brief: per file and concept its counts, first position and greatest number."""
@@ -60,7 +60,7 @@ class RecordAssembler(StreamingJob):
     """
 
     STREAMED, STATIC = ("tagged_elements",), ("concept_map",)
-    SUMMARIES = "element_summaries"
+    SUMMARIES = KeyedLog("element_summaries", ("file_name",))
     RECORDS = KeyedTable("fact_records", ("file_name",))
 
     def start(self, elements: DataFrame, concept_map: DataFrame) -> StreamingQuery:
@@ -87,8 +87,8 @@ class RecordAssembler(StreamingJob):
 
     def _write_batch(self, draft: Draft, candidates: DataFrame) -> None:
         arrived = materialize(self._summarize(candidates))
-        draft.append(self.SUMMARIES, arrived, compact=self._summarize)
-        touched = skew_join(draft.read(self.SUMMARIES), arrived.select("file_name").distinct(), ["file_name"])
+        self.SUMMARIES.append(draft, arrived, lambda rows, _: self._summarize(rows))
+        touched = self.SUMMARIES.read(draft, arrived)
         elements = F.sum(F.bit_count("bits")).alias("elements")
         by_file = self._summarize(touched).groupBy("file_name")
         self.RECORDS.upsert(draft, by_file.agg(elements, *best_candidates(METRICS)))

@@ -13,7 +13,7 @@ from ledgermill.operators.skew import skew_join
 from ledgermill.schemas import FIELDS
 from ledgermill.scratch import materialize
 from ledgermill.sinks.gold import QUARANTINE
-from ledgermill.sinks.keyed import DELETED, KeyedTable
+from ledgermill.sinks.keyed import DELETED, KeyedLog, KeyedTable
 from ledgermill.sinks.store import Draft
 from ledgermill.streaming.job import StreamingJob
 
@@ -52,12 +52,10 @@ class ExtractionHealth(StreamingJob):
     STREAMED = ("model_messages",)
     HOURS = KeyedTable("extraction_health", ("hour_start",))
 
-    def start(self, messages: DataFrame, max_lateness: str | None = None) -> StreamingQuery:
-        """Start counting. A `max_lateness`, such as '3 days', bounds the state by giving up on later rows."""
+    def start(self, messages: DataFrame) -> StreamingQuery:
+        """Start counting. An answer counts for its own hour, however late it arrives."""
         verdict = is_json(F.col("reply")).alias("is_json")
         answers = assistant_replies(messages).select("message_id", "created_at", verdict)
-        if max_lateness:
-            answers = answers.withWatermark("created_at", max_lateness)
         hours = (
             answers.dropDuplicates(["message_id", "created_at"])
             .groupBy(F.window("created_at", "1 hour"))
@@ -80,9 +78,9 @@ class OverdueRequests(StreamingJob):
     """
 
     STREAMED = ("model_messages",)
-    ANSWER_TIMES = "answer_times"
-    OVERDUE = KeyedTable("overdue_requests", ("message_id",))
     SLOT = ("filing_id", "slot")
+    ANSWER_TIMES = KeyedLog("answer_times", SLOT)
+    OVERDUE = KeyedTable("overdue_requests", ("message_id",), SLOT)
 
     def start(self, messages: DataFrame, deadline: timedelta = timedelta(minutes=10)) -> StreamingQuery:
         """Start watching. The `deadline` must stay the same for one output folder."""
@@ -97,14 +95,14 @@ class OverdueRequests(StreamingJob):
         answers = messages.where("role = 'assistant'").selectExpr(
             "filing_id", "stack(2, slot, created_at, NULL, slot - 1, NULL, created_at) AS (slot, last_own, first_next)"
         )
-        draft.append(self.ANSWER_TIMES, self._per_slot(answers), compact=self._per_slot)
+        self.ANSWER_TIMES.append(draft, self._per_slot(answers), lambda times, _: self._per_slot(times))
 
         # Only new requests need checking, and those overdue ones that a new answer falls close to.
         requests = messages.where("role = 'user'").drop("role")
         if self.OVERDUE.name in draft:
-            requests = requests.unionByName(self.OVERDUE.read(draft, answers.select(*self.SLOT)))
+            requests = requests.unionByName(self.OVERDUE.read(draft, answers))
         requests, asked = requests.distinct(), F.col("created_at")
-        times = draft.read(self.ANSWER_TIMES).join(requests.select(*self.SLOT).distinct(), list(self.SLOT), "left_semi")
+        times = self.ANSWER_TIMES.read(draft, requests)
         in_time = (F.col("last_own") >= asked) | (F.col("first_next") <= asked + F.lit(deadline))
         checked = skew_join(requests, self._per_slot(times), self.SLOT, "left")
         self.OVERDUE.upsert(draft, checked.select(*requests.columns, F.coalesce(in_time, F.lit(False)).alias(DELETED)))

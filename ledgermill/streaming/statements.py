@@ -1,45 +1,78 @@
 """Analyses that stay current while documents and statements arrive."""
 
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.operators.analyses import (
+    FILING,
+    FILING_ORDER,
+    PER_COMPANY,
     SUMS,
     join_documents,
     means_in_billions,
     merged_totals,
     metric_totals,
+    rounded_change,
     weigh_combinations,
 )
+from ledgermill.operators.ordering import with_previous
 from ledgermill.schemas import CASH, DOCUMENTS, INCOME
 from ledgermill.scratch import materialize
-from ledgermill.sinks.growth import GROWTH, apply_changes, pending_changes
-from ledgermill.sinks.keyed import KeyedTable
+from ledgermill.session import side_by_side
+from ledgermill.sinks.growth import GROWTH
+from ledgermill.sinks.keyed import DELETED, KeyedLog, KeyedTable, narrowed
 from ledgermill.sinks.store import Draft
 from ledgermill.streaming.job import StreamingJob
 
 
+def _id_block() -> Column:
+    """Groups 1,024 consecutive document ids. A batch rereads only the blocks that it touches."""
+    return F.shiftright("document_id", 10).alias("id_block")
+
+
 class RevenueGrowthTracker(StreamingJob):
     """Each statement's revenue growth. A late statement corrects or removes the result of the one after it.
 
-    Spark has no `lag` on streams, so each batch joins a stored history and its companies are recomputed.
+    Spark has no `lag` on streams, so the statements are kept, in blocks of one company, year and range of ids. The
+    neighbours of a new statement are in its own block or at the end of another one. So a batch reads its own blocks
+    and the ends of its companies' other blocks, and recomputes only its statements and those right after them.
     """
 
     STREAMED, STATIC = (INCOME.table,), (DOCUMENTS,)
-    HISTORY = "income_history"
+    HISTORY = KeyedLog("income_blocks", (*PER_COMPANY, "fiscal_year", "id_block"))
+    ENDS = KeyedLog("income_block_ends", PER_COMPANY)
 
     def start(self, income_statements: DataFrame, documents: DataFrame) -> StreamingQuery:
         """`documents` is a static table. Statements without a document are dropped."""
-
-        def write_batch(draft: Draft, statements: DataFrame) -> None:
-            arrivals = materialize(join_documents(statements, documents).drop("document_type"))
-            draft.append(self.HISTORY, arrivals)
-            apply_changes(draft, pending_changes(draft, draft.read(self.HISTORY), arrivals))
-
-        return self._publish(income_statements.select("id", "document_id", "revenue"), write_batch)
+        statements = income_statements.select("id", "document_id", "revenue")
+        return self._publish(statements, partial(self._write_batch, documents=documents))
+
+    def _ends(self, statements: DataFrame) -> DataFrame:
+        place = F.struct("document_id", "statement_id", "revenue")
+        blocks = statements.groupBy(*self.HISTORY.lookup).agg(F.array(F.min(place), F.max(place)).alias("ends"))
+        return blocks.select(*self.HISTORY.lookup, F.inline(F.array_distinct("ends")))
+
+    def _write_batch(self, draft: Draft, statements: DataFrame, documents: DataFrame) -> None:
+        joined = join_documents(statements, narrowed(documents, "id", statements.select("document_id")))
+        arrivals = materialize(joined.select(*PER_COMPANY, *FILING_ORDER, "revenue", _id_block()))
+        around = arrivals.withColumn("is_new", F.lit(True))
+        if self.HISTORY.name in draft:
+            earlier = self.HISTORY.read(draft, arrivals).unionByName(self._ends(self.ENDS.read(draft, arrivals)))
+            around = around.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        around = materialize(around.groupBy(arrivals.columns).agg(F.max("is_new").alias("is_new")))
+        lagged = with_previous(around, PER_COMPANY, FILING_ORDER, ["revenue", "is_new"])
+        changes = lagged.where("is_new OR previous_is_new").select(
+            *FILING, rounded_change("revenue", "revenue_growth_percent"), F.isnull("previous_revenue").alias(DELETED)
+        )
+        writes = [
+            partial(GROWTH.upsert, draft, changes),
+            partial(self.HISTORY.append, draft, arrivals),
+            partial(self.ENDS.append, draft, self._ends(arrivals)),
+        ]
+        side_by_side(draft.spark, writes)
 
     def result(self) -> DataFrame:
         return GROWTH.read(self.store.current())
@@ -49,12 +82,13 @@ class YearlySummary(StreamingJob):
     """Mean revenue, net income and operating cash flow per fiscal year, from three streams in any order.
 
     A stream-to-stream join would keep every row and form every combination. Here the streams are merged and
-    summed per document, and each batch moves the yearly totals by what changed for its documents.
+    summed per document. A batch sums up anew the blocks of documents that it touches; nothing is ever subtracted,
+    so a huge figure that a later one cancels leaves no trace. Readers add up the blocks of each year.
     """
 
     STREAMED = (DOCUMENTS, INCOME.table, CASH.table)
-    PER_DOCUMENT = KeyedTable("document_totals", ("document_id",))
-    YEARS = "yearly_totals"
+    PER_DOCUMENT = KeyedTable("document_totals", ("document_id",), ("id_block",))
+    PER_BLOCK = KeyedTable("block_totals", ("id_block", "fiscal_year"))
 
     def start(self, documents: DataFrame, income_statements: DataFrame, cash_flows: DataFrame) -> StreamingQuery:
         parts = [
@@ -72,16 +106,12 @@ class YearlySummary(StreamingJob):
         return self._publish(per_document, self._write_batch)
 
     def result(self) -> DataFrame:
-        return self.store.current().read(self.YEARS).select("fiscal_year", "filings", *means_in_billions())
+        years = self.PER_BLOCK.read(self.store.current()).groupBy("fiscal_year").agg(*merged_totals())
+        return years.select("fiscal_year", "filings", *means_in_billions())
 
     def _write_batch(self, draft: Draft, per_document: DataFrame) -> None:
-        totals = ("filings", *SUMS)
         complete = weigh_combinations(per_document).where(F.col("fiscal_year").isNotNull())
-        changed = materialize(complete.select("document_id", "fiscal_year", *totals))
-        years = changed.drop("document_id")
-        if self.YEARS in draft:
-            outdated = self.PER_DOCUMENT.read(draft, changed.select("document_id"))
-            retracted = outdated.select("fiscal_year", *[(-F.col(name)).alias(name) for name in totals])
-            years = years.unionByName(retracted).unionByName(draft.read(self.YEARS))
-        draft.replace(self.YEARS, years.groupBy("fiscal_year").agg(*merged_totals()))
+        changed = materialize(complete.select("document_id", _id_block(), "fiscal_year", "filings", *SUMS))
         self.PER_DOCUMENT.upsert(draft, changed)
+        touched = self.PER_DOCUMENT.read(draft, changed).groupBy(*self.PER_BLOCK.keys)
+        self.PER_BLOCK.upsert(draft, touched.agg(*merged_totals()))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ledgermill.filesystem import Location
 from ledgermill.scratch import materialize, materialize_all, scratch_scope, shared_folder
 from ledgermill.sinks import store as store_module
 from ledgermill.sinks.keyed import DELETED, KeyedTable
@@ -33,6 +34,32 @@ def test_the_slower_of_two_writers_is_refused(spark, store):
     assert store.current().read("a").count() == 2
 
 
+def test_a_name_is_claimed_exclusively_even_if_it_looked_free(spark, tmp_path, monkeypatch):
+    for name in ("first", "second"):
+        (tmp_path / name).write_text(name)
+    monkeypatch.setattr(Location, "exists", lambda location: False)
+    first, second, target = (Location(spark, str(tmp_path / name)) for name in ("first", "second", "target"))
+    assert (first.rename_to(target), second.rename_to(target), target.read_text()) == (True, False, "first")
+
+
+def test_a_folder_name_is_never_taken_for_a_pattern(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "out[1]{a,b}*"))
+    store.publish("a", spark.range(2))
+    assert store.current().read("a").count() == 2
+
+
+def test_appends_merge_only_the_newest_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_WIDTH", 3)
+    folders = []
+    for number in range(1, 10):
+        with store.transaction() as draft:
+            draft.append("a", spark.range(number, number + 1, numPartitions=1))
+        assert store.current().number == number
+        folders.append(draft.paths("a"))
+    assert [len(each) for each in folders] == [1, 2, 1, 2, 3, 2, 3, 4, 1] and folders[2][0] == folders[7][0]
+    assert_same_rows(store.current().read("a"), spark.range(1, 10))
+
+
 def test_unused_folders_are_listed_and_left_in_place(spark, store):
     for size in (1, 2, 3):
         store.publish("a", spark.range(size))
@@ -42,9 +69,9 @@ def test_unused_folders_are_listed_and_left_in_place(spark, store):
 
 
 def test_upserts_and_deletes_survive_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(store_module, "MERGE_WIDTH", 2)
     prices, expected = KeyedTable("prices", ("item",)), {}
-    for changes in ({"a": 1, "b": 2}, {"a": None, "c": 3}, {"b": 4, "d": None}, {"a": 5, "c": None}):
+    for changes in ({"a": 1, "b": 2}, {"a": None, "c": 3}, {"b": 4, "c": None, "d": None}, {"a": 5, "c": None}):
         frame = spark.createDataFrame(changes.items(), "item string, price int")
         with store.transaction() as draft:
             prices.upsert(draft, frame.withColumn(DELETED, F.isnull("price")))
