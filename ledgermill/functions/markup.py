@@ -8,7 +8,9 @@ that never backtracks, because `html.parser` takes quadratic time on some broken
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Container, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 
 import pyarrow as pa
@@ -16,6 +18,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from ledgermill.functions.text import WHITE_SPACE
+from ledgermill.schemas import NUMERIC_TAG
+
 # The attributes that are kept, in lower case, and the column that each one fills.
 ATTRIBUTE_COLUMNS = {
     "name": "name",
@@ -47,18 +52,31 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]++) (?: \s*+=\s*+ (?: "([^"]*+)" | '([^']*+)
 # Python refuses to convert thousands of digits. Eight tell as well as any more that an entity is out of range.
 _ENDLESS_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
-_ELEMENTS_TYPE = pa.list_(pa.struct([(name, pa.string()) for name in ("tag", "text", *ATTRIBUTE_COLUMNS.values())]))
+_PADDED_NUMBER = re.compile(f"[{WHITE_SPACE}]*+([-0-9.,]*+)[{WHITE_SPACE}]*+")
+
+ELEMENT_FIELDS = [(name, pa.string()) for name in ("tag", "text", *ATTRIBUTE_COLUMNS.values())]
+
+
+@dataclass(eq=False)
+class Span:
+    """An element that was asked for: its start tag, the nearest such element around it, and where its text lies."""
+
+    tag: str
+    attributes: str
+    enclosing: "Span | None"
+    start: int
+    end: int = 0
 
 
 def _decoded(text: str) -> str:
     return html.unescape(_ENDLESS_ENTITY.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _kept_attributes(attributes: str) -> dict[str, str]:
+def attributes_of(span: Span) -> dict[str, str]:
+    """The attributes of an element's start tag, by their names in lower case."""
     return {
-        column: _decoded(double_quoted or single_quoted or bare)
-        for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(attributes)
-        if (column := ATTRIBUTE_COLUMNS.get(name.lower()))
+        name.lower(): _decoded(double_quoted or single_quoted or bare)
+        for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(span.attributes)
     }
 
 
@@ -67,16 +85,18 @@ def _tokens(page: str) -> Iterator[tuple]:
     return batched(_MARKUP.split(page)[1:], _MARKUP.groups + 1)
 
 
-def find_elements(page: str, tags: Sequence[str]) -> list[dict]:
-    """The `ix:` elements with these tags, in the order of their start tags. An unclosed one ends with its parent."""
-    wanted = {f"ix:{tag}": tag for tag in tags}
-    elements, texts, stack, open_tags = [], [], [], Counter()
+def find_spans(page: str, wanted: Container[str]) -> tuple[str, list[Span]]:
+    """The text inside the elements with these lower-case tags, and those elements in the order of their starts.
+
+    An unclosed element ends with its parent.
+    """
+    spans, texts, length, stack, open_tags = [], [], 0, [("", None, None)], Counter()
 
     def close_innermost() -> str:
-        tag, element, first_text = stack.pop()
+        tag, span, _ = stack.pop()
         open_tags[tag] -= 1
-        if element:
-            element["text"] = "".join(map(_decoded, texts[first_text:]))
+        if span:
+            span.end = length
         return tag
 
     for _, name, attributes, ending, literal, text_after in _tokens(page):
@@ -86,26 +106,55 @@ def find_elements(page: str, tags: Sequence[str]) -> list[dict]:
             while open_tags[tag[1:]] and close_innermost() != tag[1:]:
                 pass
         elif tag and tag not in VOID_ELEMENTS:
-            element = {"tag": wanted[tag], **_kept_attributes(attributes)} if tag in wanted else None
-            if element:
-                elements.append(element)
-            stack.append((tag, element, len(texts)))
+            enclosing = stack[-1][2]
+            span = Span(tag, attributes, enclosing, length) if tag in wanted else None
+            if span:
+                spans.append(span)
+            stack.append((tag, span, span or enclosing))
             open_tags[tag] += 1
             if ending == "/>":
                 close_innermost()
-        elif literal:
-            texts.append(html.escape(literal))
-        if text_after:
-            texts.append(text_after)
+        if stack[-1][2] and (literal or text_after):
+            texts.append((literal or "") + _decoded(text_after))
+            length += len(texts[-1])
     while stack:
         close_innermost()
-    return elements
+    return "".join(texts), spans
+
+
+def read_elements(text: str, spans: Iterable[Span], only_numbers: bool = False) -> Iterator[dict]:
+    """The `tag`, kept attributes and `text` of `ix:` elements.
+
+    With `only_numbers`, a numeric element gets no text unless that could be a plain number. Unclosed elements each
+    hold the whole rest of the page, and this is decided without reading or copying all that again for each of them.
+    """
+    run = None
+    for span in spans:
+        given, tag, start, end = attributes_of(span), span.tag.removeprefix("ix:"), span.start, span.end
+        element = {"tag": tag} | {column: given[name] for name, column in ATTRIBUTE_COLUMNS.items() if name in given}
+        if only_numbers and tag == NUMERIC_TAG:
+            run = run if run and start < run.end(1) else _PADDED_NUMBER.match(text, start)
+            element["text"] = text[max(start, run.start(1)) : min(end, run.end(1))] if end <= run.end() else None
+        else:
+            element["text"] = text[start:end]
+        yield element
+
+
+def find_elements(page: str, tags: Sequence[str], only_numbers: bool = False) -> list[dict]:
+    """The `ix:` elements with these tags, as `read_elements` gives them."""
+    return list(read_elements(*find_spans(page, {f"ix:{tag}" for tag in tags}), only_numbers))
+
+
+def rows_per_page(page: Column, find: Callable[[str], list[dict]], fields: Sequence[tuple]) -> Column:
+    """An array of the rows that `find` makes of each page. A null page is empty."""
+    result_type = pa.list_(pa.struct(fields))
 
+    def read_pages(pages: pa.Array) -> pa.Array:
+        return pa.array([find(page.as_py() or "") for page in pages], result_type)
 
-def inline_elements(page: Column, tags: Sequence[str]) -> Column:
-    """An array of what `find_elements` finds: each element's attributes and all the text inside it, as strings."""
+    return F.arrow_udf(read_pages, from_arrow_type(result_type))(page)
 
-    def elements_of(pages: pa.Array) -> pa.Array:
-        return pa.array([find_elements(page.as_py() or "", tags) for page in pages], _ELEMENTS_TYPE)
 
-    return F.arrow_udf(elements_of, from_arrow_type(_ELEMENTS_TYPE))(page)
+def inline_elements(page: Column, tags: Sequence[str], only_numbers: bool = False) -> Column:
+    """An array of what `find_elements` finds, all as strings."""
+    return rows_per_page(page, partial(find_elements, tags=tags, only_numbers=only_numbers), ELEMENT_FIELDS)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.file_names import filer_code
+from ledgermill.functions.file_names import DATED_REPORT, filer_code
 from ledgermill.functions.numbers import is_close, is_plain_number, number_text
 from ledgermill.functions.positions import distinct_positions, position_word
 from ledgermill.operators.facts import amounts, with_periods
@@ -12,9 +12,6 @@ from ledgermill.schemas import NUMERIC_TAG
 
 PERIOD = ["period_start", "period_end"]
 
-# A tagged report's name, FILER-YYYYMMDD.htm. Such names of one filer sort by date.
-DATED_REPORT = r"(?s)^.+-[0-9]{8}\.htm\z"
-
 
 def inconsistent_facts(elements: DataFrame) -> DataFrame:
     """The facts that one filing shows with different values for the same concept, context and unit."""

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.functions.contexts import inline_contexts, numbers_in_context
 from ledgermill.functions.evaluation import computed_once
+from ledgermill.functions.file_names import DATED_REPORT, filer_code
 from ledgermill.functions.markup import inline_elements
 from ledgermill.functions.numbers import finite, finite_columns, is_finite, parse_number, to_millions
 from ledgermill.functions.replies import NULL_HEADER
@@ -20,18 +22,24 @@ YEAR_DAYS = (350, 380)
 
 
 def extract_elements(
-    html_filings: DataFrame, tags: Sequence[str] = FACT_TAGS, keep_untagged: bool = False
+    html_filings: DataFrame, tags: Sequence[str] = FACT_TAGS, keep_untagged: bool = False, raw: bool = False
 ) -> DataFrame:
-    """The raw elements of each filing, laid out like `tagged_elements`. Each file is parsed once.
+    """The elements of each filing, laid out like `tagged_elements`. Each file is parsed once.
 
-    With `keep_untagged`, a file without elements leaves one row of nulls.
+    With `keep_untagged`, a file without elements leaves one row of nulls. Unless `raw`, a numeric element whose text
+    cannot be a plain number has a null text, which keeps the work linear on pages of unclosed elements.
     """
     explode = F.posexplode_outer if keep_untagged else F.posexplode
-    elements = explode(inline_elements(F.col("html"), tags)).alias("position", "element")
+    elements = explode(inline_elements(F.col("html"), tags, only_numbers=not raw)).alias("position", "element")
     found = use_all_cores(html_filings, "file_name").select("*", elements).select("*", "element.*")
     return found.drop("html", "element").withColumn("scale", F.col("scale").try_cast("int"))
 
 
+def extract_contexts(html_filings: DataFrame) -> DataFrame:
+    """The contexts that each filing defines, used or not, laid out like `fact_contexts`."""
+    return use_all_cores(html_filings, "file_name").select("file_name", F.inline(inline_contexts(F.col("html"))))
+
+
 def _is_numeric() -> Column:
     return F.col("tag") == NUMERIC_TAG
 
@@ -148,3 +156,25 @@ def current_period_metrics(elements: DataFrame, contexts: DataFrame, concept_map
     metrics = skew_join(candidates, current_contexts, CONTEXT_KEY).groupBy("file_name").agg(*best_candidates(METRICS))
     files = elements.select("file_name").distinct()
     return files.join(year_ends, "file_name", "left").join(metrics, "file_name", "left")
+
+
+def annual_history(html_filings: DataFrame, concept_map: DataFrame) -> DataFrame:
+    """The nine metrics of each `filer` and `year_end`, from all its reports named FILER-YYYYMMDD.htm.
+
+    Only mapped dollar amounts about the whole company count. A year is listed if an amount covers it, even if only as
+    a comparative; balances dated at its end join it. The newest report wins, so restated figures replace older ones,
+    and within a report the map's priority and then the position decide. One parse and one shuffle do all of it.
+    """
+    reports = use_all_cores(html_filings.where(F.col("file_name").rlike(DATED_REPORT)), "file_name")
+    numbers = reports.select("file_name", F.posexplode(numbers_in_context(F.col("html"))).alias("position", "number"))
+    numbers = numbers.select("file_name", "position", "number.*").withColumn("scale", F.col("scale").try_cast("int"))
+    is_yearly = F.datediff("period_end", "period_start").between(*YEAR_DAYS)
+    usable = numbers.where(
+        F.isnull("segment") & (is_yearly | F.isnull("period_start")) & (ascii_lower(F.col("unit_ref")) == "usd")
+    )
+    candidates = with_field_candidates(usable, concept_map, "inner").dropna(subset="amount")
+    report_day = F.substring("file_name", -len("YYYYMMDD.htm"), len("YYYYMMDD")).cast("int")
+    years = candidates.withColumn("precedence", F.struct(-report_day, "precedence")).groupBy(
+        filer_code(F.col("file_name")).alias("filer"), F.col("period_end").alias("year_end")
+    )
+    return years.agg(F.bool_or(is_yearly).alias("is_year"), *best_candidates(METRICS)).where("is_year").drop("is_year")

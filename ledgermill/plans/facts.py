@@ -19,11 +19,29 @@ def html_to_facts(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def html_to_tagged_elements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the uncleaned elements of the HTML filings, continuations included, as input for the jobs below."""
-    elements = facts.extract_elements(read_table(spark, data_dir, "html_filings"), (*FACT_TAGS, CONTINUATION_TAG))
+    filings = read_table(spark, data_dir, "html_filings")
+    elements = facts.extract_elements(filings, (*FACT_TAGS, CONTINUATION_TAG), raw=True)
     layout = StructType.fromDDL(TABLE_SCHEMAS["tagged_elements"])
     return TableStore(spark, output_dir).publish("tagged_elements", elements.select(layout.names))
 
 
+def html_to_fact_contexts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the period and segment of every context in the filings' headers, which tell their facts apart."""
+    contexts = facts.extract_contexts(read_table(spark, data_dir, "full_html_filings"))
+    return TableStore(spark, output_dir).publish("fact_contexts", contexts)
+
+
+def publish_annual_history(html_filings: DataFrame, concept_map: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Replace the table `annual_history` by the history that these filings give, and return it."""
+    history = facts.annual_history(html_filings, concept_map)
+    return TableStore(html_filings.sparkSession, output_dir).publish("annual_history", history)
+
+
+def html_to_annual_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish each filer's yearly statements as its reports now show them, comparatives and restatements included."""
+    return publish_annual_history(*read_tables(spark, data_dir, "full_html_filings", "concept_map"), output_dir)
+
+
 def normalize_to_millions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tagged numbers brought to one scale, millions, so that they can be compared."""
     return facts.normalize_to_millions(read_table(spark, data_dir, "tagged_elements"))

@@ -67,7 +67,10 @@ TABLE_SCHEMAS = {
         "content array<struct<type: string, text: string>>, created_at timestamp"
     ),
     "filing_texts": "file_name string, text string",
+    "reworded_texts": "file_name string, text string",
+    "labelled_passages": "passage_id bigint, passage string, metric string",
     "html_filings": "file_name string, html string, received_at timestamp",
+    "full_html_filings": "file_name string, html string, received_at timestamp",
     "tagged_elements": (
         "file_name string, position int, tag string, name string, text string, unit_ref string, decimals string, "
         "context_ref string, scale int, sign string, element_id string, continued_at string, received_at timestamp"
