@@ -11,13 +11,12 @@ from ledgermill.functions.times import run_instant
 from ledgermill.models import DEFAULT_MODEL_NAME, ChatModel, read_labelled_amounts
 from ledgermill.plans import analyses, extraction, facts, learning, loading, quality, snapshots, steps, streams, trends
 from ledgermill.schemas import DOCUMENTS, TABLE_SCHEMAS
-from ledgermill.scratch import materialize
 from ledgermill.session import build_session
 from ledgermill.sinks.exports import REPORT_TEXT, report_text
 from ledgermill.sinks.gold import QUARANTINE
 from ledgermill.sinks.replies import CallLimits
 from ledgermill.sinks.store import TableStore, Version
-from ledgermill.sources.files import read_filings, read_html_filings
+from ledgermill.sources.files import list_filings, read_html_filings
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -41,7 +40,7 @@ def _print_outcome(published: Version) -> None:
 def _load_pdfs(spark: SparkSession, given: argparse.Namespace) -> None:
     hosted = given.model_url and ChatModel(given.model_url, given.key_variable, given.model_name)
     published = loading.run_filings(
-        materialize(read_filings(spark, given.paths, given.pattern)),
+        list_filings(spark, given.paths, given.pattern),
         hosted or read_labelled_amounts,
         given.output,
         given.run_time,

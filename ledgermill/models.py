@@ -1,10 +1,12 @@
-"""What an extraction model is asked, and two ready-made models.
+"""What an extraction model is asked, and some ready-made models.
 
 A model is any picklable callable that takes a filing's bytes, or None if it has none, and returns its reply as
 text. It runs inside Spark tasks and may raise: the failure is recorded for that filing and the job goes on.
+A passage model is the same, but takes a request: the `REQUEST_SETTINGS` and the chosen `lines` of a narrative.
 """
 
 import base64
+import hashlib
 import json
 import os
 import re
@@ -14,11 +16,14 @@ import urllib.request
 from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import partial
 from http import HTTPStatus
+from types import CodeType, FunctionType, MethodType, ModuleType
 
 from ledgermill.schemas import FIELDS, METRICS, SECTIONS
 
 Model = Callable[[bytes | None], str]
+PassageModel = Callable[[dict], str]
 
 # Request settings: the model to ask, the JSON-only reply mode, and the tool that searches the attachment.
 DEFAULT_MODEL_NAME = "gpt-4o"
@@ -35,6 +40,8 @@ PROMPT = "\n".join(
     ]
 )
 
+REQUEST_SETTINGS = {"response_format": RESPONSE_FORMAT, "instructions": INSTRUCTIONS, "prompt": PROMPT}
+
 # The power of ten that turns an amount in each unit into millions.
 UNIT_EXPONENTS = {"dollars": -6, "thousands": -3, "millions": 0, "billions": 3}
 
@@ -42,6 +49,51 @@ _LABELS = "|".join(field.replace("_", " ") for field in FIELDS)
 _LABEL = re.compile(rf"\(({_LABELS}): ", re.ASCII | re.IGNORECASE)
 _UNIT = re.compile(rf"\(amounts in ({'|'.join(UNIT_EXPONENTS)})\)".encode(), re.IGNORECASE)
 _AMOUNT = re.compile(r"-?[0-9][0-9,]*(?:\.[0-9]+)?")
+_FISCAL_YEAR = re.compile("fiscal ([0-9]{4})", re.ASCII | re.IGNORECASE)
+_STATED_AMOUNT = re.compile(
+    rf"({'|'.join(METRICS).replace('_', ' ')})(?: was | of | at |\t)(\(?)\$([0-9]+(?:,[0-9]{{3}})*(?:\.[0-9]+)?)",
+    re.ASCII | re.IGNORECASE,
+)
+
+
+def _described(value: object, within: tuple[int, ...] = ()) -> str:
+    """What a callable is made of, in words that are the same in every process."""
+    match value:
+        case _ if id(value) in within:
+            return "..."
+        case ModuleType() | type():
+            return value.__name__
+        case object(identity=str(identity)):
+            return identity
+        case FunctionType():
+            enclosed = [cell.cell_contents for cell in value.__closure__ or ()]
+            parts = [value.__qualname__, value.__code__, value.__defaults__, value.__kwdefaults__, enclosed]
+        case CodeType():
+            parts = [value.co_code, value.co_consts, value.co_names]
+        case MethodType():
+            parts = [value.__self__, value.__name__]
+        case partial():
+            parts = [value.func, value.args, value.keywords]
+        case dict():
+            parts = value.items()
+        case list() | tuple():
+            parts = value
+        case set() | frozenset():
+            parts = sorted(value, key=repr)
+        case _ if settings := [item for item in getattr(value, "__dict__", {}).items() if not item[0].startswith("_")]:
+            parts = settings
+        case _:
+            return repr(value)
+    return f"{type(value).__qualname__}({', '.join(_described(part, (*within, id(value))) for part in parts)})"
+
+
+def model_identity(model: Callable) -> str:
+    """A checksum of a model and of what it is asked. A stored reply is reused only under the same one.
+
+    A model may name itself with a string attribute `identity`. Otherwise a function is known by its name, its code and
+    the values that it encloses, and an object by its class and public attributes.
+    """
+    return hashlib.sha256(json.dumps([_described(model), REQUEST_SETTINGS]).encode()).hexdigest()
 
 
 def _labelled_texts(content: bytes | None) -> dict[str, str]:
@@ -74,6 +126,17 @@ def read_labelled_amounts(content: bytes | None) -> str:
     return _as_reply(values)
 
 
+def read_stated_amounts(request: dict) -> str:
+    """An offline passage model: line 0 is the company, and a metric its first amount as in `revenue was $1,204.5`."""
+    lines = {line["line_no"]: line["text"] for line in request["lines"]}
+    text = "\n".join(lines.values())
+    year = _FISCAL_YEAR.search(text)
+    values = {"company_name": lines.get(0), "fiscal_year": year and year[1], "document_type": "10-K"}
+    for name, bracket, digits in _STATED_AMOUNT.findall(text):
+        values.setdefault(name.lower().replace(" ", "_"), float(digits.replace(",", "")) * (-1 if bracket else 1))
+    return _as_reply(values)
+
+
 @dataclass(frozen=True)
 class ChatModel:
     """A hosted language model behind a chat-completions `url` that accepts PDF attachments, scanned ones too.
@@ -89,13 +152,27 @@ class ChatModel:
     attempts: int = 5
     first_pause_seconds: float = 2
 
+    @property
+    def identity(self) -> str:
+        return f"{self.name} at {self.url}"
+
     def __call__(self, content: bytes | None) -> str:
         if not content:
             raise ValueError("The filing has no content.")
+        if not content.startswith(b"%PDF-"):
+            return self._ask({"type": "text", "text": content.decode(errors="replace")}, REQUEST_SETTINGS)
+        data = f"data:application/pdf;base64,{base64.b64encode(content).decode()}"
+        return self._ask({"type": "file", "file": {"filename": "filing.pdf", "file_data": data}}, REQUEST_SETTINGS)
+
+    def read_passages(self, request: dict) -> str:
+        """This model as a passage model."""
+        return self._ask({"type": "text", "text": "\n".join(line["text"] for line in request["lines"])}, request)
+
+    def _ask(self, filing: dict, settings: dict) -> str:
         headers = {"Content-Type": "application/json"}
         if self.key_variable:
             headers["Authorization"] = f"Bearer {os.environ[self.key_variable].strip()}"
-        request = urllib.request.Request(self.url, json.dumps(self._body(content)).encode(), headers)
+        request = urllib.request.Request(self.url, json.dumps(self._body(filing, settings)).encode(), headers)
         for retry in range(self.attempts - 1):
             try:
                 return self._send(request)
@@ -105,18 +182,13 @@ class ChatModel:
                 time.sleep(self.first_pause_seconds * 2**retry)
         return self._send(request)
 
-    def _body(self, content: bytes) -> dict:
-        if content.startswith(b"%PDF-"):
-            data = f"data:application/pdf;base64,{base64.b64encode(content).decode()}"
-            filing = {"type": "file", "file": {"filename": "filing.pdf", "file_data": data}}
-        else:
-            filing = {"type": "text", "text": content.decode(errors="replace")}
+    def _body(self, filing: dict, settings: dict) -> dict:
         return {
             "model": self.name,
-            "response_format": {"type": RESPONSE_FORMAT},
+            "response_format": {"type": settings["response_format"]},
             "messages": [
-                {"role": "system", "content": INSTRUCTIONS},
-                {"role": "user", "content": [filing, {"type": "text", "text": PROMPT}]},
+                {"role": "system", "content": settings["instructions"]},
+                {"role": "user", "content": [filing, {"type": "text", "text": settings["prompt"]}]},
             ],
         }
 

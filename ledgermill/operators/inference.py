@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from ledgermill import models
+from ledgermill.functions.text import lines
 from ledgermill.operators.filings import latest_per_file_name
 
+# The first lines of a narrative name the company and the year, and are always sent.
+COVER_LINES = 2
+
 _OUTCOME_TYPE = pa.struct([("reply", pa.string()), ("error", pa.string())])
 
 
@@ -29,10 +33,24 @@ def build_requests(filings: DataFrame, model_name: str = models.DEFAULT_MODEL_NA
     )
 
 
-def call_model(filings: DataFrame, model: models.Model, tasks: int | None = None, calls_per_task: int = 1) -> DataFrame:
+def build_passage_requests(texts: DataFrame, passages: DataFrame) -> DataFrame:
+    """One request for each text that is not null or empty: its cover and its `passages`, each line once and in order.
+
+    `content` is the request as JSON, with the settings of `build_requests`; `line_numbers` says what it holds.
+    """
+    cover = F.posexplode(F.slice(lines(F.col("text")), 1, COVER_LINES)).alias("line_no", "passage")
+    chosen = texts.where(F.col("text") != "").select("file_name", cover)
+    by_file = chosen.union(passages.select(chosen.columns)).groupBy("file_name")
+    sent = by_file.agg(F.sort_array(F.collect_set(F.struct("line_no", F.col("passage").alias("text")))).alias("lines"))
+    settings = [F.lit(value).alias(name) for name, value in models.REQUEST_SETTINGS.items()]
+    content = F.to_json(F.struct(*settings, "lines")).cast("binary")
+    return sent.select("file_name", F.col("lines.line_no").alias("line_numbers"), content.alias("content"))
+
+
+def call_model(filings: DataFrame, model: models.Model, calls_per_task: int = 1) -> DataFrame:
     """Replace each row's `content` by the model's `reply` to it, or by the `error` that the call raised.
 
-    At most `tasks` times `calls_per_task` calls are under way at once; `tasks` defaults to the cluster's cores.
+    Each task has at most `calls_per_task` calls under way.
     Every action on the result calls the model anew, so write it down before using it.
     """
 
@@ -47,5 +65,4 @@ def call_model(filings: DataFrame, model: models.Model, tasks: int | None = None
             return pa.array(list(pool.map(outcome, contents)), _OUTCOME_TYPE)
 
     call = F.arrow_udf(call_each, from_arrow_type(_OUTCOME_TYPE)).asNondeterministic()
-    spread = filings.repartition(tasks or filings.sparkSession.sparkContext.defaultParallelism, "filing_id")
-    return spread.withColumn("_call", call("content")).select("*", "_call.*").drop("content", "_call")
+    return filings.withColumn("_call", call("content")).select("*", "_call.*").drop("content", "_call")

@@ -1,12 +1,14 @@
 """Jobs around the extraction model: its input list, its requests, its replies and their quality."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.models import Model, quote_labelled_fields, read_labelled_amounts
-from ledgermill.operators import facts, filings, inference, model_checks, passages, repairs
+from ledgermill.models import Model, PassageModel, quote_labelled_fields, read_labelled_amounts, read_stated_amounts
+from ledgermill.operators import facts, filings, inference, model_checks, passages, records, repairs
 from ledgermill.schemas import FIELDS, SECTIONS
-from ledgermill.sinks.replies import collect_replies
+from ledgermill.sinks.replies import CallLimits, collect_passage_replies, collect_replies
 from ledgermill.sinks.store import TableStore
 from ledgermill.sources.tables import logged_records, read_table, read_tables
 
@@ -46,6 +48,33 @@ def model_extract(
     )
 
 
+def extract_from_passages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: PassageModel = read_stated_amounts,
+    search: Callable[[DataFrame], DataFrame] = passages.select_passages,
+    limits: CallLimits = CallLimits(),
+) -> DataFrame:
+    """Send `model` only the cover and the found passages of each narrative, however long, and return its records.
+
+    `search` turns texts into rows of `file_name`, `line_no` and `passage`: by terms, or by meaning with
+    `learning.semantic_search.search_passages`. A failed call, and a null or empty text, give the default record.
+    """
+    texts = read_table(spark, data_dir, "filing_texts")
+    requests = inference.build_passage_requests(texts, search(texts))
+    replies = collect_passage_replies(TableStore(spark, output_dir), requests, model, limits)
+    calls = texts.select("file_name").join(replies, "file_name", "left")
+    calls = calls.selectExpr(
+        "file_name",
+        "CASE WHEN answered THEN 'replied' WHEN NOT answered THEN 'failed' ELSE 'not_sent' END AS call_status",
+        "zeroifnull(array_size(line_numbers)) AS lines_sent",
+        "reply",
+        "answered",
+    )
+    return records.read_replies(calls).select("file_name", "call_status", "lines_sent", *FIELDS)
+
+
 def resume_extraction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: Model = read_labelled_amounts
 ) -> DataFrame:

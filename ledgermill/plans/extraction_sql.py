@@ -49,6 +49,28 @@ SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY score DESC,
   line_no, score, passage
 FROM passages WHERE score > 0 QUALIFY passage_rank <= 10"""
 
+_STATED = r"""replace('{0}', '_', ' ') || '(?: was | of | at |\t)([(]?[$][0-9]+(?:,[0-9]{{3}})*(?:[.][0-9]+)?)'"""
+_STATED_AMOUNT = f"try_cast(translate(regexp_extract(folded, {_STATED}, 1), '($,', '-') AS DOUBLE) AS {{0}}"
+
+EXTRACT_FROM_PASSAGES = f"""
+WITH sent AS (
+  SELECT file_name, line_no, passage FROM ({SELECT_PASSAGES})
+  UNION
+  SELECT file_name, place - 1, passage
+  FROM filing_texts, unnest(regexp_split_to_array(text, '\\r?\\n')) WITH ORDINALITY AS lines(passage, place)
+  WHERE place <= 2 AND text != ''
+), requests AS (
+  SELECT file_name, count(*)::INT AS lines_sent, arg_min(passage, line_no) AS cover,
+    string_agg({ascii_lower("passage")}, chr(10) ORDER BY line_no) AS folded
+  FROM sent GROUP BY file_name
+), replies AS (SELECT *, {each(_STATED_AMOUNT, METRICS, ", ")} FROM requests)
+SELECT file_name, if(cover IS NULL, 'not_sent', 'replied') AS call_status, coalesce(lines_sent, 0) AS lines_sent,
+  coalesce(cover, 'Unknown') AS company_name,
+  if(cover IS NULL, '2023', nullif(regexp_extract(folded, 'fiscal ([0-9]{{4}})', 1), '')) AS fiscal_year,
+  '10-K' AS document_type,
+  {each("CASE WHEN cover IS NULL THEN 0 WHEN isfinite({0}) THEN {0} END AS {0}", METRICS, ", ")}
+FROM filing_texts LEFT JOIN replies USING (file_name)"""
+
 EXTRACT_RECORDS = f"""
 WITH {RECORDS}
 SELECT file_name, filing_id, extraction_status, {FIELD_LIST} FROM records"""
@@ -56,6 +78,7 @@ SELECT file_name, filing_id, extraction_status, {FIELD_LIST} FROM records"""
 _BY_METRIC = f"UNPIVOT INCLUDE NULLS (value FOR metric IN ({METRIC_LIST}))"
 _SAME_REPORT = "regexp_replace(m.file_name, '[.][^.]*$', '') = regexp_replace(f.file_name, '[.][^.]*$', '')"
 
+# This holds for replies without braces outside their record; SQL cannot tell where a JSON value ends.
 RECOVER_WRAPPED_REPLIES = f"""
 WITH texts AS (SELECT *, content[1].text AS text FROM main.model_messages),
 model_messages AS (

@@ -35,8 +35,9 @@ def run_filings(
 ) -> Version:
     """The whole run: publish the four tables, quarantine, snapshots, report, JSON dump and audit list.
 
-    `model` is a model to call, or the message log of one that was called already. A stopped run publishes
-    nothing but the replies that it has paid for, and starting it again finishes the work.
+    `model` is a model to call, or the message log of one that was called already. `filings` may come without their
+    `content`, which is then read from their paths. A stopped run publishes nothing but the replies that it has paid
+    for, and starting it again finishes the work.
     """
     store, run_time = TableStore(filings.sparkSession, output_dir), run_instant(run_time)
     if isinstance(model, DataFrame):

@@ -1,22 +1,28 @@
 """The reply store. Model calls are slow and cost money, so each is written down before anything uses it."""
 
+import json
 import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.models import Model
+from ledgermill.functions.file_names import base_name
+from ledgermill.models import Model, PassageModel, model_identity
 from ledgermill.operators.filings import latest_per_file_name
 from ledgermill.operators.inference import call_model
 from ledgermill.operators.records import latest_assistant_reply
+from ledgermill.operators.skew import lookup_join
 from ledgermill.scratch import materialize
 from ledgermill.sinks.store import TableStore
+from ledgermill.sources.files import read_files, with_contents
 
-# One row per call ever made: its filing, its reply or error, and the version that stored it.
-MODEL_CALLS = "model_calls"
+# One row per call ever made: its filing, its model, its reply or error, and the version that stored it.
+MODEL_CALLS = "filing_calls"
+# The same for calls with passages, along with the numbers of the lines that were sent.
+PASSAGE_CALLS = "passage_calls"
 
-# A reply is reused only for the same name and the same bytes, so the input list may change between runs.
+# A reply is reused only for the same model, name and bytes, so the input list may change between runs.
 _CALL_KEY = ["file_name", "sha256"]
 MAX_INSTALMENTS = 10_000
 
@@ -41,6 +47,38 @@ def _instalments(pending: DataFrame, size: int) -> list[tuple[int, int]]:
     return list(zip([first, *(end + 1 for end in ends)], ends))
 
 
+def _ask_once(
+    store: TableStore, table: str, wanted: DataFrame, requests: DataFrame, model: Model, limits: CallLimits
+) -> DataFrame:
+    """Add to each row of `wanted` the outcome of its call, which is made now unless `table` holds a reply already.
+
+    `requests` has the `content` for each `filing_id`, or only a `path` to read it from. The ids of an instalment are
+    measured and broadcast, so bytes cross the network once at most, and files are read by the task that calls.
+    """
+    identity, earlier = model_identity(model), store.current()
+    pending = wanted.select("filing_id", *_CALL_KEY)
+    if table in earlier:
+        answered = earlier.read(table).where(F.isnull("error") & (F.col("model") == identity))
+        pending = materialize(pending.join(answered, _CALL_KEY, "left_anti"))
+    for first, last in _instalments(pending, limits.calls_per_commit):
+        in_range = F.col("filing_id").between(first, last)
+        due = pending.where(in_range).select("filing_id")
+        due = lookup_join(requests.where(in_range), due, ["filing_id"], "left_semi")
+        due = due.repartition(limits.tasks or store.spark.sparkContext.defaultParallelism, "filing_id")
+        due = due if "content" in due.columns else with_contents(due).drop("path")
+        checksum = F.coalesce(F.sha2("content", 256), F.lit(""))
+        calls = call_model(due.withColumn("sha256", checksum), model, limits.calls_per_task)
+        with store.transaction() as draft:
+            draft.append(table, calls.withColumns({"model": F.lit(identity), "version": F.lit(draft.number)}))
+
+    calls = store.current().read(table).where(F.col("model") == identity).groupBy(_CALL_KEY)
+    outcomes = calls.agg(F.max(F.struct("version", "reply", "error")).alias("call")).select(*_CALL_KEY, "call.*")
+    error = F.when(F.isnull("version"), "The file changed during the run.").otherwise(F.col("error"))
+    action = F.when(error.isNotNull(), "failed").when(F.col("version") > earlier.number, "called").otherwise("reused")
+    outcome = {"error": error, "answered": error.isNull(), "action": action}
+    return wanted.join(outcomes, _CALL_KEY, "left").withColumns(outcome).drop("version", "sha256")
+
+
 def collect_replies(
     store: TableStore,
     filings: DataFrame,
@@ -48,34 +86,31 @@ def collect_replies(
     messages: DataFrame | None = None,
     limits: CallLimits = CallLimits(),
 ) -> DataFrame:
-    """Get a reply for the last entry of each file name, calling the model only where none is stored.
+    """Get a reply for the last entry of each file name, calling the model only where none of its own is stored.
 
-    An assistant message in the log `messages` counts as a stored reply. Each row has the entry, its `reply`,
-    whether it was `answered`, the `error` if not, and the `action`: reused, called or failed. Failed calls are
-    tried again by the next run.
+    Filings without a column `content` are read from their paths. An assistant message in the log `messages` counts
+    as a stored reply. Each row has the entry, its `reply`, whether it was `answered`, the `error` if not, and the
+    `action`: reused, called or failed. Failed calls are tried again by the next run.
     """
-    entries = latest_per_file_name(filings, "sha256").fillna({"sha256": ""})
+    source = "content" if "content" in filings.columns else "path"
+    entries = latest_per_file_name(filings if source == "content" else read_files(filings), "sha256")
     if messages is None:
         entries = entries.withColumns({"reply": F.lit(None).cast("string"), "answered": F.lit(None).cast("boolean")})
     else:
         entries = entries.join(latest_assistant_reply(messages).drop("message_id"), "filing_id", "left")
-    entries = materialize(entries)
-    logged = entries.where("answered").withColumn("action", F.lit("reused"))
+    entries = materialize(entries.fillna({"sha256": ""}))
+    logged = entries.where("answered").withColumn("action", F.lit("reused")).drop("sha256")
     unlogged = entries.where(F.isnull("answered")).drop("reply", "answered")
+    requests = filings.select("filing_id", base_name(F.col("path")).alias("file_name"), source)
+    called = _ask_once(store, MODEL_CALLS, unlogged, requests, model, limits)
+    return called.unionByName(logged, allowMissingColumns=True)
 
-    earlier = store.current()
-    pending = unlogged.select("filing_id", *_CALL_KEY)
-    if MODEL_CALLS in earlier:
-        pending = materialize(pending.join(earlier.read(MODEL_CALLS).where(F.isnull("error")), _CALL_KEY, "left_anti"))
-    for first, last in _instalments(pending, limits.calls_per_commit):
-        contents = filings.select("filing_id", "content").where(F.col("filing_id").between(first, last))
-        calls = call_model(contents.join(pending, "filing_id"), model, limits.tasks, limits.calls_per_task)
-        with store.transaction() as draft:
-            draft.append(MODEL_CALLS, calls.withColumn("version", F.lit(draft.number)))
-
-    last_call = F.max(F.struct("version", "reply", "error")).alias("call")
-    outcomes = store.current().read(MODEL_CALLS).groupBy(_CALL_KEY).agg(last_call).select(*_CALL_KEY, "call.*")
-    answered = F.isnull("error")
-    action = F.when(~answered, "failed").when(F.col("version") > earlier.number, "called").otherwise("reused")
-    called = unlogged.join(outcomes, _CALL_KEY).withColumns({"answered": answered, "action": action})
-    return called.drop("version").unionByName(logged, allowMissingColumns=True).drop("sha256")
+
+def collect_passage_replies(
+    store: TableStore, requests: DataFrame, model: PassageModel, limits: CallLimits = CallLimits()
+) -> DataFrame:
+    """Like `collect_replies`, for `build_passage_requests`. A reply is reused for the same lines, model and prompt."""
+    requests = materialize(requests.withColumn("filing_id", F.monotonically_increasing_id()))
+    wanted = materialize(requests.withColumn("sha256", F.sha2("content", 256)).drop("content"))
+    replies = _ask_once(store, PASSAGE_CALLS, wanted, requests, lambda content: model(json.loads(content)), limits)
+    return replies.drop("filing_id")

@@ -112,7 +112,8 @@ def _add_contents(batches: Iterator[pa.RecordBatch]):
                 contents, size = [], 0
 
 
-def _with_contents(listing: DataFrame) -> DataFrame:
+def with_contents(listing: DataFrame) -> DataFrame:
+    """Add the whole `content` of each `path`, read by the task that holds its row."""
     return listing.mapInArrow(_add_contents, f"{listing.schema.toDDL()}, content binary")
 
 
@@ -133,14 +134,18 @@ def list_files(spark: SparkSession, paths: Names, pattern: Names = "*") -> DataF
 def read_files(listing: DataFrame) -> DataFrame:
     """Add the `file_name` and whole `content` of each `path`."""
     spread = listing.repartition(shuffle_width(listing.sparkSession), "path")
-    return _with_contents(spread).withColumn("file_name", base_name(F.col("path")))
+    return with_contents(spread).withColumn("file_name", base_name(F.col("path")))
 
 
-def read_filings(spark: SparkSession, paths: Names, pattern: Names = "*.pdf") -> DataFrame:
-    """Files as the input list of a run, laid out like `raw_filings`: in the order of `paths`, then by path."""
+def list_filings(spark: SparkSession, paths: Names, pattern: Names = "*.pdf") -> DataFrame:
+    """Files as the input list of a run: `raw_filings` without `content`, in the order of `paths`, then by path."""
     numbered = with_row_number(materialize(list_files(spark, paths, pattern)), ["place", "path"], "filing_id")
-    files = _with_contents(numbered.repartitionByRange(shuffle_width(spark), "filing_id"))
-    return files.select("filing_id", "path", "content", "modified_at")
+    return materialize(numbered.select("filing_id", "path", "modified_at"))
+
+
+def read_filings(spark: SparkSession, paths: Names, pattern: Names = "*.pdf") -> DataFrame:
+    """The same list with the files' bytes, laid out like `raw_filings`."""
+    return read_files(list_filings(spark, paths, pattern)).select("filing_id", "path", "content", "modified_at")
 
 
 def scan_filings(spark: SparkSession, paths: Names, pattern: Names = "*.pdf") -> DataFrame:

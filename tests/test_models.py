@@ -7,16 +7,20 @@ import re
 import urllib.error
 import urllib.request
 import uuid
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from ledgermill.models import PROMPT, ChatModel, read_labelled_amounts
+from ledgermill import models
+from ledgermill.models import PROMPT, ChatModel, model_identity, read_labelled_amounts
 from ledgermill.plans import extraction, loading
 from ledgermill.schemas import FIELDS, SECTIONS
 from ledgermill.sinks import replies as reply_store
-from ledgermill.sinks.replies import CallLimits, collect_replies
+from ledgermill.sinks.replies import PASSAGE_CALLS, CallLimits, collect_replies
+from ledgermill.sources.files import list_filings
+from ledgermill.sources.tables import read_table
 from tests.support import assert_same_rows, message, reply_text, rows_of, table, write_tables
 
 
@@ -70,6 +74,77 @@ def test_a_changed_file_is_read_again_and_a_moved_one_is_not(spark, store, calls
     assert noted(calls) == ["one", "three", "two"]
 
 
+def test_another_model_is_asked_anew_and_a_restart_asks_nothing_twice(spark, store, calls):
+    filings = filings_of(spark, [("a", b"one")])
+    assert collect_replies(store, filings, lambda content: "first").first().reply == "first"
+    for action in ("called", "reused"):
+        replies = collect_replies(store, filings, shouting_model(calls))
+        assert rows_of(replies.select("reply", "action")) == [("ONE", action)]
+    assert noted(calls) == ["one"]
+
+
+def test_a_model_is_known_by_what_it_is_made_of_and_by_the_prompt(monkeypatch):
+    def answering(text: str):
+        return lambda content: text
+
+    distinct = [answering("a"), answering("b"), lambda content: "a", lambda content: "b", read_labelled_amounts]
+    distinct += [ChatModel("x"), ChatModel("y"), ChatModel("x", name="n"), ChatModel("x").read_passages]
+    distinct += [partial(max, "a"), partial(max, "b")]
+    assert len(set(map(model_identity, distinct))) == len(distinct)
+    assert model_identity(answering("a")) == model_identity(answering("a"))
+    before = model_identity(ChatModel("x"))
+    assert model_identity(ChatModel("x", attempts=9)) == before
+    monkeypatch.setitem(models.REQUEST_SETTINGS, "prompt", "Another prompt")
+    assert model_identity(ChatModel("x")) != before
+
+
+@pytest.mark.parametrize("from_files, exchanges", [(False, 1), (True, 0)])
+def test_file_bytes_are_never_sorted_and_move_once_at_most(
+    spark, store, tmp_path, configure, monkeypatch, from_files, exchanges
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    folder = write_tables(tmp_path / "in", raw_filings=[{"filing_id": 1, "path": "a.pdf", "content": b"text"}])
+    (tmp_path / "in" / "a.pdf").write_bytes(b"text")
+    filings = list_filings(spark, folder) if from_files else read_table(spark, folder, "raw_filings")
+    sent, call_model = [], reply_store.call_model
+    monkeypatch.setattr(reply_store, "call_model", lambda rows, *more: sent.append(rows) or call_model(rows, *more))
+    assert collect_replies(store, filings, lambda content: content.decode()).first().reply == "text"
+    nodes, carriers = [sent[0]._jdf.queryExecution().executedPlan()], []
+    for node in nodes:
+        nodes += [node.children().apply(number) for number in range(node.children().size())]
+        carriers += [node.nodeName()] * ("content" in node.output().toString())
+    assert (carriers.count("Exchange"), carriers.count("Sort")) == (exchanges, 0)
+
+
+def test_the_model_gets_the_cover_the_found_passages_and_the_request_settings(spark, store, tmp_path, calls):
+    def model(request: dict) -> str:
+        (calls / uuid.uuid4().hex).write_text(json.dumps(request))
+        if len(request["lines"]) == 1:
+            raise ValueError("too short")
+        return models.read_stated_amounts(request)
+
+    text = "Oak\r\nRevenue in FISCAL 20215\nfiller\nNet income was ($1,204.5); revenue of $7\nRevenue\t$8"
+    texts = {"a": text, "b": "one line", "c": "", "d": None}
+    for run, filler in enumerate(["filler", "other filler"]):
+        rows = [{"file_name": name, "text": each and each.replace("filler", filler)} for name, each in texts.items()]
+        folder = write_tables(tmp_path / str(run), filing_texts=rows)
+        found = extraction.extract_from_passages(spark, folder, store.root, model)
+    default = ("Unknown", "2023", 0.0, 0.0, 0.0)
+    assert_same_rows(
+        found.select(*found.columns[:5], "revenue", "operating_income", "net_income"),
+        [
+            ("a", "replied", 4, "Oak", "2021", 7.0, None, -1204.5),
+            ("b", "failed", 1, *default),
+            *((name, "not_sent", 0, *default) for name in "cd"),
+        ],
+    )
+    (request,) = [json.loads(each) for each in noted(calls) if "Oak" in each]
+    sent = [{"line_no": number, "text": line} for number, line in enumerate(text.splitlines()) if number != 2]
+    assert request == {**models.REQUEST_SETTINGS, "lines": sent}
+    stored = store.current().read(PASSAGE_CALLS).select("file_name", "line_numbers", "error").distinct()
+    assert sorted(rows_of(stored)) == [("a", [0, 1, 3, 4], None), ("b", [0], "ValueError: too short")]
+
+
 def test_a_stopped_run_keeps_the_instalments_that_it_finished(spark, store, calls, monkeypatch):
     names = list("abcdefg")
     filings, limits = filings_of(spark, [(name, name.encode()) for name in names]), CallLimits(calls_per_commit=3)
@@ -149,6 +224,12 @@ def test_the_chat_model_attaches_the_pdf_and_retries(service):
     assert [request.get_header("Authorization") for request in requests] == ["Bearer made-up-key"] * 3
 
 
+def test_the_chat_model_sends_passages_as_text(service):
+    CHAT_MODEL.read_passages({**models.REQUEST_SETTINGS, "lines": [{"text": "Oak"}, {"text": "Revenue was $5"}]})
+    _, question = json.loads(service[1][0].data)["messages"]
+    assert [block["text"] for block in question["content"]] == ["Oak\nRevenue was $5", PROMPT]
+
+
 @pytest.mark.parametrize("failures, tries", [([400], 1), ([500] * 9, 3)])
 def test_the_chat_model_gives_up(service, failures, tries):
     statuses, requests = service
