@@ -2,7 +2,8 @@
 
 Spark's JSON functions cannot do this: they accept trailing text, refuse or mishandle repeated keys, and blur
 a missing key with a null and 1.5 with "1.5". So each reply gets one pass of the standard library's parser,
-in Arrow batches, and everything after that pass is native Spark.
+in Arrow batches, and everything after that pass is native Spark. That parser is recursive: a reply nested some
+thousands of levels deep counts as not JSON.
 """
 
 import json
@@ -23,6 +24,7 @@ MISSING_KEY, NULL_HEADER, BAD_METRIC = REJECT_REASONS = ("missing_key", "null_he
 _NOT_JSON = object()
 _JSON_NUMBER = re.compile(r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?")
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+_OBJECT_START = re.compile(r'\{\s*+"')
 _JSON_TYPES = {dict: "object", list: "array", str: "string", Decimal: "number", float: "number", bool: "boolean"}
 
 _RECORD_TYPE = pa.struct(
@@ -82,6 +84,20 @@ def _record(reply) -> dict:
     return record
 
 
+def _embedded_record(reply: str, decoder: json.JSONDecoder) -> dict | None:
+    """The first valid record among the JSON objects that stand in a text, side by side."""
+    place = 0
+    while start := _OBJECT_START.search(reply, place):
+        try:
+            value, place = decoder.raw_decode(reply, start.start())
+        except (ValueError, RecursionError):
+            place = start.end() - 1
+            continue
+        if (record := _record(value))["reason"] is None:
+            return record
+    return None
+
+
 def _keys(reply) -> list[tuple]:
     found = set()
     for section, body in _members(reply).items():
@@ -116,6 +132,17 @@ def parse_reply(reply: Column) -> Column:
     return _per_reply(_record, _RECORD_TYPE, reply)
 
 
+def wrapped_record(reply: Column) -> Column:
+    """For a reply that is not JSON, the first valid record inside it, as `parse_reply` gives it; otherwise null."""
+
+    def unwrap(replies: pa.Array) -> pa.Array:
+        decoder, values = json.JSONDecoder(parse_int=Decimal), zip(replies.to_pylist(), _decode_all(replies))
+        records = [_embedded_record(text or "", decoder) if value is _NOT_JSON else None for text, value in values]
+        return pa.array(records, _RECORD_TYPE)
+
+    return F.arrow_udf(unwrap, from_arrow_type(_RECORD_TYPE))(reply)
+
+
 def reply_keys(reply: Column) -> Column:
     """The (section, field, json_type) of each key on the two top levels of a reply that is a JSON object."""
     return _per_reply(_keys, _KEYS_TYPE, reply)

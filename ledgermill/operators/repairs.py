@@ -3,22 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.functions.evaluation import computed_once
 from ledgermill.functions.file_names import file_stem
-from ledgermill.functions.replies import is_json
+from ledgermill.functions.replies import wrapped_record
 from ledgermill.operators.filings import latest_per_file_name
-from ledgermill.operators.records import accepted, latest_assistant_reply, read_replies
+from ledgermill.operators.records import accepted, latest_assistant_reply
 from ledgermill.operators.skew import skew_join
 from ledgermill.schemas import FIELDS, METRICS
 
-# Everything from a text's first opening brace to its last closing one.
-OUTERMOST_BRACES = r"(?s)^[^{]*+(\{.*\})"
-
 
 def recover_wrapped_replies(filings: DataFrame, messages: DataFrame) -> DataFrame:
     """The valid records inside replies that are not JSON only because of a code fence or words around them."""
-    failed = latest_assistant_reply(messages).where(~is_json(F.col("reply")))
-    unwrapped = failed.withColumn("reply", F.regexp_extract("reply", OUTERMOST_BRACES, 1))
-    recovered = accepted(read_replies(unwrapped), keep_defaults=False)
+    replies = latest_assistant_reply(messages).withColumn("record", computed_once(wrapped_record(F.col("reply"))))
+    recovered = replies.where(F.col("record").isNotNull()).select("filing_id", "record.*")
     return latest_per_file_name(filings).join(recovered, "filing_id").select("file_name", "filing_id", *FIELDS)
 
 
