@@ -8,6 +8,7 @@ task ever holds more than a batch, and the results do not depend on how the link
 import heapq
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import count
 
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from ledgermill.operators.skew import skew_join
 from ledgermill.scratch import materialize
 
+PLAIN_PASSES = 3
+
 
 def _grouped_into_batches(links: DataFrame, key: str) -> DataFrame:
     """Links of one key next to each other, unless the key is so hot that it must be split."""
@@ -91,6 +94,24 @@ def _routes_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_pylist(list(routes.values()), batch.select(["name", "hops", "source_name"]).schema)
 
 
+def _first_walks(links: DataFrame) -> DataFrame:
+    """Each link as a walk from `name` over `first_step` to `end`, and a `next_step` that does not lead back."""
+    links = links.selectExpr("name", "linked_name AS end").distinct()
+    onward = links.groupBy(F.col("name").alias("from")).agg(F.min("end").alias("least"), F.max("end").alias("greatest"))
+    walks = skew_join(links, onward.withColumnRenamed("from", "end"), ["end"], "left")
+    next_step = "nullif(if(least = name, greatest, least), name) AS next_step"
+    return walks.selectExpr("name", "end AS first_step", "end", next_step, "1 AS length")
+
+
+def _doubled(walks: DataFrame) -> DataFrame:
+    """Each walk followed by the one that goes on from its end. There are never more walks than links."""
+    following = walks.selectExpr("name AS end", "first_step AS next_step", "struct(end, next_step) AS further")
+    joined = skew_join(walks, following, ["end", "next_step"])
+    return joined.selectExpr(
+        "name", "first_step", "further.*", "try_multiply(length, 2) AS length"
+    ).dropna(subset="length")
+
+
 def nearest_sources(
     sources: DataFrame, links: DataFrame, near: str, other_step: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
@@ -98,17 +119,28 @@ def nearest_sources(
 
     `links` lead from `name` to `linked_name`; those that agree in the column `near` tend to form chains.
     `other_step` stands for links too many to list: given routes, it returns those that are one such link longer.
-    Passes go on until no route improves.
+
+    Passes go on until no route improves, and each reruns only the groups of links in which one did. Where a few passes
+    are not enough, routes also travel along shortcuts that double in length with every pass, so a chain takes
+    logarithmically many. A shortcut is a real walk, so it never claims too few hops.
     """
     routes = improved = sources.selectExpr("name", "0 AS hops", "name AS source_name")
-    while True:
-        started = _grouped_into_batches(skew_join(links, routes, ["name"], "left"), near)
+    active, shortcuts = links, []
+    for done in count(1):
+        started = _grouped_into_batches(skew_join(active, routes, ["name"], "left"), near)
         offers = started.mapInArrow(_routes_within_batches, "name string, hops int, source_name string")
         if other_step:
             offers = offers.unionByName(other_step(improved))
+        if shortcuts:
+            taken = skew_join(reduce(DataFrame.union, shortcuts), routes, ["name"])
+            offers = offers.union(taken.selectExpr("end", "try_add(hops, length)", "source_name").dropna())
         contest = routes.withColumn("is_new", F.lit(False)).union(offers.withColumn("is_new", F.lit(True)))
         best = contest.groupBy("name").agg(F.min(F.struct("hops", "source_name", "is_new")).alias("route"))
         best = materialize(best.select("name", "route.*"))
         routes, improved = best.drop("is_new"), best.where("is_new").drop("is_new")
         if improved.isEmpty():
             return routes
+        touched = skew_join(links, improved, ["name"], "left_semi").select(near).distinct()
+        active = skew_join(links, touched, [near], "left_semi")
+        if done >= PLAIN_PASSES:
+            shortcuts.append(materialize(_doubled(shortcuts[-1] if shortcuts else materialize(_first_walks(links)))))

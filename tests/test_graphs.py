@@ -38,6 +38,19 @@ def test_nearest_sources_from_both_ends_of_a_chain(spark, configure, length, bat
     assert_same_rows(routes, [(name, *min((at, "z"), (length - 1 - at, "a"))) for at, name in enumerate(names)])
 
 
+def test_a_long_chain_over_many_filers_takes_few_passes(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    links = spark.range(200, numPartitions=1).selectExpr(
+        "id AS filer", "stack(2, string(id), string(id + 1), string(id + 1), string(id)) AS (name, linked_name)"
+    )
+    passes = []
+    routes = nearest_sources(
+        spark.sql("SELECT '0' AS name"), links, "filer", lambda new: passes.append(1) or new.limit(0)
+    )
+    assert_same_rows(routes, [(str(number), number, "0") for number in range(201)])
+    assert len(passes) <= 16
+
+
 def test_large_and_small_files_give_the_same_continuations(spark, awkward_dir):
     texts = continued_text_facts(read_table(spark, awkward_dir, "tagged_elements"), max_walked_links=10)
     assert_matches_sql(texts, facts_sql.CONTINUED_TEXT_FACTS, awkward_dir)
