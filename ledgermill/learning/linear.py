@@ -9,18 +9,16 @@ from pyspark.sql import functions as F
 
 # A slight ridge penalty keeps the fit defined when features are constant, collinear or separate the classes.
 RIDGE = 1e-4
-# With fewer examples per coefficient than this, a fit would mostly learn noise.
-EXAMPLES_PER_COEFFICIENT = 3
 # Tasks finish in any order, which moves the last bits of a fit. Dropping those bits makes reruns identical.
 COEFFICIENT_DECIMALS = 6
 
 
 def _fit(examples: DataFrame, features: Sequence[str], label: Column, family: str) -> tuple[float, Column | None]:
-    """The mean label, and the fitted linear predictor unless there is too little to learn from."""
+    """The mean label, and the fitted linear predictor unless there is no label, or only one value of it."""
     labelled = examples.select(*features, label.cast("double").alias("label")).dropna()
-    size, mean, varies = labelled.agg(F.count("*"), F.avg("label"), F.min("label") < F.max("label")).first()
+    mean, varies = labelled.agg(F.avg("label"), F.min("label") < F.max("label")).first()
     mean = round(mean or 0.0, COEFFICIENT_DECIMALS)
-    if not varies or size < EXAMPLES_PER_COEFFICIENT * (len(features) + 1):
+    if not varies:
         return mean, None
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)
     model = GeneralizedLinearRegression(family=family, regParam=RIDGE).fit(vectors)

@@ -1,139 +1,144 @@
 """Finding the passages of a filing that answer a question, even where they use other words.
 
 Passages and questions are embedded as vectors and compared by cosine. Any sentence encoder can be plugged in.
-The built-in one needs no download: it is latent semantic analysis (Deerwester et al., 1990), learned from the
-filings themselves by randomized subspace iteration (Halko, Martinsson and Tropp, 2011), in which words that
-occur together get similar vectors.
+The built-in embedding needs no download. One half of it is the TF-IDF vector itself, in which every word is a
+dimension of its own. The other half is latent semantic analysis (Deerwester et al., 1990), in which words that occur
+together lie close. That half is learned from the filings by randomized subspace iteration (Halko, Martinsson and
+Tropp, 2011). The term vectors are a distributed table; only their small Gram matrix is ever collected.
 """
 
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermill.operators.passages import split_passages
-from ledgermill.operators.skew import use_all_cores
+from ledgermill.operators.passages import METRIC_TERMS, split_passages
+from ledgermill.operators.skew import lookup_join, use_all_cores
+from ledgermill.schemas import METRICS
 from ledgermill.scratch import materialize
 
 # Turns a column of texts into a column of equally long arrays of numbers.
 Encoder = Callable[[Column], Column]
 
-# What the extraction request asks for, each metric in the words that filings commonly use for it.
-QUESTIONS = {
-    "revenue": "revenue, sales or turnover in $",
-    "operating_income": "operating income or operating profit in $",
-    "net_income": "net income, net profit or net earnings in $",
-    "total_assets": "total assets in $",
-    "total_liabilities": "total liabilities or obligations in $",
-    "total_equity": "total equity or shareholders' equity in $",
-    "operating_cash_flow": "operating cash flow in $",
-    "investing_cash_flow": "investing cash flow in $",
-    "financing_cash_flow": "financing cash flow in $",
-}
-
-# Words are hashed into this many terms, so the learned space takes at most 16 MB however large the corpus is.
-TERMS = 1 << 14
-DIMENSIONS = 128
+# What the extraction request asks for. The dollar sign counts as a word, as it marks passages that state an amount.
+QUESTIONS = {metric: f"{name} $" for metric, name in zip(METRICS, METRIC_TERMS)}
+
+MAX_DIMENSIONS = 64
 POWER_ITERATIONS = 2
-PASSAGES_PER_SLICE = 256
+_PASSAGE_KEY = ["file_name", "line_no"]
+
+
+def _terms(text: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{2,}|\$"), 0)).alias("terms")
 
 
-def _terms(text: Column) -> Column:
-    """The distinct terms of a text. The dollar sign counts as a word, as it marks passages that state an amount."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{2,}|\$"), 0)
-    return F.array_distinct(F.transform(words, lambda word: F.hash(word).bitwiseAND(TERMS - 1)))
+def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), width)
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
-
-
-@dataclass(frozen=True)
-class LatentSpace:
-    """An encoder made of the sorted terms that a corpus uses, with a weight and a row of `axes` for each."""
-
-    vocabulary: pa.Array
-    weights: np.ndarray
-    axes: np.ndarray
-
-    def __call__(self, text: Column) -> Column:
-        def encode(terms: pa.Array) -> pa.Array:
-            slices = [rows @ self.axes[used] for used, rows in self._weighted_slices(terms)]
-            flat = np.concatenate([vectors.ravel() for vectors in slices] or [np.empty(0)])
-            return pa.ListArray.from_arrays(np.arange(len(terms) + 1, dtype=np.int32) * self.axes.shape[1], flat)
-
-        return F.arrow_udf(encode, "array<double>")(_terms(text))
-
-    def _weighted_slices(self, terms: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For a few passages at a time: the terms that they use, and their unit-length rows over those terms."""
-        known = pc.index_in(terms.flatten(), self.vocabulary).fill_null(-1).to_numpy()
-        passages = np.repeat(np.arange(len(terms)), terms.value_lengths().fill_null(0).to_numpy())[known >= 0]
-        known = known[known >= 0]
-        for first in range(0, len(terms), PASSAGES_PER_SLICE):
-            part = slice(*np.searchsorted(passages, [first, first + PASSAGES_PER_SLICE]))
-            used, columns = np.unique(known[part], return_inverse=True)
-            rows = np.zeros((min(PASSAGES_PER_SLICE, len(terms) - first), len(used)))
-            rows[passages[part] - first, columns] = self.weights[known[part]]
-            yield used, _unit_rows(rows)
-
-    def times_cooccurrence(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One partition's share of the term co-occurrence matrix times `axes`, without forming that matrix."""
-        product = np.zeros_like(self.axes)
-        for batch in batches:
-            for used, rows in self._weighted_slices(batch["terms"]):
-                product[used] += rows.T @ (rows @ self.axes[used])
-        shares = pa.array(list(product), pa.list_(pa.float64()))
-        yield pa.record_batch({"term_no": np.arange(len(product)), "share": shares})
-
-
-def learn_latent_space(passages: DataFrame, dimensions: int = DIMENSIONS) -> LatentSpace:
-    """Learn an encoder from a column `passage`, in one pass for the vocabulary and one per power iteration."""
-    terms = materialize(passages.select(_terms(F.col("passage")).alias("terms")))
-    # The extra term -1 is in every passage, so it sorts first and brings their number along.
-    uses = terms.select(F.explode(F.array_append("terms", -1)).alias("term"))
-    frequencies = uses.groupBy("term").count().toArrow().sort_by("term")
-    counts = frequencies["count"].to_numpy()
-    weights = np.log1p(counts[:1] / counts[1:])
-    axes = np.random.default_rng(0).standard_normal((len(weights), min(dimensions, len(weights))))
-    space = LatentSpace(frequencies["term"].combine_chunks()[1:], weights, axes)
-
-    for _ in range(POWER_ITERATIONS if axes.size else 0):
-        shares = terms.mapInArrow(space.times_cooccurrence, "term_no bigint, share array<double>")
-        sums = shares.groupBy("term_no").agg(vector_to_array(Summarizer.sum(array_to_vector("share"))).alias("row"))
-        product = pc.list_flatten(sums.toArrow().sort_by("term_no")["row"]).to_numpy().reshape(axes.shape)
-        directions, strengths, _ = np.linalg.svd(product, full_matrices=False)
-        # A small corpus spans fewer directions than were asked for; the others would be noise.
-        space = replace(space, axes=directions * (strengths > 1e-9 * strengths[0]))
-    return space
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-6)
 
 
-def search_passages(
-    texts: DataFrame, questions: Mapping[str, str] = QUESTIONS, per_question: int = 3, encoder: Encoder | None = None
-) -> DataFrame:
-    """For each file and `question`, the passages that are most similar to it, with their cosine `similarity`.
+def _mapped(vector: Column, width: int, function: Callable[[np.ndarray], np.ndarray]) -> Column:
+    def apply(vectors: pa.Array) -> pa.Array:
+        return pa.array(list(function(_matrix(vectors, width))), pa.list_(pa.float64()))
+
+    return F.arrow_udf(apply, "array<double>")(vector)
+
+
+def _weighted_sum(factor: str, width: int) -> Column:
+    sums = ", ".join(f"sum({factor} * vector[{axis}])" for axis in range(width))
+    return F.expr(f"cast(array({sums}) AS array<double>) AS vector")
+
+
+def _embedded(passages: DataFrame, space: DataFrame, width: int, *aggregates: Column) -> DataFrame:
+    """Each passage's `vector`, the weighted sum of its terms' vectors, and the `energy` of its TF-IDF vector."""
+    uses = lookup_join(passages.select(*_PASSAGE_KEY, F.explode("terms").alias("term")), space, ["term"])
+    energy = F.expr("sum(weight * weight) AS energy")
+    return uses.groupBy(_PASSAGE_KEY).agg(_weighted_sum("weight", width), energy, *aggregates)
 
-    Every task keeps only its best few passages per file and question, so the bulk of the text is never shuffled.
+
+def _gram_matrix(space: DataFrame, width: int) -> np.ndarray:
+    def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrices = (_matrix(batch["vector"], width) for batch in batches)
+        gram = sum((matrix.T @ matrix for matrix in matrices), np.zeros((width, width)))
+        yield pa.record_batch({"cell": np.arange(gram.size), "value": gram.ravel()})
+
+    cells = space.select("vector").mapInArrow(within_task, "cell long, value double").groupBy("cell").sum("value")
+    cells = cells.toArrow()
+    return np.bincount(cells[0].to_numpy(), cells[1].to_numpy(), width * width).reshape(width, width)
+
+
+def learn_latent_space(passages: DataFrame, max_dimensions: int = MAX_DIMENSIONS) -> tuple[DataFrame, int]:
+    """Every `term` of the stored passages' `terms` with its IDF `weight` and latent `vector`, and the vectors' length.
+
+    Only directions that are stronger than the average of the whole spectrum stay (Kaiser's rule). Weaker ones tell
+    single words apart again, and with all of them the space would know no synonyms.
     """
-    passages = split_passages(use_all_cores(texts, "file_name")).where(F.col("passage").rlike(r"\p{L}"))
-    encoder = encoder or learn_latent_space(passages)
-    asked = texts.sparkSession.createDataFrame(pa.table({"text": list(questions.values())}))
-    targets = _unit_rows(np.array([vector for (vector,) in asked.coalesce(1).select(encoder(F.col("text"))).collect()]))
+    total, width = passages.count(), max_dimensions
+    counts = passages.select(F.explode("terms").alias("term")).groupBy("term").count()
+    random_vector = f"transform(sequence(1, {width}), axis -> xxhash64(term, axis) / 9e18) AS vector"
+    space = materialize(counts.selectExpr("term", f"log1p({total} / count) AS weight", random_vector))
+    mean_strength = total / max(min(total, space.count()), 1)
+    for iteration in range(1, POWER_ITERATIONS + 1):
+        rows = _embedded(passages, space, width).join(passages.select(*_PASSAGE_KEY, "terms"), _PASSAGE_KEY)
+        sums = rows.withColumn("term", F.explode("terms")).groupBy("term").agg(_weighted_sum("1 / energy", width))
+        product = sums.join(space.drop("vector"), "term")
+        product = materialize(product.selectExpr("term", "weight", "transform(vector, x -> weight * x) AS vector"))
+        squares, turn = np.linalg.eigh(_gram_matrix(product, width))
+        is_last = iteration == POWER_ITERATIONS
+        kept = squares > (1.000001 * mean_strength**2 if is_last else 1e-12 * squares.max(initial=0))
+        rotation = turn[:, kept] / np.sqrt(squares[kept])
+        space = materialize(product.withColumn("vector", _mapped(F.col("vector"), width, rotation.__rmatmul__)))
+        width = rotation.shape[1]
+    return space, width
+
+
+def _cosines(vector: Column, targets: np.ndarray) -> Column:
+    return _mapped(vector, targets.shape[1], lambda matrix: _unit_rows(matrix) @ _unit_rows(targets).T)
+
+
+def _by_learned_space(passages: DataFrame, asked: DataFrame, count: int) -> DataFrame:
+    """The passages with their `similarities` to the `count` questions: the mean of the latent and the TF-IDF cosine."""
+    passages = materialize(passages.select("*", _terms("passage")))
+    space, width = learn_latent_space(passages)
+    targets, weights = np.zeros((count, width)), [{} for _ in range(count)]
+    for row in space.join(
+        F.broadcast(asked.select("number", F.explode(_terms("text")).alias("term"))), "term"
+    ).collect():
+        targets[row.number] += row.weight * np.array(row.vector)
+        weights[row.number][row.term] = row.weight
+
+    def overlap(of_question: dict[str, float]) -> Column:
+        shared = F.sum(F.when(F.col("term").isin(list(of_question)), F.col("weight") ** 2).otherwise(0))
+        return shared / (float(np.linalg.norm(list(of_question.values()))) or 1.0)
+
+    rows = _embedded(passages, space, width, F.array(*map(overlap, weights)).alias("overlaps"))
+    rows = rows.withColumn("cosines", _cosines(F.col("vector"), targets))
+    means = "zip_with(cosines, overlaps, (cosine, overlap) -> (cosine + overlap / sqrt(energy)) / 2) AS similarities"
+    return rows.selectExpr(*_PASSAGE_KEY, means).join(passages.drop("terms"), _PASSAGE_KEY)
 
-    def cosines(vectors: pa.Array) -> pa.Array:
-        matrix = vectors.flatten().to_numpy().reshape(len(vectors), targets.shape[1])
-        return pa.array(list((_unit_rows(matrix) @ targets.T).round(6)), pa.list_(pa.float64()))
 
-    similarities = F.arrow_udf(cosines, "array<double>")(encoder(F.col("passage")))
-    per_pair = F.explode(F.map_from_arrays(F.lit(list(questions)), similarities)).alias("question", "similarity")
+def search_passages(
+    texts: DataFrame, questions: Mapping[str, str] = QUESTIONS, per_question: int = 3, encoder: Encoder | None = None
+) -> DataFrame:
+    """For each file and `question`, the passages that are most similar to it, with their cosine `similarity`."""
+    passages = split_passages(use_all_cores(texts, "file_name")).where(F.col("passage").rlike(r"\p{L}"))
+    asked = pa.table({"number": range(len(questions)), "text": list(questions.values())})
+    asked = texts.sparkSession.createDataFrame(asked).coalesce(1)
+    if encoder:
+        targets = np.array([vector for (vector,) in asked.select(encoder(F.col("text"))).collect()])
+        compared = passages.withColumn("similarities", _cosines(encoder(F.col("passage")), targets))
+    else:
+        compared = _by_learned_space(passages, asked, len(questions))
+    per_pair = F.explode(F.map_from_arrays(F.lit(list(questions)), "similarities")).alias("question", "similarity")
     best_first = Window.partitionBy("file_name", "question").orderBy(F.desc("similarity"), "line_no")
     return (
-        passages.select("*", per_pair)
+        compared.select("*", per_pair)
+        .withColumn("similarity", F.round("similarity", 6))
         .where(F.col("similarity") > 0)
         .withColumn("passage_rank", F.row_number().over(best_first))
         .where(F.col("passage_rank") <= per_question)

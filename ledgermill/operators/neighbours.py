@@ -12,10 +12,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermill.operators.ordering import BLOCK, SAMPLED_ROWS_PER_BLOCK, with_blocks
+from ledgermill.operators.ordering import with_row_number
 
 Bounds = Mapping[str, tuple[float, float]]
 
+# A curve is worked on in stretches of this many times the distance that a point looks along it.
+REACHES_PER_STRETCH = 256
+
 
 def _z_order(bounds: Bounds, curve: int) -> Column:
     """A point's place on one curve: the bits of its shifted grid coordinates, interleaved."""
@@ -35,8 +38,8 @@ def nearest_neighbours(points: DataFrame, key: str, bounds: Bounds, wanted: int,
     `bounds` gives the range of each of at most five coordinate columns. More `curves` find more of the true
     neighbours. `points` is read several times, so it should be a stored table.
     """
-    if wanted >= SAMPLED_ROWS_PER_BLOCK or len(bounds) > 5:
-        raise ValueError(f"At most {SAMPLED_ROWS_PER_BLOCK - 1} neighbours in five dimensions are supported.")
+    if len(bounds) > 5:
+        raise ValueError("At most five dimensions are supported.")
 
     def measure(other: Column) -> Column:
         squares = [(other[name] - F.col(name)) * (other[name] - F.col(name)) for name in bounds]
@@ -46,11 +49,16 @@ def nearest_neighbours(points: DataFrame, key: str, bounds: Bounds, wanted: int,
         return F.slice(F.sort_array(measured), 1, wanted).alias("closest")
 
     places = F.posexplode(F.array(*[_z_order(bounds, curve) for curve in range(curves)])).alias("curve", "place")
-    on_curves = with_blocks(points.select(key, *bounds, places), ["curve"], ["place", key])
-    stretch = Window.partitionBy("curve", BLOCK).orderBy("place", key).rowsBetween(-2 * wanted, 2 * wanted)
+    numbered = with_row_number(points.select(key, *bounds, places), ["curve", "place", key], "step")
+    # A point near the end of its stretch is also lent to the next one, so no result depends on the cuts.
+    reach, length = 2 * wanted, 2 * wanted * REACHES_PER_STRETCH
+    seen_from = F.expr(f"explode(sequence((step - {reach}) div {length}, (step + {reach}) div {length}))")
+    stretch = Window.partitionBy("curve", "stretch").orderBy("step").rowsBetween(-reach, reach)
     others = F.filter("nearby", lambda other: other[key] != F.col(key))
     return (
-        on_curves.withColumn("nearby", F.collect_list(F.struct(key, *bounds)).over(stretch))
+        numbered.withColumn("stretch", seen_from)
+        .withColumn("nearby", F.collect_list(F.struct(key, *bounds)).over(stretch))
+        .where(f"stretch = step div {length}")
         .select(key, closest(F.transform(others, measure)))
         .groupBy(key)
         .agg(closest(F.array_distinct(F.flatten(F.collect_list("closest")))))

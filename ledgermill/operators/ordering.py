@@ -23,6 +23,8 @@ BLOCKS_PER_PARTITION = 4
 MAX_BLOCKS = 8192
 SAMPLED_ROWS_PER_BLOCK = 16
 MAX_SAMPLED_SHARE = 1 / 16
+# A row with a longer key is that much less likely to be cut at, which bounds the sample in bytes as well as in rows.
+USUAL_KEY_BYTES = 256
 
 
 def draw_sample(rows: DataFrame) -> DataFrame:
@@ -33,7 +35,9 @@ def draw_sample(rows: DataFrame) -> DataFrame:
 
 def _cut_rows(sample: DataFrame, series: Sequence[str], order: Sequence[str], values: Sequence[str] = ()) -> Column:
     """A constant, sorted array of the sampled rows that end a block, as structs of their `key` and `values`."""
-    drawn = sample.agg(F.sort_array(F.collect_list(F.struct(F.struct(*series, *order).alias("key"), *values))))
+    key = f"struct({', '.join(f'`{name}`' for name in (*series, *order))})"
+    sample = sample.where(f"pmod(xxhash64({key}), octet_length(string({key}))) < {USUAL_KEY_BYTES}")
+    drawn = sample.agg(F.sort_array(F.collect_list(F.struct(F.expr(key).alias("key"), *values))))
     in_order = json.loads(drawn.select(F.to_json(drawn[0])).first()[0])
     step, cuts = SAMPLED_ROWS_PER_BLOCK, []
     for _, members in groupby(in_order, lambda row: [row["key"].get(name) for name in series]):

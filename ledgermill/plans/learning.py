@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermill.learning import concept_fields, forecasts, peers, semantic_search
+from ledgermill.learning import concept_fields, forecasts, peers, semantic_search, wording
+from ledgermill.operators.passages import split_passages
+from ledgermill.operators.skew import use_all_cores
 from ledgermill.sources.tables import read_gold, read_table, read_tables
 
 
@@ -39,3 +41,9 @@ def suggest_concept_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_passages_by_meaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each filing and metric, the three passages whose meaning comes closest to stating that metric."""
     return semantic_search.search_passages(read_table(spark, data_dir, "filing_texts"))
+
+
+def find_reworded_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages that state a metric's figure, in whatever words, as learned from passages that readers labelled."""
+    texts, labelled = read_tables(spark, data_dir, "reworded_texts", "labelled_passages")
+    return wording.label_passages(split_passages(use_all_cores(texts, "file_name")), wording.learn_wordings(labelled))

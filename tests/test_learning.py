@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 
 from ledgermill.learning import forecasts
 from ledgermill.learning.concept_fields import suggest_concept_fields
+from ledgermill.learning.linear import fit_probability, fit_regression
 from ledgermill.learning.peers import PROFILE_BOUNDS, company_profiles
-from ledgermill.learning.semantic_search import learn_latent_space, search_passages
+from ledgermill.learning.semantic_search import search_passages
+from ledgermill.learning.wording import label_passages, learn_wordings
+from ledgermill.operators import neighbours
 from ledgermill.operators.neighbours import nearest_neighbours
-from ledgermill.operators.passages import split_passages
 from ledgermill.plans import extraction, learning
 from ledgermill.plans.common_sql import COMPANY_YEARS
 from ledgermill.schemas import METRICS
 from ledgermill.scratch import materialize
-from ledgermill.sources.tables import read_gold, read_tables
+from ledgermill.sources.tables import read_gold, read_table, read_tables
 from tests.support import assert_same_rows, gold_rows, rows_of, run_sql, sample_data, table, write_tables
 
 NEXT_YEAR = f"""WITH {COMPANY_YEARS} FROM company_years a
@@ -157,10 +159,47 @@ def test_search_finds_a_passage_that_shares_no_word_with_the_question(spark):
         "null": None,
     }
     texts = table(spark, "filing_texts", [{"file_name": name, "text": text} for name, text in corpus.items()])
-    found = search_passages(texts, {"sales": "revenue"}, 1, learn_latent_space(split_passages(texts), dimensions=2))
+    found = search_passages(texts, {"sales": "revenue"}, 1)
     assert rows_of(found.where("file_name = 'asked'").select("line_no", "passage")) == [(2, "Turnover doubled")]
 
 
+def test_search_keeps_every_word_of_a_large_vocabulary_apart(spark):
+    def word(number: int) -> str:
+        return "w" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+    lines = [" ".join(word(number) for number in range(start, start + 51)) for start in range(0, 102_000, 51)]
+    texts = table(spark, "filing_texts", [{"file_name": "a", "text": "\n".join(lines)}])
+    found = search_passages(texts, {str(number): word(number) for number in range(0, 102_000, 9001)}, 1)
+    expected = [(str(number), number // 51) for number in range(0, 102_000, 9001)]
+    assert_same_rows(found.select("question", "line_no"), expected)
+
+
+def test_wordings_are_learned_from_labelled_passages(spark, sample):
+    labelled = read_table(spark, sample, "labelled_passages")
+    held_out = labelled.where("passage_id % 5 = 0").withColumnRenamed("metric", "label")
+    found = label_passages(held_out, learn_wordings(labelled.where("passage_id % 5 != 0"))).collect()
+    right = sum(row.metric == row.label for row in found)
+    assert right >= 0.9 * len(found) and right >= 0.8 * held_out.dropna(subset="label").count()
+
+
+def test_a_model_is_fitted_on_however_few_rows(spark):
+    rows = spark.range(14).selectExpr("id - 6.5D AS a", "id % 2 AS b", "id % 3 AS c", "1 AS d")
+    probability = fit_probability(rows, list("abcd"), F.col("a") > 0)
+    assert all(abs(chance - (a > 0)) < 0.2 for a, chance in rows.select("a", probability).collect())
+    estimate = fit_regression(rows.where("abs(a) < 1"), ["a"], 2 * F.col("a"))
+    assert rows.select(estimate).first()[0] == pytest.approx(-13, rel=0.01)
+
+
+def test_neighbours_do_not_depend_on_partitions_or_stretches(spark, configure, monkeypatch):
+    points = materialize(spark.range(1500).selectExpr("id", "rand(1) AS x", "rand(2) AS y"))
+    results = []
+    for partitions, reaches in ((4, 10_000), (200, 2)):
+        configure({"spark.sql.shuffle.partitions": str(partitions)})
+        monkeypatch.setattr(neighbours, "REACHES_PER_STRETCH", reaches)
+        results.append(rows_of(nearest_neighbours(points, "id", dict.fromkeys("xy", (0, 1)), 5, curves=1)))
+    assert_same_rows(*results)
+
+
 @pytest.mark.parametrize("companies", [0, 2])
 def test_too_little_data_is_no_error(spark, tmp_path, companies):
     filings = [{"company_name": str(n), "fiscal_year": "2021", **dict.fromkeys(METRICS, 1)} for n in range(companies)]
