@@ -6,8 +6,8 @@ are candidates, and candidates are linked if their exact Jaccard similarity reac
 component only the first line stays: the one of least `doc_id` (null last), and then of least line number.
 
 A bucket of near copies is never expanded into its pairs. Its lines are first verified against one hub, which ties
-most of them together. Only lines that are then still in different sets meet, and most of those pairs are ruled out
-inside the join by a bound that cannot fail.
+most of them together, and only lines that are then still in different sets meet. In both steps a bound that cannot
+fail rules out most dissimilar pairs before their texts are compared.
 """
 
 from dataclasses import dataclass
@@ -16,8 +16,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.llm.corpus import ROW_KEY, unpacked, whole_text, with_row_key
-from ledgermill.llm.stages import stored, stores_result
+from ledgermill.llm.corpus import ROW_KEY, unpacked, with_row_key
+from ledgermill.llm.stages import stored, stored_lookup, stores_result
 from ledgermill.llm.union_find import union_find, with_root
 from ledgermill.operators.skew import lookup_join, skew_join
 
@@ -27,6 +27,7 @@ LINE_KEY = ["line_id", "line_check"]
 # Hashing many shingles in one row spreads the cost of finding and updating the line's aggregate.
 SHINGLES_PER_ROW = 32
 PARITY_WORDS = [f"parity_{word}" for word in range(16)]
+_BOTH = "left_shingles + right_shingles AS both"
 
 
 @dataclass(frozen=True)
@@ -53,25 +54,27 @@ class LineSimilarity:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that is not blank, with its place and its `LINE_KEY`."""
-    trimmed = F.transform(F.split(whole_text(), "\n"), lambda line: F.btrim(line, F.lit(LINE_PADDING)))
-    lines = with_row_key(docs).select("doc_id", *ROW_KEY, F.posexplode_outer(trimmed).alias("line_no", "line"))
-    keys = {"line_id": F.xxhash64("line"), "line_check": F.xxhash64(F.lit(1), "line")}
-    return lines.where(F.col("line") != "").withColumns(keys)
+    places = F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line")
+    lines, line = with_row_key(docs).select("doc_id", *ROW_KEY, places), F.col("line")
+    # Trimming a set of characters decodes the whole line, so it is only done where there is something to trim.
+    is_padded = F.greatest(*(has(sign) for sign in LINE_PADDING for has in (line.startswith, line.endswith)))
+    lines = lines.withColumn("line", F.when(is_padded, F.btrim(line, F.lit(LINE_PADDING))).otherwise(line))
+    return lines.where(line != "").withColumns({"line_id": F.xxhash64(line), "line_check": F.xxhash64(F.lit(1), line)})
 
 
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each distinct line's number of `copies` and its `buckets`, one for each band.
 
-    UTF-32 gives every character four bytes, so a shingle is found without scanning the line. Each shingle is hashed
-    once; a permutation flips a fixed set of bits of that hash. The masks are evenly spaced and those of one band lie
-    far apart, so that they pick different shingles whenever the line has enough.
+    In UTF-16 a shingle is found without scanning the line; for signatures alone, a character beyond U+FFFF counts
+    as two. Each shingle is hashed once, and a permutation flips a fixed set of bits of that hash. The masks are evenly
+    spaced and those of one band lie far apart, so that they pick different shingles whenever the line has enough.
     """
-    width, count = 4 * similarity.shingle_chars, similarity.bands * similarity.band_rows
-    wide = lines.selectExpr("line_id", "coalesce(encode(line, 'UTF-32'), x'') AS wide")
+    width, count = 2 * similarity.shingle_chars, similarity.bands * similarity.band_rows
+    wide = lines.selectExpr("line_id", "coalesce(encode(line, 'UTF-16LE'), x'') AS wide")
     wide = wide.selectExpr("*", f"greatest(length(wide) - {width - 1}, 1) AS last")
-    runs = wide.selectExpr("*", f"explode(sequence(1, last, {4 * SHINGLES_PER_ROW})) AS start")
-    starts = [f"if(start + {4 * step} < last, start + {4 * step}, last)" for step in range(SHINGLES_PER_ROW)]
-    hashes = {f"h{step}": f"int(xxhash64(substring(wide, {at}, {width})) >> 32)" for step, at in enumerate(starts)}
+    runs = wide.selectExpr("*", f"explode(sequence(1, last, {2 * SHINGLES_PER_ROW})) AS start")
+    starts = [f"if(start + {2 * step} < last, start + {2 * step}, last)" for step in range(SHINGLES_PER_ROW)]
+    hashes = {f"h{step}": f"hash(substring(wide, {at}, {width}))" for step, at in enumerate(starts)}
     hashed = runs.selectExpr("line_id", "start", *(f"{value} AS {name}" for name, value in hashes.items()))
     masks = [(2 * place + 1) * 2**31 // count - 2**31 for place in range(count)]
     minima = [f"min(least({', '.join(f'{name} ^ int({mask})' for name in hashes)}))" for mask in masks]
@@ -101,26 +104,10 @@ def _shingles(line: str, similarity: LineSimilarity) -> Column:
     return F.when(F.length(line) < similarity.shingle_chars, F.array(line)).otherwise(runs)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The rows of `pairs` whose `left` and `right` lines are similar enough, by their very shingles."""
-    both = pairs
-    for end in ("left", "right"):
-        both = skew_join(both, texts.selectExpr(f"line_id AS {end}", f"line AS {end}_line"), [end])
-    part, whole = similarity.ratio
-
-    def is_similar(sets: Column) -> Column:
-        common = F.size(F.array_intersect(sets["left"], sets["right"])).cast("long")
-        return common * whole >= F.size(F.array_union(sets["left"], sets["right"])).cast("long") * part
-
-    # The lambda's variable makes sure that each line is shingled once, wherever Spark moves the filter.
-    sets = F.struct(*(_shingles(f"{end}_line", similarity).alias(end) for end in ("left", "right")))
-    return both.where(F.exists(F.array(sets), is_similar)).select(pairs.columns)
-
-
 def _parities(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line's number of distinct `shingles`, and a bitmap in which every one of them flips one bit."""
     hashed = texts.select("line_id", F.explode_outer(F.array_distinct(_shingles("line", similarity))).alias("shingle"))
-    bits = hashed.selectExpr("line_id", f"pmod(hash(shingle), {64 * len(PARITY_WORDS)}) AS bit")
+    bits = hashed.selectExpr("line_id", f"hash(shingle) & {64 * len(PARITY_WORDS) - 1} AS bit")
     words = (
         F.expr(f"bit_xor(if(bit >> 6 = {word}, 1L << (bit & 63), 0L)) AS {name}")
         for word, name in enumerate(PARITY_WORDS)
@@ -128,47 +115,58 @@ def _parities(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return bits.groupBy("line_id").agg(F.count("*").alias("shingles"), *words)
 
 
-def _pairs_across_sets(members: DataFrame, texts: DataFrame, roots: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The candidates that are not yet known to be connected and may be similar, with the roots of both.
+def _side(rows: DataFrame, end: str) -> DataFrame:
+    """The rows as one `end` of pairs, left or right: that is the name of `line_id`, and the prefix of other columns."""
+    return rows.toDF(*({"line_id": end, "bucket": "bucket"}.get(name, f"{end}_{name}") for name in rows.columns))
 
-    Two bitmaps differ in no more bits than the lines differ in shingles. A bucket's largest set never probes, so it
-    never meets itself.
-    """
+
+def _may_be_similar(similarity: LineSimilarity) -> Column:
+    """Two bitmaps differ in no more bits than their lines differ in shingles."""
+    part, whole = similarity.ratio
+    differing = " + ".join(f"bit_count(left_{name} ^ right_{name})" for name in PARITY_WORDS)
+    return F.expr(f"({differing}) * {whole + part}L <= (left_shingles + right_shingles) * {whole - part}")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The `left` and `right` lines that are similar enough by their very shingles, of which they have `both`."""
+    for end in ("left", "right"):
+        pairs = skew_join(pairs, _side(texts.select("line_id", "line"), end), [end])
+    part, whole = similarity.ratio
+    union = F.size(F.array_union(_shingles("left_line", similarity), _shingles("right_line", similarity)))
+    return pairs.where(union.cast("long") * (whole + part) <= F.col("both") * whole).select("left", "right")
+
+
+def _pairs_with_hubs(members: DataFrame, parities: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    pairs = members.where("line_id != hub").selectExpr("line_id AS left", "hub AS right").distinct()
+    for end in ("left", "right"):
+        pairs = skew_join(pairs, _side(parities, end), [end])
+    return pairs.where(_may_be_similar(similarity)).selectExpr("left", "right", _BOTH)
+
+
+def _pairs_across_sets(
+    members: DataFrame, parities: DataFrame, roots: DataFrame, similarity: LineSimilarity
+) -> DataFrame:
+    """The candidates not yet known to be connected. A bucket's largest set never probes, so never meets itself."""
     others = members.where("size > 2 AND line_id != hub").select("bucket", "line_id")
-    members = with_root(others, roots, "line_id", "root")
-    sizes = members.groupBy("bucket", "root").count().groupBy("bucket")
+    others = with_root(others, roots, "line_id", "root")
+    sizes = others.groupBy("bucket", "root").count().groupBy("bucket")
     mixed = sizes.agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("sets"))
-    contested = stored(skew_join(members, mixed.where("sets > 1").drop("sets"), ["bucket"]))
-    contested_texts = texts.join(contested.select("line_id"), "line_id", "left_semi")
-    probed = stored(contested.join(_parities(contested_texts, similarity), "line_id"))
-    probing = probed.where("root != largest")
-    probed = probed.toDF(*(name if name == "bucket" else f"right_{name}" for name in probed.columns))
-    part, whole = similarity.ratio
-    differing = " + ".join(f"bit_count({name} ^ right_{name})" for name in PARITY_WORDS)
-    met = skew_join(probing, probed, ["bucket"]).where(
-        "(right_root = largest OR root < right_root)"
-        f" AND ({differing}) * {whole + part}L <= (shingles + right_shingles) * {whole - part}"
-    )
-    ends = F.sort_array(F.expr("array(struct(line_id, root), struct(right_line_id AS line_id, right_root AS root))"))
-    pairs = met.select(ends.alias("ends")).selectExpr(
-        "ends[0].line_id AS left", "ends[1].line_id AS right", "ends[0].root AS left_root", "ends[1].root AS right_root"
-    )
-    return pairs.distinct()
+    contested = stored(skew_join(others, mixed.where("sets > 1").drop("sets"), ["bucket"]).join(parities, "line_id"))
+    met = skew_join(_side(contested.where("root != largest"), "left"), _side(contested, "right"), ["bucket"])
+    met = met.where(F.expr("right_root = right_largest OR left_root < right_root") & _may_be_similar(similarity))
+    return met.selectExpr("least(left, right) AS left", "greatest(left, right) AS right", _BOTH).distinct()
 
 
 @stores_result
-def _fuzzy_components(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The `LINE_KEY` of each line that is linked with a different one, and the `root` of its component."""
-    members = stored(_bucket_members(stored(_signatures(lines, similarity))))
-    wanted = stored(members.select("line_id").distinct())
-    texts = lookup_join(lines.select(*LINE_KEY, "line"), wanted, ["line_id"], "left_semi")
-    texts = stored(texts.dropDuplicates(["line_id"]))
-    with_hubs = members.where("line_id != hub").selectExpr("line_id AS left", "hub AS right").distinct()
-    roots = union_find(_verified(with_hubs, texts, similarity))
-    bridges = _verified(_pairs_across_sets(members, texts, roots, similarity), texts, similarity)
-    merged = union_find(bridges.select("left_root", "right_root"))
-    linked = with_root(roots, merged, "root", "root").unionByName(merged.join(roots, "node", "left_anti"))
-    return texts.select(LINE_KEY).join(linked.withColumnRenamed("node", "line_id"), "line_id")
+def _fuzzy_components(members: DataFrame, places: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The `LINE_KEY` of each line that shares a bucket, and the `root` of its component."""
+    texts = stored(places.where("shares_bucket").select(*LINE_KEY, "line").dropDuplicates(["line_id"]))
+    parities = stored(_parities(texts, similarity))
+    roots = union_find(_verified(_pairs_with_hubs(members, parities, similarity), texts, similarity))
+    bridges = _verified(_pairs_across_sets(members, parities, roots, similarity), texts, similarity)
+    for end in ("left", "right"):
+        bridges = with_root(bridges, roots, end, end)
+    return with_root(with_root(texts.select(LINE_KEY), roots, "line_id", "root"), union_find(bridges), "root", "root")
 
 
 @stores_result
@@ -179,8 +177,13 @@ def duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity
     lines are never duplicates. Rows equal in id and text count as one document.
     """
     lines = _lines(docs.select("doc_id", "text"))
-    places = lookup_join(lines.drop("line"), _fuzzy_components(lines, similarity), LINE_KEY, "left")
-    places = stored(places)
+    signatures = stored(_signatures(lines, similarity))
+    members = stored(_bucket_members(signatures))
+    repeated = signatures.where("copies > 1").selectExpr("line_id", "false AS shares_bucket")
+    suspects = repeated.union(members.selectExpr("line_id", "true")).groupBy("line_id")
+    suspects = stored_lookup(suspects.agg(F.max("shares_bucket").alias("shares_bucket")))
+    places = stored(skew_join(lines, suspects, ["line_id"]))
+    places = skew_join(places.drop("line"), _fuzzy_components(members, places, similarity), LINE_KEY, "left")
     component = {"part_id": F.coalesce("root", "line_id"), "part_check": F.coalesce("root", "line_check")}
     places = places.withColumns(component).withColumn(
         "place", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_hash", "line_no", "line_id")

@@ -4,11 +4,13 @@ from collections.abc import Callable
 from contextvars import copy_context
 from functools import wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from ledgermill.scratch import materialize, scratch_scope
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+MAX_BROADCAST_ROWS = 500_000
 
 
 def stored(frame: DataFrame) -> DataFrame:
@@ -22,6 +24,17 @@ def stored(frame: DataFrame) -> DataFrame:
         settings.set(FREE_SHUFFLES, before)
 
 
+def stored_and_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    written = Observation()
+    return stored(frame.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+
+
+def stored_lookup(frame: DataFrame) -> DataFrame:
+    """Store a table of two fixed-width columns. Joins will broadcast it if it turns out to have at most 8 MB."""
+    table, rows = stored_and_counted(frame)
+    return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table
+
+
 def stores_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Store what `operator` returns, and then remove the tables that it stored on the way."""
 

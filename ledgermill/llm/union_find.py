@@ -1,19 +1,11 @@
 """Distributed union-find in DataFrame operations alone."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.llm.stages import stored, stores_result
+from ledgermill.llm.stages import stored_and_counted, stored_lookup, stores_result
 from ledgermill.operators.skew import skew_join
 
-# A table of roots has two BIGINT columns, so this many rows are 8 MB.
-MAX_BROADCAST_ROOTS = 500_000
-
-
-def _stored_and_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    written = Observation()
-    return stored(frame.observe(written, F.count("*").alias("rows"))), written.get["rows"]
-
 
 def _hooked(edges: DataFrame, seed: int) -> DataFrame:
     """Each node under the one of least lot among its neighbours and itself."""
@@ -47,11 +39,10 @@ def union_find(links: DataFrame) -> DataFrame:
     the resulting sets; at the end the paths through all passes are compressed. Lots are drawn anew in each pass,
     so a chain takes logarithmically many. Hooking is an aggregate, so a node with very many links is no hot key.
     """
-    (edges, remaining), passes = _stored_and_counted(links.toDF("left", "right")), []
+    (edges, remaining), passes = stored_and_counted(links.toDF("left", "right")), []
     while remaining:
-        hooked, nodes = _stored_and_counted(_hooked(edges, len(passes)))
-        passes.append(F.broadcast(hooked) if nodes <= MAX_BROADCAST_ROOTS else hooked)
-        edges, remaining = _stored_and_counted(_between_roots(edges, passes[-1]))
+        passes.append(stored_lookup(_hooked(edges, len(passes))))
+        edges, remaining = stored_and_counted(_between_roots(edges, passes[-1]))
     roots = passes[0] if passes else edges.toDF("node", "root")
     for later in passes[1:]:
         roots = with_root(roots, later, "root", "root")
