@@ -21,6 +21,8 @@ from ledgermill.llm.batches import Batches, as_lists, slices
 from ledgermill.llm.corpus import whole_text
 from ledgermill.llm.encoding import BYTE_BPE_PATTERN, Encoder
 
+TOKENS_LAYOUT = "doc_id long, token_ids array<int>, token_starts array<int>, token_ends array<int>"
+
 
 def byte_characters() -> list[str]:
     """The character for each byte: itself if Latin-1 shows it as a visible sign, else the next free one from U+0100."""
@@ -64,9 +66,8 @@ def encode(docs: DataFrame, encoder: Encoder) -> DataFrame:
     Spans count characters from 0, and their end is not part of them. Tokens that share a character all cover it.
     A null or empty text has no tokens.
     """
-    layout = "doc_id long, token_ids array<int>, token_starts array<int>, token_ends array<int>"
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    return texts.mapInArrow(partial(_encoded, encoder=encoder), layout)
+    return texts.mapInArrow(partial(_encoded, encoder=encoder), TOKENS_LAYOUT)
 
 
 def _token_bytes(encoder: Encoder) -> pa.Array:
@@ -80,6 +81,18 @@ def _token_bytes(encoder: Encoder) -> pa.Array:
     return pa.array(table, pa.binary())
 
 
+def _spelled(token_ids: pa.Array, table: pa.Array) -> pa.Array:
+    """The bytes of each list of ids. The last entry of `table` is null, and stands for all unknown ids."""
+    ids, bounds = token_ids.flatten().fill_null(-1).to_numpy(), token_ids.offsets.to_numpy()
+    parts = as_lists(table.take(np.minimum(ids.view(np.uint32), len(table) - 1)), bounds - bounds[0])
+    return pc.if_else(token_ids.is_null(), None, pc.binary_join(parts, b""))
+
+
+def _with_text(decoded: DataFrame) -> DataFrame:
+    text = F.col("decoded_bytes").cast("string")
+    return decoded.withColumns({"decoded_text": F.make_valid_utf8(text), "is_whole": F.is_valid_utf8(text)})
+
+
 def decode(tokens: DataFrame, encoder: Encoder) -> DataFrame:
     """Every row of `tokens`, with what its `token_ids` spell: `decoded_bytes`, `decoded_text` and `is_whole`.
 
@@ -88,18 +101,24 @@ def decode(tokens: DataFrame, encoder: Encoder) -> DataFrame:
     A null list, or one with a null or unknown id, gives three nulls.
     """
     table = _token_bytes(encoder)
-    unknown = len(table) - 1
 
     @F.arrow_udf("binary")
     def joined_bytes(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            for rows in slices(pa.record_batch({"ids": column}), "ids"):
-                ids, bounds = rows["ids"].flatten().fill_null(-1).to_numpy(), rows["ids"].offsets.to_numpy()
-                parts = as_lists(table.take(np.minimum(ids.view(np.uint32), unknown)), bounds - bounds[0])
-                yield pc.if_else(rows["ids"].is_null(), None, pc.binary_join(parts, b""))
+            yield from (_spelled(rows["ids"], table) for rows in slices(pa.record_batch({"ids": column}), "ids"))
 
     # Declared so only to keep Spark from copying the call into later filters.
     spelled = joined_bytes.asNondeterministic()(F.col("token_ids").cast("array<int>"))
-    decoded = tokens.withColumn("decoded_bytes", spelled)
-    text = F.col("decoded_bytes").cast("string")
-    return decoded.withColumns({"decoded_text": F.make_valid_utf8(text), "is_whole": F.is_valid_utf8(text)})
+    return _with_text(tokens.withColumn("decoded_bytes", spelled))
+
+
+def encode_and_decode(docs: DataFrame, encoder: Encoder) -> DataFrame:
+    """The same as `decode` after `encode`, but with one Python worker for each task instead of two."""
+    table = _token_bytes(encoder)
+
+    def there_and_back(batches: Batches) -> Batches:
+        for rows in _encoded(batches, encoder):
+            yield rows.append_column("decoded_bytes", _spelled(rows["token_ids"], table))
+
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
+    return _with_text(texts.mapInArrow(there_and_back, f"{TOKENS_LAYOUT}, decoded_bytes binary"))

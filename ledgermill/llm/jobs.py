@@ -13,7 +13,7 @@ from ledgermill.llm.line_dedup import drop_duplicate_lines
 from ledgermill.llm.quality import assess_quality
 from ledgermill.llm.sharding import assign_shards, stored_size
 from ledgermill.llm.stages import stored
-from ledgermill.llm.token_counts import count_section_tokens, with_split_sections
+from ledgermill.llm.token_counts import count_split_tokens
 from ledgermill.llm.token_files import read_token_store, write_token_store
 from ledgermill.llm.toxicity import score_toxicity, train_toxicity
 from ledgermill.scratch import new_folder
@@ -67,7 +67,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The byte-level tokens of `docs`, together with what they decode to."""
     encoder = byte_bpe.encoder_from_ranks(tokenizer_file(BYTE_BPE_RANKS, tokenizer_dir))
-    return byte_bpe.decode(byte_bpe.encode(docs, encoder), encoder).withColumns(
+    return byte_bpe.encode_and_decode(docs, encoder).withColumns(
         {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded_bytes", 256)}
     )
 
@@ -111,4 +111,4 @@ def stored_token_digests(
 def sentence_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The tokens of every sentence. One that starts with the space before a sentence goes where most of it lies."""
     encoder = Encoder.from_file(tokenizer_file(BYTE_BPE, tokenizer_dir))
-    return count_section_tokens(with_split_sections(read_documents(spark, data_dir)), encoder, rule="middle")
+    return count_split_tokens(read_documents(spark, data_dir), encoder, rule="middle")

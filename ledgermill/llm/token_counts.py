@@ -8,7 +8,7 @@ A document's `sections` are an array of (`name`, `start`, `end`), in characters
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -16,11 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.llm.batches import Batches, as_lists, bounds_of, ranges, slices
+from ledgermill.llm.batches import Batches, as_lists, bounds_of, ranges
 from ledgermill.llm.corpus import whole_text
 from ledgermill.llm.encoding import Encoder
 
 SECTIONS_TYPE = "array<struct<name: string, start: int, end: int>>"
+COUNTS_LAYOUT = (
+    "doc_id long, section_no int, name string, start int, end int, n_tokens long, n_crossing long, doc_tokens long"
+)
 SENTENCE_END = r"[.!?\n](?:(?<=\n)\s*|\s+)"
 # Who gets a token that crosses a boundary: the section that holds this one of its characters.
 DECIDING_CHARACTER = {
@@ -44,35 +47,28 @@ def with_field_sections(rows: DataFrame, fields: Sequence[str], separator: str =
     return rows.withColumns({"text": F.concat(*parts), "sections": F.array(*sections)})
 
 
-def with_split_sections(docs: DataFrame, boundary: str = SENTENCE_END, name: str = "sentence") -> DataFrame:
-    """Set `sections` to the stretches of the text that end after each match of `boundary`, and the rest.
+def _with_split_sections(batches: Batches, boundary: str, name: str) -> Batches:
+    matches = re.compile(boundary).finditer
 
-    They cover the text exactly. A null or empty text has one empty section.
-    """
-
-    @F.arrow_udf(SECTIONS_TYPE)
-    def split_sections(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        matches = re.compile(boundary).finditer
-        for rows in (part for texts in columns for part in slices(pa.record_batch({"text": texts}), "text")):
-            cuts = [
-                [0, *(match.end() for match in matches(text) if 0 < match.end() < len(text)), len(text)]
-                for text in rows["text"].to_pylist()
-            ]
-            starts = pa.array([cut for each in cuts for cut in each[:-1]], pa.int32())
-            ends = pa.array([cut for each in cuts for cut in each[1:]], pa.int32())
-            names = pa.repeat(name, len(starts))
-            sections = pa.StructArray.from_arrays([names, starts, ends], ["name", "start", "end"])
-            yield as_lists(sections, bounds_of([len(each) - 1 for each in cuts]))
+    def ends_in(text: str) -> np.ndarray:
+        return np.array(
+            [*(end for match in matches(text) if 0 < (end := match.end()) < len(text)), len(text)], np.int32
+        )
 
-    return docs.withColumn("sections", split_sections(whole_text()))
+    for batch in batches:
+        ends = [ends_in(text.as_py()) for text in batch["text"]]
+        starts = np.concatenate([np.insert(each[:-1], 0, 0) for each in ends])
+        fields = {"name": pa.repeat(name, len(starts)), "start": starts, "end": np.concatenate(ends)}
+        sections = as_lists(pa.record_batch(fields).to_struct_array(), bounds_of([len(each) for each in ends]))
+        yield batch.append_column("sections", sections)
 
 
-def _attributed(batches: Batches, encoder: Encoder, rule: str) -> Batches:
+def _attributed(batches: Batches, encoder: Encoder, deciding_character: Callable) -> Batches:
     for rows, tokens in encoder.encode(batches, with_spans=True):
         # Each text gets its own stretch of one number line, so that one search serves all of them.
         origins, token_counts = np.arange(rows.num_rows) << 32, np.diff(tokens.bounds)
         starts, ends = tokens.spans + np.repeat(origins, token_counts)
-        deciding = np.sort(DECIDING_CHARACTER[rule](starts, np.maximum(ends, starts + 1)), kind="stable")
+        deciding = np.sort(deciding_character(starts, np.maximum(ends, starts + 1)), kind="stable")
         section_counts = rows["sections"].value_lengths().to_numpy()
         owners = np.repeat(np.arange(rows.num_rows), section_counts)
         names, *edges = rows["sections"].flatten().flatten()
@@ -94,6 +90,12 @@ def _attributed(batches: Batches, encoder: Encoder, rule: str) -> Batches:
         )
 
 
+def _attribution(encoder: Encoder, rule: str) -> Callable[[Batches], Batches]:
+    if rule not in DECIDING_CHARACTER:
+        raise ValueError(f"The rule must be one of {', '.join(DECIDING_CHARACTER)}.")
+    return partial(_attributed, encoder=encoder, deciding_character=DECIDING_CHARACTER[rule])
+
+
 def count_section_tokens(docs: DataFrame, encoder: Encoder, rule: str = "middle") -> DataFrame:
     """One row for each of the `sections` of each row of `docs`, with the tokens that it gets.
 
@@ -106,11 +108,19 @@ def count_section_tokens(docs: DataFrame, encoder: Encoder, rule: str = "middle"
     A null start or end is that of the text, a section that ends before it starts is empty, and a row with null or no
     `sections` has one unnamed section for its whole text.
     """
-    if rule not in DECIDING_CHARACTER:
-        raise ValueError(f"The rule must be one of {', '.join(DECIDING_CHARACTER)}.")
     whole = F.expr("array(struct(null, 0, null))").cast(SECTIONS_TYPE)
     sections = F.when(F.array_size("sections") > 0, F.col("sections").cast(SECTIONS_TYPE)).otherwise(whole)
-    return docs.select(F.col("doc_id").cast("long"), whole_text(), sections.alias("sections")).mapInArrow(
-        partial(_attributed, encoder=encoder, rule=rule),
-        "doc_id long, section_no int, name string, start int, end int, n_tokens long, n_crossing long, doc_tokens long",
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text(), sections.alias("sections"))
+    return texts.mapInArrow(_attribution(encoder, rule), COUNTS_LAYOUT)
+
+
+def count_split_tokens(
+    docs: DataFrame, encoder: Encoder, rule: str = "middle", boundary: str = SENTENCE_END, name: str = "sentence"
+) -> DataFrame:
+    """Like `count_section_tokens`, for the stretches of each text that end after a match of `boundary`, and the rest.
+
+    They cover the text exactly. A null or empty text has one empty section.
+    """
+    attribute = _attribution(encoder, rule)
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
+    return texts.mapInArrow(lambda batches: attribute(_with_split_sections(batches, boundary, name)), COUNTS_LAYOUT)

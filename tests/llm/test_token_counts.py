@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.llm import jobs
 from ledgermill.llm.encoding import Encoder, tokenizer_file
-from ledgermill.llm.token_counts import SECTIONS_TYPE, count_section_tokens, with_field_sections, with_split_sections
+from ledgermill.llm.token_counts import SECTIONS_TYPE, count_section_tokens, count_split_tokens, with_field_sections
 from tests.llm.support import ODD_TEXTS, corpus, prose, sample_texts, with_clashing_columns
 from tests.support import assert_same_rows, sample_data
 
@@ -48,9 +48,9 @@ def test_the_rule_decides_who_gets_the_space_between_fields(spark, encoder):
 
 def test_sentences_cover_odd_and_very_long_texts(spark, encoder):
     texts = ["One. Two?!  3.5 three\n\nFour. ", *ODD_TEXTS, prose(0, 60_000).replace("ly ", "ly. ")]
-    docs = with_split_sections(with_clashing_columns(corpus(spark, texts)))
-    assert [section[1:] for section in docs.first().sections] == [(0, 5), (5, 12), (12, 23), (23, 29)]
-    totals = count_section_tokens(docs, encoder).groupBy("doc_id", "doc_tokens").agg(F.sum("n_tokens"), F.max("end"))
+    counts = count_split_tokens(with_clashing_columns(corpus(spark, texts)), encoder)
+    assert counts.where("doc_id = 0").select("start", "end").collect() == [(0, 5), (5, 12), (12, 23), (23, 29)]
+    totals = counts.groupBy("doc_id", "doc_tokens").agg(F.sum("n_tokens"), F.max("end"))
     tokenizer = encoder.tokenizer()
     lengths = [len(tokenizer.encode(text or "").ids) for text in texts]
     assert_same_rows(totals, [(number, count, count, len(texts[number] or "")) for number, count in enumerate(lengths)])
@@ -61,7 +61,7 @@ def test_missing_sections_repeated_rows_and_empty_tables(spark, encoder):
     docs = spark.createDataFrame(rows, f"doc_id long, text string, sections {SECTIONS_TYPE}").coalesce(1)
     found = count_section_tokens(docs, encoder).select("doc_id", "n_tokens")
     assert found.collect() == [(None, 3), (None, 3), (1, 3), (2, 3), (2, 2)]
-    assert count_section_tokens(with_split_sections(corpus(spark, [])), encoder).collect() == []
+    assert count_split_tokens(corpus(spark, []), encoder).collect() == []
     with pytest.raises(ValueError):
         count_section_tokens(docs, encoder, "nearest")
 
