@@ -5,17 +5,19 @@ Put all shingles in one order, rarest first. If two sets must have `overlap` shi
 fewer candidates to verify, and each document picks the `m` of least estimated cost (Wang, Li and Feng, "Can we beat
 the prefix filtering?", SIGMOD 2012).
 
-Three reductions keep the join small, and none can lose a link:
+Four reductions keep the join small, and none can lose a link:
 
 - Documents with equal sets take part as one.
 - A set is left out once it is proven to have too many shingles of its own to match any other.
 - Shingles that occur in exactly the same sets, such as those of a shared passage, travel as one weighted *bundle*.
+- The join passes over two sets whose sizes or parity bitmaps prove them too different.
 
 Words are runs of anything but ASCII white space, with A to Z lower-cased. A text of fewer words than a shingle has
 them all as its one shingle. A text without words has none and is linked with nothing. Shingles are compared by
 64-bit hashes and sets by 128-bit ones.
 """
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
@@ -26,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.llm.batches import Batches, as_lists, bounds_of, mix, rows_of, slices, sorted_distinct
+from ledgermill.llm.batches import Batches, as_lists, bounds_of, mix, ranges, rows_of, slices, sorted_distinct
 from ledgermill.llm.corpus import ROW_KEY, keyed_texts, with_row_key
 from ledgermill.llm.stages import stored, stores_result
 from ledgermill.llm.union_find import union_find, with_root
@@ -40,6 +42,7 @@ PROBE_MARGIN = Fraction(1, 8)
 VERIFY_COST = 8
 # A set that expects more rows than this from the prefix join is first compared with the hubs of its bundles.
 CROWDED_ROWS = 64
+PARITY_WORDS = 16
 WORD_FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -92,29 +95,37 @@ def choose_prefix(size: int, holders: np.ndarray, weights: np.ndarray, threshold
     """How many bundles the cheapest prefix of a set takes, and how many shingles of it a partner must then match.
 
     The bundles come rarest first, each with its number of `holders` and of shingles. The set's other shingles are its
-    own, and stand before them for free. No more partners can reach `m` matches than all matches divided by `m`.
+    own, and stand before them for free. Costs are estimated for partners of the same size, which meet only the first
+    part of the prefix. No more of them reach `m` matches than all matches divided by `m`.
     """
-    least_overlap = -(-size * threshold.numerator // threshold.denominator)
-    matches = least_overlap - (weights.sum() - np.cumsum(weights))
-    joined_rows = np.cumsum(holders - 1)
-    candidates = np.minimum(np.cumsum((holders - 1) * weights) / np.maximum(matches, 1), joined_rows)
+    least_overlap, usual_overlap = math.ceil(size * threshold), math.ceil(2 * size * threshold / (1 + threshold))
+    remaining = weights.sum() - bounds_of(weights)
+    matches = np.minimum(usual_overlap - remaining, least_overlap)
+    joined_rows = bounds_of(holders - 1)
+    candidates = np.minimum(bounds_of((holders - 1) * weights) / np.maximum(matches, 1), joined_rows)
     cost = joined_rows + candidates * (VERIFY_COST + len(weights) / VERIFY_COST)
-    last = int(np.where(matches >= 1, cost, np.inf).argmin())
-    return last + 1, int(matches[last])
+    best = int(matches[np.where(matches >= 1, cost, np.inf).argmin()])
+    return int((remaining > least_overlap - best).sum()), best
+
+
+def _parity(bundles: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """A bitmap in which each shared shingle flips one bit. Two differ in no more bits than their sets in shingles."""
+    bits = 64 * PARITY_WORDS
+    return np.packbits(np.bincount(ranges(bundles % bits, weights) % bits, minlength=bits) & 1).view(np.int64)
 
 
 def _with_prefixes(batches: Batches, threshold: Fraction) -> Batches:
     """Add the required `matches`, whether the set is `crowded`, and the shingles `before` each prefix bundle."""
     for batch in batches:
-        required, crowded, before = [], [], []
-        sets = zip(batch["size"].to_pylist(), rows_of(batch["holders"]), rows_of(batch["weights"]))
-        for size, holders, weights in sets:
+        added = {"matches": [], "crowded": [], "before": [], "parity": []}
+        lists = (rows_of(batch[name]) for name in ("bundles", "holders", "weights"))
+        for size, bundles, holders, weights in zip(batch["size"].to_pylist(), *lists):
             length, matches = choose_prefix(size, holders, weights, threshold)
-            required.append(matches)
-            crowded.append(bool(holders[:length].sum() - length > CROWDED_ROWS))
-            before.append(size - weights.sum() + bounds_of(weights[: length - 1]))
-        kept = {name: batch[name] for name in ("set_id", "size", "bundles", "weights")}
-        yield pa.record_batch(kept | {"matches": required, "crowded": crowded, "before": before})
+            added["matches"].append(matches)
+            added["crowded"].append(bool(holders[:length].sum() - length > CROWDED_ROWS))
+            added["before"].append(size - weights.sum() + bounds_of(weights[: length - 1]))
+            added["parity"].append(_parity(bundles, weights))
+        yield pa.record_batch({name: batch[name] for name in ("set_id", "size", "bundles", "weights")} | added)
 
 
 def _overlaps(batches: Batches) -> Batches:
@@ -152,7 +163,7 @@ class _PrefixIndex:
         with_prefixes = self._bundled(stored(shingled)).mapInArrow(
             partial(_with_prefixes, threshold=self.threshold),
             "set_id long, size long, bundles array<long>, weights array<long>,"
-            " matches long, crowded boolean, before array<long>",
+            " matches long, crowded boolean, before array<long>, parity array<long>",
         )
         self.indexed = stored(with_prefixes)
 
@@ -195,18 +206,19 @@ class _PrefixIndex:
     def postings(self) -> DataFrame:
         """One row for each bundle of each prefix."""
         places = self.indexed.select("*", F.posexplode("before").alias("place", "position"))
-        return places.selectExpr(
-            "bundles[place] AS bundle", "weights[place] AS weight", "position", "set_id", "size", "matches", "crowded"
-        )
+        of_set = ("set_id", "size", "before[0] AS own", "parity", "matches", "crowded")
+        return places.selectExpr("bundles[place] AS bundle", "weights[place] AS weight", "position", *of_set)
 
     def candidates(self, probing: DataFrame, probed: DataFrame, wanted: Column) -> DataFrame:
         """The pairs whose prefixes match often enough. In `wanted`, the probed side's columns start with `right_`."""
         probed = probed.toDF(*(name if name == "bundle" else f"right_{name}" for name in probed.columns))
         overlap, matches = self._least_overlap("size + right_size"), F.least("matches", "right_matches")
+        differing = " + ".join(f"bit_count(parity[{word}] ^ right_parity[{word}])" for word in range(PARITY_WORDS))
         in_reach = (
-            (overlap <= F.least("size", "right_size"))
+            (overlap <= F.expr("least(size - own, right_size - right_own)"))
             & (F.col("position") < F.col("size") - overlap + matches)
             & (F.col("right_position") < F.col("right_size") - overlap + matches)
+            & (2 * overlap <= F.expr(f"size - own + right_size - right_own - ({differing})"))
         )
         met = skew_join(probing, probed, ["bundle"]).where(wanted & in_reach)
         pair = (F.least("set_id", "right_set_id").alias("left"), F.greatest("set_id", "right_set_id").alias("right"))

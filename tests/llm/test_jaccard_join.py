@@ -73,9 +73,10 @@ def test_prefix_grows_while_further_shingles_are_rare_and_stops_before_frequent_
     def chosen(holders: list[int]) -> tuple[int, int]:
         return choose_prefix(20, np.array(holders), np.ones(len(holders), int), Fraction("0.8"))
 
-    assert chosen([2] * 5 + [10_000] * 15) == (5, 1)
-    assert chosen([2] * 8 + [10_000] * 12) == (8, 4)
-    assert chosen([2] * 3 + [10_000] * 14) == (3, 2)
+    assert chosen([2] * 3 + [10_000] * 17) == (5, 1)
+    assert chosen([2] * 4 + [10_000] * 16) == (6, 2)
+    assert chosen([2] * 7 + [10_000] * 13) == (9, 5)
+    assert chosen([2] * 17) == (2, 1)
 
 
 def test_a_large_group_of_near_copies_takes_linearly_many_verifications(spark, monkeypatch):
