@@ -11,8 +11,9 @@ from ledgermill.operators.skew import lookup_join
 from ledgermill.scratch import materialize
 
 LONGEST_PHRASE = 5
-# A phrase's confidence is its share of right labels, as if it had also been wrong this often.
-DOUBT = 2
+# A phrase's confidence is its share of right labels, as if it had also been wrong this often. Little doubt lets
+# a rare, exact phrase like "funds from operations" beat a common one inside it.
+DOUBT = 0.25
 MIN_CONFIDENCE = 0.6
 _AMOUNT = r"\(?\$[0-9][0-9,.]*+\)?"
 
