@@ -4,7 +4,7 @@ from collections.abc import Callable
 from contextvars import copy_context
 from functools import wraps
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.scratch import materialize, scratch_scope
@@ -13,6 +13,13 @@ FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_BROADCAST_ROWS = 500_000
 
 
+def _free_finished_broadcasts(spark: SparkSession) -> None:
+    """Spark keeps the broadcasts of finished stages until a full garbage collection, so ask for one in good time."""
+    runtime = spark._jvm.java.lang.Runtime.getRuntime()
+    if runtime.totalMemory() - runtime.freeMemory() > runtime.maxMemory() / 3:
+        runtime.gc()
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """Write `frame` to the shared folder and read it from there. Spark frees its shuffle files right away."""
     settings = frame.sparkSession.conf
@@ -22,6 +29,7 @@ def stored(frame: DataFrame) -> DataFrame:
         return materialize(frame)
     finally:
         settings.set(FREE_SHUFFLES, before)
+        _free_finished_broadcasts(frame.sparkSession)
 
 
 def stored_and_counted(frame: DataFrame) -> tuple[DataFrame, int]:
