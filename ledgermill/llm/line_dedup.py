@@ -4,6 +4,7 @@ Lines end at LF and are compared without their outer ASCII white space. A line's
 `shingle_chars` characters; a shorter line is its own one shingle. Lines that agree in a band of their signatures
 are candidates, and candidates are linked if their exact Jaccard similarity reaches the threshold. Of each connected
 component only the first line stays: the one of least `doc_id` (null last), and then of least line number.
+Shingles are told apart by 64-bit hashes and whole lines by 128-bit ones.
 
 A bucket of near copies is never expanded into its pairs. Its lines are first verified against one hub, which ties
 most of them together, and only lines that are then still in different sets meet. In both steps a bound that cannot
@@ -24,8 +25,9 @@ from ledgermill.operators.skew import lookup_join, skew_join
 LINE_PADDING = " \t\v\f\r"
 # Two independent hashes of a line. Lines are taken for equal only if both agree.
 LINE_KEY = ["line_id", "line_check"]
-# Hashing many shingles in one row spreads the cost of finding and updating the line's aggregate.
+# Taking many shingles in one row spreads the cost of finding and updating the line's aggregate. Powers of two.
 SHINGLES_PER_ROW = 32
+FLIPS_PER_ROW = 16
 PARITY_WORDS = [f"parity_{word}" for word in range(16)]
 _BOTH = "left_shingles + right_shingles AS both"
 
@@ -73,8 +75,9 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     wide = lines.selectExpr("line_id", "coalesce(encode(line, 'UTF-16LE'), x'') AS wide")
     wide = wide.selectExpr("*", f"greatest(length(wide) - {width - 1}, 1) AS last")
     runs = wide.selectExpr("*", f"explode(sequence(1, last, {2 * SHINGLES_PER_ROW})) AS start")
-    starts = [f"if(start + {2 * step} < last, start + {2 * step}, last)" for step in range(SHINGLES_PER_ROW)]
-    hashes = {f"h{step}": f"hash(substring(wide, {at}, {width}))" for step, at in enumerate(starts)}
+    # A run's start and a step within it share no bit, so OR adds them without the overflow check of a sum.
+    starts = [f"least(start | {2 * step}, last)" for step in range(SHINGLES_PER_ROW)]
+    hashes = {f"h{step}": f"int(xxhash64(substring(wide, {at}, {width})) >> 32)" for step, at in enumerate(starts)}
     hashed = runs.selectExpr("line_id", "start", *(f"{value} AS {name}" for name, value in hashes.items()))
     masks = [(2 * place + 1) * 2**31 // count - 2**31 for place in range(count)]
     minima = [f"min(least({', '.join(f'{name} ^ int({mask})' for name in hashes)}))" for mask in masks]
@@ -100,19 +103,30 @@ def _bucket_members(signatures: DataFrame) -> DataFrame:
 
 
 def _shingles(line: str, similarity: LineSimilarity) -> Column:
-    runs = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{similarity.shingle_chars}}}))."))
-    return F.when(F.length(line) < similarity.shingle_chars, F.array(line)).otherwise(runs)
+    """The 64-bit hashes of all shingles of a line. They are cut from UTF-32, where every character has four bytes."""
+    width = 4 * similarity.shingle_chars
+
+    def hashes(wide: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(wide) - (width - 1), F.lit(1)), F.lit(4))
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(wide, start, width)))
+
+    return F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]
 
 
 def _parities(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line's number of distinct `shingles`, and a bitmap in which every one of them flips one bit."""
-    hashed = texts.select("line_id", F.explode_outer(F.array_distinct(_shingles("line", similarity))).alias("shingle"))
-    bits = hashed.selectExpr("line_id", f"hash(shingle) & {64 * len(PARITY_WORDS) - 1} AS bit")
+    sets = texts.select("line_id", F.array_distinct(_shingles("line", similarity)).alias("shingles"))
+    starts = f"sequence(0, size(shingles) - 1, {FLIPS_PER_ROW})"
+    runs = sets.selectExpr("*", "bigint(size(shingles)) AS size", f"explode({starts}) AS start")
+    steps, flips = range(FLIPS_PER_ROW), []
+    for step in steps:
+        place = f"int(get(shingles, start | {step}) & {64 * len(PARITY_WORDS) - 1})"
+        flips += [f"coalesce({place} >> 6, 0) AS word_{step}", f"coalesce(1L << ({place} & 63), 0L) AS bit_{step}"]
     words = (
-        F.expr(f"bit_xor(if(bit >> 6 = {word}, 1L << (bit & 63), 0L)) AS {name}")
+        F.expr(f"bit_xor({' ^ '.join(f'if(word_{step} = {word}, bit_{step}, 0L)' for step in steps)}) AS {name}")
         for word, name in enumerate(PARITY_WORDS)
     )
-    return bits.groupBy("line_id").agg(F.count("*").alias("shingles"), *words)
+    return runs.selectExpr("line_id", "size", *flips).groupBy("line_id").agg(F.max("size").alias("shingles"), *words)
 
 
 def _side(rows: DataFrame, end: str) -> DataFrame:
@@ -128,7 +142,7 @@ def _may_be_similar(similarity: LineSimilarity) -> Column:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The `left` and `right` lines that are similar enough by their very shingles, of which they have `both`."""
+    """The `left` and `right` lines that are similar enough by all their shingles, of which they have `both`."""
     for end in ("left", "right"):
         pairs = skew_join(pairs, _side(texts.select("line_id", "line"), end), [end])
     part, whole = similarity.ratio
@@ -182,7 +196,8 @@ def duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity
     repeated = signatures.where("copies > 1").selectExpr("line_id", "false AS shares_bucket")
     suspects = repeated.union(members.selectExpr("line_id", "true")).groupBy("line_id")
     suspects = stored_lookup(suspects.agg(F.max("shares_bucket").alias("shares_bucket")))
-    places = stored(skew_join(lines, suspects, ["line_id"]))
+    places = skew_join(lines, suspects, ["line_id"])
+    places = stored(places.withColumn("line", F.when(F.col("shares_bucket"), F.col("line"))))
     places = skew_join(places.drop("line"), _fuzzy_components(members, places, similarity), LINE_KEY, "left")
     component = {"part_id": F.coalesce("root", "line_id"), "part_check": F.coalesce("root", "line_check")}
     places = places.withColumns(component).withColumn(
