@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from ledgermill.llm.stages import stored_and_counted, stored_lookup, stores_result
 from ledgermill.operators.skew import skew_join
 
+# So few edges are united in one row. That takes quadratic time, but less than the passes that it replaces.
+FEW_EDGES = 2_000
+
 
 def _hooked(edges: DataFrame, seed: int) -> DataFrame:
     """Each node under the one of least lot among its neighbours and itself."""
@@ -31,18 +34,37 @@ def _between_roots(edges: DataFrame, roots: DataFrame) -> DataFrame:
     return between.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")).distinct()
 
 
+def _united(edges: DataFrame) -> DataFrame:
+    """Each node of a small graph under the least node of its component. Every edge in turn merges two sets."""
+    graph = edges.agg(F.collect_list(F.array("left", "right")).alias("edges"))
+    graph = graph.withColumn("nodes", F.array_distinct(F.flatten("edges")))
+
+    def unite(roots: Column, edge: Column) -> Column:
+        def merged(ends: Column) -> Column:
+            return F.transform(roots, lambda root: F.when(root == ends[1], ends[0]).otherwise(root))
+
+        found = F.transform(edge, lambda node: roots[F.array_position("nodes", node) - 1])
+        return F.transform(F.array(F.sort_array(found)), merged)[0]
+
+    by_node = F.map_from_arrays("nodes", F.aggregate("edges", "nodes", unite))
+    return graph.select(F.explode(by_node).alias("node", "root"))
+
+
 @stores_result
-def union_find(links: DataFrame) -> DataFrame:
+def union_find(links: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
     """Each `node` in the two BIGINT columns of `links`, with a `root` that exactly the nodes of its component share.
 
     A root is a node of its component. Each pass hooks every node under a neighbour and redraws the edges between
     the resulting sets; at the end the paths through all passes are compressed. Lots are drawn anew in each pass,
     so a chain takes logarithmically many. Hooking is an aggregate, so a node with very many links is no hot key.
+    The last `few_edges` edges are united in one step, which changes no component.
     """
     (edges, remaining), passes = stored_and_counted(links.toDF("left", "right")), []
-    while remaining:
+    while remaining > few_edges:
         passes.append(stored_lookup(_hooked(edges, len(passes))))
         edges, remaining = stored_and_counted(_between_roots(edges, passes[-1]))
+    if remaining:
+        passes.append(stored_lookup(_united(edges)))
     roots = passes[0] if passes else edges.toDF("node", "root")
     for later in passes[1:]:
         roots = with_root(roots, later, "root", "root")

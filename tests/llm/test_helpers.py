@@ -4,13 +4,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgermill.llm.batches import slices, sum_over_tasks
 from ledgermill.llm.sampling import training_sample
 from ledgermill.llm.stages import FREE_SHUFFLES, stored, stores_result
-from ledgermill.llm.union_find import union_find
+from ledgermill.llm.union_find import FEW_EDGES, union_find
 from ledgermill.llm.words import hash_words, letter_alphabet, spaced_alphabet
 from tests.llm.support import components_of, corpus, prose
 
@@ -44,11 +45,12 @@ def test_arrays_are_summed_over_tasks(spark):
     assert (sum_over_tasks(spark.range(10, numPartitions=4), terms, (3, 400)) == 45).all()
 
 
-def test_union_find_on_a_chain_a_star_and_random_links(spark, python_steps):
+@pytest.mark.parametrize("few_edges", [0, 40, FEW_EDGES])
+def test_union_find_on_a_chain_a_star_and_random_links(spark, python_steps, few_edges):
     draw = random.Random(1)
     links = [(node, node + 1) for node in range(150)] + [(-1, node) for node in range(1000, 1300)] + [(-7, -7)]
     links += [(draw.randrange(2000, 2200), draw.randrange(2000, 2200)) for _ in range(90)]
-    roots = union_find(spark.createDataFrame(pa.table(list(zip(*links)), ["a", "b"])))
+    roots = union_find(spark.createDataFrame(pa.table(list(zip(*links)), ["a", "b"])), few_edges)
     found, expected = dict(roots.collect()), components_of({node for link in links for node in link}, links)
     assert found.keys() == expected.keys()
     assert all(root in expected[node] and root == found[min(expected[node])] for node, root in found.items())
