@@ -26,7 +26,8 @@ def stored(frame: DataFrame) -> DataFrame:
     before = settings.get(FREE_SHUFFLES)
     settings.set(FREE_SHUFFLES, "true")
     try:
-        return materialize(frame)
+        # These tables hold mostly hashes and texts, which dictionaries do not shorten.
+        return materialize(frame, dictionaries=False)
     finally:
         settings.set(FREE_SHUFFLES, before)
         _free_finished_broadcasts(frame.sparkSession)

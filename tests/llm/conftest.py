@@ -9,7 +9,7 @@ from ledgermill.llm import stages
 def python_steps(monkeypatch):
     """Lists the Python steps in the plan of a result, and in those of all tables stored on the way to it."""
     frames, materialize = [], stages.materialize
-    monkeypatch.setattr(stages, "materialize", lambda frame: frames.append(frame) or materialize(frame))
+    monkeypatch.setattr(stages, "materialize", lambda frame, **how: frames.append(frame) or materialize(frame, **how))
 
     def found(result) -> list[str]:
         plans = "".join(frame._jdf.queryExecution().sparkPlan().toString() for frame in [*frames, result])
