@@ -183,13 +183,8 @@ def _fuzzy_components(members: DataFrame, places: DataFrame, similarity: LineSim
     return with_root(with_root(texts.select(LINE_KEY), roots, "line_id", "root"), union_find(bridges), "root", "root")
 
 
-@stores_result
-def duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
-    """One row for each line to remove: `doc_id`, `line_no` (from 0), the `ROW_KEY`, and the line that stays instead.
-
-    That one is named by `kept_doc_id` and `kept_line_no`; `is_exact` tells whether it is the very same line. Blank
-    lines are never duplicates. Rows equal in id and text count as one document.
-    """
+def _later_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each line that is not the first of its component, once for every row that holds it."""
     lines = _lines(docs.select("doc_id", "text"))
     signatures = stored(_signatures(lines, similarity))
     members = stored(_bucket_members(signatures))
@@ -212,7 +207,24 @@ def duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity
         "first.doc_id AS kept_doc_id",
         "first.line_no AS kept_line_no",
         "first.line_id = line_id AS is_exact",
-    ).distinct()
+    )
+
+
+@stores_result
+def duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+    """One row for each line to remove: `doc_id`, `line_no` (from 0), the `ROW_KEY`, and the line that stays instead.
+
+    That one is named by `kept_doc_id` and `kept_line_no`; `is_exact` tells whether it is the very same line. Blank
+    lines are never duplicates. Rows equal in id and text count as one document.
+    """
+    return _later_lines(docs, similarity).distinct()
+
+
+@stores_result
+def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """By `ROW_KEY`, the numbers of the lines to be `removed`, and how many of them are only `fuzzy` copies."""
+    fuzzy = F.expr("bigint(size(collect_set(line_no) FILTER (WHERE NOT is_exact))) AS fuzzy")
+    return _later_lines(docs, similarity).groupBy(ROW_KEY).agg(F.collect_set("line_no").alias("removed"), fuzzy)
 
 
 def drop_duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -221,8 +233,7 @@ def drop_duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimil
     `n_fuzzy_lines` counts those of them that are no exact copy of the line that stays. The remaining lines keep
     their order and their bytes, and a text that loses no line, a null one included, is unchanged.
     """
-    removals = duplicate_lines(docs, similarity).groupBy(ROW_KEY)
-    removals = stored(removals.agg(F.expr("collect_list(line_no) removed"), F.expr("count_if(NOT is_exact) fuzzy")))
+    removals = _removals(docs, similarity)
     packed = with_row_key(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")))
 
     def remaining(lines: Column) -> Column:
