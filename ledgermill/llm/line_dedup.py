@@ -121,9 +121,10 @@ def _parities(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     steps, flips = range(FLIPS_PER_ROW), []
     for step in steps:
         place = f"int(get(shingles, start | {step}) & {64 * len(PARITY_WORDS) - 1})"
-        flips += [f"coalesce({place} >> 6, 0) AS word_{step}", f"coalesce(1L << ({place} & 63), 0L) AS bit_{step}"]
+        flips += [f"coalesce(1L << ({place} >> 6), 0L) AS word_{step}", f"coalesce({place} & 63, 0) AS bit_{step}"]
+    # A shingle's word is marked by one set bit, so that choosing it takes no branch.
     words = (
-        F.expr(f"bit_xor({' ^ '.join(f'if(word_{step} = {word}, bit_{step}, 0L)' for step in steps)}) AS {name}")
+        F.expr(f"bit_xor({' ^ '.join(f'((word_{step} >> {word} & 1) << bit_{step})' for step in steps)}) AS {name}")
         for word, name in enumerate(PARITY_WORDS)
     )
     return runs.selectExpr("line_id", "size", *flips).groupBy("line_id").agg(F.max("size").alias("shingles"), *words)
