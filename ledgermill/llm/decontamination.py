@@ -1,14 +1,17 @@
-"""Finding benchmark items in a corpus, quoted or reworded, by latent semantic retrieval.
+"""Finding benchmark items in a corpus, quoted or reworded.
 
-Every document is cut into passages, and each pair of adjacent passages is a *window*. Windows and the items'
-passages are compared by cosine in a latent space learned from both. Each close pair is then checked on the words
-themselves. Words are lower-cased runs of letters and digits, so case, punctuation and line breaks hide nothing.
+A match lacks only so many of an item's words, so it holds several of the rarer ones close together. Every place where
+they gather is checked on the words themselves, and so no match is missed, whatever else the benchmark holds. Each leak
+is then scored by cosine in a latent space learned from corpus and items. Words are lower-cased runs of letters and
+digits, so case, punctuation and line breaks hide nothing.
 
 The vocabulary is that of the items, since no other word can be part of a match. The items are taken in blocks of
 bounded size, each of which travels to the executors; the corpus is never shuffled.
 """
 
+import heapq
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -16,6 +19,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -40,6 +44,8 @@ LEAK_LAYOUT = (
     " first_word long, end_word long"
 )
 ITEM_STRIDE = PASSAGE_WORDS // 2
+EXCERPT_SPAN = 3 * PASSAGE_WORDS
+WORDS_PER_LOOKUP = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -48,51 +54,63 @@ class LeakRule:
 
     - `subsequence`: the longest common subsequence has `lcs_share` of the words;
     - `answer`: it has `lcs_share_with_answer`, and the answer stands there word for word;
-    - `excerpt`: `excerpt_words` of one 16-word passage of the item are matched, however long the item is.
+    - `excerpt`: `excerpt_words` of one 16-word passage of the item are matched within 48, however long the item is.
 
     Any match needs `least_words` words, or all of a shorter item. An item without an answer has its last
     `answer_words` words as one.
     """
 
-    min_cosine: float = 0.6
     lcs_share: float = 0.7
     lcs_share_with_answer: float = 0.5
     excerpt_words: int = 13
     least_words: int = 8
     answer_words: int = 5
 
+    def needed(self, share: float, words: int) -> int:
+        """How many of an item's `words` make a match of this share."""
+        return max(math.ceil(share * words - 1e-9), min(self.least_words, words), 1)
+
 
 @dataclass(frozen=True)
 class _Items:
-    """A block of items, as term numbers. Passage `p` starts at word `offsets[p]` of item `owners[p]`."""
+    """A block of items, as term numbers. Passage `p` is part of item `owners[p]`."""
 
     ids: list
     vocabulary: np.ndarray
     words: list[list[int]]
     answers: list[list[int]]
     passages: np.ndarray
-    owners: list[int]
-    offsets: list[int]
+    owners: np.ndarray
 
     @property
     def term_count(self) -> int:
         return len(self.vocabulary) + 1
 
 
+@dataclass(frozen=True)
+class _Probe:
+    """Any match of item `owner`, or of its `section` if there is one, has `hits` of `terms` within `span` words."""
+
+    owner: int
+    section: list[int]
+    terms: set[int]
+    hits: int
+    span: int
+
+
 def _prepared(rows: Sequence[Row], rule: LeakRule) -> _Items:
     hashes, bounds = hash_words(pa.array([text for row in rows for text in row[1:]]), letter_alphabet())
     vocabulary = sorted_distinct(hashes)
     texts = [terms.tolist() for terms in np.split(np.searchsorted(vocabulary, hashes) + 1, bounds[1:-1])]
     words = texts[::2]
     answers = [answer or item[-rule.answer_words :] for item, answer in zip(words, texts[1::2])]
-    owners, offsets, passages = [], [], []
+    owners, passages = [], []
     for owner, item in enumerate(words):
         last = max(len(item) - PASSAGE_WORDS, 0)
         for offset in [*range(0, last, ITEM_STRIDE), last] if item else []:
             owners.append(owner)
-            offsets.append(offset)
             passages.append((item[offset : offset + PASSAGE_WORDS] + [0] * PASSAGE_WORDS)[:PASSAGE_WORDS])
-    return _Items([row[0] for row in rows], vocabulary, words, answers, np.array(passages), owners, offsets)
+    return _Items([row[0] for row in rows], vocabulary, words, answers, np.array(passages), np.array(owners))
 
 
 def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
@@ -134,65 +152,152 @@ def common_subsequence(left: Sequence[int], right: Sequence[int]) -> int:
     return len(left) - unmatched.bit_count()
 
 
-def _checked(terms: np.ndarray, start: int, passage: int, items: _Items, rule: LeakRule) -> dict | None:
-    """The evidence, if any, that the window at word `start` of a document lies in a copy of the passage's item."""
-    owner, offset = items.owners[passage], items.offsets[passage]
-    item, answer = items.words[owner], items.answers[owner]
-    slack = len(item) // 4 + 2
-    first = max(start - offset - slack, 0)
-    end = min(start + PASSAGE_WORDS - offset + max(len(item), PASSAGE_WORDS) + slack, len(terms))
-    matched = common_subsequence(item, terms[first:end].tolist())
-    if matched < min(rule.least_words, len(item)):
-        return None
-    around = terms[first : end + len(answer) + PASSAGE_WORDS].tolist()
-    has_answer = any(around[at : at + len(answer)] == answer for at, term in enumerate(around) if term == answer[0])
-    window = terms[max(start - ITEM_STRIDE, 0) : start + 2 * PASSAGE_WORDS + ITEM_STRIDE].tolist()
-    if matched >= math.ceil(rule.lcs_share * len(item) - 1e-9):
-        evidence = "subsequence"
-    elif has_answer and matched >= math.ceil(rule.lcs_share_with_answer * len(item) - 1e-9):
-        evidence = "answer"
-    elif common_subsequence(item[offset : offset + PASSAGE_WORDS], window) >= rule.excerpt_words:
-        evidence = "excerpt"
+def _span(item: list[int]) -> int:
+    """The length of the stretches that an item is matched in."""
+    return PASSAGE_WORDS + max(len(item), PASSAGE_WORDS) + 2 * (len(item) // 4 + 2)
+
+
+def _stretches(wanted: list[int], terms: list[int], span: int, needed: int) -> Iterator[tuple[int, int]]:
+    """The match length and start of each stretch of `span` terms that matches `needed` of `wanted`, best first.
+
+    No stretch matches more than a range that holds it, so ranges are halved only while they match enough.
+    """
+    waiting, halves = [], [(0, len(terms) - 1)]
+    while True:
+        for low, high in halves:
+            if (matched := common_subsequence(wanted, terms[low : high + span])) >= needed:
+                heapq.heappush(waiting, (-matched, low, high))
+        if not waiting:
+            return
+        negated, low, high = heapq.heappop(waiting)
+        middle = (low + high) // 2
+        halves = [(low, middle), (middle + 1, high)] if low < high else []
+        if not halves:
+            yield -negated, low
+
+
+def _holds(terms: list[int], answer: list[int]) -> bool:
+    return any(terms[at : at + len(answer)] == answer for at, term in enumerate(terms) if term == answer[0])
+
+
+def _has_excerpt(terms: list[int], sections: list[list[int]], rule: LeakRule) -> bool:
+    return any(any(_stretches(section, terms, EXCERPT_SPAN, rule.excerpt_words)) for section in sections)
+
+
+def _checked(
+    terms: list[int], item: list[int], answer: list[int], sections: list[list[int]], rule: LeakRule
+) -> tuple[int, dict] | None:
+    """The start and evidence of the best stretch of `terms` that leaks the item. Excerpts are sought in `sections`."""
+    span = _span(item)
+    alone, with_answer = (rule.needed(share, len(item)) for share in (rule.lcs_share, rule.lcs_share_with_answer))
+    if _has_excerpt(terms, sections, rule):
+        needed = rule.needed(0, len(item))
     else:
-        return None
-    share = matched / len(item)
-    return {"evidence": evidence, "lcs_share": share, "has_answer": has_answer, "first_word": first, "end_word": end}
+        needed = min(alone, with_answer) if _holds(terms, answer) else alone
+    for matched, first in _stretches(item, terms, span, needed):
+        has_answer = _holds(terms[first : first + span + len(answer) + PASSAGE_WORDS], answer)
+        if matched >= alone:
+            evidence = "subsequence"
+        elif has_answer and matched >= with_answer:
+            evidence = "answer"
+        elif _has_excerpt(terms[first : first + max(span, EXCERPT_SPAN)], sections, rule):
+            evidence = "excerpt"
+        else:
+            continue
+        return first, {"evidence": evidence, "lcs_share": matched / len(item), "has_answer": has_answer}
+    return None
+
+
+def _probes(items: _Items, idf: list[float], rule: LeakRule) -> Iterator[_Probe]:
+    """A match of `needed` words keeps `hits` of them even if the `needed - hits` commonest words are ignored."""
+
+    def probe(owner: int, section: list[int], texts: list[list[int]], needed: int, span: int) -> _Probe:
+        hits = math.ceil(needed / 3)
+        terms = {term for text in texts for term in sorted(text, key=idf.__getitem__)[needed - hits :]}
+        return _Probe(owner, section, terms, hits, span)
+
+    least_share = min(rule.lcs_share, rule.lcs_share_with_answer)
+    for owner, item in enumerate(items.words):
+        if item:
+            yield probe(owner, [], [item], rule.needed(least_share, len(item)), _span(item))
+    for owner, passage in zip(items.owners.tolist(), items.passages):
+        section = passage[passage > 0].tolist()
+        yield probe(owner, section, [section], rule.excerpt_words, EXCERPT_SPAN)
+
+
+class _ProbeIndex:
+    """The probes that each term belongs to."""
+
+    def __init__(self, probes: list[_Probe], term_count: int):
+        terms = np.array([term for probe in probes for term in probe.terms], np.int64)
+        numbers = np.repeat(np.arange(len(probes)), [len(probe.terms) for probe in probes])
+        self.numbers, self.counts = numbers[terms.argsort()], np.bincount(terms, minlength=term_count)
+        self.starts = bounds_of(self.counts)
+        self.hits, self.spans = np.array([(probe.hits, probe.span) for probe in probes]).T
+
+    def met_in(self, terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each place in `terms` from which a probe has its hits, and that probe's number."""
+        for start in range(0, len(terms), WORDS_PER_LOOKUP):
+            part = terms[start : start + WORDS_PER_LOOKUP + self.spans.max()]
+            counts = self.counts[part]
+            keys = np.sort(self.numbers[ranges(self.starts[part], counts)] << 32 | np.arange(len(part)).repeat(counts))
+            numbers, places = keys >> 32, keys & 0xFFFFFFFF
+            last = np.arange(len(keys)) + self.hits[numbers] - 1
+            is_met = (last < len(keys)) & (keys.take(last, mode="clip") - keys < self.spans[numbers])
+            is_met &= places < WORDS_PER_LOOKUP
+            yield start + places[is_met], numbers[is_met]
+
+
+def _best_leak(
+    terms: np.ndarray, met: list[tuple[int, int]], probes: list[_Probe], items: _Items, rule: LeakRule
+) -> dict | None:
+    """The best match of one item in a document, given the places where its probes are `met`, and their numbers."""
+    owner = probes[met[0][1]].owner
+    item, answer, best = items.words[owner], items.answers[owner], None
+    reach, regions = max(_span(item), EXCERPT_SPAN), []
+    for place, number in sorted(met):
+        if not regions or place - reach > regions[-1][1]:
+            regions.append([max(place - reach, 0), 0, set()])
+        regions[-1][1] = place + reach + len(answer) + PASSAGE_WORDS
+        regions[-1][2].add(number)
+    for start, end, numbers in regions:
+        sections = [probes[number].section for number in numbers if probes[number].section]
+        if found := _checked(terms[start:end].tolist(), item, answer, sections, rule):
+            first, leak = start + found[0], found[1]
+            if not best or leak["lcs_share"] > best["lcs_share"]:
+                best = leak | {"first_word": first, "end_word": min(first + _span(item), len(terms))}
+    return best
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt(np.maximum(np.einsum("ij,ij->i", vectors, vectors), 1e-20))[:, None]
 
 
-def _close_pairs(
-    passages: np.ndarray, bounds: np.ndarray, vectors: np.ndarray, targets: np.ndarray
-) -> Iterator[tuple[int, int, float]]:
-    """Each window, by its first passage, with every target whose product with its unit vector is 1 or more."""
-    has_next = np.ones((len(passages), 1), np.float32)
-    has_next[bounds[bounds > 0] - 1] = 0
-    for start in range(0, len(passages), CACHED_ROWS):
-        sums = sums_of(vectors, distinct_terms(passages[start : start + CACHED_ROWS + 1]))
-        sums[:-1] += sums[1:] * has_next[start : start + len(sums) - 1]
-        products = _unit(sums[:CACHED_ROWS]) @ targets
-        for window in np.flatnonzero(products.max(axis=1) >= 1).tolist():
-            for target in np.flatnonzero(products[window] >= 1).tolist():
-                yield start + window, target, products[window, target]
-
-
-def _search(batches: Batches, items: _Items, vectors: np.ndarray, rule: LeakRule) -> Batches:
-    # A short item makes up less of a window, and can only be so close to it.
-    least_cosines = rule.min_cosine * np.sqrt((items.passages > 0).mean(axis=1, dtype=np.float32))
-    targets = _unit(sums_of(vectors, distinct_terms(items.passages))).T / least_cosines
-    for batch in batches:
-        (passages, bounds), best = passages_of(batch["terms"], items.term_count), {}
-        for window, passage, product in _close_pairs(passages, bounds, vectors, targets):
-            row, owner = bounds.searchsorted(window, "right") - 1, items.owners[passage]
-            known_share = best.get((row, owner), {"lcs_share": 0})["lcs_share"]
-            terms, start = passages[bounds[row] : bounds[row + 1]].ravel(), int(window - bounds[row]) * PASSAGE_WORDS
-            leak = _checked(terms, start, passage, items, rule) if known_share < 1 else None
-            if leak and leak["lcs_share"] > known_share:
-                best[row, owner] = leak | {"cosine": min(float(product * least_cosines[passage]), 1.0)}
+def _cosine(stretch: np.ndarray, passages: np.ndarray, vectors: np.ndarray) -> float:
+    """The greatest cosine between one of `passages` and an equally long window of `stretch`."""
+    targets = _unit(sums_of(vectors, distinct_terms(passages))).T
+    windows = sliding_window_view(stretch, min(PASSAGE_WORDS, len(stretch)))
+    parts = (distinct_terms(windows[start : start + CACHED_ROWS]) for start in range(0, len(windows), CACHED_ROWS))
+    return min(max(float((_unit(sums_of(vectors, part)) @ targets).max()) for part in parts), 1.0)
+
+
+def _search(batches: Batches, items: _Items, probes: list[_Probe], vectors: np.ndarray, rule: LeakRule) -> Batches:
+    index = _ProbeIndex(probes, items.term_count)
+    for rows in (part for batch in batches for part in slices(batch, "terms")):
+        (passages, bounds), met, best = passages_of(rows["terms"], items.term_count), defaultdict(list), {}
+        for places, numbers in index.met_in(passages.ravel()):
+            in_rows = bounds.searchsorted(places // PASSAGE_WORDS, "right") - 1
+            places -= bounds[in_rows] * PASSAGE_WORDS
+            for row, place, number in zip(in_rows.tolist(), places.tolist(), numbers.tolist()):
+                met[row, probes[number].owner].append((place, number))
+        for row, owner in met:
+            terms = passages[bounds[row] : bounds[row + 1]].ravel()
+            if leak := _best_leak(terms, met[row, owner], probes, items, rule):
+                own = items.passages[slice(*items.owners.searchsorted([owner, owner + 1]))]
+                stretch = terms[leak["first_word"] : leak["end_word"]]
+                best[row, owner] = leak | {"cosine": _cosine(stretch, own, vectors)}
         if best:
-            found = batch.drop_columns("terms").take([row for row, _ in best])
+            found = rows.drop_columns("terms").take([row for row, _ in best])
             found = found.append_column("item_id", pa.array([items.ids[owner] for _, owner in best], pa.int64()))
             for name in ("evidence", "lcs_share", "has_answer", "cosine", "first_word", "end_word"):
                 found = found.append_column(name, pa.array([leak[name] for leak in best.values()]))
@@ -203,7 +308,9 @@ def _search(batches: Batches, items: _Items, vectors: np.ndarray, rule: LeakRule
 def _leaks_of_block(texts: DataFrame, items: _Items, rule: LeakRule, rank: int, passes: int) -> DataFrame:
     corpus = stored(texts.mapInArrow(partial(_as_terms, vocabulary=items.vocabulary), f"{ROW_LAYOUT}, terms binary"))
     space = fit_latent_space(corpus, items.passages, items.term_count, rank, passes)
-    return corpus.mapInArrow(partial(_search, items=items, vectors=space.term_vectors(), rule=rule), LEAK_LAYOUT)
+    probes = list(_probes(items, space.idf.tolist(), rule))
+    search = partial(_search, items=items, probes=probes, vectors=space.term_vectors(), rule=rule)
+    return corpus.mapInArrow(search, LEAK_LAYOUT)
 
 
 def find_leaks(
@@ -217,13 +324,13 @@ def find_leaks(
     """One row for each row of `docs` and each item of `benchmark` (`item_id`, `text`, maybe `answer`) that it holds.
 
     Beside `doc_id`, the `ROW_KEY` and `item_id`, a row describes the best match, or the first of equally good ones:
-    its `evidence` (see `LeakRule`), `lcs_share`, `has_answer`, the `cosine` that led to it, and the stretch of words
+    its `evidence` (see `LeakRule`), `lcs_share`, `has_answer`, the `cosine` of its closest passage, and the stretch
     that was checked, from `first_word` to before `end_word`. Texts and items without words match nothing, and
     repeated items count once. The latent space has `rank` dimensions and takes `passes` scans to fit; the corpus is
     searched once for every `block_chars` characters of items.
     """
     blocks = (_prepared(rows, rule) for rows in _item_blocks(benchmark, block_chars))
-    found = [_leaks_of_block(keyed_texts(docs), items, rule, rank, passes) for items in blocks if items.owners]
+    found = [_leaks_of_block(keyed_texts(docs), items, rule, rank, passes) for items in blocks if len(items.owners)]
     return reduce(DataFrame.union, found or [docs.sparkSession.createDataFrame([], LEAK_LAYOUT)])
 
 

@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -65,6 +67,25 @@ def test_quotes_and_rewordings_are_found_and_clean_documents_are_not(spark, bloc
     assert len(leaks) >= 150 + 0.95 * 150
 
 
+def test_the_weakest_matches_are_all_found_in_a_full_block(spark):
+    # Made-up rewordings: just enough words stay, the last five among them, and words of other items replace the rest.
+    draw = random.Random(0)
+    items = [[f"w{draw.randrange(20_000)}" for _ in range(15 + number % 45)] for number in range(2000)]
+    vocabulary, texts = sorted({word for item in items for word in item}), []
+    for number, item in enumerate(items[:300]):
+        replaced = draw.sample(range(len(item) - 5), (5 if number % 2 else 3) * len(item) // 10)
+        reworded = [draw.choice(vocabulary) if place in replaced else word for place, word in enumerate(item)]
+        texts.append(draw.choices(vocabulary, k=draw.randrange(60)) + reworded + draw.choices(vocabulary, k=40))
+    leaks = find_leaks(corpus(spark, [*map(" ".join, texts)]), benchmark(spark, [*map(" ".join, items)]))
+    expected = []
+    for number, (item, text) in enumerate(zip(items, texts)):
+        span = 16 + max(len(item), 16) + 2 * (len(item) // 4 + 2)
+        matched = [common_subsequence(item, text[first : first + span]) for first in range(len(text))]
+        evidence = "subsequence" if 10 * max(matched) >= 7 * len(item) else "answer"
+        expected.append((number, number, evidence, max(matched) / len(item), matched.index(max(matched))))
+    assert_same_rows(leaks.select("doc_id", "item_id", "evidence", "lcs_share", "first_word"), expected)
+
+
 def test_each_kind_of_evidence(spark):
     question, long_item = prose(9001, 40), prose(9002, 400)
     items = spark.createDataFrame(
