@@ -54,7 +54,7 @@ class LeakRule:
 
     - `subsequence`: the longest common subsequence has `lcs_share` of the words;
     - `answer`: it has `lcs_share_with_answer`, and the answer stands there word for word;
-    - `excerpt`: `excerpt_words` of one 16-word passage of the item are matched within 48, however long the item is.
+    - `excerpt`: `excerpt_words` of any 16 adjacent words of the item are matched within 48, however long it is.
 
     Any match needs `least_words` words, or all of a shorter item. An item without an answer has its last
     `answer_words` words as one.
@@ -180,8 +180,14 @@ def _holds(terms: list[int], answer: list[int]) -> bool:
     return any(terms[at : at + len(answer)] == answer for at, term in enumerate(terms) if term == answer[0])
 
 
+def _every_passage(section: list[int]) -> list[list[int]]:
+    return [section[at : at + PASSAGE_WORDS] for at in range(max(len(section) - PASSAGE_WORDS, 0) + 1)]
+
+
 def _has_excerpt(terms: list[int], sections: list[list[int]], rule: LeakRule) -> bool:
-    return any(any(_stretches(section, terms, EXCERPT_SPAN, rule.excerpt_words)) for section in sections)
+    likely = (section for section in sections if common_subsequence(section, terms) >= rule.excerpt_words)
+    passages = (passage for section in likely for passage in _every_passage(section))
+    return any(any(_stretches(passage, terms, EXCERPT_SPAN, rule.excerpt_words)) for passage in passages)
 
 
 def _checked(
@@ -220,9 +226,10 @@ def _probes(items: _Items, idf: list[float], rule: LeakRule) -> Iterator[_Probe]
     for owner, item in enumerate(items.words):
         if item:
             yield probe(owner, [], [item], rule.needed(least_share, len(item)), _span(item))
-    for owner, passage in zip(items.owners.tolist(), items.passages):
-        section = passage[passage > 0].tolist()
-        yield probe(owner, section, [section], rule.excerpt_words, EXCERPT_SPAN)
+            # Sections overlap so that a passage lies whole in one of them, wherever it starts.
+            for start in range(0, max(len(item) - PASSAGE_WORDS, 0) + 1, PASSAGE_WORDS):
+                section = item[start : start + 2 * PASSAGE_WORDS - 1]
+                yield probe(owner, section, _every_passage(section), rule.excerpt_words, EXCERPT_SPAN)
 
 
 class _ProbeIndex:

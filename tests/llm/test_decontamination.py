@@ -86,6 +86,14 @@ def test_the_weakest_matches_are_all_found_in_a_full_block(spark):
     assert_same_rows(leaks.select("doc_id", "item_id", "evidence", "lcs_share", "first_word"), expected)
 
 
+def test_an_excerpt_counts_from_every_offset_and_a_word_less_never_does(spark):
+    item = [f"word{place}" for place in range(60)]
+    quotes = [item[offset : offset + words] for words in (13, 12) for offset in range(48)]
+    texts = [inside(number, " ".join(quote)) for number, quote in enumerate(quotes)]
+    leaks = find_leaks(corpus(spark, texts), benchmark(spark, [" ".join(item)]))
+    assert_same_rows(leaks.select("doc_id", "evidence"), [(offset, "excerpt") for offset in range(48)])
+
+
 def test_each_kind_of_evidence(spark):
     question, long_item = prose(9001, 40), prose(9002, 400)
     items = spark.createDataFrame(
