@@ -13,6 +13,7 @@ fail rules out most dissimilar pairs before their texts are compared.
 
 from dataclasses import dataclass
 from fractions import Fraction
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,8 +69,8 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each distinct line's number of `copies` and its `buckets`, one for each band.
 
     In UTF-16 a shingle is found without scanning the line; for signatures alone, a character beyond U+FFFF counts
-    as two. Each shingle is hashed once, and a permutation flips a fixed set of bits of that hash. The masks are evenly
-    spaced and those of one band lie far apart, so that they pick different shingles whenever the line has enough.
+    as two. Each shingle is hashed once, and each permutation multiplies that hash by an odd factor of its own,
+    modulo 2³². The factors are unrelated, so a shingle that is least under one is no likelier to be so under another.
     """
     width, count = 2 * similarity.shingle_chars, similarity.bands * similarity.band_rows
     wide = lines.selectExpr("line_id", "coalesce(encode(line, 'UTF-16LE'), x'') AS wide")
@@ -77,10 +78,11 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     runs = wide.selectExpr("*", f"explode(sequence(1, last, {2 * SHINGLES_PER_ROW})) AS start")
     # A run's start and a step within it share no bit, so OR adds them without the overflow check of a sum.
     starts = [f"least(start | {2 * step}, last)" for step in range(SHINGLES_PER_ROW)]
-    hashes = {f"h{step}": f"int(xxhash64(substring(wide, {at}, {width})) >> 32)" for step, at in enumerate(starts)}
+    hashes = {f"h{step}": f"xxhash64(substring(wide, {at}, {width})) >> 32" for step, at in enumerate(starts)}
     hashed = runs.selectExpr("line_id", "start", *(f"{value} AS {name}" for name, value in hashes.items()))
-    masks = [(2 * place + 1) * 2**31 // count - 2**31 for place in range(count)]
-    minima = [f"min(least({', '.join(f'{name} ^ int({mask})' for name in hashes)}))" for mask in masks]
+    # Hashes and factors have 32 bits, so no product overflows. The shift keeps the low half of it.
+    factors = [int.from_bytes(sha256(str(place).encode()).digest()[:4]) | 1 for place in range(count)]
+    minima = [f"min(least({', '.join(f'({name} * {factor}L) << 32' for name in hashes)}))" for factor in factors]
     bands = [f"xxhash64({band}, {', '.join(minima[band :: similarity.bands])})" for band in range(similarity.bands)]
     return hashed.groupBy("line_id").agg(
         F.expr("count_if(start = 1) AS copies"), F.expr(f"array({', '.join(bands)}) AS buckets")

@@ -1,5 +1,6 @@
 import random
 from itertools import combinations
+from string import ascii_lowercase
 
 import pytest
 
@@ -54,6 +55,16 @@ def test_recall_just_above_the_threshold_and_no_link_below_it(spark):
     assert found <= similar and len(found) >= 0.99 * len(similar)
 
 
+def test_short_lines_at_the_threshold_have_the_stated_recall(spark):
+    draw, lengths = random.Random(0), [12, 17, 22, 27]
+    lines = ["".join(draw.choices(ascii_lowercase, k=length)) for length in lengths for _ in range(2000)]
+    pairs = [(line, line[: -((len(line) - 7) // 5)]) for line in lines]
+    assert all(jaccard(*pair) == 0.8 for pair in pairs)
+    found = duplicate_lines(corpus(spark, ["\n".join(pair) for pair in pairs])).collect()
+    recalls = [sum(len(lines[row.doc_id]) == length for row in found) / 2000 for length in lengths]
+    assert recalls == pytest.approx([LineSimilarity().recall(0.8)] * len(lengths), abs=0.004)
+
+
 def test_texts_lose_only_their_duplicate_lines_in_odd_tables(spark):
     long = prose(1, 60_000)
     assert jaccard("abcdefghijk", "abcdefghijkl") == 0.8
