@@ -1,6 +1,7 @@
 """Toxicity filtering: a convolutional classifier scores each whole text, and each language has its own threshold."""
 
 from collections.abc import Iterator
+from contextvars import copy_context
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.llm import text_cnn
-from ledgermill.llm.batches import Batches, slices
+from ledgermill.llm.batches import Batches, bounds_of, slices
 from ledgermill.llm.corpus import unpacked, whole_text
 from ledgermill.llm.sampling import training_sample
 from ledgermill.llm.stages import stored, stores_result
@@ -20,10 +21,10 @@ from ledgermill.scratch import scratch_scope
 DEFAULT_THRESHOLD = 0.5
 # Thresholds are multiples of one over this.
 THRESHOLD_STEPS = 20
-# One label in so many is kept from the network, for setting thresholds on texts it has not seen.
-CALIBRATION_ONE_IN = 8
-# A language needs so many such texts of each label to get a threshold of its own.
-LEAST_CALIBRATION_TEXTS = 20
+# The texts that the network is fitted on are scored for calibration in so many parts, each by a network without it.
+FOLDS = 3
+# Each step away from the default has to gain this much F1, divided by the number of texts with the rarer label.
+STEP_COST = 0.25
 
 
 @dataclass(frozen=True)
@@ -46,27 +47,50 @@ def _score(network: text_cnn.TextCnn) -> Column:
     return toxicity.asNondeterministic()(whole_text())
 
 
+def _examples(batches: Batches) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """A sample's text hashes, words and labels, in an order that does not depend on the partitioning."""
+    alphabet, examples = letter_alphabet(), []
+    for rows in (part for batch in batches for part in slices(batch, "text")):
+        words, bounds = hash_words(rows["text"], alphabet)
+        examples += zip(rows["text_hash"].to_pylist(), np.split(words, bounds[1:-1]), rows["label"].to_pylist())
+    examples.sort(key=lambda example: example[0])
+    hashes, texts, labels = ([example[field] for example in examples] for field in range(3))
+    return np.array(hashes, np.int64), texts, np.array(labels)
+
+
 def _fit_network(sample: DataFrame, epochs: int) -> text_cnn.TextCnn:
     """Descent is sequential and the sample is bounded, so one task fits the network and returns its weights."""
 
     def fit(batches: Batches) -> Batches:
-        alphabet, examples = letter_alphabet(), []
-        for rows in (part for batch in batches for part in slices(batch, "text")):
-            words, bounds = hash_words(rows["text"], alphabet)
-            examples += zip(rows["text_hash"].to_pylist(), rows["label"].to_pylist(), np.split(words, bounds[1:-1]))
-        examples.sort(key=lambda example: example[0])
-        texts, labels = [words for *_, words in examples], np.array([label for _, label, _ in examples])
+        _, texts, labels = _examples(batches)
         yield pa.record_batch({"weights": [text_cnn.train(texts, labels, epochs).to_bytes()]})
 
     fitted = sample.select("text_hash", "label", "text").coalesce(1).mapInArrow(fit, "weights binary").collect()
     return text_cnn.TextCnn.from_bytes(fitted[0].weights) if fitted else text_cnn.train([], np.zeros(0), epochs)
 
 
+def _out_of_fold_scores(sample: DataFrame, epochs: int) -> DataFrame:
+    """Each `text_hash` of the sample with its `fold_score`, from a network fitted on the other folds."""
+
+    def fit(batches: Batches) -> Batches:
+        hashes, texts, labels = _examples(batches)
+        by_label = labels.argsort(kind="stable")
+        for fold in range(min(FOLDS, len(texts))):
+            unseen = by_label[fold::FOLDS]
+            seen = np.setdiff1d(by_label, unseen)
+            network = text_cnn.train([texts[index] for index in seen], labels[seen], epochs)
+            scores = [network.scores(texts[index], bounds_of([len(texts[index])])) for index in unseen]
+            yield pa.record_batch({"text_hash": hashes[unseen], "fold_score": np.concatenate(scores, dtype=float)})
+
+    return sample.select("text_hash", "label", "text").coalesce(1).mapInArrow(fit, "text_hash long, fold_score double")
+
+
 @stores_result
 def calibrate(scored: DataFrame) -> DataFrame:
     """From rows of `lang`, `score` and `label`: each language's `threshold` of best F1, on a tie the nearest to 0.5.
 
-    Languages with too few texts of either label, and the null language, get no row.
+    F1 is charged `STEP_COST` for leaving 0.5, so the fewer texts a language has, the more its threshold is drawn there.
+    Languages that lack one of the labels altogether, and the null language, get no row.
     """
     step = F.least(F.floor(F.col("score") * THRESHOLD_STEPS), F.lit(THRESHOLD_STEPS - 1))
     counts = stored(scored.dropna(subset="lang").groupBy("lang", "label", step.alias("step")).count())
@@ -74,16 +98,14 @@ def calibrate(scored: DataFrame) -> DataFrame:
     conditions = {
         "toxic": "label = 1", "clean": "label = 0", "flagged": "step >= cut", "caught": "step >= cut AND label = 1"
     }
-    trials = trials.groupBy("lang", (F.col("cut") / THRESHOLD_STEPS).alias("threshold")).agg(
+    trials = trials.groupBy("lang", "cut").agg(
         *(F.expr(f"sum(if({condition}, count, 0)) AS {name}") for name, condition in conditions.items())
     )
     f1 = 2 * F.col("caught") / (F.col("toxic") + F.col("flagged"))
-    best_first = Window.partitionBy("lang").orderBy(
-        -f1, F.abs(F.col("threshold") - DEFAULT_THRESHOLD), -F.col("threshold")
-    )
-    enough = trials.where(F.least("toxic", "clean") >= LEAST_CALIBRATION_TEXTS)
-    return enough.select(
-        "lang", "threshold", F.row_number().over(best_first).alias("rank")
+    steps, rarer = F.abs(F.col("cut") - DEFAULT_THRESHOLD * THRESHOLD_STEPS), F.least("toxic", "clean")
+    best_first = Window.partitionBy("lang").orderBy(STEP_COST * steps / rarer - f1, steps, -F.col("cut"))
+    return trials.where(rarer > 0).select(
+        "lang", (F.col("cut") / THRESHOLD_STEPS).alias("threshold"), F.row_number().over(best_first).alias("rank")
     ).where("rank = 1").drop("rank")
 
 
@@ -93,14 +115,20 @@ def train_toxicity(
     """Learn from `labels` (`doc_id`, `toxic`) for `docs` (`doc_id`, `text`, `lang`). Labels but 0 and 1 are ignored.
 
     The network is fitted on a sample of at most `max_rows` whole texts and about `max_bytes`. The thresholds are set
-    on all of the labels kept back from it. Without any label, every text scores 0.25.
+    on all labels; the texts of that sample, and their copies, count with out-of-fold scores. Without any label, every
+    text scores 0.25.
     """
     labels = labels.select("doc_id", F.col("toxic").try_cast("int").alias("label")).where("label IN (0, 1)")
-    kept_back = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), CALIBRATION_ONE_IN) == 0
+    outside = copy_context()
     with scratch_scope():
-        network = _fit_network(training_sample(docs, labels.where(~kept_back), max_rows, max_bytes), epochs)
-    unseen = lookup_join(docs.select("doc_id", "text", "lang"), labels.where(kept_back).distinct(), ["doc_id"])
-    return ToxicityModel(network, calibrate(unseen.select("lang", "label", _score(network).alias("score"))))
+        sample = training_sample(docs, labels, max_rows, max_bytes)
+        network, fold_scores = _fit_network(sample, epochs), stored(_out_of_fold_scores(sample, epochs))
+        scored = lookup_join(docs.select("doc_id", "text", "lang"), labels.distinct(), ["doc_id"]).select(
+            "lang", "label", F.xxhash64(whole_text()).alias("text_hash"), _score(network).alias("score")
+        )
+        scored = scored.join(F.broadcast(fold_scores), "text_hash", "left")
+        thresholds = outside.run(calibrate, scored.withColumn("score", F.coalesce("fold_score", "score")))
+    return ToxicityModel(network, thresholds)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgermill.llm import jobs, text_cnn
+from ledgermill.llm import jobs, text_cnn, toxicity
 from ledgermill.llm.batches import bounds_of
 from ledgermill.llm.toxicity import ToxicityModel, calibrate, score_toxicity, train_toxicity
 from ledgermill.llm.words import hash_words, letter_alphabet
@@ -73,6 +73,7 @@ def test_thresholds_follow_each_language(spark):
         ("high", 0.72, 1.0, 30),
         ("clear", 0.0, 0.99, 30),
         ("rare", 0.7, 0.9, 5),
+        ("single", 0.7, 0.9, 1),
         (None, 0.7, 0.9, 30),
     ]
     rows = [
@@ -82,7 +83,18 @@ def test_thresholds_follow_each_language(spark):
         for _ in range(count)
     ]
     found = calibrate(spark.createDataFrame(rows, "lang string, score double, label int"))
-    assert dict(found.collect()) == {"low": 0.3, "high": 0.75, "clear": 0.5}
+    assert dict(found.collect()) == {"low": 0.3, "high": 0.75, "clear": 0.5, "rare": 0.75, "single": 0.5}
+
+
+@pytest.mark.parametrize("max_rows", [60, 20_000])
+def test_every_label_calibrates_with_a_score_that_has_not_seen_it(spark, monkeypatch, max_rows):
+    # The labels are arbitrary, so only a network fitted on a text, or on its copy, can tell its label.
+    docs = corpus(spark, [prose(seed % 150, 40) for seed in range(300)], langs=["en"] * 290 + ["de"] * 10)
+    labels, rows = spark.range(300).selectExpr("id AS doc_id", "id % 2 AS toxic"), []
+    monkeypatch.setattr(toxicity, "calibrate", lambda scored: rows.extend(scored.collect()) or calibrate(scored))
+    thresholds = train_toxicity(docs, labels, max_rows).thresholds
+    assert len(rows) == 300 and {row.lang for row in thresholds.collect()} == {"en", "de"}
+    assert np.mean([(row.score >= 0.5) == row.label for row in rows]) < 0.62
 
 
 def test_without_labels_nothing_is_rejected(spark, labelled):
