@@ -100,6 +100,22 @@ def with_row_number(rows: DataFrame, order: Sequence[str], name: str, first: int
     return blocked.withColumn(name, F.get(starts, BLOCK) + rows_before).drop(BLOCK)
 
 
+def with_sum_before(rows: DataFrame, series: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the sum of `value` over the earlier rows of the same never-null `series`, along the unique `order`.
+
+    Only the totals of a series' blocks meet in one task. `rows` is read several times, so it should be a stored table.
+    """
+    blocked, keys = with_blocks(rows, series, order), [*series, BLOCK]
+
+    def earlier(window: WindowSpec) -> Column:
+        return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(value)
+
+    totals = blocked.groupBy(keys).agg(F.sum(value).alias(value))
+    starts = totals.select(*keys, earlier(Window.partitionBy(*series).orderBy(BLOCK)).alias("_start"))
+    placed = blocked.withColumn(name, earlier(Window.partitionBy(keys).orderBy(*order))).join(starts, keys)
+    return placed.select(*rows.columns, (F.col("_start") + F.col(name)).alias(name))
+
+
 def value_places(rows: DataFrame, series: Sequence[str], value: str) -> DataFrame:
     """Each distinct `value` of a series: how many rows are `tied` at it, come `before` it, and exist in `total`."""
     blocked = with_blocks(materialize(rows.groupBy(*series, value).agg(F.count("*").alias("tied"))), series, [value])
