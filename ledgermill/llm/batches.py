@@ -1,6 +1,7 @@
 """Array helpers for work on Arrow batches inside tasks."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # Small enough for the arrays made from one slice to stay in the processor's cache.
 SLICE_BYTES = 1 << 18
-SUMMED_PIECE = 512
+SUMMED_PIECE = 32
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -75,32 +76,34 @@ def rows_of(lists: pa.Array) -> list[np.ndarray]:
     return [values[start:end] for start, end in zip(bounds, bounds[1:])]
 
 
+def sorted_groups(batches: Batches, keys: Sequence[str]) -> Batches:
+    """One batch for each run of rows that agree in the never-null integer `keys`. The caller bounds the runs."""
+
+    def runs(batch: pa.RecordBatch) -> Batches:
+        changes = np.any([np.diff(batch[name].to_numpy()) != 0 for name in keys], axis=0)
+        return (batch[start:end] for start, end in pairwise([0, *np.flatnonzero(changes) + 1, batch.num_rows]))
+
+    parts = (run for batch in batches if batch.num_rows for run in runs(batch))
+    for _, group in groupby(parts, lambda run: [run[name][0] for name in keys]):
+        yield pa.concat_batches(list(group))
+
+
 def sum_over_tasks(rows: DataFrame, terms: Callable[[Batches], Iterable[np.ndarray]], shape: tuple) -> np.ndarray:
     """The sum of all arrays of this `shape` that `terms` makes of the batches of `rows`.
 
     Each task adds up its own. A shuffle adds up the tasks' sums piece by piece, so only one array is collected.
     """
     size = int(np.prod(shape))
-    bounds = np.append(np.arange(0, size, SUMMED_PIECE), size)
+    pieces, cells = -(-size // SUMMED_PIECE), [f"cell_{number}" for number in range(SUMMED_PIECE)]
 
     def within_task(batches: Batches) -> Batches:
-        total = np.zeros(shape)
+        total = np.zeros((SUMMED_PIECE, pieces))
         for term in terms(batches):
-            total += term
+            total.ravel()[:size] += term.ravel()
         if total.any():
-            yield pa.record_batch({"start": bounds[:-1], "values": as_lists(total.ravel(), bounds)})
-
-    def across_tasks(batches: Batches) -> Batches:
-        totals = {}
-        for batch in batches:
-            for start, values in zip(batch["start"].to_pylist(), rows_of(batch["values"])):
-                totals[start] = totals.get(start, 0) + values
-        if totals:
-            yield pa.record_batch({"start": list(totals), "values": list(totals.values())})
-
-    layout, result = "start bigint, values array<double>", np.zeros(size)
-    pieces = rows.mapInArrow(within_task, layout).repartition("start").mapInArrow(across_tasks, layout)
-    for batch in pieces.toArrow().to_batches():
-        for start, values in zip(batch["start"].to_pylist(), rows_of(batch["values"])):
-            result[start : start + len(values)] = values
-    return result.reshape(shape)
+            yield pa.record_batch([np.arange(pieces), *total], ["piece", *cells])
+
+    layout, result = ", ".join(["piece long", *(f"{name} double" for name in cells)]), np.zeros((SUMMED_PIECE, pieces))
+    summed = rows.mapInArrow(within_task, layout).groupBy("piece").sum(*cells).toArrow()
+    result[:, summed["piece"].to_numpy()] = [column.to_numpy() for column in summed.columns[1:]]
+    return result.ravel()[:size].reshape(shape)

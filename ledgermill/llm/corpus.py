@@ -23,6 +23,11 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(f"{SCHEMAS['benchmark']}, answer string").parquet(f"{data_dir}/benchmark.parquet")
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`vec_id` and `embedding`, an array of floats or doubles."""
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", "embedding")
+
+
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 

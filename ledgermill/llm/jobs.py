@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.llm import byte_bpe
-from ledgermill.llm.corpus import ROW_KEY, fold_of, read_benchmark, read_documents, read_labels
+from ledgermill.llm.corpus import ROW_KEY, fold_of, read_benchmark, read_documents, read_embeddings, read_labels
+from ledgermill.llm.curriculum import plan_curriculum, schedules_in_turn
 from ledgermill.llm.decontamination import find_leaks
 from ledgermill.llm.encoding import Encoder, tokenizer_file
+from ledgermill.llm.inverted_index import build_index
 from ledgermill.llm.jaccard_join import similarity_classes
 from ledgermill.llm.language_id import identify_languages, train_language_model
+from ledgermill.llm.lexical_search import search
 from ledgermill.llm.line_dedup import drop_duplicate_lines
 from ledgermill.llm.quality import assess_quality
 from ledgermill.llm.sharding import assign_shards, stored_size
@@ -16,12 +19,18 @@ from ledgermill.llm.stages import stored
 from ledgermill.llm.token_counts import count_split_tokens
 from ledgermill.llm.token_files import read_token_store, write_token_store
 from ledgermill.llm.toxicity import score_toxicity, train_toxicity
+from ledgermill.llm.whitening import fit_whitening, identity_error, usable_rows, whiten
 from ledgermill.scratch import new_folder
 
 BYTE_BPE_RANKS = "byte_bpe_50k.tiktoken"
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+# Weights at the start, in the middle and at the end of training. Their means are 5, 2 and 1: the bulk sources lead at
+# first, the middling ones peak halfway, and the lightest are saved for the end.
+SOURCE_SCHEDULES = ((7, 5, 3), (1, 3, 1), (0, 0.5, 3))
+# Embeddings are stored in fixed point: in steps of 1/64, around this origin.
+STEPS_PER_UNIT, FIXED_POINT_ORIGIN = 64, 1_000_000
 
 
 def _held_out(folds: int, fold: int) -> Column:
@@ -112,3 +121,53 @@ def sentence_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     """The tokens of every sentence. One that starts with the space before a sentence goes where most of it lies."""
     encoder = Encoder.from_file(tokenizer_file(BYTE_BPE, tokenizer_dir))
     return count_split_tokens(read_documents(spark, data_dir), encoder, rule="middle")
+
+
+def best_documents_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each item of `benchmark` best by BM25, with their rank and score."""
+    items = read_benchmark(spark, data_dir).selectExpr("item_id AS query_id", "text")
+    return search(build_index(read_documents(spark, data_dir)), items).withColumnRenamed("query_id", "item_id")
+
+
+def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a run of one and a half times the corpus takes from each document, at most twice, and at which offsets."""
+    docs = read_documents(spark, data_dir)
+    plan = plan_curriculum(docs, schedules_in_turn(docs, SOURCE_SCHEDULES), budget=1.5, max_epochs=2)
+    return plan.documents.select("doc_id", "size", "source_size", "target", "taken", "source", "offsets")
+
+
+def _fixed_point(embeddings: DataFrame) -> DataFrame:
+    """The rows with a usable vector, as integers `x`. An entry that does not fit in 62 bits makes it unusable."""
+    steps = f"{STEPS_PER_UNIT} * double(entry)"
+    x = f"transform(embedding, entry -> if(abs({steps}) < pow(2, 62), floor({steps}) + {FIXED_POINT_ORIGIN}, NULL))"
+    return usable_rows(stored(embeddings.selectExpr("vec_id", f"{x} AS x")), "x")[0]
+
+
+def _deviation(vectors: DataFrame, rows: int) -> Column:
+    """The exact squared distance of `x` from the mean, times the square of the `rows`; null if it exceeds 64 bits."""
+    entries = vectors.select(F.posexplode("x")).groupBy("pos").agg(F.sum(F.col("col").cast("decimal(28)")))
+    means = [divmod(int(total), rows) for _, total in sorted(entries.collect())]
+    whole, rest = (F.from_json(F.lit(str([mean[part] for mean in means])), "array<long>") for part in (0, 1))
+    gaps = F.transform("x", lambda x, at: F.try_subtract(F.try_multiply(x - whole[at], F.lit(rows)), rest[at]))
+    return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 32) -> DataFrame:
+    """Each fixed-point embedding's whitened coordinate on each leading component, numbered from 1.
+
+    Beside it stand the number `n` of vectors, the row's `deviation`, the share of the variance that the component
+    has `explained`, and the measured `identity_error` of the covariance of all coordinates.
+    """
+    vectors = _fixed_point(read_embeddings(spark, data_dir))
+    model = fit_whitening(vectors, components, "x")
+    measured = vectors.withColumn("deviation", _deviation(vectors, model.rows))
+    whitened = stored(whiten(measured, model, "x").drop("x"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )

@@ -41,3 +41,33 @@ WITH sized AS (
 )
 SELECT doc_id, size, shard, row_number() OVER (PARTITION BY shard ORDER BY doc_id) - 1 AS slot, byte_offset FROM cut
 """
+
+BEST_DOCUMENTS_PER_ITEM = r"""
+WITH texts AS (
+    SELECT 'document' AS kind, doc_id AS id, row_number() OVER () AS row_no, text FROM documents
+    UNION ALL
+    SELECT 'item', item_id, row_number() OVER (), text FROM (SELECT DISTINCT item_id, text FROM benchmark)
+), uses AS (
+    SELECT kind, id, row_no, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, row_no, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df,
+        sum(count(*)) OVER (PARTITION BY row_no) AS length
+    FROM uses WHERE kind = 'document' GROUP BY id, row_no, term
+), totals AS (
+    SELECT count(DISTINCT row_no) AS documents, sum(tf) AS total_length FROM postings
+), scores AS (
+    SELECT item.id AS item_id, item.row_no AS item_no, doc_id, sum(
+        floor(1000 * ln((2 * documents + 2) / (2 * df + 1)))::BIGINT
+        * ((1000000000 * tf) // (1000 * tf + 8 * (25 + (75 * length * documents) // total_length)))
+    )::BIGINT AS score
+    FROM uses item JOIN postings USING (term), totals
+    WHERE item.kind = 'item' GROUP BY item.id, item.row_no, doc_id, postings.row_no
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_no ORDER BY score DESC, doc_id NULLS LAST))::INTEGER AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

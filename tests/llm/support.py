@@ -79,6 +79,7 @@ def sample_texts(data_dir: str) -> dict[int, str]:
 
 def assert_matches_document_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         expected = connection.sql(sql).to_arrow_table()
     assert_same_rows(result.select(expected.column_names), expected)
