@@ -1,10 +1,11 @@
-"""Keeping work spread over the cluster when keys are hot or input files are few."""
+"""Keeping work spread over the cluster when keys are hot, rows differ in cost or input files are few."""
 
 import json
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.operators.frequent import frequent_values
@@ -51,6 +52,27 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return left.join(right, [*keys, *routes], how).drop(*routes)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 1024) -> DataFrame:
+    """An inner join for keys that may have many rows on both sides, whose work far exceeds their bytes.
+
+    Adaptive execution sees only bytes. Here the pairs of each key are cut into tiles of about `tile_rows` by
+    `tile_rows`, which are spread over all tasks. Both sides are read twice, so they should be stored tables.
+    """
+
+    def strips(side: DataFrame, own: str) -> DataFrame:
+        return side.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias(f"{own}s"))
+
+    grid = strips(left, "_row").join(strips(right, "_column"), list(keys))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        placed = skew_join(side, grid, keys).withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")))
+        repeated = placed.withColumn(other, F.expr(f"explode(sequence(0, {other}s - 1))")).drop("_rows", "_columns")
+        return repeated.repartition(shuffle_width(side.sparkSession), *keys, "_row", "_column")
+
+    tiles = dealt(left, "_row", "_column").join(dealt(right, "_column", "_row"), [*keys, "_row", "_column"])
+    return tiles.drop("_row", "_column")
+
+
 def lookup_join(many: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table that is expected to be small. It is measured, and broadcast only if it really is.
 
@@ -68,3 +90,23 @@ def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     if scan.isStreaming or not 0 < len(scan.inputFiles()) < min(cores, FEW_FILES):
         return scan
     return scan.repartition(cores, key)
+
+
+def pack_by_cost(rows: DataFrame, key: str, cost: Column, cost_per_task: int) -> DataFrame:
+    """Deal out small rows that each stand for a positive integer `cost`, so that all tasks get about the same sum.
+
+    The rows are laid end to end, in lanes by the hash of `key`, and the line is cut into equal parts: as many as
+    `cost_per_task` asks for, and one for each core at least. No task exceeds its part by more than its costliest row.
+    Only the total of each lane is collected. `rows` is read twice, so it should be a stored table.
+    """
+    spark = rows.sparkSession
+    width = shuffle_width(spark)
+    laned = rows.withColumns({"_lane": F.pmod(F.hash(key), F.lit(width)), "_cost": cost.cast("long")})
+    totals = dict(laned.groupBy("_lane").sum("_cost").collect())
+    *starts, total = accumulate((totals.get(lane, 0) for lane in range(width)), initial=0)
+    tasks = max(math.ceil(total / cost_per_task), spark.sparkContext.defaultParallelism)
+    so_far = Window.partitionBy("_lane").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), "_lane")
+    middle = start + F.sum("_cost").over(so_far) - F.col("_cost") / 2
+    placed = laned.repartitionById(width, "_lane").withColumn("_task", (middle / max(total, 1) * tasks).cast("int"))
+    return placed.repartitionById(tasks, "_task").drop("_lane", "_cost", "_task")
