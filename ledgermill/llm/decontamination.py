@@ -1,94 +1,77 @@
-"""Finding benchmark items in a corpus, quoted or reworded.
+"""Finding benchmark items in a corpus, quoted, reworded or reordered.
 
-A match lacks only so many of an item's words, so it holds several of the rarer ones close together. Every place where
-they gather is checked on the words themselves, and so no match is missed, whatever else the benchmark holds. Each leak
-is then scored by cosine in a latent space learned from corpus and items. Words are lower-cased runs of letters and
-digits, so case, punctuation and line breaks hide nothing.
+Candidates come from two searches, and each is then checked on the words themselves, as `LeakRule` says:
 
-The vocabulary is that of the items, since no other word can be part of a match. The items are taken in blocks of
-bounded size, each of which travels to the executors; the corpus is never shuffled.
+- Windows of the corpus are compared with those of the items by cosine, in one latent space that is learned from both.
+  A window is a bag of words, so this finds an item whose clauses were moved about.
+- A match in order lacks only so many of an item's words, so it holds several of the rarer ones close together. Every
+  place where they gather is a candidate, and so no such match is lost, whatever the latent space is like.
+
+Words are lower-cased runs of letters and digits, so case, punctuation and line breaks hide nothing. However large the
+benchmark, the texts are read once and the space is fitted once. The coded corpus is then dealt into *lanes* of bounded
+size; a task holds one lane while all items stream past it in blocks. Neither table passes through the driver.
 """
 
-import heapq
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgermill.llm.batches import Batches, as_binaries, bounds_of, ranges, slices, sorted_distinct
-from ledgermill.llm.corpus import ROW_KEY, keyed_texts, whole_text, with_row_key
+from ledgermill.llm.batches import Batches, as_binaries, bounds_of, bytes_of, ranges, slices, sorted_distinct
+from ledgermill.llm.benchmark_items import prepare_items
+from ledgermill.llm.corpus import ROW_KEY, keyed_texts, with_row_key
 from ledgermill.llm.latent import (
-    CACHED_ROWS,
     PASSAGE_WORDS,
-    distinct_terms,
+    WORD_TYPE,
+    LatentSpace,
+    Vocabulary,
     fit_latent_space,
     passages_of,
-    sums_of,
-    term_type,
+    word_codes,
+)
+from ledgermill.llm.leak_checks import (
+    EXCERPT_SPAN,
+    SHARED_PASSAGE,
+    SHORT_ITEM,
+    TELLING_EVIDENCE,
+    WEAK_EVIDENCE,
+    Item,
+    LeakRule,
+    Match,
+    every_passage,
+    match_by_clauses,
+    match_in_order,
 )
 from ledgermill.llm.stages import stored, stores_result
-from ledgermill.llm.words import hash_words, letter_alphabet
+from ledgermill.llm.words import letter_alphabet
 from ledgermill.operators.skew import lookup_join
 
-ROW_LAYOUT = "doc_id long, row_id long, row_hash long"
-LEAK_LAYOUT = (
-    f"{ROW_LAYOUT}, item_id long, evidence string, lcs_share double, has_answer boolean, cosine double,"
-    " first_word long, end_word long"
-)
-ITEM_STRIDE = PASSAGE_WORDS // 2
-EXCERPT_SPAN = 3 * PASSAGE_WORDS
 WORDS_PER_LOOKUP = 1 << 15
+COSINES_PER_PRODUCT = 1 << 18
+_ROW = ["row_no", "doc_id", *ROW_KEY]
+_LEAK = pa.schema(
+    {
+        "item_id": pa.int64(),
+        "n_items": pa.int64(),
+        "evidence": pa.string(),
+        "lcs_share": pa.float64(),
+        "has_answer": pa.bool_(),
+        "cosine": pa.float64(),
+        "first_word": pa.int64(),
+        "end_word": pa.int64(),
+    }
+)
 
 
-@dataclass(frozen=True)
-class LeakRule:
-    """What makes a leak. Shares are of the item's words, matched in order within a stretch about as long as the item.
-
-    - `subsequence`: the longest common subsequence has `lcs_share` of the words;
-    - `answer`: it has `lcs_share_with_answer`, and the answer stands there word for word;
-    - `excerpt`: `excerpt_words` of any 16 adjacent words of the item are matched within 48, however long it is.
-
-    Any match needs `least_words` words, or all of a shorter item. An item without an answer has its last
-    `answer_words` words as one.
-    """
-
-    lcs_share: float = 0.7
-    lcs_share_with_answer: float = 0.5
-    excerpt_words: int = 13
-    least_words: int = 8
-    answer_words: int = 5
-
-    def needed(self, share: float, words: int) -> int:
-        """How many of an item's `words` make a match of this share."""
-        return max(math.ceil(share * words - 1e-9), min(self.least_words, words), 1)
-
-
-@dataclass(frozen=True)
-class _Items:
-    """A block of items, as term numbers. Passage `p` is part of item `owners[p]`."""
-
-    ids: list
-    vocabulary: np.ndarray
-    words: list[list[int]]
-    answers: list[list[int]]
-    passages: np.ndarray
-    owners: np.ndarray
-
-    @property
-    def term_count(self) -> int:
-        return len(self.vocabulary) + 1
-
-
-@dataclass(frozen=True)
-class _Probe:
+class _Probe(NamedTuple):
     """Any match of item `owner`, or of its `section` if there is one, has `hits` of `terms` within `span` words."""
 
     owner: int
@@ -98,123 +81,7 @@ class _Probe:
     span: int
 
 
-def _prepared(rows: Sequence[Row], rule: LeakRule) -> _Items:
-    hashes, bounds = hash_words(pa.array([text for row in rows for text in row[1:]]), letter_alphabet())
-    vocabulary = sorted_distinct(hashes)
-    texts = [terms.tolist() for terms in np.split(np.searchsorted(vocabulary, hashes) + 1, bounds[1:-1])]
-    words = texts[::2]
-    answers = [answer or item[-rule.answer_words :] for item, answer in zip(words, texts[1::2])]
-    owners, passages = [], []
-    for owner, item in enumerate(words):
-        last = max(len(item) - PASSAGE_WORDS, 0)
-        for offset in [*range(0, last, ITEM_STRIDE), last] if item else []:
-            owners.append(owner)
-            passages.append((item[offset : offset + PASSAGE_WORDS] + [0] * PASSAGE_WORDS)[:PASSAGE_WORDS])
-    return _Items([row[0] for row in rows], vocabulary, words, answers, np.array(passages), np.array(owners))
-
-
-def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
-    if "answer" not in benchmark.columns:
-        benchmark = benchmark.withColumn("answer", F.lit(""))
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text(), whole_text("answer")).distinct()
-    block, size = [], 0
-    for row in items.orderBy(items.columns).toLocalIterator():
-        block.append(row)
-        size += len(row.text) + len(row.answer) + 1
-        if size >= block_chars:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
-
-
-def _as_terms(batches: Batches, vocabulary: np.ndarray) -> Batches:
-    alphabet, known = letter_alphabet(), pa.array(vocabulary)
-    for batch in batches:
-        for rows in slices(batch, "text"):
-            hashes, bounds = hash_words(rows["text"], alphabet)
-            lengths = np.diff(bounds)
-            padded = bounds_of(-(-lengths // PASSAGE_WORDS) * PASSAGE_WORDS)
-            terms = np.zeros(padded[-1], term_type(len(vocabulary) + 1))
-            terms[ranges(padded[:-1], lengths)] = pc.index_in(hashes, known).fill_null(-1).to_numpy() + 1
-            yield rows.drop_columns("text").append_column("terms", as_binaries(terms, padded))
-
-
-def common_subsequence(left: Sequence[int], right: Sequence[int]) -> int:
-    """The length of the longest common subsequence, by the bit-vector method of Crochemore and others (2001)."""
-    places: dict[int, int] = {}
-    for place, term in enumerate(left):
-        places[term] = places.get(term, 0) | 1 << place
-    unmatched = everything = (1 << len(left)) - 1
-    for term in right:
-        if matches := unmatched & places.get(term, 0):
-            unmatched = (unmatched + matches | unmatched - matches) & everything
-    return len(left) - unmatched.bit_count()
-
-
-def _span(item: list[int]) -> int:
-    """The length of the stretches that an item is matched in."""
-    return PASSAGE_WORDS + max(len(item), PASSAGE_WORDS) + 2 * (len(item) // 4 + 2)
-
-
-def _stretches(wanted: list[int], terms: list[int], span: int, needed: int) -> Iterator[tuple[int, int]]:
-    """The match length and start of each stretch of `span` terms that matches `needed` of `wanted`, best first.
-
-    No stretch matches more than a range that holds it, so ranges are halved only while they match enough.
-    """
-    waiting, halves = [], [(0, len(terms) - 1)]
-    while True:
-        for low, high in halves:
-            if (matched := common_subsequence(wanted, terms[low : high + span])) >= needed:
-                heapq.heappush(waiting, (-matched, low, high))
-        if not waiting:
-            return
-        negated, low, high = heapq.heappop(waiting)
-        middle = (low + high) // 2
-        halves = [(low, middle), (middle + 1, high)] if low < high else []
-        if not halves:
-            yield -negated, low
-
-
-def _holds(terms: list[int], answer: list[int]) -> bool:
-    return any(terms[at : at + len(answer)] == answer for at, term in enumerate(terms) if term == answer[0])
-
-
-def _every_passage(section: list[int]) -> list[list[int]]:
-    return [section[at : at + PASSAGE_WORDS] for at in range(max(len(section) - PASSAGE_WORDS, 0) + 1)]
-
-
-def _has_excerpt(terms: list[int], sections: list[list[int]], rule: LeakRule) -> bool:
-    likely = (section for section in sections if common_subsequence(section, terms) >= rule.excerpt_words)
-    passages = (passage for section in likely for passage in _every_passage(section))
-    return any(any(_stretches(passage, terms, EXCERPT_SPAN, rule.excerpt_words)) for passage in passages)
-
-
-def _checked(
-    terms: list[int], item: list[int], answer: list[int], sections: list[list[int]], rule: LeakRule
-) -> tuple[int, dict] | None:
-    """The start and evidence of the best stretch of `terms` that leaks the item. Excerpts are sought in `sections`."""
-    span = _span(item)
-    alone, with_answer = (rule.needed(share, len(item)) for share in (rule.lcs_share, rule.lcs_share_with_answer))
-    if _has_excerpt(terms, sections, rule):
-        needed = rule.needed(0, len(item))
-    else:
-        needed = min(alone, with_answer) if _holds(terms, answer) else alone
-    for matched, first in _stretches(item, terms, span, needed):
-        has_answer = _holds(terms[first : first + span + len(answer) + PASSAGE_WORDS], answer)
-        if matched >= alone:
-            evidence = "subsequence"
-        elif has_answer and matched >= with_answer:
-            evidence = "answer"
-        elif _has_excerpt(terms[first : first + max(span, EXCERPT_SPAN)], sections, rule):
-            evidence = "excerpt"
-        else:
-            continue
-        return first, {"evidence": evidence, "lcs_share": matched / len(item), "has_answer": has_answer}
-    return None
-
-
-def _probes(items: _Items, idf: list[float], rule: LeakRule) -> Iterator[_Probe]:
+def _probes(items: list[Item], idf: list[float], rule: LeakRule) -> Iterator[_Probe]:
     """A match of `needed` words keeps `hits` of them even if the `needed - hits` commonest words are ignored."""
 
     def probe(owner: int, section: list[int], texts: list[list[int]], needed: int, span: int) -> _Probe:
@@ -222,14 +89,12 @@ def _probes(items: _Items, idf: list[float], rule: LeakRule) -> Iterator[_Probe]
         terms = {term for text in texts for term in sorted(text, key=idf.__getitem__)[needed - hits :]}
         return _Probe(owner, section, terms, hits, span)
 
-    least_share = min(rule.lcs_share, rule.lcs_share_with_answer)
-    for owner, item in enumerate(items.words):
-        if item:
-            yield probe(owner, [], [item], rule.needed(least_share, len(item)), _span(item))
-            # Sections overlap so that a passage lies whole in one of them, wherever it starts.
-            for start in range(0, max(len(item) - PASSAGE_WORDS, 0) + 1, PASSAGE_WORDS):
-                section = item[start : start + 2 * PASSAGE_WORDS - 1]
-                yield probe(owner, section, _every_passage(section), rule.excerpt_words, EXCERPT_SPAN)
+    for owner, item in enumerate(items):
+        yield probe(owner, [], [item.words], min(item.alone, item.with_answer), item.span)
+        # Sections overlap so that a passage lies whole in one of them, wherever it starts.
+        for start in range(0, max(len(item.words) - PASSAGE_WORDS, 0) + 1, PASSAGE_WORDS):
+            section = item.words[start : start + 2 * PASSAGE_WORDS - 1]
+            yield probe(owner, section, every_passage(section), rule.excerpt_words, EXCERPT_SPAN)
 
 
 class _ProbeIndex:
@@ -239,7 +104,7 @@ class _ProbeIndex:
         terms = np.array([term for probe in probes for term in probe.terms], np.int64)
         numbers = np.repeat(np.arange(len(probes)), [len(probe.terms) for probe in probes])
         self.numbers, self.counts = numbers[terms.argsort()], np.bincount(terms, minlength=term_count)
-        self.starts = bounds_of(self.counts)
+        self.probes, self.starts = probes, bounds_of(self.counts)
         self.hits, self.spans = np.array([(probe.hits, probe.span) for probe in probes]).T
 
     def met_in(self, terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -255,94 +120,150 @@ class _ProbeIndex:
             yield start + places[is_met], numbers[is_met]
 
 
-def _best_leak(
-    terms: np.ndarray, met: list[tuple[int, int]], probes: list[_Probe], items: _Items, rule: LeakRule
-) -> dict | None:
-    """The best match of one item in a document, given the places where its probes are `met`, and their numbers."""
-    owner = probes[met[0][1]].owner
-    item, answer, best = items.words[owner], items.answers[owner], None
-    reach, regions = max(_span(item), EXCERPT_SPAN), []
-    for place, number in sorted(met):
-        if not regions or place - reach > regions[-1][1]:
-            regions.append([max(place - reach, 0), 0, set()])
-        regions[-1][1] = place + reach + len(answer) + PASSAGE_WORDS
-        regions[-1][2].add(number)
-    for start, end, numbers in regions:
-        sections = [probes[number].section for number in numbers if probes[number].section]
-        if found := _checked(terms[start:end].tolist(), item, answer, sections, rule):
-            first, leak = start + found[0], found[1]
-            if not best or leak["lcs_share"] > best["lcs_share"]:
-                best = leak | {"first_word": first, "end_word": min(first + _span(item), len(terms))}
-    return best
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.sqrt(np.maximum(np.einsum("ij,ij->i", vectors, vectors), 1e-20))[:, None]
-
-
-def _cosine(stretch: np.ndarray, passages: np.ndarray, vectors: np.ndarray) -> float:
-    """The greatest cosine between one of `passages` and an equally long window of `stretch`."""
-    targets = _unit(sums_of(vectors, distinct_terms(passages))).T
-    windows = sliding_window_view(stretch, min(PASSAGE_WORDS, len(stretch)))
-    parts = (distinct_terms(windows[start : start + CACHED_ROWS]) for start in range(0, len(windows), CACHED_ROWS))
-    return min(max(float((_unit(sums_of(vectors, part)) @ targets).max()) for part in parts), 1.0)
-
-
-def _search(batches: Batches, items: _Items, probes: list[_Probe], vectors: np.ndarray, rule: LeakRule) -> Batches:
-    index = _ProbeIndex(probes, items.term_count)
-    for rows in (part for batch in batches for part in slices(batch, "terms")):
-        (passages, bounds), met, best = passages_of(rows["terms"], items.term_count), defaultdict(list), {}
-        for places, numbers in index.met_in(passages.ravel()):
-            in_rows = bounds.searchsorted(places // PASSAGE_WORDS, "right") - 1
-            places -= bounds[in_rows] * PASSAGE_WORDS
-            for row, place, number in zip(in_rows.tolist(), places.tolist(), numbers.tolist()):
-                met[row, probes[number].owner].append((place, number))
-        for row, owner in met:
-            terms = passages[bounds[row] : bounds[row + 1]].ravel()
-            if leak := _best_leak(terms, met[row, owner], probes, items, rule):
-                own = items.passages[slice(*items.owners.searchsorted([owner, owner + 1]))]
-                stretch = terms[leak["first_word"] : leak["end_word"]]
-                best[row, owner] = leak | {"cosine": _cosine(stretch, own, vectors)}
-        if best:
-            found = rows.drop_columns("terms").take([row for row, _ in best])
-            found = found.append_column("item_id", pa.array([items.ids[owner] for _, owner in best], pa.int64()))
-            for name in ("evidence", "lcs_share", "has_answer", "cosine", "first_word", "end_word"):
-                found = found.append_column(name, pa.array([leak[name] for leak in best.values()]))
-            yield found
+class _Block:
+    """Some items, ready to be sought. Their words are numbered from 1, and 0 stands for all others."""
+
+    def __init__(self, rows: pa.RecordBatch, space: LatentSpace, rule: LeakRule):
+        self.rows, self.space, self.rule = rows.to_pylist(), space, rule
+        codes = [bytes_of(rows[name])[0].view(WORD_TYPE) for name in ("words", "answer")]
+        self.codes = sorted_distinct(np.concatenate([np.zeros(1, WORD_TYPE), *codes]))
+
+        def numbered(words: bytes) -> list[int]:
+            return self.codes.searchsorted(np.frombuffer(words, WORD_TYPE)).tolist()
+
+        self.items = [Item.of(numbered(row["words"]), numbered(row["answer"]), row["length"], rule) for row in self.rows]
+        idf = space.idf[space.vocabulary.terms(self.codes)].tolist()
+        self.index = _ProbeIndex(list(_probes(self.items, idf, rule)), len(self.codes))
+        self.windows, self.owners, _ = space.windows(*passages_of(rows["words"]))
+
+    def _gatherings(self, terms: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], list]:
+        """By text and item, the places where one of the item's probes is met, each with that probe's number."""
+        met = defaultdict(list)
+        for places, numbers in self.index.met_in(terms):
+            texts = bounds.searchsorted(places, "right") - 1
+            for text, place, number in zip(texts.tolist(), (places - bounds[texts]).tolist(), numbers.tolist()):
+                met[text, self.index.probes[number].owner].append((place, number))
+        return met
+
+    def _close_windows(self, passages: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], set]:
+        """By text and item, the first words of the text's windows that are close to one of the item's."""
+        close, step = defaultdict(set), max(COSINES_PER_PRODUCT // len(self.windows), 1)
+        for start in range(0, len(passages), step):
+            windows, texts, firsts = self.space.windows(passages, bounds, start, start + step)
+            hits = np.flatnonzero(windows @ self.windows.T >= self.rule.min_cosine)
+            own, others = np.divmod(hits, len(self.windows))
+            for text, owner, first in zip(texts[own].tolist(), self.owners[others].tolist(), firsts[own].tolist()):
+                close[text, owner].add(first)
+        return close
+
+    def _in_order(self, text: np.ndarray, item: Item, met: list[tuple[int, int]]) -> Iterator[Match | None]:
+        reach, regions = max(item.span, EXCERPT_SPAN), []
+        for place, number in sorted(met):
+            if not regions or place - reach > regions[-1][1]:
+                regions.append([max(place - reach, 0), 0, set()])
+            regions[-1][1] = place + reach + len(item.answer) + PASSAGE_WORDS
+            regions[-1][2].add(number)
+        for start, end, numbers in regions:
+            sections = [section for number in numbers if (section := self.index.probes[number].section)]
+            yield match_in_order(text, start, end, item, sections, self.rule)
+
+    def _leak(self, owner: int, match: Match, passages: np.ndarray) -> dict:
+        row, words = self.rows[owner], len(self.items[owner].words)
+        near = passages[match.first_word // PASSAGE_WORDS : -(-match.end_word // PASSAGE_WORDS)]
+        own = self.windows[slice(*self.owners.searchsorted([owner, owner + 1]))].astype(np.float64)
+        cosine = min((self.space.windows(near, bounds_of([len(near)]))[0] @ own.T).max(), 1.0)
+        weak = SHARED_PASSAGE if row["is_shared"] else SHORT_ITEM if words < self.rule.telling_words else None
+        found = {"evidence": weak or match.evidence, "lcs_share": match.words / words, "cosine": cosine}
+        return row | match._asdict() | found
+
+    def leaks_in(self, texts: pa.Array) -> Iterator[tuple[int, dict]]:
+        """The best match of each item in each of these coded texts that holds it, with the text's number."""
+        passages, bounds = passages_of(texts)
+        terms = pc.index_in(passages.ravel(), pa.array(self.codes)).fill_null(0).to_numpy()
+        met, close = self._gatherings(terms, bounds * PASSAGE_WORDS), self._close_windows(passages, bounds)
+        each_text = np.split(terms, bounds[1:-1] * PASSAGE_WORDS)
+        for number, owner in met.keys() | close.keys():
+            text, item = each_text[number], self.items[owner]
+            reordered = (match_by_clauses(text, first, item, self.rule) for first in close[number, owner])
+            if matches := [*filter(None, self._in_order(text, item, met[number, owner]))] or [*filter(None, reordered)]:
+                best = max(matches, key=lambda match: (match.words, -match.first_word))
+                yield number, self._leak(owner, best, passages[bounds[number] : bounds[number + 1]])
+
+
+def _coded(batches: Batches, vocabulary: Vocabulary) -> Batches:
+    """Words that no item has become 0, which takes next to no room on disk."""
+    alphabet = letter_alphabet()
+    for rows in (part for batch in batches for part in slices(batch, "text")):
+        codes, bounds = word_codes(rows["text"], alphabet)
+        codes *= vocabulary.terms(codes) > 0
+        yield rows.drop_columns("text").append_column("words", as_binaries(codes, bounds))
+
+
+def _search_lane(batches: Batches, space: LatentSpace, rule: LeakRule, block_words: int) -> Batches:
+    """The lane's texts come first, and then the items, which have no `row_no`."""
+    lane = []
+    for batch in batches:
+        lane += slices(batch.select([*_ROW, "words"])[: batch.num_rows - batch["row_no"].null_count], "words")
+        for items in slices(batch.filter(batch["row_no"].is_null()), "words", block_words * WORD_TYPE.itemsize):
+            block = _Block(items, space, rule)
+            for rows in lane:
+                if found := list(block.leaks_in(rows["words"])):
+                    texts = rows.select(_ROW).take([number for number, _ in found])
+                    leaks = pa.RecordBatch.from_pylist([leak for _, leak in found], _LEAK)
+                    yield pa.record_batch([*texts.columns, *leaks.columns], [*_ROW, *_LEAK.names])
 
 
-@stores_result
-def _leaks_of_block(texts: DataFrame, items: _Items, rule: LeakRule, rank: int, passes: int) -> DataFrame:
-    corpus = stored(texts.mapInArrow(partial(_as_terms, vocabulary=items.vocabulary), f"{ROW_LAYOUT}, terms binary"))
-    space = fit_latent_space(corpus, items.passages, items.term_count, rank, passes)
-    probes = list(_probes(items, space.idf.tolist(), rule))
-    search = partial(_search, items=items, probes=probes, vectors=space.term_vectors(), rule=rule)
-    return corpus.mapInArrow(search, LEAK_LAYOUT)
+def _with_weak_evidence_merged(leaks: DataFrame) -> DataFrame:
+    is_weak, names = F.col("evidence").isin(*WEAK_EVIDENCE), leaks.drop("row_no").columns
+    first = F.min(F.struct(*names)).withField("n_items", F.sum("n_items")).alias("first")
+    merged = leaks.where(is_weak).groupBy("row_no", "evidence").agg(first).select("first.*")
+    return leaks.where(~is_weak).select(names).union(merged)
 
 
+@stores_result
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     rule: LeakRule = LeakRule(),
-    rank: int = 192,
+    rank: int = 96,
     passes: int = 1,
-    block_chars: int = 1 << 19,
+    block_words: int = 1 << 16,
+    lane_bytes: int = 16 << 20,
 ) -> DataFrame:
     """One row for each row of `docs` and each item of `benchmark` (`item_id`, `text`, maybe `answer`) that it holds.
 
     Beside `doc_id`, the `ROW_KEY` and `item_id`, a row describes the best match, or the first of equally good ones:
-    its `evidence` (see `LeakRule`), `lcs_share`, `has_answer`, the `cosine` of its closest passage, and the stretch
-    that was checked, from `first_word` to before `end_word`. Texts and items without words match nothing, and
-    repeated items count once. The latent space has `rank` dimensions and takes `passes` scans to fit; the corpus is
-    searched once for every `block_chars` characters of items.
-    """
-    blocks = (_prepared(rows, rule) for rows in _item_blocks(benchmark, block_chars))
-    found = [_leaks_of_block(keyed_texts(docs), items, rule, rank, passes) for items in blocks if len(items.owners)]
-    return reduce(DataFrame.union, found or [docs.sparkSession.createDataFrame([], LEAK_LAYOUT)])
+    its `evidence` (see `LeakRule`), `lcs_share`, `has_answer`, the `cosine` of its closest window, and the stretch
+    that was checked, from `first_word` to before `end_word`. Texts and items without words match nothing.
 
+    Items with the same words and answer share a row, under their least id, and `n_items` counts them; repeated rows
+    count once. Likewise, all of a document's matches with one kind of weak evidence share a row.
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows of `docs` in which `find_leaks`, with these options, finds no item."""
+    The latent space has `rank` dimensions and takes `passes` scans of the coded corpus to fit. A task holds about
+    `lane_bytes` of that corpus and `block_words` of the items; no result depends on these two.
+    """
+    items, size = prepare_items(benchmark, rule), Observation()
+    vocabulary = Vocabulary.of(items.select(F.concat("words", "answer").alias("words")))
+    row_layout = ", ".join(f"{name} long" for name in _ROW)
+    texts = keyed_texts(docs).select(F.monotonically_increasing_id().alias("row_no"), "*")
+    corpus = texts.mapInArrow(partial(_coded, vocabulary=vocabulary), f"{row_layout}, words binary")
+    corpus = stored(corpus.where("length(words) > 0").observe(size, F.expr("sum(length(words) + 64) AS bytes")))
+    space = fit_latent_space(corpus, items, vocabulary, rank, passes)
+
+    lanes = max(math.ceil((size.get["bytes"] or 0) / lane_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    dealt = corpus.withColumn("lane", F.pmod(F.hash("row_no"), F.lit(lanes))).unionByName(
+        items.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))), allowMissingColumns=True
+    )
+    search = partial(_search_lane, space=space, rule=rule, block_words=block_words)
+    in_lanes = dealt.repartitionById(lanes, "lane").sortWithinPartitions(F.isnull("row_no"))
+    leaks = in_lanes.mapInArrow(search, f"{row_layout}, {from_arrow_schema(_LEAK).toDDL()}")
+    return _with_weak_evidence_merged(stored(leaks))
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, evidence: Sequence[str] = TELLING_EVIDENCE, **options
+) -> DataFrame:
+    """The rows of `docs` in which `find_leaks`, with these options, finds none of these kinds of `evidence`."""
     packed = with_row_key(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    leaks = find_leaks(docs, benchmark, **options).select(ROW_KEY)
+    leaks = find_leaks(docs, benchmark, **options).where(F.col("evidence").isin(*evidence)).select(ROW_KEY)
     return lookup_join(packed, leaks, ROW_KEY, "left_anti").select("row.*")

@@ -1,34 +1,74 @@
 """Latent semantic analysis of a corpus: a distributed randomised SVD of its TF-IDF passage matrix.
 
-A corpus is a table whose binary column `terms` holds each document's words as term numbers, padded to whole passages.
-Term 0 stands for padding and for words outside the vocabulary, and has no weight.
+A corpus is a table whose binary column `words` holds each text's words as 32-bit codes. A text is cut into *passages*
+of 16 words, the last one padded with the code 0, and two adjacent passages make a *window*. A `Vocabulary` gives each
+code its *term*, a column of the matrix. Term 0 stands for all words outside the vocabulary, and has no weight.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgermill.llm.batches import Batches, bounds_of, bytes_of, ranges, sum_over_tasks
+from ledgermill.llm.batches import Batches, bounds_of, bytes_of, ranges, slices, sorted_distinct, sum_over_tasks
+from ledgermill.llm.words import hash_words
 
+WORD_TYPE = np.dtype("<u4")
 PASSAGE_WORDS = 16
+WINDOW_WORDS = 2 * PASSAGE_WORDS
+# These two bound the model that travels with the tasks, whatever the number of words.
+SLOTS, MAX_TERMS = 1 << 20, 1 << 15
 PASSAGES_PER_PRODUCT = 16_384
 # Summing this many vectors at a time keeps them in the processor's cache.
 CACHED_ROWS = 512
 
 
-def term_type(terms: int) -> np.dtype:
-    return np.min_scalar_type(terms)
+def word_codes(texts: pa.Array, alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of the words of never-null texts, end to end and never 0, and the bounds of each text's words."""
+    hashes, bounds = hash_words(texts, alphabet)
+    return np.maximum(hashes >> 32, 1).astype(WORD_TYPE), bounds
 
 
-def passages_of(terms: pa.Array, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """One row of term numbers for each passage, and the bounds of each document's rows. There are `count` terms."""
-    data, bounds = bytes_of(terms)
-    passages = data.view(term_type(count)).reshape(-1, PASSAGE_WORDS)
-    return passages, bounds // (passages.itemsize * PASSAGE_WORDS)
+def passages_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """One row of codes for each passage of coded texts, and the bounds of each text's rows."""
+    data, bounds = bytes_of(words)
+    lengths = np.diff(bounds) // WORD_TYPE.itemsize
+    ends = np.repeat(bounds[1:] // WORD_TYPE.itemsize, -lengths % PASSAGE_WORDS)
+    return np.insert(data.view(WORD_TYPE), ends, 0).reshape(-1, PASSAGE_WORDS), bounds_of(-(-lengths // PASSAGE_WORDS))
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The sorted `slots` that some words fall into. Beyond `MAX_TERMS` of them, several slots share a term."""
+
+    slots: np.ndarray
+
+    @classmethod
+    def of(cls, texts: DataFrame) -> "Vocabulary":
+        """The vocabulary of the `words` of these coded texts."""
+
+        def slots(batches: Batches) -> Batches:
+            for batch in batches:
+                codes = bytes_of(batch["words"])[0].view(WORD_TYPE)
+                yield pa.record_batch({"slot": sorted_distinct(codes % SLOTS).astype(np.int32)})
+
+        return cls(np.sort(texts.mapInArrow(slots, "slot int").distinct().toArrow()["slot"].to_numpy()))
+
+    @property
+    def size(self) -> int:
+        return min(len(self.slots), MAX_TERMS) + 1
+
+    @cached_property
+    def _slot_terms(self) -> np.ndarray:
+        table = np.zeros(SLOTS, np.uint16)
+        table[self.slots] = np.arange(len(self.slots)) % MAX_TERMS + 1
+        return table
+
+    def terms(self, codes: np.ndarray) -> np.ndarray:
+        return self._slot_terms.take(codes & (SLOTS - 1)) * (codes > 0)
 
 
 def sums_of(vectors: np.ndarray, picks: np.ndarray) -> np.ndarray:
@@ -75,50 +115,82 @@ def _gram_product(passages: np.ndarray, idf: np.ndarray, basis: np.ndarray) -> n
     return idf[:, None] * _sums_by_term(projected, passages, len(idf))
 
 
-def _sum_over_passages(corpus: DataFrame, term: Callable[[np.ndarray], np.ndarray], shape: tuple) -> np.ndarray:
+def _sum_over_passages(
+    texts: DataFrame, vocabulary: Vocabulary, term: Callable[[np.ndarray], np.ndarray], shape: tuple
+) -> np.ndarray:
     def terms(batches: Batches) -> Iterator[np.ndarray]:
-        for batch in batches:
-            passages, _ = passages_of(batch["terms"], shape[0])
+        limit = PASSAGES_PER_PRODUCT * PASSAGE_WORDS * WORD_TYPE.itemsize * 7 // 8
+        for rows in (part for batch in batches for part in slices(batch, "words", limit)):
+            passages, _ = passages_of(rows["words"])
             for start in range(0, len(passages), PASSAGES_PER_PRODUCT):
-                yield term(distinct_terms(passages[start : start + PASSAGES_PER_PRODUCT]))
+                yield term(distinct_terms(vocabulary.terms(passages[start : start + PASSAGES_PER_PRODUCT])))
+
+    return sum_over_tasks(texts.select("words"), terms, shape)
 
-    return sum_over_tasks(corpus.select("terms"), terms, shape)
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.sqrt(np.maximum(np.einsum("ij,ij->i", vectors, vectors), 1e-20))[:, None]
 
 
 @dataclass(frozen=True)
 class LatentSpace:
     """Each term's `idf`, and the leading `singular_values` and right singular `vectors` of the passage matrix."""
 
+    vocabulary: Vocabulary
     idf: np.ndarray
     singular_values: np.ndarray
     vectors: np.ndarray
 
+    @cached_property
     def term_vectors(self) -> np.ndarray:
-        """What one use of each term adds to a passage's latent vector."""
-        return self.idf[:, None] * self.vectors
+        """What each term adds to a passage's latent vector.
+
+        The leading dimensions hold little of a rare term, which tells the most, so each is scaled back to its weight.
+        """
+        return self.idf[:, None] * _unit(self.vectors)
 
+    def windows(
+        self, passages: np.ndarray, bounds: np.ndarray, start: int = 0, end: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The windows that begin with `passages[start:end]`: their unit vectors, their texts and their first words.
 
-def fit_latent_space(corpus: DataFrame, queries: np.ndarray, count: int, rank: int, passes: int) -> LatentSpace:
-    """Decompose the matrix of all passages of `corpus` and of the passages `queries`, over `count` terms.
+        The last passage of a text begins no window, unless it is the only one.
+        """
+        numbers = np.arange(start, len(passages[:end]))
+        texts = bounds.searchsorted(numbers, "right") - 1
+        terms = distinct_terms(self.vocabulary.terms(passages[start : start + len(numbers) + 1]))
+        sums, has_next = sums_of(self.term_vectors, terms), numbers + 1 < bounds[texts + 1]
+        sums[:-1] += sums[1:] * has_next[: len(sums) - 1, None]
+        kept = np.flatnonzero(has_next | (numbers == bounds[texts]))
+        return _unit(sums[kept]), texts[kept], (numbers - bounds[texts])[kept] * PASSAGE_WORDS
+
+
+def fit_latent_space(
+    corpus: DataFrame, queries: DataFrame, vocabulary: Vocabulary, rank: int, passes: int
+) -> LatentSpace:
+    """Decompose the matrix of all passages of the coded texts of `corpus` and of `queries`.
 
     This is subspace iteration from a random start (Halko, Martinsson and Tropp, "Finding structure with randomness",
     2011). One scan counts the terms, and each of `passes` more multiplies by AᵀA; only a terms-by-rank sum leaves
     the executors. The queries together weigh as much as the corpus, so that what tells them apart stays in the space
     however large the corpus is.
     """
-    queries = distinct_terms(queries)
-    in_corpus = _sum_over_passages(corpus, partial(_passage_counts, count=count), (count,))
-    in_all = in_corpus + _passage_counts(queries, count)
-    idf = np.log((in_all[0] + 2) / (in_all + 1)).astype(np.float32)
+
+    def summed(term: Callable[[np.ndarray], np.ndarray], shape: tuple) -> Iterator[np.ndarray]:
+        return (_sum_over_passages(texts, vocabulary, term, shape) for texts in (corpus, queries))
+
+    count = vocabulary.size
+    in_corpus, in_queries = summed(partial(_passage_counts, count=count), (count,))
+    idf = np.log((in_corpus[0] + in_queries[0] + 2) / (in_corpus + in_queries + 1)).astype(np.float32)
     idf[0] = 0
-    query_weight = max(in_corpus[0] / len(queries), 1)
+    query_weight = max(in_corpus[0] / max(in_queries[0], 1), 1)
     product = np.random.default_rng(0).standard_normal((count, min(rank, count)))
     for _ in range(passes):
         basis = np.linalg.qr(product).Q.astype(np.float32)
-        multiply = partial(_gram_product, idf=idf, basis=basis)
-        product = query_weight * multiply(queries) + _sum_over_passages(corpus, multiply, basis.shape)
+        of_corpus, of_queries = summed(partial(_gram_product, idf=idf, basis=basis), basis.shape)
+        product = of_corpus + query_weight * of_queries
     # The Nyström form AᵀA ≈ product (basisᵀ product)⁺ productᵀ needs no further scan.
     energies, turn = np.linalg.eigh(basis.T @ product)
     kept = energies > 1e-6 * energies.max()
     factors = np.linalg.svd(product @ (turn[:, kept] / np.sqrt(energies[kept])), full_matrices=False)
-    return LatentSpace(idf, factors.S, factors.U.astype(np.float32))
+    return LatentSpace(vocabulary, idf, factors.S, factors.U.astype(np.float32))

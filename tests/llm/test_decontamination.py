@@ -1,4 +1,5 @@
 import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -6,10 +7,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from ledgermill.llm import jobs
+from ledgermill.llm import decontamination, jobs
 from ledgermill.llm.corpus import read_benchmark
-from ledgermill.llm.decontamination import common_subsequence, drop_contaminated, find_leaks
-from ledgermill.llm.latent import PASSAGE_WORDS, fit_latent_space
+from ledgermill.llm.decontamination import drop_contaminated, find_leaks
+from ledgermill.llm.latent import PASSAGE_WORDS, LatentSpace, Vocabulary, fit_latent_space, word_codes
+from ledgermill.llm.leak_checks import SHARED_PASSAGE, clause_subsequence, common_subsequence
+from ledgermill.llm.words import letter_alphabet
 from tests.llm.support import ODD_TEXTS, corpus, edited, prose, sample_texts, with_clashing_columns
 from tests.support import assert_same_rows, sample_data
 
@@ -34,14 +37,29 @@ def test_common_subsequence_equals_dynamic_programming(left, right):
     assert common_subsequence(left, right) == lengths[-1]
 
 
+def best_over_all_cuts(left: list, right: list) -> int:
+    best = [2]
+    for end in range(1, len(left) + 1):
+        best.append(max(best[start] - 2 + common_subsequence(left[start:end], right) for start in range(end)))
+    return best[-1] if left else 0
+
+
+@given(st.lists(st.integers(1, 12), max_size=20), st.lists(st.integers(0, 12), max_size=30))
+def test_clause_subsequence_equals_the_best_of_all_ways_to_cut(left, right):
+    assert clause_subsequence(left, np.array(right), cut_words=2) == best_over_all_cuts(left, right)
+
+
 def test_randomised_svd_equals_the_dense_one(spark):
     draw, terms = np.random.default_rng(0), 41
     topics = draw.choice(4, (600, 1), p=[0.4, 0.3, 0.2, 0.1])
     passages = (
         (10 * topics + draw.integers(1, 11, (600, PASSAGE_WORDS))) * (draw.random((600, PASSAGE_WORDS)) < 0.9)
-    ).astype(np.uint8)
-    table = pa.table({"terms": [passages[start : start + 5].tobytes() for start in range(0, 590, 5)]})
-    space = fit_latent_space(spark.createDataFrame(table), passages[590:], terms, rank=12, passes=3)
+    ).astype("<u4")
+    texts, queries = (
+        spark.createDataFrame(pa.table({"words": [text.tobytes() for text in np.split(part, len(part) // 5)]}))
+        for part in (passages[:590], passages[590:])
+    )
+    space = fit_latent_space(texts, queries, Vocabulary(np.arange(1, terms)), rank=12, passes=3)
     counts = np.stack([np.bincount(passage, minlength=terms) for passage in passages])
     assert space.idf[1:] == pytest.approx(np.log(602 / ((counts > 0).sum(axis=0) + 1))[1:])
     matrix = (counts > 0) * space.idf
@@ -52,8 +70,8 @@ def test_randomised_svd_equals_the_dense_one(spark):
     assert np.abs(vectors[:4] @ space.vectors[:, :4]).diagonal() == pytest.approx(1, abs=0.01)
 
 
-@pytest.mark.parametrize("block_chars", [1 << 19, 50_000])
-def test_quotes_and_rewordings_are_found_and_clean_documents_are_not(spark, block_chars):
+@pytest.mark.parametrize("block_words", [1 << 16, 7000])
+def test_quotes_and_rewordings_are_found_and_clean_documents_are_not(spark, block_words):
     items = [prose(9000 + number, 14 + number % 50) for number in range(400)]
     quoted = [inside(number, item.upper().replace(" ", ",\n")) for number, item in enumerate(items[:150])]
     reworded = [
@@ -61,7 +79,7 @@ def test_quotes_and_rewordings_are_found_and_clean_documents_are_not(spark, bloc
     ]
     reordered = [inside(number, " ".join(sorted(items[number].split()))) for number in range(330, 350)]
     texts = quoted + reworded + reordered + [prose(number, 300) for number in range(400, 700)]
-    leaks = find_leaks(corpus(spark, texts), benchmark(spark, items), block_chars=block_chars).collect()
+    leaks = find_leaks(corpus(spark, texts), benchmark(spark, items), block_words=block_words).collect()
     assert all(leak.doc_id == leak.item_id < 300 for leak in leaks)
     assert {leak.doc_id for leak in leaks if leak.lcs_share == 1} == set(range(150))
     assert len(leaks) >= 150 + 0.95 * 150
@@ -113,6 +131,120 @@ def test_each_kind_of_evidence(spark):
     assert leaks[0].first_word <= 51 and 91 <= leaks[0].end_word and not leaks[0].has_answer
 
 
+def reordered(item: str, clauses: int, seed: int) -> str:
+    """The item with its clauses in another order."""
+    words = item.split()
+    parts = [words[start:end] for start, end in pairwise(len(words) * cut // clauses for cut in range(clauses + 1))]
+    order = [*range(clauses)][::-1] if seed % 2 else [*range(clauses // 2, clauses), *range(clauses // 2)]
+    return " ".join(word for number in order for word in parts[number])
+
+
+def by_the_rule(text: list[str], item: list[str], is_close) -> tuple | None:
+    """The evidence and share of the best match, from trying every stretch, every excerpt and every window."""
+    if sum(map(set(text).__contains__, item)) < 8:
+        return None
+    alone, with_answer = max(-(-7 * len(item) // 10), 8), max(-(-len(item) // 2), 8)
+    span, matches = 16 + max(len(item), 16) + 2 * (len(item) // 4 + 2), []
+
+    def holds_answer(stretch: list[str]) -> bool:
+        return f" {' '.join(item[-5:])} " in f" {' '.join(stretch)} "
+
+    def holds_excerpt(stretch: list[str]) -> bool:
+        passages = (item[at : at + 16] for at in range(len(item)) if common_subsequence(item[at : at + 16], stretch) > 12)
+        return any(common_subsequence(own, stretch[at : at + 48]) > 12 for own in passages for at in range(len(stretch)))
+
+    for first in range(len(text)):
+        if (matched := common_subsequence(item, text[first : first + span])) >= alone:
+            matches.append((matched, -first, "subsequence"))
+        elif matched >= with_answer and holds_answer(text[first : first + span + 21]):
+            matches.append((matched, -first, "answer"))
+        elif matched >= 8 and holds_excerpt(text[first : first + max(span, 48)]):
+            matches.append((matched, -first, "excerpt"))
+    for window in [] if matches else filter(is_close, range(0, max(len(text) - 16, 1), 16)):
+        stretch = text[max(window - len(item), 0) : window + 32 + len(item)]
+        if (matched := best_over_all_cuts(item, stretch)) >= (with_answer if holds_answer(stretch) else alone):
+            matches.append((matched, -window, "paraphrase"))
+    return (max(matches)[2], max(matches)[0] / len(item)) if matches else None
+
+
+ITEMS = [prose(9000 + number, 15 + number) for number in range(45)]
+CHANGES = [
+    lambda item, seed: reordered(item, max(3, len(item.split()) // 9), seed),
+    lambda item, seed: edited(reordered(item, 3, seed), seed, seed % 6),
+    lambda item, seed: edited(item, seed, len(item.split()) * (seed % 7) // 12),
+    lambda item, seed: " ".join(item.split()[seed % 5 :][: 11 + seed % 4]),
+    lambda item, seed: " ".join(word for at, word in enumerate(item.split(), -len(item.split())) if at > -6 or at % 2),
+]
+CHANGED = [inside(seed, change(item, seed)) for change in CHANGES for seed, item in enumerate(ITEMS)]
+
+
+@pytest.fixture(scope="module")
+def changed_leaks(spark) -> tuple[list, LatentSpace]:
+    """The leaks among the changed items, and the space that they were found in."""
+    spaces = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(decontamination, "fit_latent_space", lambda *of: spaces.append(fit_latent_space(*of)) or spaces[0])
+        return find_leaks(corpus(spark, CHANGED), benchmark(spark, ITEMS)).collect(), spaces[0]
+
+
+def test_every_document_and_item_equal_brute_force(changed_leaks):
+    (leaks, space), alphabet, expected = changed_leaks, letter_alphabet(), []
+
+    def windows(words: list[str]) -> np.ndarray:
+        terms = space.vocabulary.terms(word_codes(pa.array([" ".join(words)]), alphabet)[0])
+        passages = [space.term_vectors[list({*terms[at : at + 16]})].sum(axis=0) for at in range(0, len(terms), 16)]
+        sums = np.array([first + second for first, second in pairwise(passages)] or passages)
+        return sums / np.linalg.norm(sums, axis=1, keepdims=True)
+
+    texts, items = ([each.split() for each in side] for side in (CHANGED, ITEMS))
+    of_items = [windows(item) for item in items]
+    for doc_id, (text, own) in enumerate(zip(texts, map(windows, texts))):
+        for item_id, item in enumerate(items):
+            close = {16 * window for window in np.flatnonzero((own @ of_items[item_id].T).max(axis=1) >= 0.6)}
+            if found := by_the_rule(text, item, close.__contains__):
+                expected.append((doc_id, item_id, *found))
+    assert {row[2] for row in expected} == {"subsequence", "answer", "excerpt", "paraphrase"}
+    assert_same_rows([(leak.doc_id, leak.item_id, leak.evidence, leak.lcs_share) for leak in leaks], expected)
+    for leak in leaks:
+        near = windows(texts[leak.doc_id][leak.first_word // 16 * 16 : -(-leak.end_word // 16) * 16])
+        assert leak.cosine == pytest.approx((near @ of_items[leak.item_id].T).max(), abs=1e-5)
+
+
+def test_reordered_clauses_are_found_through_the_latent_space(spark, changed_leaks, monkeypatch):
+    def recall(leaks: list) -> float:
+        return sum(leak.doc_id == leak.item_id for leak in leaks) / len(ITEMS)
+
+    leaks, space = changed_leaks
+    blank = LatentSpace(space.vocabulary, space.idf, space.singular_values, 0 * space.vectors)
+    monkeypatch.setattr(decontamination, "fit_latent_space", lambda *_: blank)
+    without = find_leaks(corpus(spark, CHANGED), benchmark(spark, ITEMS)).collect()
+    assert recall(leaks) >= 0.95 and recall(without) < 0.7
+    assert {leak[:8] for leak in without} == {leak[:8] for leak in leaks if leak.evidence != "paraphrase"}
+
+
+def test_blocks_and_lanes_change_no_column_and_the_texts_are_read_once(spark, changed_leaks):
+    docs, rows_read = corpus(spark, CHANGED), spark.sparkContext.accumulator(0)
+    counted = docs.mapInArrow(lambda batches: (rows_read.add(rows.num_rows) or rows for rows in batches), docs.schema)
+    leaks = sorted(find_leaks(counted, benchmark(spark, ITEMS), block_words=100, lane_bytes=9000).collect())
+    assert leaks == [pytest.approx(tuple(leak), abs=1e-6) for leak in sorted(changed_leaks[0])]
+    assert rows_read.value == len(CHANGED)
+
+
+def test_shared_instructions_templates_copies_and_very_short_items(spark):
+    instruction, template, copied = prose(8000, 18), prose(8001, 20), prose(8002, 20)
+    items = [f"{instruction} q{number} {prose(8100 + number, 11)}" for number in range(200)]
+    items += [f"{template} city{number}" for number in range(50)] + [copied] * 30 + ["Yes.", "It is"]
+    texts = [inside(seed, instruction) for seed in range(100)]
+    texts += [inside(0, items[7]), inside(1, items[207]), inside(2, copied), "well yes it is so"]
+    docs, items = corpus(spark, texts), benchmark(spark, items)
+    expected = [(doc_id, 0, 200, "shared_passage") for doc_id in range(101)] + [(101, 200, 50, "shared_passage")]
+    expected += [(100, 7, 1, "subsequence"), (101, 207, 1, "subsequence"), (102, 250, 30, "subsequence")]
+    found = find_leaks(docs, items).select("doc_id", "item_id", "n_items", "evidence")
+    assert_same_rows(found, [*expected, (103, 280, 2, "short_item")])
+    assert {row.doc_id for row in drop_contaminated(docs, items).collect()} == {*range(100), 103}
+    assert {row.doc_id for row in drop_contaminated(docs, items, [SHARED_PASSAGE]).collect()} == {102, 103}
+
+
 def test_odd_rows_on_both_sides(spark):
     item, long = prose(9001, 30), prose(0, 150_000)
     clean = [*zip(range(100, 200), ODD_TEXTS), (1, long), (2, "same id, clean text"), (None, "no id")]
