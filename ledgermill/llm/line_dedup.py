@@ -9,19 +9,23 @@ Shingles are told apart by 64-bit hashes and whole lines by 128-bit ones.
 A bucket of near copies is never expanded into its pairs. Its lines are first verified against one hub, which ties
 most of them together, and only lines that are then still in different sets meet. In both steps a bound that cannot
 fail rules out most dissimilar pairs before their texts are compared.
+
+Lines from one template, such as a sentence with a changing id, crowd into a bucket without being similar enough to be
+tied. They go through both steps once more, in buckets of their rarest shingles instead. Two similar lines always share
+one of those, and the template's own shingles are never among the rarest of lines that differ this much.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
 from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgermill.llm.corpus import ROW_KEY, unpacked, with_row_key
 from ledgermill.llm.stages import stored, stored_lookup, stores_result
 from ledgermill.llm.union_find import union_find, with_root
-from ledgermill.operators.skew import lookup_join, skew_join
+from ledgermill.operators.skew import lookup_join, skew_join, tiled_join
 
 LINE_PADDING = " \t\v\f\r"
 # Two independent hashes of a line. Lines are taken for equal only if both agree.
@@ -30,6 +34,8 @@ LINE_KEY = ["line_id", "line_check"]
 SHINGLES_PER_ROW = 32
 FLIPS_PER_ROW = 16
 PARITY_WORDS = [f"parity_{word}" for word in range(16)]
+# A bucket is crowded if more lines than this lie outside its largest set. In any other, no line meets more than these.
+MAX_OUTSIDERS = 128
 _BOTH = "left_shingles + right_shingles AS both"
 
 
@@ -160,18 +166,72 @@ def _pairs_with_hubs(members: DataFrame, parities: DataFrame, similarity: LineSi
     return pairs.where(_may_be_similar(similarity)).selectExpr("left", "right", _BOTH)
 
 
-def _pairs_across_sets(
-    members: DataFrame, parities: DataFrame, roots: DataFrame, similarity: LineSimilarity
-) -> DataFrame:
+def _contested(members: DataFrame, parities: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of buckets that hold several sets: with their `root`, the `largest` set and its `outsiders`."""
+    rooted = with_root(members, roots, "line_id", "root")
+    mixed = rooted.groupBy("bucket", "root").count().groupBy("bucket").agg(
+        F.max(F.struct("count", "root"))["root"].alias("largest"), F.expr("sum(count) - max(count) AS outsiders")
+    )
+    return skew_join(rooted, mixed.where("outsiders > 0"), ["bucket"]).join(parities, "line_id")
+
+
+def _likely(met: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    likely = met.where(_may_be_similar(similarity))
+    return likely.selectExpr("least(left, right) AS left", "greatest(left, right) AS right", _BOTH).distinct()
+
+
+def _pairs_across_sets(contested: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The candidates not yet known to be connected. A bucket's largest set never probes, so never meets itself."""
-    others = members.where("size > 2 AND line_id != hub").select("bucket", "line_id")
-    others = with_root(others, roots, "line_id", "root")
-    sizes = others.groupBy("bucket", "root").count().groupBy("bucket")
-    mixed = sizes.agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("sets"))
-    contested = stored(skew_join(others, mixed.where("sets > 1").drop("sets"), ["bucket"]).join(parities, "line_id"))
     met = skew_join(_side(contested.where("root != largest"), "left"), _side(contested, "right"), ["bucket"])
-    met = met.where(F.expr("right_root = right_largest OR left_root < right_root") & _may_be_similar(similarity))
-    return met.selectExpr("least(left, right) AS left", "greatest(left, right) AS right", _BOTH).distinct()
+    return _likely(met.where("right_root = right_largest OR left_root < right_root"), similarity)
+
+
+def _prefix_members(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each line in the `bucket` of each of its rarest shingles, with that bucket's `hub`.
+
+    Two similar lines have so much in common that the rarest shingle they share has at least the threshold's share of
+    each line after it, and an even greater share of the smaller line (Xiao and others, "Efficient similarity joins for
+    near duplicate detection", 2008). A shingle that leaves this greater share `is_early`.
+    """
+    part, whole = similarity.ratio
+    sets = texts.select("line_id", F.array_distinct(_shingles("line", similarity)).alias("own"))
+    entries = sets.selectExpr("line_id", "bigint(size(own)) AS length", "explode_outer(own) AS bucket")
+    shared = skew_join(entries, entries.groupBy("bucket").count().where("count > 1"), ["bucket"])
+    ordered = shared.groupBy("line_id", "length").agg(F.expr("sort_array(collect_list((count, bucket))).bucket shared"))
+    places = ordered.selectExpr("line_id", "length", "bigint(size(shared)) size", "posexplode(shared) AS (at, bucket)")
+    prefixes = places.where(f"(size - at) * {whole} >= {part} * length").selectExpr(
+        "line_id", "bucket", f"(size - at) * {whole + part} >= {2 * part} * length AS is_early"
+    )
+    prefixes = stored(prefixes)
+    return skew_join(prefixes, prefixes.where("is_early").groupBy("bucket").agg(F.expr("max(line_id) hub")), ["bucket"])
+
+
+def _pairs_by_prefix(contested: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each line meets the smaller lines of other sets that have the bucket's shingle early."""
+    probing = _side(contested, "left").withColumn("from_largest", F.expr("left_root = left_largest"))
+    open_to = F.expr("explode(if(right_root = right_largest, array(false), array(false, true)))")
+    early = _side(contested.where("is_early"), "right").withColumn("from_largest", open_to)
+    met = tiled_join(probing, early, ["bucket", "from_largest"])
+    return _likely(met.where("left_root != right_root AND right_shingles <= left_shingles"), similarity)
+
+
+def _bridged(lines: DataFrame, roots: DataFrame, bridges: DataFrame) -> DataFrame:
+    """The `lines`, each with a `root` from `roots`, after the sets that these pairs connect have been united."""
+    for end in ("left", "right"):
+        bridges = with_root(bridges, roots, end, end)
+    return with_root(lines, union_find(bridges), "root", "root")
+
+
+def _with_crowds_linked(
+    lines: DataFrame, crowded: DataFrame, parities: DataFrame, similarity: LineSimilarity
+) -> DataFrame:
+    """The `lines`, with the sets of all similar lines among the `crowded` texts united."""
+    members, lines = stored(_prefix_members(crowded, similarity)), stored(lines)
+    with_hubs = _verified(_pairs_with_hubs(members.where("is_early"), parities, similarity), crowded, similarity)
+    lines = stored(_bridged(lines, lines.select("line_id", "root"), with_hubs))
+    roots = lines.select("line_id", "root")
+    pairs = _pairs_by_prefix(stored(_contested(members.drop("hub"), parities, roots)), similarity)
+    return _bridged(lines, roots, _verified(pairs, crowded, similarity))
 
 
 @stores_result
@@ -180,10 +240,15 @@ def _fuzzy_components(members: DataFrame, places: DataFrame, similarity: LineSim
     texts = stored(places.where("shares_bucket").select(*LINE_KEY, "line").dropDuplicates(["line_id"]))
     parities = stored(_parities(texts, similarity))
     roots = union_find(_verified(_pairs_with_hubs(members, parities, similarity), texts, similarity))
-    bridges = _verified(_pairs_across_sets(members, parities, roots, similarity), texts, similarity)
-    for end in ("left", "right"):
-        bridges = with_root(bridges, roots, end, end)
-    return with_root(with_root(texts.select(LINE_KEY), roots, "line_id", "root"), union_find(bridges), "root", "root")
+    others = members.where("size > 2 AND line_id != hub").select("bucket", "line_id")
+    is_crowded, crowds = F.col("outsiders") > MAX_OUTSIDERS, Observation()
+    contested = stored(_contested(others, parities, roots).observe(crowds, F.count_if(is_crowded).alias("lines")))
+    bridges = _verified(_pairs_across_sets(contested.where(~is_crowded), similarity), texts, similarity)
+    lines = _bridged(with_root(texts.select(LINE_KEY), roots, "line_id", "root"), roots, bridges)
+    if not crowds.get["lines"]:
+        return lines
+    crowded = stored(texts.join(contested.where(is_crowded), "line_id", "left_semi"))
+    return _with_crowds_linked(lines, crowded, stored(parities.join(crowded, "line_id", "left_semi")), similarity)
 
 
 def _later_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:

@@ -4,6 +4,7 @@ from string import ascii_lowercase
 
 import pytest
 
+from ledgermill.llm import jobs, line_dedup
 from ledgermill.llm.line_dedup import LINE_PADDING, LineSimilarity, drop_duplicate_lines, duplicate_lines
 from tests.llm.support import ODD_TEXTS, components_of, corpus, edited, prose, with_clashing_columns
 from tests.support import assert_same_rows
@@ -45,6 +46,37 @@ def test_duplicates_equal_brute_force_without_python(spark, python_steps):
     assert python_steps(found) == []
 
 
+def from_template(count: int, id_chars: int = 8, letters: str = "0123456789") -> list[str]:
+    """Made-up notices that differ only in an id."""
+    draw = random.Random(count)
+    ids = ("".join(draw.choices(letters, k=id_chars)) for _ in range(count))
+    return [f"Thank you for your order, number {each}, which has left our warehouse" for each in ids]
+
+
+def test_crowded_buckets_lose_no_link(spark, python_steps, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MAX_OUTSIDERS", 0)
+    draw, lines = random.Random(0), from_template(150, 7, "abc")
+    texts = lines + [line[draw.randrange(9) :] + "!" * draw.randrange(5) for line in lines for _ in range(2)]
+    found, expected = duplicate_lines(corpus(spark, texts)), brute_force(texts)
+    assert 100 < len(expected) < len(texts) - 20
+    assert_same_rows(found.select("doc_id", "line_no", "kept_doc_id", "kept_line_no", "is_exact"), expected)
+    assert python_steps(found) == []
+
+
+def test_lines_from_one_template_cause_a_linear_number_of_comparisons(spark, monkeypatch):
+    comparisons, likely = {}, line_dedup._likely
+
+    def counted(met, similarity):
+        comparisons[count] = comparisons.get(count, 0) + met.count()
+        return likely(met, similarity)
+
+    monkeypatch.setattr(line_dedup, "_likely", counted)
+    for count in (2000, 8000):
+        duplicate_lines(corpus(spark, from_template(count)))
+    print(comparisons)
+    assert comparisons[8000] < 6 * comparisons[2000] and comparisons[8000] < 100 * 8000
+
+
 def test_recall_just_above_the_threshold_and_no_link_below_it(spark):
     pairs = [
         (line, edited(line, seed, 1 + seed % 3)) for seed in range(1500) for line in [prose(seed, 20 * (1 + seed % 3))]
@@ -89,3 +121,9 @@ def test_empty_table_and_bad_settings(spark):
     assert drop_duplicate_lines(corpus(spark, [])).collect() == []
     with pytest.raises(ValueError):
         LineSimilarity(bands=0)
+
+
+def test_the_job_returns_each_text_without_its_repeated_lines(spark, tmp_path):
+    corpus(spark, ["abcdefghijk\nhome", "home\nabcdefghijkl\nown", None]).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(0, "abcdefghijk\nhome", 0, 0), (1, "own", 2, 1), (2, None, 0, 0)]
+    assert_same_rows(jobs.deduplicated_lines(spark, str(tmp_path)), expected)
