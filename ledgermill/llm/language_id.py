@@ -12,12 +12,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.llm.batches import Batches, slices, sorted_distinct, sum_over_tasks
 from ledgermill.llm.corpus import whole_text
-from ledgermill.llm.sampling import first_within, training_sample
+from ledgermill.llm.sampling import training_sample
 from ledgermill.llm.words import code_points, letter_alphabet
 from ledgermill.scratch import scratch_scope
 
@@ -26,8 +26,6 @@ LONGEST_GRAM = 4
 GRAM_FACTOR = 0x9E3779B97F4A7C15
 TEXTS_PER_PRODUCT = 64
 GRAMS_PER_PRODUCT = 4096
-# Texts up to this size are preferred as landmarks, so that many of them fit.
-SHORT_TEXT_BYTES = 2048
 
 
 def spectrum(text: str, alphabet: np.ndarray) -> np.ndarray:
@@ -116,6 +114,15 @@ def _normal_equations(batches: Batches, landmarks: Landmarks, languages: list[st
         yield kernel.T @ np.hstack([kernel, targets])
 
 
+def _landmark_texts(sample: DataFrame, rows_each: float, bytes_each: float) -> pa.Table:
+    """For each language of a bounded sample, one text and as many more as fit. The shorter a text, the likelier."""
+    in_language = Window.partitionBy("label").orderBy(F.col("turn") * F.col("size"), "text_hash")
+    number, size = F.row_number().over(in_language), F.sum("size").over(in_language)
+    fits = ((number == 1) | (number <= rows_each) & (size <= bytes_each)).alias("fits")
+    chosen = sample.join(F.broadcast(sample.select("text_hash", fits).where("fits")), "text_hash", "left_semi")
+    return chosen.select("text").toArrow().sort_by("text")
+
+
 def train_language_model(
     docs: DataFrame,
     max_rows: int = 20_000,
@@ -127,18 +134,17 @@ def train_language_model(
     """Learn from the rows of `docs` that have a `doc_id`, a `lang` and a letter in their `text`.
 
     The regressions are fitted on a sample of at most `max_rows` whole texts and about `max_bytes`, in which the
-    languages take turns. The landmarks are drawn from it in the same way, within their own two bounds. Executors add
-    up the normal equations. With nothing to learn from, the model calls every text undetermined.
+    languages take turns. They share `max_landmarks` and `max_landmark_bytes` equally, but each gets one landmark at
+    least, however long its texts are. Executors add up the normal equations. Copies of a text count once, under the
+    label of the one drawn first. With nothing to learn from, the model calls every text undetermined.
     """
     docs, alphabet = docs.where(F.col("text").rlike(r"\p{L}")), letter_alphabet(digits=False)
     with scratch_scope():
         sample = training_sample(docs, docs.selectExpr("doc_id", "lang AS label"), max_rows, max_bytes)
-        chosen = first_within(sample, [F.col("size") > SHORT_TEXT_BYTES, "turn"], max_landmarks, max_landmark_bytes)
-        texts = chosen.select("text").toArrow().sort_by("text")
-        if not texts.num_rows:
+        if not (languages := sorted(sample.agg(F.collect_set("label")).first()[0])):
             return LanguageModel([UNDETERMINED], np.zeros(1, np.uint64), np.zeros((1, 1), np.float32))
+        texts = _landmark_texts(sample, max_landmarks / len(languages), max_landmark_bytes / len(languages))
         landmarks = Landmarks.of([spectrum(text, alphabet) for text in texts["text"].to_pylist()])
-        languages = sorted(sample.agg(F.collect_set("label")).first()[0])
         terms = partial(_normal_equations, landmarks=landmarks, languages=languages)
         sums = sum_over_tasks(sample.select("text", "label"), terms, (texts.num_rows, texts.num_rows + len(languages)))
     among = np.concatenate([landmarks.kernel(rows["text"], alphabet) for rows in _text_slices(texts.to_batches())])

@@ -22,8 +22,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
 
     `labels` has `doc_id` and `label`; rows with a null in either, or without a document, are ignored. The labels
     take turns, so that a rare one is drawn as often as a common one for as long as it lasts. Drawing ends after
-    `max_rows` documents, or with the one that reaches `max_bytes`. Copies of a text count once. The sample does not
-    depend on the partitioning.
+    `max_rows` documents, or with the one that reaches `max_bytes`. Copies of a text count once; if their labels
+    differ, that of the copy drawn first holds. The sample does not depend on the partitioning.
     """
     labels = stored(labels.select("doc_id", "label").dropna().join(docs.select("doc_id").distinct(), "doc_id"))
     counted = lookup_join(labels, stored(labels.groupBy("label").count()), ["label"])

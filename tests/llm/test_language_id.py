@@ -7,7 +7,7 @@ import pytest
 
 from ledgermill.llm import jobs
 from ledgermill.llm.corpus import read_documents
-from ledgermill.llm.language_id import Landmarks, identify_languages, spectrum, train_language_model
+from ledgermill.llm.language_id import Landmarks, LanguageModel, identify_languages, spectrum, train_language_model
 from ledgermill.llm.words import letter_alphabet
 from tests.llm.support import ODD_TEXTS, SYLLABLES, corpus, prose, with_clashing_columns
 from tests.support import sample_data
@@ -60,6 +60,21 @@ def test_rare_languages_odd_rows_and_very_long_texts(spark):
     assert identify_languages(corpus(spark, []), model).collect() == []
 
 
+@pytest.mark.parametrize("max_landmark_bytes", [1 << 19, 3000])
+def test_a_language_of_only_long_texts_gets_landmarks_beside_many_short_texts(spark, max_landmark_bytes):
+    langs, words = LANGUAGES * 400, {"de": 30, "en": 30, "el": 400}
+    texts = [prose(seed, words[lang], lang) for seed, lang in enumerate(langs)]
+    model = train_language_model(corpus(spark, texts[:900], langs=langs[:900]), max_landmark_bytes=max_landmark_bytes)
+    rows = sorted(identify_languages(corpus(spark, texts[900:]), model).collect())
+    assert [row.lang_pred for row in rows] == langs[900:]
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark):
+    grams = spectrum("abc", letter_alphabet(digits=False))
+    model = LanguageModel(["aa", "bb", "cc"], grams, np.tile(np.float32([0, 0.125, 0.125]), (len(grams), 1)))
+    assert identify_languages(corpus(spark, ["abc"]), model).first().lang_pred == "bb"
+
+
 def test_with_nothing_to_learn_from_every_text_is_undetermined(spark):
     assert identify_languages(
         corpus(spark, ["words"]), train_language_model(corpus(spark, []))
