@@ -6,7 +6,6 @@ A passage model is the same, but takes a request: the `REQUEST_SETTINGS` and the
 """
 
 import base64
-import hashlib
 import json
 import os
 import re
@@ -16,10 +15,9 @@ import urllib.request
 from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import partial
 from http import HTTPStatus
-from types import CodeType, FunctionType, MethodType, ModuleType
 
+from ledgermill.fingerprints import fingerprint
 from ledgermill.schemas import FIELDS, METRICS, SECTIONS
 
 Model = Callable[[bytes | None], str]
@@ -56,44 +54,14 @@ _STATED_AMOUNT = re.compile(
 )
 
 
-def _described(value: object, within: tuple[int, ...] = ()) -> str:
-    """What a callable is made of, in words that are the same in every process."""
-    match value:
-        case _ if id(value) in within:
-            return "..."
-        case ModuleType() | type():
-            return value.__name__
-        case object(identity=str(identity)):
-            return identity
-        case FunctionType():
-            enclosed = [cell.cell_contents for cell in value.__closure__ or ()]
-            parts = [value.__qualname__, value.__code__, value.__defaults__, value.__kwdefaults__, enclosed]
-        case CodeType():
-            parts = [value.co_code, value.co_consts, value.co_names]
-        case MethodType():
-            parts = [value.__self__, value.__name__]
-        case partial():
-            parts = [value.func, value.args, value.keywords]
-        case dict():
-            parts = value.items()
-        case list() | tuple():
-            parts = value
-        case set() | frozenset():
-            parts = sorted(value, key=repr)
-        case _ if settings := [item for item in getattr(value, "__dict__", {}).items() if not item[0].startswith("_")]:
-            parts = settings
-        case _:
-            return repr(value)
-    return f"{type(value).__qualname__}({', '.join(_described(part, (*within, id(value))) for part in parts)})"
-
-
 def model_identity(model: Callable) -> str:
     """A checksum of a model and of what it is asked. A stored reply is reused only under the same one.
 
-    A model may name itself with a string attribute `identity`. Otherwise a function is known by its name, its code and
-    the values that it encloses, and an object by its class and public attributes.
+    It covers all that the model is made of, as `fingerprint` tells, and so is the same after a restart. It cannot see
+    what a model fetches only while it runs: files, the environment, imports inside a function or a remote service.
+    Such a model should name itself with a string attribute `identity`, which then counts alone.
     """
-    return hashlib.sha256(json.dumps([_described(model), REQUEST_SETTINGS]).encode()).hexdigest()
+    return fingerprint((model, REQUEST_SETTINGS))
 
 
 def _labelled_texts(content: bytes | None) -> dict[str, str]:

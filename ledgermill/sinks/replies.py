@@ -36,6 +36,20 @@ class CallLimits:
     calls_per_commit: int = 100_000
 
 
+@dataclass(frozen=True)
+class _RequestReader:
+    """A passage model that takes its requests as JSON, under its own identity."""
+
+    model: PassageModel
+
+    @property
+    def identity(self) -> str:
+        return model_identity(self.model)
+
+    def __call__(self, content: bytes) -> str:
+        return self.model(json.loads(content))
+
+
 def _instalments(pending: DataFrame, size: int) -> list[tuple[int, int]]:
     """Ranges of filing ids with about `size` pending filings each. A range lets the scan skip other files."""
     count, first, last = pending.agg(F.count("*"), F.min("filing_id"), F.max("filing_id")).first()
@@ -112,5 +126,4 @@ def collect_passage_replies(
     """Like `collect_replies`, for `build_passage_requests`. A reply is reused for the same lines, model and prompt."""
     requests = materialize(requests.withColumn("filing_id", F.monotonically_increasing_id()))
     wanted = materialize(requests.withColumn("sha256", F.sha2("content", 256)).drop("content"))
-    replies = _ask_once(store, PASSAGE_CALLS, wanted, requests, lambda content: model(json.loads(content)), limits)
-    return replies.drop("filing_id")
+    return _ask_once(store, PASSAGE_CALLS, wanted, requests, _RequestReader(model), limits).drop("filing_id")
