@@ -2,10 +2,14 @@
 
 Spark's file sources silently skip empty files and names that start with '_' or '.', and they take brackets in
 a listed path for a pattern. A filing must never vanish like that, so tasks list and read the files themselves,
-through Arrow's file systems: shared mounts, HDFS, S3 and GCS. A path is a small row that stands for much work,
-so paths are always spread over a fixed number of tasks, which adaptive execution does not merge.
+through Arrow's file systems: shared mounts, HDFS, S3 and GCS.
+
+One task goes through the names in a folder, a page at a time, and all tasks share the work of looking them up. A path
+is a small row that stands for much work, so paths are dealt out explicitly: evenly while they are listed, and by the
+sizes of their files when those are read.
 """
 
+import os
 import re
 from collections.abc import Iterator, Sequence
 from fnmatch import fnmatchcase
@@ -21,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ledgermill.filesystem import Location
 from ledgermill.functions.file_names import base_name
 from ledgermill.operators.ordering import with_row_number
+from ledgermill.operators.skew import pack_by_cost
 from ledgermill.scratch import materialize
 from ledgermill.session import shuffle_width
 
@@ -32,9 +37,13 @@ HTML_PATTERNS = ("*.htm", "*.html")
 FAN_OUT_LEVELS = 2
 ROWS_PER_BATCH = 10_000
 BYTES_PER_BATCH = 32 << 20
+# A task reads about this many bytes, and opening a file counts as reading this many.
+BYTES_PER_TASK = 128 << 20
+OPENING_BYTES = 256 << 10
 
+# A row without `file_bytes` is a path that has yet to be looked up.
 _LISTING = pa.schema(
-    [("place", pa.int64()), ("path", pa.string()), ("modified_at", pa.timestamp("us", "UTC")), ("is_file", pa.bool_())]
+    {"place": pa.int64(), "path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "file_bytes": pa.int64()}
 )
 
 
@@ -72,27 +81,51 @@ def qualified(spark: SparkSession, paths: Names) -> list[str]:
     return [prefix(path) + path.rstrip("/") for path in _as_list(paths)]
 
 
-def _entries(systems: FileSystems, row: dict, patterns: Sequence[str], recursive: bool) -> Iterator[dict]:
+def _mounted_entries(folder: str, recursive: bool) -> Iterator[tuple[str, bool, None]]:
+    """The paths in a folder as the operating system hands them out, and whether each is a file. None is looked up."""
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            if recursive and entry.is_dir():
+                yield from _mounted_entries(entry.path, recursive)
+            elif entry.is_dir() or entry.is_file():
+                yield entry.path, entry.is_file(), None
+
+
+def _stored_entries(system: fs.FileSystem, folder: str, recursive: bool) -> Iterator[tuple[str, bool, fs.FileInfo]]:
+    """The same for a remote store. Arrow offers no pages there, so one folder, though never a tree, is held at once."""
+    for info in system.get_file_info(fs.FileSelector(folder)):
+        if recursive and not info.is_file:
+            yield from _stored_entries(system, info.path, recursive)
+        else:
+            yield info.path, info.is_file, info
+
+
+def _details(info: fs.FileInfo | None) -> dict:
+    return {"modified_at": info.mtime, "file_bytes": info.size} if info and info.is_file else {}
+
+
+def _look_up(systems: FileSystems, row: dict, patterns: Sequence[str], recursive: bool) -> Iterator[dict]:
     """The listing rows for what a path holds, or for the path itself if it is a file."""
     system, inner = systems.locate(row["path"])
-    if (info := system.get_file_info(inner)).is_file:
-        yield {**row, "modified_at": info.mtime, "is_file": True}
+    if details := _details(system.get_file_info(inner)):
+        yield row | details
         return
-    for info in system.get_file_info(fs.FileSelector(inner, recursive=recursive)):
-        is_wanted_file = info.is_file and any(fnmatchcase(info.base_name, pattern) for pattern in patterns)
-        is_unlisted_folder = not info.is_file and not recursive
-        if is_wanted_file or is_unlisted_folder:
-            path = row["path"] + info.path.removeprefix(inner)
-            yield {**row, "path": path, "modified_at": info.mtime, "is_file": info.is_file}
+    list_folder = _mounted_entries if isinstance(system, fs.LocalFileSystem) else partial(_stored_entries, system)
+    for path, is_file, info in list_folder(inner, recursive):
+        if not is_file or any(fnmatchcase(path.rpartition("/")[2], pattern) for pattern in patterns):
+            yield {**row, "path": row["path"] + path.removeprefix(inner), **_details(info)}
 
 
-def _list_folders(batches: Iterator[pa.RecordBatch], patterns: Sequence[str], recursive: bool):
+def list_level(
+    batches: Iterator[pa.RecordBatch], patterns: Sequence[str], recursive: bool = False
+) -> Iterator[pa.RecordBatch]:
+    """One task's step of `list_files`: look up the rows that need it, and send the listing on in pages."""
     systems = FileSystems()
     listed = (
         entry
         for batch in batches
         for row in batch.to_pylist()
-        for entry in ([row] if row["is_file"] else _entries(systems, row, patterns, recursive))
+        for entry in (_look_up(systems, row, patterns, recursive) if row.get("file_bytes") is None else [row])
     )
     while rows := list(islice(listed, ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(rows, _LISTING)
@@ -120,27 +153,33 @@ def with_contents(listing: DataFrame) -> DataFrame:
 def list_files(spark: SparkSession, paths: Names, pattern: Names = "*") -> DataFrame:
     """Each named file, and each file under a named folder that fits a case-sensitive shell `pattern`.
 
-    Gives `path`, `modified_at` and the `place` in `paths` that led to it. A missing path fails the job.
+    Gives `path`, `modified_at`, `file_bytes` and the `place` in `paths` that led to it. A missing path fails the job.
     """
-    roots = [{"place": place, "path": path, "is_file": False} for place, path in enumerate(qualified(spark, paths))]
+    roots = [{"place": place, "path": path} for place, path in enumerate(qualified(spark, paths))]
     listing = spark.createDataFrame(pa.Table.from_pylist(roots, _LISTING))
-    for level in range(FAN_OUT_LEVELS + 1):
-        list_level = partial(_list_folders, patterns=_as_list(pattern), recursive=level == FAN_OUT_LEVELS)
+    # The step after the recursive one only looks up the names that it found.
+    for level in range(FAN_OUT_LEVELS + 2):
+        step = partial(list_level, patterns=_as_list(pattern), recursive=level >= FAN_OUT_LEVELS)
         spread = listing.repartition(shuffle_width(spark), "path") if level else listing
-        listing = spread.mapInArrow(list_level, from_arrow_schema(_LISTING))
-    return listing.drop("is_file")
+        listing = spread.mapInArrow(step, from_arrow_schema(_LISTING))
+    return listing
+
+
+def spread_for_reading(listing: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
+    """Deal out the paths so that all tasks read about equally much. Without `file_bytes`, files count as equal."""
+    size = F.col("file_bytes") if "file_bytes" in listing.columns else F.lit(0)
+    return pack_by_cost(materialize(listing), "path", size + OPENING_BYTES, bytes_per_task)
 
 
 def read_files(listing: DataFrame) -> DataFrame:
-    """Add the `file_name` and whole `content` of each `path`."""
-    spread = listing.repartition(shuffle_width(listing.sparkSession), "path")
-    return with_contents(spread).withColumn("file_name", base_name(F.col("path")))
+    """Add the `file_name` and whole `content` of each `path`. The listing is taken once, now."""
+    return with_contents(spread_for_reading(listing)).withColumn("file_name", base_name(F.col("path")))
 
 
 def list_filings(spark: SparkSession, paths: Names, pattern: Names = "*.pdf") -> DataFrame:
-    """Files as the input list of a run: `raw_filings` without `content`, in the order of `paths`, then by path."""
+    """Files as the input list of a run, in the order of `paths` and then by path, with `file_bytes` for `content`."""
     numbered = with_row_number(materialize(list_files(spark, paths, pattern)), ["place", "path"], "filing_id")
-    return materialize(numbered.select("filing_id", "path", "modified_at"))
+    return materialize(numbered.select("filing_id", "path", "modified_at", "file_bytes"))
 
 
 def read_filings(spark: SparkSession, paths: Names, pattern: Names = "*.pdf") -> DataFrame:

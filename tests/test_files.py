@@ -2,13 +2,18 @@
 
 import hashlib
 import os
+import tracemalloc
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from ledgermill.cli import main
-from ledgermill.sources.files import read_filings, scan_filings, scan_html
+from ledgermill.sources import files as sources
+from ledgermill.sources.files import list_files, list_level, read_filings, scan_filings, scan_html, spread_for_reading
 from tests.support import assert_same_rows, rows_of
 
 
@@ -41,6 +46,65 @@ def test_a_missing_path_is_an_error(spark, tmp_path):
         scan_filings(spark, str(tmp_path / "missing")).collect()
 
 
+def listing_of(path: str) -> list[pa.RecordBatch]:
+    return [pa.record_batch({"place": [0], "path": [path]})]
+
+
+def test_a_large_flat_folder_is_listed_in_flat_memory(spark, tmp_path, monkeypatch):
+    names = [f"{'_.a'[number % 3]}{number}.pdf" for number in range(30_000)]
+    for name in names:
+        (tmp_path / name).touch()
+    listed = list_files(spark, str(tmp_path), "*.pdf").select("path", "file_bytes", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in listed) == sorted((f"{tmp_path}/{name}", 0) for name in names)
+    assert len({row[2] for row in listed}) > 1
+
+    # Arrow's listing would be held outside Python's own memory.
+    monkeypatch.setattr(fs, "FileSelector", None)
+    monkeypatch.setattr(sources, "ROWS_PER_BATCH", 100)
+    next(list_level(listing_of(str(tmp_path)), ["*.pdf"]))
+    tracemalloc.start()
+    count = sum(page.num_rows for page in list_level(listing_of(str(tmp_path)), ["*.pdf"]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count == len(names) and peak < 10 * len(names)
+
+
+def test_links_are_followed_and_what_is_no_file_is_left_out(spark, tmp_path):
+    lay_out(tmp_path, {"elsewhere/a.pdf": b"abc", "in/b.pdf": b""})
+    (tmp_path / "in/folder").symlink_to(tmp_path / "elsewhere")
+    (tmp_path / "in/broken.pdf").symlink_to(tmp_path / "missing")
+    os.mkfifo(tmp_path / "in/pipe.pdf")
+    listed = list_files(spark, f"{tmp_path}/in", "*.pdf").select("path", "file_bytes")
+    assert_same_rows(listed, [(f"{tmp_path}/in/folder/a.pdf", 3), (f"{tmp_path}/in/b.pdf", 0)])
+
+
+def test_a_remote_store_is_listed_folder_by_folder_with_sizes(tmp_path, monkeypatch):
+    """A folder stands in for a bucket."""
+    store = fs.SubTreeFileSystem(lay_out(tmp_path, {"b/in/_a.pdf": b"", "b/in/1/2/c.pdf": b"c"}), fs.LocalFileSystem())
+    monkeypatch.setattr(sources.FileSystems, "__missing__", lambda systems, origin: (store, "b"))
+
+    def sizes(recursive: bool) -> dict:
+        (page,) = list_level(listing_of("s3://b/in"), ["*.pdf"], recursive)
+        return {row["path"]: row["file_bytes"] for row in page.to_pylist()}
+
+    assert sizes(recursive=False) == {"s3://b/in/_a.pdf": 0, "s3://b/in/1": None}
+    assert sizes(recursive=True) == {"s3://b/in/_a.pdf": 0, "s3://b/in/1/2/c.pdf": 1}
+
+
+def test_read_tasks_are_packed_by_bytes(spark):
+    largest, target = 40 << 20, 100 << 20
+    listing = spark.range(5000).selectExpr("string(id) AS path", f"if(id % 100 = 0, {largest}, id) AS file_bytes")
+    tasks = spread_for_reading(listing, target).groupBy(F.spark_partition_id())
+    counts, loads = zip(*(row[1:] for row in tasks.agg(F.count("*"), F.sum("file_bytes")).collect()))
+    costs = [load + count * sources.OPENING_BYTES for count, load in zip(counts, loads)]
+    assert sum(counts) == 5000 and len(costs) == -(-sum(costs) // target)
+    assert all(abs(cost - sum(costs) / len(costs)) <= largest + sources.OPENING_BYTES for cost in costs)
+
+
+def test_an_empty_folder_gives_no_rows(spark, tmp_path):
+    assert scan_filings(spark, str(tmp_path)).collect() == []
+
+
 def test_html_is_decoded_strictly(spark, tmp_path):
     pages = {"a.htm": b"\xef\xbb\xbf1\r\n2\r3\n", "b.html": b"", "bad.htm": b"a\xff", "half.htm": b"\xed\xa0\x80"}
     found = scan_html(spark, lay_out(tmp_path, pages | {"c.HTM": b""})).select("file_name", "valid_utf8", "html")
