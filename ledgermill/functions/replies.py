@@ -25,6 +25,9 @@ _NOT_JSON = object()
 _JSON_NUMBER = re.compile(r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?")
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 _OBJECT_START = re.compile(r'\{\s*+"')
+_STRING_OR_BRACE = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[{}]')
+# No JSON token but a string can fail further than this before the place where it was cut off.
+_LONGEST_CUT_TOKEN = 16
 _JSON_TYPES = {dict: "object", list: "array", str: "string", Decimal: "number", float: "number", bool: "boolean"}
 
 _RECORD_TYPE = pa.struct(
@@ -84,17 +87,50 @@ def _record(reply) -> dict:
     return record
 
 
-def _embedded_record(reply: str, decoder: json.JSONDecoder) -> dict | None:
-    """The first valid record among the JSON objects that stand in a text, side by side."""
-    place = 0
-    while start := _OBJECT_START.search(reply, place):
+def _value_at(reply: str, start: int, decoder: json.JSONDecoder) -> tuple[object, int]:
+    """The JSON value that starts here and its end; or `_NOT_JSON`, and how far the text could still have been one.
+
+    A decoder's error costs as much as all the text that it was given, so it gets only about as much as it reads.
+    """
+    size = 64
+    while True:
         try:
-            value, place = decoder.raw_decode(reply, start.start())
-        except (ValueError, RecursionError):
-            place = start.end() - 1
+            value, length = decoder.raw_decode(reply[start : start + size])
+            return value, start + length
+        except json.JSONDecodeError as error:
+            was_cut = error.pos >= size - _LONGEST_CUT_TOKEN or error.msg.startswith("Unterminated string")
+            if not was_cut or start + size >= len(reply):
+                return _NOT_JSON, start + error.pos
+        except RecursionError:
+            return _NOT_JSON, start + size // 4
+        size *= 2
+
+
+def _unclosed_braces(reply: str, start: int, end: int) -> list[int]:
+    places = []
+    for token in _STRING_OR_BRACE.finditer(reply, start, end):
+        if token[0] == "{":
+            places.append(token.start())
+        elif token[0] == "}":
+            places.pop()
+    return places
+
+
+def embedded_record(reply: str) -> dict | None:
+    """The first valid record among the JSON objects that stand in a text, side by side, found in linear time."""
+    decoder, place, broken = json.JSONDecoder(parse_int=Decimal), 0, set()
+    while opening := _OBJECT_START.search(reply, place):
+        start, place = opening.start(), opening.end() - 1
+        if start in broken:
             continue
-        if (record := _record(value))["reason"] is None:
+        value, end = _value_at(reply, start, decoder)
+        if value is _NOT_JSON:
+            # Every object that is still open there would fail at the same place.
+            broken.update(_unclosed_braces(reply, start, end))
+        elif (record := _record(value))["reason"] is None:
             return record
+        else:
+            place = end
     return None
 
 
@@ -136,8 +172,8 @@ def wrapped_record(reply: Column) -> Column:
     """For a reply that is not JSON, the first valid record inside it, as `parse_reply` gives it; otherwise null."""
 
     def unwrap(replies: pa.Array) -> pa.Array:
-        decoder, values = json.JSONDecoder(parse_int=Decimal), zip(replies.to_pylist(), _decode_all(replies))
-        records = [_embedded_record(text or "", decoder) if value is _NOT_JSON else None for text, value in values]
+        values = zip(replies.to_pylist(), _decode_all(replies))
+        records = [embedded_record(text or "") if value is _NOT_JSON else None for text, value in values]
         return pa.array(records, _RECORD_TYPE)
 
     return F.arrow_udf(unwrap, from_arrow_type(_RECORD_TYPE))(reply)

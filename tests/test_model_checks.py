@@ -1,9 +1,11 @@
 """Checking and repairing what the model returned, on hand-made cases. All replies and filings are made up."""
 
+import time
 from datetime import date
 
 import pytest
 
+from ledgermill.functions.replies import embedded_record
 from ledgermill.operators.passages import select_passages
 from ledgermill.plans import extraction
 from ledgermill.schemas import METRICS
@@ -69,6 +71,13 @@ def test_only_valid_records_in_unparsable_replies_are_recovered(spark, tmp_path)
     assert_same_rows(recovered, [("fenced", "Brace } Works"), ("explained", "Brace } Works")])
 
 
+@pytest.mark.parametrize("false_start", ['see {"a": x ', '{"a": ', '{"a": [{"b": "}"}, ', '{"oops ', '{"a": 1} '])
+def test_a_record_is_found_after_megabytes_of_false_starts_in_linear_time(false_start):
+    started, name = time.process_time(), 'Long "{name" \\ é' * 50
+    assert embedded_record(f"{false_start * 200_000}? {reply_text(company_name=name)}.")["company_name"] == name
+    assert time.process_time() - started < 15
+
+
 def test_passages_are_found_at_the_very_end_of_a_long_text(spark):
     text = "Filler (a.b)\n" * 50_000 + "AXB\r\nR&D (A.B) and r&d"
     texts = table(spark, "filing_texts", [{"file_name": "a", "text": text}])
