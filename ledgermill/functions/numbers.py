@@ -10,6 +10,9 @@ from ledgermill.functions.text import strip_text
 # A plain number: an optional minus, ASCII digits and an optional fraction, with nothing around it.
 PLAIN_NUMBER = r"^-?[0-9]+(?:\.[0-9]+)?\z"
 
+# An amount in prose, such as $1,204.5 or, if negative, ($88): a dollar sign and the longest number after it.
+WRITTEN_AMOUNT = r"\(?\$[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]++)?+"
+
 # Two amounts that differ by at most this share of the larger one count as the same amount.
 RELATIVE_TOLERANCE = 1e-9
 

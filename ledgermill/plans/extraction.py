@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.models import Model, PassageModel, quote_labelled_fields, read_labelled_amounts, read_stated_amounts
 from ledgermill.operators import facts, filings, inference, model_checks, passages, records, repairs
+from ledgermill.operators.excerpts import WindowSearch
 from ledgermill.schemas import FIELDS, SECTIONS
 from ledgermill.sinks.replies import CallLimits, collect_passage_replies, collect_replies
 from ledgermill.sinks.store import TableStore
@@ -33,6 +34,11 @@ def select_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.select_passages(read_table(spark, data_dir, "filing_texts"))
 
 
+def fit_request_to_budget(spark: SparkSession, data_dir: str, windows: WindowSearch = WindowSearch()) -> DataFrame:
+    """The few excerpts of each narrative, even one without line breaks, that state the most metrics."""
+    return windows.fit(read_table(spark, data_dir, "filing_texts"))
+
+
 def model_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: Model = quote_labelled_fields
 ) -> DataFrame:
@@ -58,11 +64,13 @@ def extract_from_passages(
 ) -> DataFrame:
     """Send `model` only the cover and the found passages of each narrative, however long, and return its records.
 
-    `search` turns texts into rows of `file_name`, `line_no` and `passage`: by terms, or by meaning with
-    `learning.semantic_search.search_passages`. A failed call, and a null or empty text, give the default record.
+    `search` turns texts into rows of `file_name`, `line_no` and `passage`: by terms, by meaning with
+    `learning.semantic_search.search_passages`, or within a fixed request size with a `WindowSearch`, which bounds the
+    cover too. A failed call, and a null or empty text, give the default record.
     """
     texts = read_table(spark, data_dir, "filing_texts")
-    requests = inference.build_passage_requests(texts, search(texts))
+    openings = search.openings(texts) if isinstance(search, WindowSearch) else texts
+    requests = inference.build_passage_requests(openings, search(texts))
     replies = collect_passage_replies(TableStore(spark, output_dir), requests, model, limits)
     calls = texts.select("file_name").join(replies, "file_name", "left")
     calls = calls.selectExpr(
@@ -75,6 +83,13 @@ def extract_from_passages(
     return records.read_replies(calls).select("file_name", "call_status", "lines_sent", *FIELDS)
 
 
+def extract_within_budget(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: PassageModel = read_stated_amounts
+) -> DataFrame:
+    """`extract_from_passages` with at most 2,000 characters of each narrative, however long its lines are."""
+    return extract_from_passages(spark, data_dir, output_dir, model, WindowSearch())
+
+
 def resume_extraction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: Model = read_labelled_amounts
 ) -> DataFrame:
