@@ -1,12 +1,12 @@
 """Reading the contexts of an inline-XBRL filing: the period and the part of the company that each fact is about."""
 
 import re
+from collections.abc import Container, Iterator
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import Column
 
-from ledgermill.functions.markup import ELEMENT_FIELDS, Span, attributes_of, find_spans, read_elements, rows_per_page
+from ledgermill.functions.markup import Selection, Span, attributes_of, find_spans, read_elements
 from ledgermill.functions.text import WHITE_SPACE
 from ledgermill.schemas import NUMERIC_TAG
 
@@ -17,7 +17,9 @@ MEMBER_TAGS = ("xbrldi:explicitmember", "xbrldi:typedmember")
 
 _TAGS = frozenset({CONTEXT_TAG, *PERIOD_TAGS, *MEMBER_TAGS})
 _LEADING_DATE = re.compile(f"[{WHITE_SPACE}]*+([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})")
-_MEANING_FIELDS = [("period_start", pa.date32()), ("period_end", pa.date32()), ("segment", pa.string())]
+
+PERIOD_FIELDS = [("period_start", pa.date32()), ("period_end", pa.date32())]
+CONTEXT_FIELDS = [("context_ref", pa.string()), *PERIOD_FIELDS, ("segment", pa.string())]
 
 
 def _leading_date(text: str, span: Span) -> date | None:
@@ -27,11 +29,11 @@ def _leading_date(text: str, span: Span) -> date | None:
         return None
 
 
-def read_contexts(text: str, spans: list[Span]) -> dict[str, dict]:
-    """The `period_start`, `period_end` and `segment` of each context, by its id. Of repeated ids the first counts.
+def _read_contexts(text: str, spans: list[Span]) -> tuple[dict[str, dict], dict[str, list[Span]]]:
+    """By each context's id, its `period_start` and `period_end`, and its members. Of repeated ids the first counts.
 
     An element belongs to the nearest context around it. Each end of the period is the date with which the first such
-    element starts, or null. The segment lists the members as `dimension=text`, sorted; without any it is null.
+    element starts, or null.
     """
     periods, members, owners = {}, {}, {None: None}
     for span in spans:
@@ -41,30 +43,33 @@ def read_contexts(text: str, spans: list[Span]) -> dict[str, dict]:
             if owner := None if given in periods else given:
                 periods[owner], members[owner] = {}, []
         elif owner and span.tag in MEMBER_TAGS:
-            member = text[span.start : span.end].strip(WHITE_SPACE)
-            members[owner].append(f"{attributes_of(span).get('dimension', '')}={member}")
+            members[owner].append(span)
         elif owner and (end := PERIOD_TAGS.get(span.tag)) and end not in periods[owner]:
             periods[owner][end] = _leading_date(text, span)
         owners[span] = owner
-    return {name: period | {"segment": ";".join(sorted(members[name])) or None} for name, period in periods.items()}
-
+    return periods, members
 
-def _contexts(page: str) -> list[dict]:
-    return [{"context_ref": name, **meaning} for name, meaning in read_contexts(*find_spans(page, _TAGS)).items()]
 
+def find_contexts(page: str) -> Iterator[dict]:
+    """Each `context_ref` that a page defines, with its period and its `segment`, one at a time.
 
-def _numbers_in_context(page: str) -> list[dict]:
+    The segment lists the members as `dimension=text`, sorted; without any it is null.
+    """
+    text, spans = find_spans(page, _TAGS)
+    periods, members = _read_contexts(text, spans)
+    for name, period in periods.items():
+        parts = sorted(
+            f"{attributes_of(member).get('dimension', '')}={text[member.start : member.end].strip(WHITE_SPACE)}"
+            for member in members[name]
+        )
+        yield {"context_ref": name, "segment": ";".join(parts) or None, **period}
+
+
+def whole_company_numbers(page: str, names: Container[str | None]) -> Iterator[dict]:
+    """The numeric elements with these names whose context has no segment, each with its period, from a single parse."""
     text, spans = find_spans(page, _TAGS | {f"ix:{NUMERIC_TAG}"})
-    contexts = read_contexts(text, spans)
-    numbers = read_elements(text, (span for span in spans if span.tag not in _TAGS), only_numbers=True)
-    return [number | contexts.get(number.get("context_ref"), {}) for number in numbers]
-
-
-def inline_contexts(page: Column) -> Column:
-    """An array of each `context_ref` that the page defines, with its period and segment."""
-    return rows_per_page(page, _contexts, [("context_ref", pa.string()), *_MEANING_FIELDS])
-
-
-def numbers_in_context(page: Column) -> Column:
-    """An array of the page's numeric elements, each with its context's period and segment, from a single parse."""
-    return rows_per_page(page, _numbers_in_context, [*ELEMENT_FIELDS, *_MEANING_FIELDS])
+    periods, members = _read_contexts(text, spans)
+    numeric = (span for span in spans if span.tag not in _TAGS)
+    for number in read_elements(text, numeric, Selection(names={NUMERIC_TAG: names})):
+        if (context := number.get("context_ref")) in periods and not members[context]:
+            yield number | periods[context]

@@ -8,18 +8,14 @@ that never backtracks, because `html.parser` takes quadratic time on some broken
 import html
 import re
 from collections import Counter
-from collections.abc import Callable, Container, Iterable, Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from ledgermill.functions.text import WHITE_SPACE
-from ledgermill.schemas import NUMERIC_TAG
+from ledgermill.schemas import FACT_TAGS, NUMERIC_TAG
 
 # The attributes that are kept, in lower case, and the column that each one fills.
 ATTRIBUTE_COLUMNS = {
@@ -54,7 +50,23 @@ _ENDLESS_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _PADDED_NUMBER = re.compile(f"[{WHITE_SPACE}]*+([-0-9.,]*+)[{WHITE_SPACE}]*+")
 
-ELEMENT_FIELDS = [(name, pa.string()) for name in ("tag", "text", *ATTRIBUTE_COLUMNS.values())]
+_TEXT_FIELDS = ("tag", "text", *ATTRIBUTE_COLUMNS.values())
+ELEMENT_FIELDS = [("position", pa.int32()), *((name, pa.string()) for name in _TEXT_FIELDS)]
+
+
+@dataclass(frozen=True)
+class Selection:
+    """Which `ix:` elements a job needs. All with one of the `tags` are numbered, but only these are cut from the page.
+
+    - `names` has the wanted tags, each with its wanted concepts or with None for any. By default all are wanted.
+    - With `first_texts`, only the first text element of each concept is wanted.
+    - Unless `raw`, a numeric element gets a null text if that cannot be a plain number.
+    """
+
+    tags: Sequence[str] = FACT_TAGS
+    names: Mapping[str, Container[str | None] | None] | None = None
+    first_texts: bool = False
+    raw: bool = False
 
 
 @dataclass(eq=False)
@@ -122,39 +134,32 @@ def find_spans(page: str, wanted: Container[str]) -> tuple[str, list[Span]]:
     return "".join(texts), spans
 
 
-def read_elements(text: str, spans: Iterable[Span], only_numbers: bool = False) -> Iterator[dict]:
-    """The `tag`, kept attributes and `text` of `ix:` elements.
+def read_elements(text: str, spans: Iterable[Span], wanted: Selection) -> Iterator[dict]:
+    """The `position`, `tag`, kept attributes and `text` of the wanted elements, one at a time.
 
-    With `only_numbers`, a numeric element gets no text unless that could be a plain number. Unclosed elements each
-    hold the whole rest of the page, and this is decided without reading or copying all that again for each of them.
+    Unclosed elements each hold the whole rest of the page. Whether one is wanted, and whether it can be a plain number,
+    is decided without reading or copying all that again.
     """
-    run = None
-    for span in spans:
-        given, tag, start, end = attributes_of(span), span.tag.removeprefix("ix:"), span.start, span.end
-        element = {"tag": tag} | {column: given[name] for name, column in ATTRIBUTE_COLUMNS.items() if name in given}
-        if only_numbers and tag == NUMERIC_TAG:
-            run = run if run and start < run.end(1) else _PADDED_NUMBER.match(text, start)
-            element["text"] = text[max(start, run.start(1)) : min(end, run.end(1))] if end <= run.end() else None
+    names, given_texts, run = dict.fromkeys(wanted.tags) if wanted.names is None else wanted.names, set(), None
+    for position, span in enumerate(spans):
+        if (tag := span.tag.removeprefix("ix:")) not in names:
+            continue
+        given, start, end = attributes_of(span), span.start, span.end
+        if names[tag] is not None and given.get("name") not in names[tag]:
+            continue
+        if wanted.first_texts and tag != NUMERIC_TAG:
+            if given.get("name") in given_texts:
+                continue
+            given_texts.add(given.get("name"))
+        if wanted.raw or tag != NUMERIC_TAG:
+            own = text[start:end]
         else:
-            element["text"] = text[start:end]
-        yield element
-
-
-def find_elements(page: str, tags: Sequence[str], only_numbers: bool = False) -> list[dict]:
-    """The `ix:` elements with these tags, as `read_elements` gives them."""
-    return list(read_elements(*find_spans(page, {f"ix:{tag}" for tag in tags}), only_numbers))
-
-
-def rows_per_page(page: Column, find: Callable[[str], list[dict]], fields: Sequence[tuple]) -> Column:
-    """An array of the rows that `find` makes of each page. A null page is empty."""
-    result_type = pa.list_(pa.struct(fields))
-
-    def read_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([find(page.as_py() or "") for page in pages], result_type)
-
-    return F.arrow_udf(read_pages, from_arrow_type(result_type))(page)
+            run = run if run and start < run.end(1) else _PADDED_NUMBER.match(text, start)
+            own = text[max(start, run.start(1)) : min(end, run.end(1))] if end <= run.end() else None
+        kept = {column: given[name] for name, column in ATTRIBUTE_COLUMNS.items() if name in given}
+        yield {"position": position, "tag": tag, "text": own, **kept}
 
 
-def inline_elements(page: Column, tags: Sequence[str], only_numbers: bool = False) -> Column:
-    """An array of what `find_elements` finds, all as strings."""
-    return rows_per_page(page, partial(find_elements, tags=tags, only_numbers=only_numbers), ELEMENT_FIELDS)
+def find_elements(page: str, wanted: Selection = Selection()) -> Iterator[dict]:
+    """The wanted elements of a page, as `read_elements` gives them."""
+    return read_elements(*find_spans(page, {f"ix:{tag}" for tag in wanted.tags}), wanted)

@@ -1,19 +1,24 @@
 """From inline-XBRL filings to elements, facts, amounts and records, without a model."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.contexts import inline_contexts, numbers_in_context
+from ledgermill.functions.contexts import CONTEXT_FIELDS, PERIOD_FIELDS, find_contexts, whole_company_numbers
 from ledgermill.functions.evaluation import computed_once
 from ledgermill.functions.file_names import DATED_REPORT, filer_code
-from ledgermill.functions.markup import inline_elements
-from ledgermill.functions.numbers import finite, finite_columns, is_finite, parse_number, to_millions
-from ledgermill.functions.replies import NULL_HEADER
+from ledgermill.functions.markup import ELEMENT_FIELDS, Selection, find_elements
+from ledgermill.functions.numbers import RELATIVE_TOLERANCE, finite, finite_columns, is_finite, parse_number, to_millions
 from ledgermill.functions.text import ascii_lower, attribute_or_default, strip_text
-from ledgermill.operators.skew import lookup_join, skew_join, use_all_cores
-from ledgermill.schemas import FACT_TAGS, FIELDS, HEADERS, METRICS, NOT_APPLICABLE, NUMERIC_TAG, TEXT_TAG
+from ledgermill.operators.balancing import CHUNK_AMOUNTS, choose_balancing
+from ledgermill.operators.name_filter import NameFilter
+from ledgermill.operators.pages import page_rows
+from ledgermill.operators.records import require_headers
+from ledgermill.operators.skew import lookup_join, skew_join
+from ledgermill.schemas import BALANCE, FACT_TAGS, FIELDS, HEADERS, METRICS, NOT_APPLICABLE, NUMERIC_TAG, TEXT_TAG
+from ledgermill.scratch import materialize
 
 CONTEXT_KEY = ["file_name", "context_ref"]
 
@@ -21,23 +26,34 @@ CONTEXT_KEY = ["file_name", "context_ref"]
 YEAR_DAYS = (350, 380)
 
 
+def _with_integer_scale(elements: DataFrame) -> DataFrame:
+    return elements.withColumn("scale", F.col("scale").try_cast("int"))
+
+
 def extract_elements(
-    html_filings: DataFrame, tags: Sequence[str] = FACT_TAGS, keep_untagged: bool = False, raw: bool = False
+    html_filings: DataFrame, wanted: Selection = Selection(), keep_untagged: bool = False
 ) -> DataFrame:
-    """The elements of each filing, laid out like `tagged_elements`. Each file is parsed once.
+    """The wanted elements of each filing, laid out like `tagged_elements`. Each file is parsed once.
 
-    With `keep_untagged`, a file without elements leaves one row of nulls. Unless `raw`, a numeric element whose text
-    cannot be a plain number has a null text, which keeps the work linear on pages of unclosed elements.
+    With `keep_untagged`, a file without any leaves one row of nulls. Spark cannot push a filter into the parser, so a
+    job that needs only some elements should say so in `wanted`; their positions stay the same.
     """
-    explode = F.posexplode_outer if keep_untagged else F.posexplode
-    elements = explode(inline_elements(F.col("html"), tags, only_numbers=not raw)).alias("position", "element")
-    found = use_all_cores(html_filings, "file_name").select("*", elements).select("*", "element.*")
-    return found.drop("html", "element").withColumn("scale", F.col("scale").try_cast("int"))
+    read = partial(find_elements, wanted=wanted)
+    return _with_integer_scale(page_rows(html_filings, read, ELEMENT_FIELDS, keep_untagged))
+
+
+def extract_facts(html_filings: DataFrame, tags: Sequence[str] = FACT_TAGS) -> DataFrame:
+    """The facts with these tags, as `all_facts` gives them. No text is cut for any other element."""
+    return all_facts(extract_elements(html_filings.select("file_name", "html"), Selection(names=dict.fromkeys(tags))))
 
 
 def extract_contexts(html_filings: DataFrame) -> DataFrame:
     """The contexts that each filing defines, used or not, laid out like `fact_contexts`."""
-    return use_all_cores(html_filings, "file_name").select("file_name", F.inline(inline_contexts(F.col("html"))))
+    return page_rows(html_filings.select("file_name", "html"), find_contexts, CONTEXT_FIELDS)
+
+
+def _mapped_to(fields: Sequence[str], concept_map: DataFrame) -> NameFilter:
+    return NameFilter.of(concept_map.where(F.col("field").isin(*fields)))
 
 
 def _is_numeric() -> Column:
@@ -129,15 +145,46 @@ def best_candidates(fields: Sequence[str]) -> list[Column]:
     return [best(field) for field in fields]
 
 
-def records_from_facts(elements: DataFrame, concept_map: DataFrame) -> DataFrame:
-    """A twelve-field record for every file, from its best mapped facts, whatever their context and unit."""
-    return with_field_candidates(elements, concept_map).groupBy("file_name").agg(*best_candidates(FIELDS))
+def balancing_facts(
+    elements: DataFrame,
+    concept_map: DataFrame,
+    tolerance: float = RELATIVE_TOLERANCE,
+    chunk_amounts: int = CHUNK_AMOUNTS,
+) -> DataFrame:
+    """For every file, the `status` and the three amounts that `choose_balancing` gives, and their positions."""
+    mapped = concept_map.where(F.col("field").isin(*BALANCE.metrics))
+    candidates = with_field_candidates(elements.where(_is_numeric()), mapped, "inner").dropna(subset="amount")
+    chosen = choose_balancing(candidates, tolerance, chunk_amounts)
+    sides = {metric: F.col("triple")[place] for place, metric in enumerate(BALANCE.metrics)}
+    positions = {metric: side["precedence"].bitwiseAND(2**32 - 1) - 2**31 for metric, side in sides.items()}
+    return elements.select("file_name").distinct().join(chosen, "file_name", "left").select(
+        "file_name",
+        F.coalesce("status", F.lit("incomplete")).alias("status"),
+        *(side["amount"].alias(metric) for metric, side in sides.items()),
+        *(place.cast("int").alias(f"{metric.removeprefix('total_')}_position") for metric, place in positions.items()),
+    )
+
+
+def records_from_facts(elements: DataFrame, concept_map: DataFrame, balanced: bool = False) -> DataFrame:
+    """A twelve-field record for every file, from its best mapped facts, whatever their context and unit.
+
+    If `balanced`, the balance sheet is that of `balancing_facts`, and `elements` is read more than once.
+    """
+    records = with_field_candidates(elements, concept_map).groupBy("file_name").agg(*best_candidates(FIELDS))
+    if balanced:
+        records = records.drop(*BALANCE.metrics).join(balancing_facts(elements, concept_map), "file_name")
+    return records.select("file_name", *FIELDS)
+
 
+def records_from_html(html_filings: DataFrame, concept_map: DataFrame, balanced: bool = False) -> DataFrame:
+    """`records_from_facts` for every filing, with a `reason` to reject it if one of its headers is not tagged.
 
-def records_from_html(html_filings: DataFrame, concept_map: DataFrame) -> DataFrame:
-    """A record for every filing, with a `reason` to reject it if one of its headers is not tagged."""
-    records = records_from_facts(extract_elements(html_filings, keep_untagged=True), concept_map)
-    return records.withColumn("reason", F.when(F.concat(*HEADERS).isNull(), NULL_HEADER))
+    The parser is told which elements can win a field: the mapped numbers, and the first text of each mapped concept.
+    """
+    names = {TEXT_TAG: _mapped_to(HEADERS, concept_map), NUMERIC_TAG: _mapped_to(METRICS, concept_map)}
+    wanted = Selection(names=names, first_texts=True)
+    elements = extract_elements(html_filings.select("file_name", "html"), wanted, keep_untagged=True)
+    return require_headers(records_from_facts(materialize(elements) if balanced else elements, concept_map, balanced))
 
 
 def current_period_metrics(elements: DataFrame, contexts: DataFrame, concept_map: DataFrame) -> DataFrame:
@@ -165,13 +212,11 @@ def annual_history(html_filings: DataFrame, concept_map: DataFrame) -> DataFrame
     a comparative; balances dated at its end join it. The newest report wins, so restated figures replace older ones,
     and within a report the map's priority and then the position decide. One parse and one shuffle do all of it.
     """
-    reports = use_all_cores(html_filings.where(F.col("file_name").rlike(DATED_REPORT)), "file_name")
-    numbers = reports.select("file_name", F.posexplode(numbers_in_context(F.col("html"))).alias("position", "number"))
-    numbers = numbers.select("file_name", "position", "number.*").withColumn("scale", F.col("scale").try_cast("int"))
+    reports = html_filings.where(F.col("file_name").rlike(DATED_REPORT)).select("file_name", "html")
+    read = partial(whole_company_numbers, names=_mapped_to(METRICS, concept_map))
+    numbers = _with_integer_scale(page_rows(reports, read, [*ELEMENT_FIELDS, *PERIOD_FIELDS]))
     is_yearly = F.datediff("period_end", "period_start").between(*YEAR_DAYS)
-    usable = numbers.where(
-        F.isnull("segment") & (is_yearly | F.isnull("period_start")) & (ascii_lower(F.col("unit_ref")) == "usd")
-    )
+    usable = numbers.where((is_yearly | F.isnull("period_start")) & (ascii_lower(F.col("unit_ref")) == "usd"))
     candidates = with_field_candidates(usable, concept_map, "inner").dropna(subset="amount")
     report_day = F.substring("file_name", -len("YYYYMMDD.htm"), len("YYYYMMDD")).cast("int")
     years = candidates.withColumn("precedence", F.struct(-report_day, "precedence")).groupBy(

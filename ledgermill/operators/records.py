@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.evaluation import computed_once
-from ledgermill.functions.replies import first_block_text, parse_reply
+from ledgermill.functions.replies import NULL_HEADER, first_block_text, parse_reply
 from ledgermill.functions.times import created_at
 from ledgermill.operators.filings import latest_per_file_name
 from ledgermill.operators.ordering import with_row_number
@@ -54,6 +54,11 @@ def extract_records(filings: DataFrame, messages: DataFrame) -> DataFrame:
     return read_replies(latest_per_file_name(filings).join(latest_assistant_reply(messages), "filing_id", "left"))
 
 
+def require_headers(records: DataFrame) -> DataFrame:
+    """Add the `reason` to reject a record that was read without a model: one of its headers is null."""
+    return records.withColumn("reason", F.when(F.concat(*HEADERS).isNull(), NULL_HEADER))
+
+
 def accepted(records: DataFrame, keep_defaults: bool = True) -> DataFrame:
     """The records that may be stored. Without `keep_defaults`, failed extractions stay out of the tables."""
     valid = records.where(F.col("reason").isNull())

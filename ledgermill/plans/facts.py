@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgermill.functions.markup import Selection
+from ledgermill.functions.numbers import RELATIVE_TOLERANCE
 from ledgermill.operators import companies, concepts, continuations, fact_checks, facts, sketches
-from ledgermill.schemas import CONTINUATION_TAG, FACT_TAGS, TABLE_SCHEMAS
+from ledgermill.schemas import CONTINUATION_TAG, FACT_TAGS, SMALL_ROW_GROUPS, TABLE_SCHEMAS
 from ledgermill.sinks.store import TableStore
 from ledgermill.sources.tables import read_table, read_tables
 
@@ -13,22 +15,23 @@ _WITH_CONTEXTS_AND_MAP = ("tagged_elements", "fact_contexts", "concept_map")
 
 def html_to_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish all facts of the HTML filings, and return them by file: numbers first, then texts."""
-    found = facts.all_facts(facts.extract_elements(read_table(spark, data_dir, "html_filings")))
-    return TableStore(spark, output_dir).publish("facts", found).orderBy("file_name", "tag", "position")
+    found = facts.extract_facts(read_table(spark, data_dir, "html_filings"))
+    published = TableStore(spark, output_dir).publish("facts", found, **SMALL_ROW_GROUPS)
+    return published.orderBy("file_name", "tag", "position")
 
 
 def html_to_tagged_elements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the uncleaned elements of the HTML filings, continuations included, as input for the jobs below."""
     filings = read_table(spark, data_dir, "html_filings")
-    elements = facts.extract_elements(filings, (*FACT_TAGS, CONTINUATION_TAG), raw=True)
+    elements = facts.extract_elements(filings, Selection((*FACT_TAGS, CONTINUATION_TAG), raw=True))
     layout = StructType.fromDDL(TABLE_SCHEMAS["tagged_elements"])
-    return TableStore(spark, output_dir).publish("tagged_elements", elements.select(layout.names))
+    return TableStore(spark, output_dir).publish("tagged_elements", elements.select(layout.names), **SMALL_ROW_GROUPS)
 
 
 def html_to_fact_contexts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the period and segment of every context in the filings' headers, which tell their facts apart."""
     contexts = facts.extract_contexts(read_table(spark, data_dir, "full_html_filings"))
-    return TableStore(spark, output_dir).publish("fact_contexts", contexts)
+    return TableStore(spark, output_dir).publish("fact_contexts", contexts, **SMALL_ROW_GROUPS)
 
 
 def publish_annual_history(html_filings: DataFrame, concept_map: DataFrame, output_dir: str | None = None) -> DataFrame:
@@ -52,6 +55,16 @@ def records_from_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.records_from_facts(*read_tables(spark, data_dir, "tagged_elements", "concept_map"))
 
 
+def find_balancing_facts(spark: SparkSession, data_dir: str, tolerance: float = RELATIVE_TOLERANCE) -> DataFrame:
+    """The assets, liabilities and equity of each filing that agree with each other, and so come from one year."""
+    return facts.balancing_facts(*read_tables(spark, data_dir, "tagged_elements", "concept_map"), tolerance)
+
+
+def balanced_records_from_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record of each filing as its tags give it, but with a balance sheet that adds up wherever one does."""
+    return facts.records_from_facts(*read_tables(spark, data_dir, "tagged_elements", "concept_map"), balanced=True)
+
+
 def current_period_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filing's metrics for its own year, leaving aside earlier years, quarters, segments and other currencies."""
     return facts.current_period_metrics(*read_tables(spark, data_dir, *_WITH_CONTEXTS_AND_MAP))

@@ -22,6 +22,37 @@ FROM numbers"""
 
 RECORDS_FROM_FACTS = f"WITH {FACT_RECORDS} SELECT file_name, {FIELD_LIST} FROM fact_records"
 
+FIND_BALANCING_FACTS = f"""
+WITH {AMOUNTS},
+ranked AS (
+  SELECT file_name, field, position,
+    ({NUMBER_TEXT} || 'e' || (coalesce(scale, 0)::BIGINT - 6))::DOUBLE * if(sign = '-', -1, 1) AS amount,
+    row_number() OVER (PARTITION BY file_name, field ORDER BY priority, position) AS rank
+  FROM amounts JOIN concept_map USING (name)
+), candidates AS (
+  FROM ranked QUALIFY rank = min(rank) OVER (PARTITION BY file_name, field, amount)
+), triples AS (
+  SELECT file_name, a, l, e, coalesce(
+    abs(a.amount - l.amount - e.amount) <= 1e-9 * greatest(abs(a.amount), abs(l.amount), abs(e.amount)), false
+  ) AS balances, coalesce(greatest(a.rank, l.rank, e.rank), 1) = 1 AS is_first
+  FROM (SELECT DISTINCT file_name FROM elements)
+  LEFT JOIN (FROM candidates WHERE field = 'total_assets') a USING (file_name)
+  LEFT JOIN (FROM candidates WHERE field = 'total_liabilities') l USING (file_name)
+  LEFT JOIN (FROM candidates WHERE field = 'total_equity') e USING (file_name)
+)
+SELECT file_name,
+  CASE WHEN balances THEN if(is_first, 'kept', 'changed')
+       WHEN a.rank + l.rank + e.rank IS NULL THEN 'incomplete' ELSE 'unbalanced' END AS status,
+  a.amount AS total_assets, l.amount AS total_liabilities, e.amount AS total_equity,
+  a.position AS assets_position, l.position AS liabilities_position, e.position AS equity_position
+FROM triples WHERE balances OR is_first
+QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY balances DESC, a.rank, l.rank, e.rank) = 1"""
+
+BALANCED_RECORDS_FROM_FACTS = f"""
+SELECT file_name, {FIELD_LIST}
+FROM (SELECT * EXCLUDE (total_assets, total_liabilities, total_equity) FROM ({RECORDS_FROM_FACTS}))
+JOIN ({FIND_BALANCING_FACTS}) USING (file_name)"""
+
 CURRENT_PERIOD_METRICS = f"""
 WITH {AMOUNTS},
 periods AS (SELECT *, period_end - period_start BETWEEN 350 AND 380 AS yearly FROM contexts WHERE segment IS NULL),

@@ -27,8 +27,7 @@ def default_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _html_facts(spark: SparkSession, data_dir: str, tag: str) -> DataFrame:
-    elements = facts.extract_elements(read_table(spark, data_dir, "html_filings"))
-    return facts.all_facts(elements.where(F.col("tag") == tag))
+    return facts.extract_facts(read_table(spark, data_dir, "html_filings"), [tag])
 
 
 def numeric_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ STATEMENTS = (INCOME, BALANCE, CASH)
 
 DOCUMENTS = "gold_documents"
 GOLD_TABLES = (DOCUMENTS, *(statement.table for statement in STATEMENTS))
+# The column that names the document in each of them.
+DOCUMENT_KEYS = ("id", *("document_id" for _ in STATEMENTS))
 
 HEADERS = ("company_name", "fiscal_year", "document_type")
 METRICS = tuple(metric for statement in STATEMENTS for metric in statement.metrics)
@@ -41,6 +43,15 @@ TEXT_TAG = "nonnumeric"
 CONTINUATION_TAG = "continuation"
 FACT_TAGS = (NUMERIC_TAG, TEXT_TAG)
 
+# Parquet options for tables of texts that may be very long. Spark reads up to a whole row group at once, and Snappy
+# shrinks no text more than 22 times, so this bounds what a reader holds.
+SMALL_ROW_GROUPS = {
+    "compression": "snappy",
+    "parquet.block.size": 4 << 20,
+    "parquet.page.size.row.check.min": 4,
+    "parquet.page.size.row.check.max": 32,
+}
+
 
 class GoldTables(NamedTuple):
     """The documents table and the three statement tables that point at it."""

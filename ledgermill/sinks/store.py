@@ -141,10 +141,10 @@ class TableStore:
         if not pending.rename_to(self._manifest(draft.number)):
             raise ConcurrentWriteError(f"Version {draft.number} of {self.root} exists already.")
 
-    def publish(self, name: str, frame: DataFrame) -> DataFrame:
+    def publish(self, name: str, frame: DataFrame, **options) -> DataFrame:
         """Replace one Parquet table and read it back."""
         with self.transaction() as draft:
-            draft.replace(name, frame)
+            draft.replace(name, frame, **options)
         return draft.read(name)
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:

@@ -7,7 +7,15 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from ledgermill.operators.ordering import BLOCK, value_at, value_places, with_blocks, with_previous, with_row_number
+from ledgermill.operators.ordering import (
+    BLOCK,
+    value_at,
+    value_places,
+    with_blocks,
+    with_previous,
+    with_row_number,
+    with_sum_before,
+)
 from ledgermill.scratch import materialize
 from tests.support import assert_same_rows, rows_of
 
@@ -40,6 +48,15 @@ def test_previous_values_cross_the_cuts(rows, series):
     assert_same_rows(with_previous(rows, series, ["year", "id"], ["value"]).select("id", "previous_value"), expected)
 
 
+def test_running_sums_cross_the_cuts(rows):
+    sums, expected = Counter(), []
+    for _, year, number, _ in sorted(ROWS, key=lambda row: row[2]):
+        expected.append((number, sums[year]))
+        sums[year] += number % 7
+    summed = with_sum_before(rows.withColumn("size", F.col("id") % 7), ["year"], ["id"], "size", "before")
+    assert_same_rows(summed.select("id", "before"), expected)
+
+
 def test_a_hot_series_is_spread_and_a_cold_one_stays_whole(rows):
     sizes = Counter(rows_of(with_blocks(rows, ["name"], ["year", "id"]).select("name", BLOCK)))
     assert max(sizes.values()) < len(ROWS) / 10

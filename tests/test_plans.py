@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermill.operators.report import report_entries
-from ledgermill.operators.skew import lookup_join, skew_join
+from ledgermill.operators.skew import lookup_join, skew_join, tiled_join
 from ledgermill.plans import analyses, extraction, facts, loading, quality, steps, trends
 from ledgermill.sources.tables import read_gold
 from tests.support import assert_same_rows, rows_of, sample_data
@@ -59,7 +59,7 @@ def test_bulky_columns_are_not_scanned_twice(plan, job):
 
 @pytest.mark.parametrize("job", [steps.default_record, steps.numeric_facts, extraction.ground_metrics_in_text])
 def test_filters_do_not_cause_a_second_parse(plan, job):
-    assert plan(job).count("ArrowEvalPython") == 1
+    assert len(re.findall("ArrowEvalPython|MapInArrow", plan(job))) == 1
 
 
 def test_filters_reach_the_scan(plan):
@@ -115,3 +115,10 @@ def test_a_join_with_the_own_aggregate_splits_its_hot_key(spark, configure, part
     plain, split = rows.join(counts, "key"), skew_join(rows, counts, ["key"])
     assert sorted(plain.collect()) == sorted(split.collect())
     assert "skew=true" in plan_of(split) and "skew=true" not in plan_of(plain)
+
+
+def test_a_tiled_join_spreads_the_pairs_of_one_key_and_forms_each_once(spark):
+    left, right = (spark.range(300).selectExpr(f"id AS {name}", "greatest(id, 200) AS key") for name in ("a", "b"))
+    joined = tiled_join(left, right, ["key"], tile_rows=20).select("a", "b", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in joined) == sorted(rows_of(left.join(right, "key").drop("key")))
+    assert max(Counter(row[2] for row in joined).values()) < len(joined) / 3
