@@ -21,6 +21,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def address(self) -> str:
+        """The full address, which means the same whatever the working folder."""
+        return self._files.makeQualified(self._path).toString()
+
     def working_folder(self) -> str:
         """The full address of the folder that relative paths start from."""
         return self._files.getWorkingDirectory().toString()

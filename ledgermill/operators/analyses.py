@@ -9,17 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.numbers import finite, finite_columns, percent_change, percent_of, round2, to_billions
+from ledgermill.operators.colocation import Join, per_document
+from ledgermill.operators.exact_sums import add_terms, as_term, exact_mean
 from ledgermill.operators.ordering import draw_sample, with_previous
 from ledgermill.operators.skew import skew_join
-from ledgermill.schemas import HEADERS, METRICS, GoldTables
+from ledgermill.schemas import BALANCE, CASH, HEADERS, INCOME, METRICS, GoldTables, Statement
 
 PER_COMPANY = ("company_name",)
 FILING_ORDER = ("fiscal_year", "document_id", "statement_id")
 FILING = ("statement_id", "company_name", "fiscal_year")
 
-# The metrics that summaries average, and for each the count of the other table's rows that it is combined with.
-AVERAGED = {"revenue": "cash_rows", "net_income": "cash_rows", "operating_cash_flow": "income_rows"}
-SUMS = tuple(f"{metric}_{part}" for metric in AVERAGED for part in ("sum", "count"))
+# The metrics that summaries average, and the levels of the summary by year and type.
+AVERAGED = ("revenue", "net_income", "operating_cash_flow")
+LEVELS = {"year_type": ("fiscal_year", "document_type"), "year": ("fiscal_year", "NULL"), "all": ("NULL", "NULL")}
 
 
 def _metrics_of(statements: DataFrame) -> list[str]:
@@ -34,24 +36,33 @@ def document_headers(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("id AS document_id", *HEADERS)
 
 
-def join_documents(statements: DataFrame, documents: DataFrame) -> DataFrame:
+def join_documents(statements: DataFrame, documents: DataFrame, join: Join = skew_join) -> DataFrame:
     """Each statement that has a document, with that document's headers. Non-finite metrics become null."""
-    joined = skew_join(_figures(statements), document_headers(documents), ["document_id"])
+    joined = join(_figures(statements), document_headers(documents), ["document_id"])
     return joined.select("document_id", "statement_id", *HEADERS, *_metrics_of(statements))
 
 
+def filed_statements(gold: GoldTables, statement: Statement) -> DataFrame:
+    """`join_documents` for one of the statement tables, without a shuffle where they are bucketed."""
+    return per_document(gold, lambda part, join: join_documents(part.of(statement), part.documents, join))
+
+
 def join_income_cash(gold: GoldTables) -> DataFrame:
     """Every combination of a document, one of its cash flow rows and one of its income statements."""
-    cash = join_documents(gold.cash_flows, gold.documents)
-    return skew_join(cash, _figures(gold.income_statements, "income_statement_id"), ["document_id"])
+
+    def combinations(part: GoldTables, join: Join) -> DataFrame:
+        cash = join_documents(part.cash_flows, part.documents, join)
+        return join(cash, _figures(part.income_statements, "income_statement_id"), ["document_id"])
+
+    return per_document(gold, combinations)
 
 
 def lag_metrics(
-    statements: DataFrame, documents: DataFrame, metrics: Sequence[str], series: Sequence[str] = PER_COMPANY
+    gold: GoldTables, statement: Statement, metrics: Sequence[str], series: Sequence[str] = PER_COMPANY
 ) -> DataFrame:
     """Each statement with its document and the `previous_<metric>` of the filing before, however many years back."""
-    sample = join_documents(draw_sample(statements), documents)
-    return with_previous(join_documents(statements, documents), series, FILING_ORDER, metrics, sample)
+    sample = join_documents(draw_sample(gold.of(statement)), gold.documents, DataFrame.join)
+    return with_previous(filed_statements(gold, statement), series, FILING_ORDER, metrics, sample)
 
 
 def require_prior_period(lagged: DataFrame, metric: str) -> DataFrame:
@@ -77,18 +88,18 @@ def growth_from_lag(lagged: DataFrame) -> DataFrame:
 
 def revenue_growth(gold: GoldTables, series: Sequence[str] = PER_COMPANY) -> DataFrame:
     """Percent change in revenue from the previous filing of the series."""
-    return growth_from_lag(lag_metrics(gold.income_statements, gold.documents, ["revenue"], series))
+    return growth_from_lag(lag_metrics(gold, INCOME, ["revenue"], series))
 
 
 def net_margin(gold: GoldTables) -> DataFrame:
     """Net income as a percent of revenue."""
     margin = round2(percent_of(F.col("net_income"), F.col("revenue")))
-    return join_documents(gold.income_statements, gold.documents).select(*FILING, margin.alias("net_margin_percent"))
+    return filed_statements(gold, INCOME).select(*FILING, margin.alias("net_margin_percent"))
 
 
 def assets_liabilities_change(gold: GoldTables, series: Sequence[str] = PER_COMPANY) -> DataFrame:
     """Percent change in assets and in liabilities, wherever the previous filing of the series has assets."""
-    lagged = lag_metrics(gold.balance_sheets, gold.documents, ["total_assets", "total_liabilities"], series)
+    lagged = lag_metrics(gold, BALANCE, ["total_assets", "total_liabilities"], series)
     return require_prior_period(lagged, "total_assets").select(
         *FILING,
         rounded_change("total_assets", "assets_change_percent"),
@@ -106,7 +117,7 @@ def liquidity_indicator(gold: GoldTables) -> DataFrame:
     """By how many percent assets exceed liabilities. This is not the current ratio, and equity is not used."""
     assets, liabilities = F.col("total_assets"), F.col("total_liabilities")
     cover = round2(percent_of(assets - liabilities, liabilities)).alias("liquidity_ratio_percent")
-    return join_documents(gold.balance_sheets, gold.documents).select(*FILING, cover)
+    return filed_statements(gold, BALANCE).select(*FILING, cover)
 
 
 def changes_in_single_series(gold: GoldTables) -> DataFrame:
@@ -117,56 +128,63 @@ def changes_in_single_series(gold: GoldTables) -> DataFrame:
     return revenue.unionByName(balance).select("metric", *FILING, "change_percent")
 
 
-def metric_totals(*metrics: str) -> list[Column]:
-    """Aggregates from which means in billions can be merged: `<metric>_sum` and `<metric>_count`."""
-    values = {metric: to_billions(finite(F.col(metric))) for metric in metrics}
-    sums = [F.sum(value).alias(f"{metric}_sum") for metric, value in values.items()]
-    return sums + [F.count(value).alias(f"{metric}_count") for metric, value in values.items()]
+def statement_terms(statements: DataFrame, statement: Statement) -> DataFrame:
+    """For each row, its `document_id`, a count of 1 named after its table, and its averaged metrics as exact terms."""
+    averaged = [metric for metric in statement.metrics if metric in AVERAGED]
+    terms = [part for metric in averaged for part in as_term(metric, to_billions(finite(F.col(metric))))]
+    return statements.select("document_id", F.lit(1).cast("long").alias(statement.table), *terms)
 
 
-def weigh_combinations(per_document: DataFrame) -> DataFrame:
-    """Turn a document's totals per table into totals over its combinations of income and cash flow rows.
+def combination_sums(combined: DataFrame, keys: Sequence[str], sign: Column | int = 1) -> DataFrame:
+    """The terms `value` of each `figure` over all combinations, from each document's income terms beside its cash terms.
 
-    Each income row is part of as many combinations as there are cash flow rows, and vice versa.
-    Multiplying by these counts gives the totals without ever forming the combinations.
+    Each income row is part of as many combinations as there are cash flow rows, and vice versa. Multiplying by these
+    counts gives the sums without ever forming the combinations. The figure `filings` only counts them.
     """
-    weighted = {name: F.expr(f"{name} * {AVERAGED[name.rpartition('_')[0]]}") for name in SUMS}
-    combined = per_document.withColumns({**weighted, "filings": F.col("income_rows") * F.col("cash_rows")})
-    return combined.where(F.col("filings") > 0)
 
+    def weighted(figure: str, number: Column, multiple: Column, count: Column) -> Column:
+        weight = F.col(INCOME.table if figure in CASH.metrics else CASH.table) * sign
+        parts = {"figure": F.lit(figure), "value_bin": number, "value_sum": multiple * weight, "value_count": count * weight}
+        return F.struct(*(part.alias(name) for name, part in parts.items()))
 
-def merged_totals() -> list[Column]:
-    """Aggregates that add up rows of `weigh_combinations`, or earlier sums of them."""
-    return [F.sum(name).alias(name) for name in ("filings", *SUMS)]
+    figures = [weighted(name, *(F.col(f"{name}_{part}") for part in ("bin", "sum", "count"))) for name in AVERAGED]
+    filings = weighted("filings", F.lit(0), F.lit(0).cast("decimal(38)"), F.col(INCOME.table))
+    return add_terms(combined.select(*keys, F.inline(F.array(filings, *figures))), [*keys, "figure"])
 
 
-def means_in_billions() -> list[Column]:
-    """The means that a row of totals stands for. Each skips its own nulls."""
-    return [F.try_divide(f"{name}_sum", f"{name}_count").alias(f"avg_{name}_billions") for name in AVERAGED]
+def means_in_billions(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From `combination_sums`, the number of `filings` and the means. Each skips its own nulls."""
+    filings = F.expr("sum(value_count) FILTER (WHERE figure = 'filings') AS filings")
+    means = (exact_mean("value", F.col("figure") == name).alias(f"avg_{name}_billions") for name in AVERAGED)
+    return sums.groupBy(*keys).agg(filings, *means)
 
 
-def _document_totals(gold: GoldTables) -> DataFrame:
-    income = gold.income_statements.groupBy("document_id").agg(
-        F.count("*").alias("income_rows"), *metric_totals("revenue", "net_income")
-    )
-    cash = gold.cash_flows.groupBy("document_id").agg(
-        F.count("*").alias("cash_rows"), *metric_totals("operating_cash_flow")
-    )
-    return weigh_combinations(document_headers(gold.documents).join(income, "document_id").join(cash, "document_id"))
+def _document_terms(gold: GoldTables) -> DataFrame:
+    def side_by_side(part: GoldTables, _: Join) -> DataFrame:
+        income, cash = (add_terms(statement_terms(part.of(each), each), ["document_id"]) for each in (INCOME, CASH))
+        return document_headers(part.documents).join(income, "document_id").join(cash, "document_id")
+
+    return per_document(gold, side_by_side)
 
 
 def summary_statistics(gold: GoldTables) -> DataFrame:
-    """One row: mean revenue, net income and operating cash flow in billions, over all rows of `join_income_cash`."""
-    means = _document_totals(gold).agg(*merged_totals()).select(*means_in_billions())
+    """One row: mean revenue, net income and operating cash flow in billions, over all rows of `join_income_cash`.
+
+    The sums are exact, so the means do not depend on the order or the partitioning of the rows.
+    """
+    means = means_in_billions(combination_sums(_document_terms(gold), ()), ()).drop("filings")
     return means.select(*[round2(F.col(name)).alias(name) for name in means.columns])
 
 
 def summary_by_year_and_type(gold: GoldTables) -> DataFrame:
     """The same means, unrounded, per fiscal year and document type, per year, and overall."""
-    level = F.get(F.lit(["year_type", "year", "all"]), F.bit_count(F.grouping_id())).alias("level")
-    by_level = _document_totals(gold).rollup("fiscal_year", "document_type")
-    totals = by_level.agg(level, F.count_distinct("company_name").alias("companies"), *merged_totals())
-    return totals.select("level", "fiscal_year", "document_type", "filings", "companies", *means_in_billions())
+    groups = (f"('{level}' level, {year} fiscal_year, {kind} document_type)" for level, (year, kind) in LEVELS.items())
+    group, combined = F.expr(f"explode(array({', '.join(groups)}))"), _document_terms(gold)
+    finest = combination_sums(combined, LEVELS["year_type"])
+    sums = add_terms(finest.withColumn("group", group).drop(*LEVELS["year_type"]), ["group", "figure"])
+    companies = combined.withColumn("group", group).groupBy("group").agg(F.expr("count(DISTINCT company_name) companies"))
+    means = (f"avg_{name}_billions" for name in AVERAGED)
+    return means_in_billions(sums, ["group"]).join(companies, "group").select("group.*", "filings", "companies", *means)
 
 
 def companies_overview(documents: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.numbers import finite_columns
 from ledgermill.operators.analyses import document_headers
+from ledgermill.operators.colocation import per_document
 from ledgermill.schemas import FIELDS, STATEMENTS, UNKNOWN, GoldTables, Statement
 
 COMPANY_YEAR = ["company_name", "fiscal_year"]
@@ -31,7 +32,8 @@ def is_whole() -> Column:
 
 def joined_statements(gold: GoldTables) -> DataFrame:
     """Every document with its twelve fields, unchanged."""
-    return with_statements(document_headers(gold.documents), gold, *STATEMENTS).select("document_id", *FIELDS)
+    wide = per_document(gold, lambda part, _: with_statements(document_headers(part.documents), part, *STATEMENTS))
+    return wide.select("document_id", *FIELDS)
 
 
 def latest_documents(documents: DataFrame) -> DataFrame:

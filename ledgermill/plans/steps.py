@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions import numbers
 from ledgermill.functions.text import attribute_or_default, strip_text
 from ledgermill.operators import analyses, facts, filings, records
-from ledgermill.schemas import FIELDS, NUMERIC_TAG, TEXT_TAG
+from ledgermill.schemas import BALANCE, FIELDS, INCOME, NUMERIC_TAG, TEXT_TAG
 from ledgermill.sources.tables import logged_records, read_gold, read_table
 
 
@@ -57,14 +57,12 @@ def parse_number(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """The income statements that the analyses see, each with its document."""
-    gold = read_gold(spark, data_dir)
-    return analyses.join_documents(gold.income_statements, gold.documents)
+    return analyses.filed_statements(read_gold(spark, data_dir), INCOME)
 
 
 def join_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance sheets that the analyses see, each with its document."""
-    gold = read_gold(spark, data_dir)
-    return analyses.join_documents(gold.balance_sheets, gold.documents)
+    return analyses.filed_statements(read_gold(spark, data_dir), BALANCE)
 
 
 def join_income_cash(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +72,9 @@ def join_income_cash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each revenue beside the earlier one that its growth is measured against."""
-    gold = read_gold(spark, data_dir)
-    return analyses.lag_metrics(gold.income_statements, gold.documents, ["revenue"])
+    return analyses.lag_metrics(read_gold(spark, data_dir), INCOME, ["revenue"])
 
 
 def lag_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each balance sheet beside the earlier assets and liabilities that its changes are measured against."""
-    gold = read_gold(spark, data_dir)
-    return analyses.lag_metrics(gold.balance_sheets, gold.documents, ["total_assets", "total_liabilities"])
+    return analyses.lag_metrics(read_gold(spark, data_dir), BALANCE, ["total_assets", "total_liabilities"])

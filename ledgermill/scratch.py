@@ -32,14 +32,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/ledgermill/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, dictionaries: bool = True) -> DataFrame:
+def materialize(frame: DataFrame, dictionaries: bool = True, reader: SparkSession | None = None) -> DataFrame:
     """Compute `frame` once, as a scratch table that is removed when the application or the `scratch_scope` ends.
 
     Unlike a cache, the table survives lost executors and cuts the lineage. Unlike a row checkpoint, it can be
     read column by column and tells the optimizer its true size. Turn `dictionaries` off if its values rarely
-    repeat, so that the writer does not build one for each column only to discard it.
+    repeat, so that the writer does not build one for each column only to discard it. The table is read in the
+    frame's own session, or else in `reader`.
     """
-    spark = frame.sparkSession
+    spark = reader or frame.sparkSession
     path = new_folder(spark, "scratch")
     frame.write.option("parquet.enable.dictionary", dictionaries).parquet(path)
     if (scope := _SCOPE.get()) is None:

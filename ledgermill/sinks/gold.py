@@ -1,19 +1,25 @@
-"""The gold tables in an output folder: full refresh, merge, and reading them back."""
+"""The gold tables in an output folder: full refresh, merge, and reading them back.
+
+All four are bucketed alike by their document key, so that they join without a shuffle; see `operators.colocation`.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.analyses import document_headers
+from ledgermill.operators.colocation import BucketedGold, filter_documents, hot_documents
 from ledgermill.operators.company_years import COMPANY_YEAR, joined_statements
 from ledgermill.operators.merging import plan_merge
 from ledgermill.operators.records import accepted, assign_ids, gold_tables, rejected
 from ledgermill.operators.skew import skew_join
-from ledgermill.schemas import DOCUMENTS, FIELDS, GOLD_TABLES, GoldTables
+from ledgermill.schemas import DOCUMENT_KEYS, DOCUMENTS, FIELDS, GOLD_TABLES, GoldTables
 from ledgermill.scratch import materialize
+from ledgermill.session import side_by_side
+from ledgermill.sinks.buckets import bucket_count, is_bucketed, read_appended, read_bucketed, replace_bucketed
 from ledgermill.sinks.exports import withdraw_derived_outputs
 from ledgermill.sinks.store import Draft, TableStore, Version
 
@@ -39,7 +45,17 @@ def stored_gold_table(version: Version, name: str) -> DataFrame:
 
 
 def stored_gold(version: Version) -> GoldTables:
-    return GoldTables(*(stored_gold_table(version, name) for name in GOLD_TABLES))
+    """The four tables, in their bucketed and their loose part."""
+    if not is_bucketed(version, DOCUMENTS):
+        return GoldTables(*(stored_gold_table(version, name) for name in GOLD_TABLES))
+    bucketed, loose = GoldTables(*(read_bucketed(version, name) for name in GOLD_TABLES)), None
+    if len(version.paths(DOCUMENTS)) > 1:
+        loose = GoldTables(*(read_appended(version, name) for name in GOLD_TABLES))
+    if RETIRED_DOCUMENTS in version:
+        retired = version.read(RETIRED_DOCUMENTS)
+        bucketed = filter_documents(bucketed, retired, "left_anti", DataFrame.join)
+        loose = filter_documents(loose, retired, "left_anti", skew_join)
+    return BucketedGold.of_parts(bucketed, loose)
 
 
 def stored_filings(version: Version) -> DataFrame:
@@ -49,14 +65,25 @@ def stored_filings(version: Version) -> DataFrame:
     return joined.select("file_name", "document_id", *FIELDS)
 
 
-def replace_gold(draft: Draft, gold: GoldTables) -> None:
-    """Make these the four tables."""
-    draft.replace_all(dict(zip(GOLD_TABLES, gold)))
+def _replace_buckets(draft: Draft, gold: GoldTables, buckets: int) -> None:
+    tables = zip(GOLD_TABLES, gold, DOCUMENT_KEYS)
+    side_by_side(draft.spark, [partial(replace_bucketed, draft, *table, buckets) for table in tables])
     draft.forget(RETIRED_DOCUMENTS)
 
 
+def replace_gold(draft: Draft, gold: GoldTables, buckets: int | None = None) -> None:
+    """Make these the four tables, in as many `buckets` as suit their size unless told. Hot documents stay loose."""
+    buckets = buckets or bucket_count(draft.spark, gold.documents.count())
+    hot = materialize(hot_documents(gold))
+    usual = gold if (is_even := hot.isEmpty()) else filter_documents(gold, hot, "left_anti")
+    laid_out = GoldTables(*(rows.repartition(buckets or 1, key) for rows, key in zip(usual, DOCUMENT_KEYS)))
+    _replace_buckets(draft, laid_out, buckets)
+    if not is_even:
+        draft.append_all(dict(zip(GOLD_TABLES, filter_documents(gold, hot, "left_semi"))))
+
+
 def compact_gold(store: TableStore) -> None:
-    """Rewrite the four tables without the rows that merges have replaced. Their content stays the same."""
+    """Rewrite the four tables without the rows that merges have replaced, and with those that they added in buckets."""
     with store.transaction() as draft:
         replace_gold(draft, stored_gold(draft))
 
@@ -74,8 +101,12 @@ def refresh_gold(
     """
     valid = accepted(records, keep_defaults)
     numbered = assign_ids(valid, load_order).select("document_id", "file_name", *FIELDS)
-    draft.replace_all({QUARANTINE: rejected(records), LOADED_RECORDS: numbered})
-    replace_gold(draft, gold_tables(draft.read(LOADED_RECORDS), run_time))
+    # No document is hot here, and the four tables inherit their buckets from the one shuffle of the records.
+    buckets = bucket_count(draft.spark, valid.count())
+    laid_out = numbered.repartition(buckets or 1, "document_id")
+    load = partial(replace_bucketed, draft, LOADED_RECORDS, laid_out, "document_id", buckets)
+    side_by_side(draft.spark, [load, partial(draft.replace, QUARANTINE, rejected(records))])
+    _replace_buckets(draft, gold_tables(read_bucketed(draft, LOADED_RECORDS), run_time), buckets)
     withdraw_derived_outputs(draft)
 
 

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.operators.analyses import FILING, FILING_ORDER, PER_COMPANY, growth_from_lag, join_documents
+from ledgermill.operators.analyses import FILING, FILING_ORDER, PER_COMPANY, filed_statements, growth_from_lag
 from ledgermill.operators.merging import growth_changes
 from ledgermill.operators.ordering import with_previous
 from ledgermill.operators.skew import skew_join
-from ledgermill.schemas import GoldTables
+from ledgermill.schemas import INCOME, GoldTables
 from ledgermill.scratch import materialize
-from ledgermill.sinks.keyed import DELETED, KeyedTable
+from ledgermill.sinks.partitioned import PartitionedTable, id_run
 from ledgermill.sinks.store import Draft, TableStore, Version
 
-GROWTH = KeyedTable("revenue_growth", ("statement_id",), PER_COMPANY)
+GROWTH = PartitionedTable("revenue_growth", ("statement_id",), id_run("statement_id"))
 # What the latest update inserted, updated and deleted.
 GROWTH_CHANGES = "revenue_growth_changes"
 # Per company, a checksum of the statements that its stored growth was computed from.
@@ -27,14 +27,14 @@ def pending_changes(version: Version, income: DataFrame, touched: DataFrame) ->
     companies = touched.select("company_name").distinct()
     affected = skew_join(income, companies, PER_COMPANY, "left_semi").select(*PER_COMPANY, *FILING_ORDER, "revenue")
     new = growth_from_lag(with_previous(materialize(affected), PER_COMPANY, FILING_ORDER, ["revenue"]))
-    old = GROWTH.read(version, companies) if GROWTH.name in version else new.where(F.lit(False))
-    return growth_changes(old, new)
+    stored = GROWTH.read(version) if GROWTH.name in version else new.where(F.lit(False))
+    return growth_changes(skew_join(stored, companies, PER_COMPANY, "left_semi"), new)
 
 
 def apply_changes(draft: Draft, changes: DataFrame) -> None:
     """Merge changes into the stored table. Doing so twice is harmless."""
-    percent, is_deleted = F.col("new_percent").alias("revenue_growth_percent"), F.col("change") == "deleted"
-    GROWTH.upsert(draft, changes.select(*FILING, percent, is_deleted.alias(DELETED)))
+    remaining = changes.where("change != 'deleted'").selectExpr(*FILING, "new_percent AS revenue_growth_percent")
+    GROWTH.upsert(draft, remaining, replacing=changes)
 
 
 def update_growth(store: TableStore, gold: GoldTables) -> DataFrame:
@@ -42,7 +42,7 @@ def update_growth(store: TableStore, gold: GoldTables) -> DataFrame:
 
     Checksums tell which companies have new, amended or removed statements, since load times can be out of order.
     """
-    income = join_documents(gold.income_statements, gold.documents)
+    income = filed_statements(gold, INCOME)
     checksums = income.groupBy("company_name").agg(F.bit_xor(F.xxhash64(*FILING_ORDER, "revenue")).alias("checksum"))
     with store.transaction() as draft:
         before = draft.read(GROWTH_CHECKSUMS) if GROWTH_CHECKSUMS in draft else checksums.where(F.lit(False))

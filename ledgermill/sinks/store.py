@@ -15,7 +15,7 @@ import json
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from functools import partial
@@ -27,9 +27,6 @@ from ledgermill.filesystem import Location, literal_path
 from ledgermill.scratch import new_folder
 from ledgermill.session import side_by_side
 
-# So many folders of equally many appends are merged into one, so a row is rewritten logarithmically often.
-MERGE_WIDTH = 16
-
 _DATA_FOLDER = re.compile(r"([0-9]{10})-[0-9a-f]{12}")
 
 
@@ -55,41 +52,36 @@ class Version:
             raise KeyError(f"{self.root} holds no table named {name}.")
         return [f"{self.root}/{folder}" for folder in self.tables[name]["folders"]]
 
-    def read(self, name: str) -> DataFrame:
-        """The table, with the schema that it was written with."""
-        paths, table = list(map(literal_path, self.paths(name))), self.tables[name]
-        return self.spark.read.load(paths, table["format"], StructType.fromJson(table["schema"]))
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self.tables[name]["schema"])
+
+    def read(self, name: str, paths: list[str] | None = None) -> DataFrame:
+        """The table, or what some of its `paths` hold, with the schema that it was written with."""
+        paths = list(map(literal_path, self.paths(name) if paths is None else paths))
+        return self.spark.read.load(paths, self.tables[name]["format"], self.schema(name))
 
 
 class Draft(Version):
     """The next version while it is being written. It reads its own writes; nobody else sees them yet."""
 
+    def new_folder(self, name: str) -> str:
+        """An unused folder for rows of this table, relative to the root."""
+        return f"{name}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
+
+    def register(self, name: str, schema: StructType, folders: list[str], **layout) -> None:
+        """Make the written `folders` the whole table. `layout` is kept for its readers."""
+        self.tables[name] = {"format": "parquet", "schema": schema.jsonValue(), "folders": folders, **layout}
+
     def replace(self, name: str, frame: DataFrame, file_format: str = "parquet", **options) -> None:
         """Make `frame` the whole table. `options` go to `DataFrameWriter.save`."""
-        folder = self._write(name, frame, file_format, **options)
-        self.tables[name] = {"format": file_format, "schema": frame.schema.jsonValue(), "folders": [folder]}
+        self.register(name, frame.schema, [self._write(name, frame, file_format, **options)], format=file_format)
 
-    def append(
-        self, name: str, frame: DataFrame, compact: Callable[[DataFrame, bool], DataFrame] | None = None, **options
-    ) -> None:
-        """Add rows to a Parquet table, and merge its newest folders the way a counter carries its digits.
-
-        `compact` may thin out or reorder the rows of a merge. It is told whether they are the whole table.
-        """
-        if name not in self:
-            self.replace(name, frame, **options)
-            return
-        table = self.tables[name]
-        carry = appends = table.get("appends", len(table["folders"])) + 1
-        kept = len(table["folders"])
-        while carry % MERGE_WIDTH == 0:
-            carry, kept = carry // MERGE_WIDTH, kept - (MERGE_WIDTH - 1)
-        if merged := self.paths(name)[kept:]:
-            stored = self.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*map(literal_path, merged))
-            frame = stored.unionByName(frame)
-            frame = compact(frame, kept == 0) if compact else frame
-        folder = self._write(name, frame, "parquet", **options)
-        table.update(folders=[*table["folders"][:kept], folder], appends=appends)
+    def append(self, name: str, frame: DataFrame) -> None:
+        """Add rows to a Parquet table."""
+        if name in self:
+            self.tables[name]["folders"].append(self._write(name, frame, "parquet"))
+        else:
+            self.replace(name, frame)
 
     def forget(self, name: str) -> None:
         """Leave a table out of this version."""
@@ -104,7 +96,7 @@ class Draft(Version):
         side_by_side(self.spark, [partial(self.append, name, frame) for name, frame in frames.items()])
 
     def _write(self, name: str, frame: DataFrame, file_format: str, **options) -> str:
-        folder = f"{name}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
+        folder = self.new_folder(name)
         frame.write.save(f"{self.root}/{folder}", file_format, **options)
         return folder
 
@@ -152,7 +144,8 @@ class TableStore:
         newest = self.current()
         kept = [self.version(number) for number in range(max(newest.number - keep_versions, 0) + 1, newest.number)]
         needed = {path for version in (*kept, newest) for name in version.tables for path in version.paths(name)}
-        return sorted(set(self._data_folders(self.root, newest.number)) - needed)
+        partly_needed = {path.rpartition("/")[0] for path in needed}
+        return sorted(set(self._data_folders(self.root, newest.number)) - needed - partly_needed)
 
     def _data_folders(self, parent: str, up_to_version: int) -> Iterator[str]:
         """This store's data folders. Those of another output folder inside it are none of its business."""

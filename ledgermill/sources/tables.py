@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermill.filesystem import literal_path
 from ledgermill.operators.records import extract_records
 from ledgermill.schemas import DOCUMENTS, GOLD_TABLES, INCOME, TABLE_SCHEMAS, GoldTables
-from ledgermill.sinks.gold import stored_gold_table
+from ledgermill.sinks.gold import stored_gold, stored_gold_table
 from ledgermill.sinks.snapshots import snapshot_runs, stored_snapshots
 from ledgermill.sinks.store import TableStore, Version
 
@@ -31,7 +31,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_gold(spark: SparkSession, data_dir: str) -> GoldTables:
-    return GoldTables(*read_tables(spark, data_dir, *GOLD_TABLES))
+    published = TableStore(spark, data_dir).current()
+    if DOCUMENTS in published:
+        return stored_gold(published)
+    return GoldTables(*(_read(published, name) for name in GOLD_TABLES))
 
 
 def logged_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,4 +3,7 @@
 Each job is a class with `start(...)`, which takes streaming DataFrames, and `result()`, which reads what has been
 published so far. Their results do not depend on batch boundaries, arrival order or restarts, and no row is ever
 too late. That rules out watermarks, so state grows with the keys: run large streams on the RocksDB state store.
+
+All state is kept by Spark's stateful operators. The output folder holds only results, and a batch reads and rewrites
+just the partitions of them that it changes.
 """

@@ -5,13 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.filesystem import literal_path
-from ledgermill.functions.positions import position_bit, position_word
-from ledgermill.operators.facts import all_facts, best_candidates, extract_elements, with_field_candidates
+from ledgermill.operators.facts import best_candidates, extract_facts, with_field_candidates
 from ledgermill.operators.filings import latest_per_file_name
-from ledgermill.schemas import METRICS, NUMERIC_TAG, TABLE_SCHEMAS, TEXT_TAG
-from ledgermill.scratch import materialize
-from ledgermill.sinks.keyed import KeyedLog, KeyedTable
-from ledgermill.sinks.store import Draft
+from ledgermill.schemas import METRICS, NUMERIC_TAG, SMALL_ROW_GROUPS, TABLE_SCHEMAS, TEXT_TAG
+from ledgermill.sinks.partitioned import PartitionedTable
 from ledgermill.streaming.job import StreamingJob
 
 
@@ -19,7 +16,7 @@ class FilingRegistry(StreamingJob):
     """The current entry of each file name, and how many entries that name has had. No content enters the state."""
 
     STREAMED = ("raw_filings",)
-    REGISTRY = KeyedTable("filing_registry", ("file_name",))
+    REGISTRY = PartitionedTable("filing_registry", ("file_name",), "hash(file_name)")
 
     def start(self, filings: DataFrame) -> StreamingQuery:
         current = latest_per_file_name(filings, "path", "size_bytes").drop("first_filing_id")
@@ -35,7 +32,8 @@ class FactAppender(StreamingJob):
     STREAMED = ("html_filings",)
 
     def start(self, html_filings: DataFrame) -> StreamingQuery:
-        return self._writer(all_facts(extract_elements(html_filings))).start(f"{self.store.root}/facts", "parquet")
+        writer = self._writer(extract_facts(html_filings)).options(**SMALL_ROW_GROUPS)
+        return writer.start(f"{self.store.root}/facts", "parquet")
 
     def result(self) -> DataFrame:
         return self.store.spark.read.schema(TABLE_SCHEMAS["facts"]).parquet(literal_path(f"{self.store.root}/facts"))
@@ -54,41 +52,18 @@ class FactAppender(StreamingJob):
 class RecordAssembler(StreamingJob):
     """Each filing's nine metrics and number of elements, from elements that come in pieces, late and repeatedly.
 
-    Remembering every element in order to drop repeats would make the state as large as the input. Instead, a
-    file keeps one bit per position and its best candidate per metric; seeing an element again changes neither.
-    Batches append these small summaries, and the records of the files that they touch are merged from them anew.
+    Repeats are dropped by file and position, which spreads even a huge file over all tasks. Of an element, the state
+    holds only that key; of a file, its count and its best candidate for each metric.
     """
 
     STREAMED, STATIC = ("tagged_elements",), ("concept_map",)
-    SUMMARIES = KeyedLog("element_summaries", ("file_name",))
-    RECORDS = KeyedTable("fact_records", ("file_name",))
+    RECORDS = PartitionedTable("fact_records", ("file_name",), "hash(file_name)")
 
     def start(self, elements: DataFrame, concept_map: DataFrame) -> StreamingQuery:
-        candidates = with_field_candidates(elements, concept_map).select(
-            "file_name",
-            position_word(),
-            F.when(F.col("amount").isNotNull(), F.col("field")).alias("field"),
-            position_bit().alias("bits"),
-            "amount",
-            "precedence",
-        )
-        return self._publish(candidates, self._write_batch)
+        candidates = with_field_candidates(elements, concept_map)
+        new = candidates.select("file_name", "position", "field", "amount", "precedence")
+        by_file = new.dropDuplicates(["file_name", "position"]).groupBy("file_name")
+        return self._publish(by_file.agg(F.count("*").alias("elements"), *best_candidates(METRICS)), self.RECORDS.upsert)
 
     def result(self) -> DataFrame:
         return self.RECORDS.read(self.store.current())
-
-    @staticmethod
-    def _summarize(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("file_name", "word", "field").agg(
-            F.bit_or("bits").alias("bits"),
-            F.min_by("amount", "precedence").alias("amount"),
-            F.min("precedence").alias("precedence"),
-        )
-
-    def _write_batch(self, draft: Draft, candidates: DataFrame) -> None:
-        arrived = materialize(self._summarize(candidates))
-        self.SUMMARIES.append(draft, arrived, lambda rows, _: self._summarize(rows))
-        touched = self.SUMMARIES.read(draft, arrived)
-        elements = F.sum(F.bit_count("bits")).alias("elements")
-        by_file = self._summarize(touched).groupBy("file_name")
-        self.RECORDS.upsert(draft, by_file.agg(elements, *best_candidates(METRICS)))

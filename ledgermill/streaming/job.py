@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgermill.scratch import scratch_scope
+from ledgermill.scratch import materialize, scratch_scope
 from ledgermill.sinks.store import Draft, TableStore
 
 
@@ -37,23 +37,22 @@ class StreamingJob(ABC):
         return writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
 
     def _publish(self, stream: DataFrame, write_batch: Callable[[Draft, DataFrame], None]) -> StreamingQuery:
-        """Start a stream of new or updated rows, with one transaction per batch.
+        """Start a stream of new or updated rows, with one transaction per batch. `write_batch` gets a stored table.
 
         The batch's number is published with its tables, so a batch that Spark repeats after a stop is recognised.
         """
         job = type(self).__name__
 
         def publish_once(batch: DataFrame, number: int) -> None:
-            store = TableStore(batch.sparkSession, self.store.root)
-            published = store.current().progress.get(job, -1)
+            published = self.store.current().progress.get(job, -1)
             if number < published:
-                raise RuntimeError(f"The checkpoint in {store.root} is older than the tables beside it.")
-            if number == published:
-                # Spark saves a batch's state only when the batch is computed in full.
-                batch.write.format("noop").mode("append").save()
-                return
-            with scratch_scope(), store.transaction() as draft:
-                write_batch(draft, batch)
-                draft.progress[job] = number
+                raise RuntimeError(f"The checkpoint in {self.store.root} is older than the tables beside it.")
+            with scratch_scope(), self.store.transaction() as draft:
+                # A repeated batch is computed too, since only that saves its state. It is read back in the job's own
+                # session, because that of a stateful stream has adaptive execution off.
+                rows = materialize(batch, reader=self.store.spark)
+                if number > published:
+                    write_batch(draft, rows)
+                    draft.progress[job] = number
 
         return self._writer(stream).outputMode("update").foreachBatch(publish_once).start()

@@ -13,7 +13,7 @@ from ledgermill.operators.skew import skew_join
 from ledgermill.schemas import FIELDS
 from ledgermill.scratch import materialize
 from ledgermill.sinks.gold import QUARANTINE
-from ledgermill.sinks.keyed import DELETED, KeyedLog, KeyedTable
+from ledgermill.sinks.partitioned import PartitionedTable, id_run
 from ledgermill.sinks.store import Draft
 from ledgermill.streaming.job import StreamingJob
 
@@ -25,7 +25,8 @@ class RecordLoader(StreamingJob):
     """
 
     STREAMED = ("model_messages",)
-    RECORDS = KeyedTable("reply_records", ("filing_id",))
+    RECORDS = PartitionedTable("reply_records", ("filing_id",), id_run("filing_id"))
+    REJECTED = PartitionedTable(QUARANTINE, ("message_id",), id_run("message_id"))
 
     def start(self, messages: DataFrame) -> StreamingQuery:
         return self._publish(latest_assistant_reply(messages), self._write_batch)
@@ -35,7 +36,7 @@ class RecordLoader(StreamingJob):
 
     def quarantine(self) -> DataFrame:
         """Each rejected reply that was its filing's newest at some time, with the reason."""
-        return self.store.current().read(QUARANTINE).distinct()
+        return self.REJECTED.read(self.store.current())
 
     def _write_batch(self, draft: Draft, replies: DataFrame) -> None:
         records = materialize(read_replies(replies))
@@ -43,14 +44,14 @@ class RecordLoader(StreamingJob):
         state = F.when(status != OK, status).when(is_valid, "accepted").otherwise("rejected")
         fields = [F.when(is_valid, F.col(field)).alias(field) for field in FIELDS]
         self.RECORDS.upsert(draft, records.select("filing_id", "message_id", state.alias("state"), *fields))
-        draft.append(QUARANTINE, rejected(records).select("filing_id", "message_id", "reason", "reply"))
+        self.REJECTED.upsert(draft, rejected(records).select("filing_id", "message_id", "reason", "reply"))
 
 
 class ExtractionHealth(StreamingJob):
     """Per UTC hour, how many answers the model gave and how many of them were not JSON."""
 
     STREAMED = ("model_messages",)
-    HOURS = KeyedTable("extraction_health", ("hour_start",))
+    HOURS = PartitionedTable("extraction_health", ("hour_start",), "unix_seconds(hour_start) div (7 * 86400)")
 
     def start(self, messages: DataFrame) -> StreamingQuery:
         """Start counting. An answer counts for its own hour, however late it arrives."""
@@ -74,39 +75,36 @@ class OverdueRequests(StreamingJob):
 
     Time is cut into slots as long as the deadline. A request is answered in time exactly if the last answer of
     its own slot is not before it, or the first answer of the next slot is not too late. So two times per filing
-    and slot are all that is kept of the answers, and requests are never paired with them.
+    and slot are the whole state, and requests are never paired with answers.
     """
 
     STREAMED = ("model_messages",)
     SLOT = ("filing_id", "slot")
-    ANSWER_TIMES = KeyedLog("answer_times", SLOT)
-    OVERDUE = KeyedTable("overdue_requests", ("message_id",), SLOT)
+    OVERDUE = PartitionedTable("overdue_requests", ("message_id",), id_run("filing_id"))
 
     def start(self, messages: DataFrame, deadline: timedelta = timedelta(minutes=10)) -> StreamingQuery:
         """Start watching. The `deadline` must stay the same for one output folder."""
         slot = F.floor(F.unix_micros("created_at") / (deadline // timedelta(microseconds=1)))
         timed = messages.select("message_id", "filing_id", "turn", "role", "created_at", slot.alias("slot"))
-        return self._publish(timed, partial(self._write_batch, deadline=deadline))
+        requests = timed.where("role = 'user'").drop("role")
+        answers = timed.where("role = 'assistant'").selectExpr(
+            "filing_id", "stack(2, slot, created_at, NULL, slot - 1, NULL, created_at) AS (slot, last_own, first_next)"
+        )
+        # A request changes nothing in its slot, but makes the aggregate emit it.
+        by_slot = answers.unionByName(requests.select(*self.SLOT), allowMissingColumns=True).groupBy(*self.SLOT)
+        slots = by_slot.agg(F.max("last_own").alias("last_own"), F.min("first_next").alias("first_next"))
+        both = requests.unionByName(slots, allowMissingColumns=True)
+        return self._publish(both, partial(self._write_batch, deadline=deadline))
 
     def result(self) -> DataFrame:
         return self.OVERDUE.read(self.store.current()).drop("slot").withColumnRenamed("created_at", "requested_at")
 
-    def _write_batch(self, draft: Draft, messages: DataFrame, deadline: timedelta) -> None:
-        answers = messages.where("role = 'assistant'").selectExpr(
-            "filing_id", "stack(2, slot, created_at, NULL, slot - 1, NULL, created_at) AS (slot, last_own, first_next)"
-        )
-        self.ANSWER_TIMES.append(draft, self._per_slot(answers), lambda times, _: self._per_slot(times))
-
-        # Only new requests need checking, and those overdue ones that a new answer falls close to.
-        requests = messages.where("role = 'user'").drop("role")
+    def _write_batch(self, draft: Draft, rows: DataFrame, deadline: timedelta) -> None:
+        """Check the new requests, and the overdue ones in the slots that the batch touched."""
+        slots = rows.where("message_id IS NULL").select(*self.SLOT, "last_own", "first_next")
+        requests, asked = rows.where("message_id IS NOT NULL").drop("last_own", "first_next"), F.col("created_at")
         if self.OVERDUE.name in draft:
-            requests = requests.unionByName(self.OVERDUE.read(draft, answers))
-        requests, asked = requests.distinct(), F.col("created_at")
-        times = self.ANSWER_TIMES.read(draft, requests)
+            requests = requests.unionByName(self.OVERDUE.read(draft, slots))
         in_time = (F.col("last_own") >= asked) | (F.col("first_next") <= asked + F.lit(deadline))
-        checked = skew_join(requests, self._per_slot(times), self.SLOT, "left")
-        self.OVERDUE.upsert(draft, checked.select(*requests.columns, F.coalesce(in_time, F.lit(False)).alias(DELETED)))
-
-    def _per_slot(self, times: DataFrame) -> DataFrame:
-        by_slot = times.groupBy(*self.SLOT)
-        return by_slot.agg(F.max("last_own").alias("last_own"), F.min("first_next").alias("first_next"))
+        checked = materialize(skew_join(requests.distinct(), slots, self.SLOT))
+        self.OVERDUE.upsert(draft, checked.where(~in_time.eqNullSafe(True)).select(requests.columns), replacing=checked)

@@ -1,8 +1,11 @@
 """Analyses that stay current while documents and statements arrive."""
 
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,108 +13,109 @@ from ledgermill.operators.analyses import (
     FILING,
     FILING_ORDER,
     PER_COMPANY,
-    SUMS,
+    combination_sums,
     join_documents,
     means_in_billions,
-    merged_totals,
-    metric_totals,
+    require_prior_period,
     rounded_change,
-    weigh_combinations,
+    statement_terms,
 )
+from ledgermill.operators.exact_sums import add_terms, split_columns
 from ledgermill.operators.ordering import with_previous
+from ledgermill.operators.skew import skew_join
 from ledgermill.schemas import CASH, DOCUMENTS, INCOME
 from ledgermill.scratch import materialize
-from ledgermill.session import side_by_side
-from ledgermill.sinks.growth import GROWTH
-from ledgermill.sinks.keyed import DELETED, KeyedLog, KeyedTable, narrowed
+from ledgermill.sinks.partitioned import PartitionedTable, id_run
 from ledgermill.sinks.store import Draft
+from ledgermill.streaming.folding import SIGN, fold_by_key
 from ledgermill.streaming.job import StreamingJob
 
+# A company's series is cut into stretches, each of one fiscal year and one run of document ids.
+STRETCH = (*PER_COMPANY, "fiscal_year", "id_run")
+# The totals of so many consecutive document ids are one entry of the state.
+DOCUMENT_BLOCK_BITS = 8
 
-def _id_block() -> Column:
-    """Groups 1,024 consecutive document ids. A batch rereads only the blocks that it touches."""
-    return F.shiftright("document_id", 10).alias("id_block")
+
+def _stretch_ends(statements: pa.Table) -> pa.Table:
+    """The first and the last statement of each stretch."""
+    rows = statements.sort_by([(name, "ascending") for name in (*PER_COMPANY, *FILING_ORDER)])
+    changes = [pc.not_equal(rows[name][1:], rows[name][:-1]).to_numpy() for name in STRETCH]
+    is_border = np.concatenate([[True], np.any(changes, axis=0), [True]])
+    return rows.filter(is_border[1:] | is_border[:-1])
+
+
+def _document_totals(terms: pa.Table) -> pa.Table:
+    groups, summed = split_columns(terms.column_names, ["block", "document_id", "fiscal_year"])
+    totals = terms.group_by(groups, use_threads=False).aggregate([(name, "sum") for name in summed])
+    return totals.rename_columns({f"{name}_sum": name for name in summed})
 
 
 class RevenueGrowthTracker(StreamingJob):
     """Each statement's revenue growth. A late statement corrects or removes the result of the one after it.
 
-    Spark has no `lag` on streams, so the statements are kept, in blocks of one company, year and range of ids. The
-    neighbours of a new statement are in its own block or at the end of another one. So a batch reads its own blocks
-    and the ends of its companies' other blocks, and recomputes only its statements and those right after them.
+    Spark has no `lag` on streams. So the state of a company is the two ends of each of its stretches, which for most
+    companies is their whole series. The neighbours of a new statement are among those, or inside its own stretch and
+    so in the very partition that it is written to. A batch recomputes only its statements and those right after them.
     """
 
     STREAMED, STATIC = (INCOME.table,), (DOCUMENTS,)
-    HISTORY = KeyedLog("income_blocks", (*PER_COMPANY, "fiscal_year", "id_block"))
-    ENDS = KeyedLog("income_block_ends", PER_COMPANY)
+    SERIES = PartitionedTable("revenue_series", ("statement_id",), id_run("document_id"))
 
     def start(self, income_statements: DataFrame, documents: DataFrame) -> StreamingQuery:
         """`documents` is a static table. Statements without a document are dropped."""
-        statements = income_statements.select("id", "document_id", "revenue")
-        return self._publish(statements, partial(self._write_batch, documents=documents))
-
-    def _ends(self, statements: DataFrame) -> DataFrame:
-        place = F.struct("document_id", "statement_id", "revenue")
-        blocks = statements.groupBy(*self.HISTORY.lookup).agg(F.array(F.min(place), F.max(place)).alias("ends"))
-        return blocks.select(*self.HISTORY.lookup, F.inline(F.array_distinct("ends")))
-
-    def _write_batch(self, draft: Draft, statements: DataFrame, documents: DataFrame) -> None:
-        joined = join_documents(statements, narrowed(documents, "id", statements.select("document_id")))
-        arrivals = materialize(joined.select(*PER_COMPANY, *FILING_ORDER, "revenue", _id_block()))
-        around = arrivals.withColumn("is_new", F.lit(True))
-        if self.HISTORY.name in draft:
-            earlier = self.HISTORY.read(draft, arrivals).unionByName(self._ends(self.ENDS.read(draft, arrivals)))
-            around = around.unionByName(earlier.withColumn("is_new", F.lit(False)))
-        around = materialize(around.groupBy(arrivals.columns).agg(F.max("is_new").alias("is_new")))
+        joined = join_documents(income_statements, documents)
+        arrivals = joined.selectExpr(*PER_COMPANY, *FILING_ORDER, "revenue", f"{self.SERIES.locality} AS id_run")
+        ends = fold_by_key(arrivals, *PER_COMPANY, _stretch_ends)
+        both = arrivals.unionByName(ends, allowMissingColumns=True)
+        return self._publish(both.withColumn("is_new", F.isnull(SIGN)).drop(SIGN), self._write_batch)
+
+    def _write_batch(self, draft: Draft, rows: DataFrame) -> None:
+        statement = rows.drop("is_new").columns
+        if self.SERIES.name in draft:
+            nearby = self.SERIES.read(draft, rows.where("is_new")).withColumn("id_run", F.expr(self.SERIES.locality))
+            inside = skew_join(nearby, rows.where("is_new").select(*STRETCH).distinct(), STRETCH, "left_semi")
+            rows = rows.unionByName(inside.selectExpr(*statement, "false AS is_new"))
+        around = materialize(rows.groupBy(statement).agg(F.max("is_new").alias("is_new")))
         lagged = with_previous(around, PER_COMPANY, FILING_ORDER, ["revenue", "is_new"])
-        changes = lagged.where("is_new OR previous_is_new").select(
-            *FILING, rounded_change("revenue", "revenue_growth_percent"), F.isnull("previous_revenue").alias(DELETED)
+        changed = lagged.where("is_new OR previous_is_new").select(
+            *FILING, "document_id", "revenue", "previous_revenue", rounded_change("revenue", "revenue_growth_percent")
         )
-        writes = [
-            partial(GROWTH.upsert, draft, changes),
-            partial(self.HISTORY.append, draft, arrivals),
-            partial(self.ENDS.append, draft, self._ends(arrivals)),
-        ]
-        side_by_side(draft.spark, writes)
+        self.SERIES.upsert(draft, materialize(changed))
 
     def result(self) -> DataFrame:
-        return GROWTH.read(self.store.current())
+        series = self.SERIES.read(self.store.current())
+        return require_prior_period(series, "revenue").select(*FILING, "revenue_growth_percent")
 
 
 class YearlySummary(StreamingJob):
     """Mean revenue, net income and operating cash flow per fiscal year, from three streams in any order.
 
-    A stream-to-stream join would keep every row and form every combination. Here the streams are merged and
-    summed per document. A batch sums up anew the blocks of documents that it touches; nothing is ever subtracted,
-    so a huge figure that a later one cancels leaves no trace. Readers add up the blocks of each year.
+    A stream-to-stream join would keep every row and form every combination. Here the state is each document's exact
+    totals. A batch takes what its documents stood for out of the sums of their years, and puts in what they stand for
+    now. Nothing is rounded on the way, so the means are those of the batch job to the last bit.
     """
 
     STREAMED = (DOCUMENTS, INCOME.table, CASH.table)
-    PER_DOCUMENT = KeyedTable("document_totals", ("document_id",), ("id_block",))
-    PER_BLOCK = KeyedTable("block_totals", ("id_block", "fiscal_year"))
+    SUMS = "yearly_sums"
 
     def start(self, documents: DataFrame, income_statements: DataFrame, cash_flows: DataFrame) -> StreamingQuery:
         parts = [
-            documents.select(F.col("id").alias("document_id"), "fiscal_year"),
-            income_statements.select("document_id", F.col("id").alias("income_id"), "revenue", "net_income"),
-            cash_flows.select("document_id", F.col("id").alias("cash_id"), "operating_cash_flow"),
+            documents.selectExpr("id AS document_id", "fiscal_year"),
+            statement_terms(income_statements, INCOME),
+            statement_terms(cash_flows, CASH),
         ]
         merged = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
-        per_document = merged.groupBy("document_id").agg(
-            F.max("fiscal_year").alias("fiscal_year"),
-            F.count("income_id").alias("income_rows"),
-            F.count("cash_id").alias("cash_rows"),
-            *metric_totals("revenue", "net_income", "operating_cash_flow"),
-        )
-        return self._publish(per_document, self._write_batch)
+        blocked = merged.withColumn("block", F.shiftright("document_id", DOCUMENT_BLOCK_BITS))
+
+        def write_batch(draft: Draft, totals: DataFrame) -> None:
+            tables = [totals.select(SIGN, *part.columns).dropna() for part in parts]
+            combined = reduce(lambda left, right: left.join(right, ["document_id", SIGN]), tables)
+            sums = combination_sums(combined, ["fiscal_year"], F.col(SIGN))
+            if self.SUMS in draft:
+                sums = add_terms(sums.union(draft.read(self.SUMS)), ["fiscal_year", "figure"])
+            draft.replace(self.SUMS, sums)
+
+        return self._publish(fold_by_key(blocked, "block", _document_totals, retract=True), write_batch)
 
     def result(self) -> DataFrame:
-        years = self.PER_BLOCK.read(self.store.current()).groupBy("fiscal_year").agg(*merged_totals())
-        return years.select("fiscal_year", "filings", *means_in_billions())
-
-    def _write_batch(self, draft: Draft, per_document: DataFrame) -> None:
-        complete = weigh_combinations(per_document).where(F.col("fiscal_year").isNotNull())
-        changed = materialize(complete.select("document_id", _id_block(), "fiscal_year", "filings", *SUMS))
-        self.PER_DOCUMENT.upsert(draft, changed)
-        touched = self.PER_DOCUMENT.read(draft, changed).groupBy(*self.PER_BLOCK.keys)
-        self.PER_BLOCK.upsert(draft, touched.agg(*merged_totals()))
+        return means_in_billions(self.store.current().read(self.SUMS), ["fiscal_year"])

@@ -1,14 +1,14 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledgermill.filesystem import Location
 from ledgermill.scratch import materialize, materialize_all, scratch_scope, shared_folder
-from ledgermill.sinks import store as store_module
-from ledgermill.sinks.keyed import DELETED, KeyedTable
+from ledgermill.sinks.partitioned import PartitionedTable
 from ledgermill.sinks.store import ConcurrentWriteError, TableStore
 from tests.support import assert_same_rows, rows_of
 
@@ -48,16 +48,13 @@ def test_a_folder_name_is_never_taken_for_a_pattern(spark, tmp_path):
     assert store.current().read("a").count() == 2
 
 
-def test_appends_merge_only_the_newest_folders(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MERGE_WIDTH", 3)
-    folders = []
-    for number in range(1, 10):
+def test_an_append_writes_only_its_own_rows(spark, store):
+    for number in range(1, 4):
         with store.transaction() as draft:
             draft.append("a", spark.range(number, number + 1, numPartitions=1))
         assert store.current().number == number
-        folders.append(draft.paths("a"))
-    assert [len(each) for each in folders] == [1, 2, 1, 2, 3, 2, 3, 4, 1] and folders[2][0] == folders[7][0]
-    assert_same_rows(store.current().read("a"), spark.range(1, 10))
+    assert store.current().paths("a")[:2] == store.version(2).paths("a")
+    assert_same_rows(store.current().read("a"), spark.range(1, 4))
 
 
 def test_unused_folders_are_listed_and_left_in_place(spark, store):
@@ -68,17 +65,19 @@ def test_unused_folders_are_listed_and_left_in_place(spark, store):
     assert [Path(path).is_dir() for path in store.unused_folders(keep_versions=1)] == [True, True]
 
 
-def test_upserts_and_deletes_survive_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MERGE_WIDTH", 2)
-    prices, expected = KeyedTable("prices", ("item",)), {}
-    for changes in ({"a": 1, "b": 2}, {"a": None, "c": 3}, {"b": 4, "c": None, "d": None}, {"a": 5, "c": None}):
-        frame = spark.createDataFrame(changes.items(), "item string, price int")
+def test_upserts_and_deletes_rewrite_only_their_partitions_and_leave_plain_files(spark, store):
+    prices, expected = PartitionedTable("prices", ("item",), "ascii(item)"), {}
+    for changes in ({}, {"a": 1, "ab": 9, "b": 2, "z": 7}, {"a": None, "c": 3}, {"b": 4, "c": None, "d": None}, {"a": 5}):
+        frame = spark.createDataFrame(changes.items(), "item string, price int").coalesce(1)
         with store.transaction() as draft:
-            prices.upsert(draft, frame.withColumn(DELETED, F.isnull("price")))
+            prices.upsert(draft, frame.dropna(), replacing=frame)
         expected |= changes
         assert_same_rows(prices.read(store.current()), [pair for pair in expected.items() if pair[1]])
-        assert len(store.current().paths("prices")) <= 2
-    assert rows_of(prices.read(store.current(), frame.select("item"))) == [("a", 5)]
+    paths = store.current().paths("prices")
+    assert sum(pq.read_table(path).num_rows for path in paths) == 4
+    assert len({*paths} & {*store.version(2).paths("prices")}) == 1
+    assert not any(path.startswith(tuple(store.unused_folders(keep_versions=1))) for path in paths)
+    assert sorted(rows_of(prices.read(store.current(), near=frame))) == [("a", 5), ("ab", 9)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
