@@ -55,8 +55,8 @@ def _load_html(spark: SparkSession, given: argparse.Namespace) -> None:
     reader = spark.read.schema(TABLE_SCHEMAS["concept_map"])
     is_csv = given.concept_map.endswith(".csv")
     concept_map = reader.csv(given.concept_map, header=True) if is_csv else reader.parquet(given.concept_map)
-    filings = read_html_filings(spark, given.paths)
-    _print_outcome(loading.run_html_filings(filings, concept_map, given.output, run_instant(given.run_time)))
+    filings, run_time = read_html_filings(spark, given.paths), run_instant(given.run_time)
+    _print_outcome(loading.run_html_filings(filings, concept_map, given.output, run_time, given.balance))
     analyses.analysis_report(spark, given.output, given.output)
 
 
@@ -100,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
 
     html = commands.add_parser("load-html", parents=[load], help="read inline-XBRL filings; publish tables and report")
     html.add_argument("--concept-map", required=True, help="a CSV or Parquet table of name, field and priority")
+    html.add_argument("--balance", action="store_true", help="prefer assets, liabilities and equity that add up")
     html.set_defaults(run=_load_html)
 
     listing = "\n".join(f"  {name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items())

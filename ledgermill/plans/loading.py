@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.times import run_instant
+from ledgermill.learning.narratives import records_from_narratives
+from ledgermill.learning.wording import learn_wordings
 from ledgermill.models import Model, read_labelled_amounts
 from ledgermill.operators import records as record_steps
+from ledgermill.operators.company_years import joined_statements
 from ledgermill.operators.facts import records_from_html
 from ledgermill.operators.merging import documents_after_merge
 from ledgermill.operators.records import accepted, assign_ids, extract_records, read_replies, rejected
@@ -16,7 +19,13 @@ from ledgermill.schemas import DOCUMENTS, FIELDS
 from ledgermill.scratch import materialize
 from ledgermill.session import side_by_side
 from ledgermill.sinks import gold
-from ledgermill.sinks.exports import RESULTS_JSON, replace_report, replace_results_json, stored_report
+from ledgermill.sinks.exports import (
+    RESULTS_JSON,
+    replace_report,
+    replace_results_json,
+    stored_report,
+    withdraw_derived_outputs,
+)
 from ledgermill.sinks.replies import CallLimits, collect_replies
 from ledgermill.sinks.snapshots import add_snapshots, all_snapshots
 from ledgermill.sinks.store import TableStore, Version
@@ -62,19 +71,39 @@ def run_filings(
 
 
 def run_html_filings(
-    html_filings: DataFrame, concept_map: DataFrame, output_dir: str | None = None, run_time: datetime | None = None
+    html_filings: DataFrame,
+    concept_map: DataFrame,
+    output_dir: str | None = None,
+    run_time: datetime | None = None,
+    balanced: bool = False,
 ) -> Version:
     """The run without a model: publish the four tables and the quarantine from the filings' own tags.
 
     The load time defaults to the arrival of the newest filing, so that a rerun leaves the very same tables.
+    If `balanced`, a balance sheet is made of facts that add up, wherever a filing has such.
     """
     run_time = run_time or _last_arrival(html_filings)
-    records = materialize(records_from_html(html_filings, concept_map))
+    records = materialize(records_from_html(html_filings, concept_map, balanced))
     with TableStore(html_filings.sparkSession, output_dir).transaction() as draft:
         gold.refresh_gold(draft, records, run_time, ["file_name"])
     return draft
 
 
+def run_narratives(
+    texts: DataFrame, labelled_passages: DataFrame, output_dir: str | None = None, run_time: datetime | None = None
+) -> Version:
+    """The run with a model of our own: learn how filers word each metric, read their prose, and publish the tables."""
+    records = records_from_narratives(texts, learn_wordings(labelled_passages))
+    with TableStore(texts.sparkSession, output_dir).transaction() as draft:
+        gold.refresh_gold(draft, materialize(record_steps.require_headers(records)), run_instant(run_time), ["file_name"])
+    return draft
+
+
+def _loaded_and_quarantined(published: Version) -> DataFrame:
+    loaded = gold.stored_filings(published).select("file_name", F.lit(True).alias("accepted"), *FIELDS)
+    return loaded.union(published.read(gold.QUARANTINE).select("file_name", F.lit(False), *FIELDS))
+
+
 def _last_arrival(html_filings: DataFrame) -> datetime:
     seconds = html_filings.agg(F.unix_seconds(F.max("received_at"))).first()[0]
     return datetime.fromtimestamp(seconds or 0, UTC)
@@ -100,9 +129,14 @@ def pdfs_to_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def html_to_gold_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the HTML filings without a model, and return every record from the tables or from the quarantine."""
-    published = run_html_filings(*read_tables(spark, data_dir, "html_filings", "concept_map"), output_dir)
-    loaded = gold.stored_filings(published).select("file_name", F.lit(True).alias("accepted"), *FIELDS)
-    return loaded.union(published.read(gold.QUARANTINE).select("file_name", F.lit(False), *FIELDS))
+    tables = read_tables(spark, data_dir, "html_filings", "concept_map")
+    return _loaded_and_quarantined(run_html_filings(*tables, output_dir))
+
+
+def narrative_to_gold_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load filings from prose that states the figures in the filer's own words, and return every record."""
+    tables = read_tables(spark, data_dir, "reworded_texts", "labelled_passages")
+    return _loaded_and_quarantined(run_narratives(*tables, output_dir))
 
 
 def validate_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -126,6 +160,19 @@ def refresh_gold_tables(
     return gold.stored_filings(draft)
 
 
+def bucket_gold_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Publish existing gold tables bucketed by document, so that later jobs join them without a shuffle.
+
+    Returns every document with its nine metrics, joined in that way.
+    """
+    with TableStore(spark, output_dir).transaction() as draft:
+        gold.replace_gold(draft, read_gold(spark, data_dir), buckets)
+        withdraw_derived_outputs(draft)
+    return joined_statements(gold.stored_gold(draft))
+
+
 def upsert_gold_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:

@@ -22,6 +22,8 @@ REFRESH_GOLD_TABLES = f"""
 WITH {RECORDS}
 SELECT file_name, row_number() OVER (ORDER BY first_filing_id) AS document_id, {FIELD_LIST} FROM accepted"""
 
+BUCKET_GOLD_TABLES = f"WITH {WIDE} SELECT * FROM wide"
+
 UPSERT_GOLD_TABLES = f"""
 WITH {RECORDS}, {WIDE},
 batch AS (
