@@ -1,6 +1,8 @@
 """Cutting a long job into stages that survive lost executors and leave little on disk behind them."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import wraps
 
@@ -12,6 +14,10 @@ from ledgermill.scratch import materialize, scratch_scope
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_BROADCAST_ROWS = 500_000
 
+# For each session with writes under way, their number and the setting from before the first of them.
+_WRITES: dict[SparkSession, tuple[int, str]] = {}
+_WRITES_LOCK = threading.Lock()
+
 
 def _free_finished_broadcasts(spark: SparkSession) -> None:
     """Spark keeps the broadcasts of finished stages until a full garbage collection, so ask for one in good time."""
@@ -20,17 +26,31 @@ def _free_finished_broadcasts(spark: SparkSession) -> None:
         runtime.gc()
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting is the whole session's, so of overlapping writes the first switches it on and the last back."""
+    with _WRITES_LOCK:
+        writes, before = _WRITES.get(spark) or (0, spark.conf.get(FREE_SHUFFLES))
+        _WRITES[spark] = writes + 1, before
+        spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _WRITES_LOCK:
+            writes, before = _WRITES.pop(spark)
+            if writes > 1:
+                _WRITES[spark] = writes - 1, before
+            else:
+                spark.conf.set(FREE_SHUFFLES, before)
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """Write `frame` to the shared folder and read it from there. Spark frees its shuffle files right away."""
-    settings = frame.sparkSession.conf
-    before = settings.get(FREE_SHUFFLES)
-    settings.set(FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(frame.sparkSession):
         # These tables hold mostly hashes and texts, which dictionaries do not shorten.
-        return materialize(frame, dictionaries=False)
-    finally:
-        settings.set(FREE_SHUFFLES, before)
-        _free_finished_broadcasts(frame.sparkSession)
+        table = materialize(frame, dictionaries=False)
+    _free_finished_broadcasts(frame.sparkSession)
+    return table
 
 
 def stored_and_counted(frame: DataFrame) -> tuple[DataFrame, int]:

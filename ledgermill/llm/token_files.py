@@ -29,6 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ledgermill.llm.batches import Batches, as_binaries, bounds_of
 from ledgermill.llm.corpus import whole_text
 from ledgermill.llm.encoding import Encoder
+from ledgermill.operators.skew import lookup_join
 
 ID_TYPE = np.dtype("<u4")
 DOCUMENT = pa.struct({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64()})
@@ -104,7 +105,7 @@ def _index_of(chunks: DataFrame) -> DataFrame:
     lengths = chunks.groupBy("segment").agg(F.sum("n_tokens").alias("length"))
     # One row for each task that wrote chunks.
     starts = lengths.selectExpr("segment", "sum(length) OVER (ORDER BY segment) - length AS start")
-    entries = chunks.selectExpr("*", "_metadata.file_name AS file").join(F.broadcast(starts), "segment")
+    entries = lookup_join(chunks.selectExpr("*", "_metadata.file_name AS file"), starts, ["segment"])
     return entries.selectExpr(
         "segment",
         "chunk_no",
@@ -185,7 +186,7 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
     shuffled. A chunk that fails its checksum fails the job.
     """
     starts = read_chunk_index(spark, folder).where("chunk_no = 0").selectExpr("segment", "first_token AS segment_start")
-    chunks = _read_chunks(spark, folder).join(F.broadcast(starts), "segment")
+    chunks = lookup_join(_read_chunks(spark, folder), starts, ["segment"])
     layout = "doc_id long, start long, n_tokens long, chunk_no long, ids binary"
     whole, split = (chunks.mapInArrow(partial(_document_parts, whole=whole), layout) for whole in (True, False))
     parts = F.sort_array(F.collect_list(F.struct("chunk_no", "ids")))["ids"]

@@ -1,5 +1,6 @@
 import random
 import re
+import threading
 from pathlib import Path
 
 import numpy as np
@@ -8,7 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgermill.llm.batches import slices, sum_over_tasks
+from ledgermill.llm import stages
+from ledgermill.llm.batches import slices, sorted_groups, sum_over_tasks
 from ledgermill.llm.sampling import training_sample
 from ledgermill.llm.stages import FREE_SHUFFLES, stored, stores_result
 from ledgermill.llm.union_find import FEW_EDGES, union_find
@@ -38,6 +40,12 @@ def test_slices_cover_a_batch_and_isolate_long_rows():
     assert [part.num_rows for part in slices(batch, "text", 5)] == [2, 1, 3, 1]
 
 
+def test_sorted_groups_are_joined_across_batches():
+    rows = pa.record_batch({"a": [1, 1, 1, 1, 2], "b": [1, 2, 2, 2, 2]})
+    groups = sorted_groups([rows[:2], rows[2:2], rows[2:3], rows[3:]], ["a", "b"])
+    assert [group.num_rows for group in groups] == [1, 3, 1]
+
+
 def test_arrays_are_summed_over_tasks(spark):
     def terms(batches):
         return (np.full((3, 400), value) for batch in batches for value in batch["id"].to_pylist())
@@ -71,6 +79,31 @@ def test_an_operator_leaves_only_its_result_and_no_changed_setting(spark):
     assert spark.conf.get(FREE_SHUFFLES) == "false"
 
 
+def test_overlapping_writes_keep_the_setting_on_until_the_last_one_ends(spark, monkeypatch):
+    both_writing, seen = threading.Barrier(2, timeout=60), []
+    first = threading.Thread(target=stored, args=[spark.range(1)])
+
+    def write(frame, **_):
+        both_writing.wait()
+        if threading.current_thread() is not first:
+            first.join()
+        seen.append(spark.conf.get(FREE_SHUFFLES))
+
+    monkeypatch.setattr(stages, "materialize", write)
+    first.start()
+    while first.is_alive() and not both_writing.n_waiting:
+        first.join(0.01)
+    stored(spark.range(1))
+    assert [*seen, spark.conf.get(FREE_SHUFFLES)] == ["true", "true", "false"]
+
+
+def test_a_text_with_two_labels_is_learned_once_under_the_label_drawn_first(spark):
+    labels = spark.createDataFrame([(0, "one"), (1, "other")], "doc_id long, label string")
+    apart = training_sample(corpus(spark, ["a text", "another text"]), labels, 10, 1000).collect()
+    (together,) = training_sample(corpus(spark, ["a text", "a text"]), labels, 10, 1000).collect()
+    assert together.label == min(apart, key=lambda row: row.turn).label
+
+
 def test_training_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
     docs = corpus(spark, [prose(seed % 380, 10) for seed in range(400)])
     labels = spark.range(500).selectExpr(

@@ -43,3 +43,12 @@ def test_empty_tables_run_through(spark, tmp_path):
     corpus(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     tokens = corpus_pipeline.run(spark, write_side_tables(spark, tmp_path, [], []))
     assert tokens.columns == ["doc_id", "n_tokens", "token_ids", "decoded_sha256"] and tokens.collect() == []
+
+
+def test_a_whole_run_encodes_exactly_the_documents_that_every_stage_keeps(spark, tmp_path):
+    item, clean = prose(9000, 30), [prose(number, 60) for number in range(20)]
+    texts = [*clean, clean[0], clean[1].replace(" t", "\nt"), f"{prose(700, 60)} {item}"]
+    corpus(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    tokens = corpus_pipeline.run(spark, write_side_tables(spark, tmp_path, [], [(0, item)]))
+    digests = [(number, hashlib.sha256(text.encode()).hexdigest()) for number, text in enumerate(clean)]
+    assert_same_rows(tokens.where("n_tokens = size(token_ids)").select("doc_id", "decoded_sha256"), digests)

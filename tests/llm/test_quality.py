@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from ledgermill.llm import jobs
-from ledgermill.llm.quality import BAD, RULES, assess_quality, fit_label_model, text_signals
+from ledgermill.llm.quality import BAD, GOOD, PRIOR_TEXTS, PRIOR_VOTES, RULES, assess_quality, fit_label_model, text_signals
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashing_columns
 from tests.support import assert_same_rows, sample_data
 
@@ -76,6 +76,32 @@ def test_one_vote_against_does_not_reject_and_the_base_limits_are_exact(spark):
     assert rows[0].votes.count(BAD) == 1 and rows[5].votes == [0] * len(RULES)
 
 
+def posteriors_row_by_row(votes: np.ndarray) -> np.ndarray:
+    """Expectation-maximisation over the rows themselves, without counting patterns and without logarithms."""
+    good = 0.5 ** (votes == BAD).sum(axis=1)
+    for _ in range(500):
+        joint = {}
+        for truth, belief in ((GOOD, good), (BAD, 1 - good)):
+            prior = PRIOR_VOTES[truth]
+            chances = sum((votes == vote) * (count + belief @ (votes == vote)) for vote, count in prior.items())
+            joint[truth] = (PRIOR_TEXTS[truth] + belief.sum()) * (chances / (sum(prior.values()) + belief.sum())).prod(1)
+        good = joint[GOOD] / (joint[GOOD] + joint[BAD])
+    return good
+
+
+def test_quality_and_verdict_equal_brute_force_with_repeated_rows_and_a_tie_with_the_threshold(spark):
+    # Made-up ways to spoil a text.
+    spoilers = [str, str.upper, lambda text: text.replace(" ", " #1 "), lambda text: text.upper().replace("E", "$3")]
+    texts = [spoilers[seed % 4](prose(seed, 40 + seed) + "." * (seed % 3)) for seed in range(60)]
+    docs = corpus(spark, texts + [texts[59]] * 20, [*range(60), *[59] * 20])
+    tie = assess_quality(docs)[0].where("doc_id = 57").first().quality
+    rows = assess_quality(docs, threshold=tie)[0].collect()
+    expected = posteriors_row_by_row(np.array([row.votes for row in rows]))
+    assert len(rows) == 80 and [row.quality for row in rows] == pytest.approx(expected, abs=1e-5)
+    assert [row.kept for row in rows] == [row.n_words >= 50 and row.quality >= tie for row in rows]
+    assert {row.kept for row in rows if row.doc_id == 57} == {True} and min(expected) < tie
+
+
 def test_empty_table(spark):
     assessed, model = assess_quality(corpus(spark, []))
     assert assessed.collect() == [] and model.good_share == 0.8

@@ -102,3 +102,10 @@ def test_job_digests(spark):
     assert_same_rows(
         found, [(*row[:3], zlib.crc32(row[3])) for row in laid_out(sorted(sample_texts(data_dir).items()), 1)]
     )
+
+
+def test_different_texts_with_one_id_follow_the_order_of_their_hashes(spark, encoder, tmp_path):
+    docs = corpus(spark, [prose(seed, 3 + seed) for seed in range(12)], [7] * 12)
+    write_token_store(docs, str(tmp_path), encoder, 1)
+    in_order = docs.orderBy(F.xxhash64("text")).select("doc_id", "text").collect()
+    assert_same_rows(read_token_store(spark, str(tmp_path)), laid_out(in_order, 1))

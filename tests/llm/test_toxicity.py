@@ -118,6 +118,38 @@ def test_wider_filters_learn_a_phrase_whose_words_are_harmless():
     assert ((scores_of(network, texts[600:]) >= 0.5) == labels[600:]).mean() >= 0.95
 
 
+def test_batched_convolution_equals_a_network_in_plain_loops():
+    texts = hashed([with_phrase(seed, INSULTS[0], 1 + seed) for seed in range(12)] + ["", "one", "two words"])
+    network = text_cnn.train(texts, np.arange(len(texts)) % 2, epochs=1)
+    widths, rows = np.repeat(text_cnn.WIDTHS, text_cnn.FILTERS_PER_WIDTH), 2**text_cnn.HASH_BITS
+    for text, found in zip(texts, scores_of(network, texts), strict=True):
+        embedded = [np.minimum(network.table[word % rows], network.table[(word >> 32) % rows]) for word in text.tolist()]
+        logit = float(network.bias[0])
+        for number, width in enumerate(widths):
+            responses = []
+            for start in range(1 - text_cnn.SPAN, len(text)):
+                places = [step for step in range(width) if 0 <= start + step < len(text)]
+                responses.append(sum(network.filters[step, number] @ embedded[start + step] for step in places))
+            logit += network.weights[number] * max(max(responses) + network.filter_biases[number], 0)
+        assert found == pytest.approx(1 / (1 + np.exp(-logit)), rel=1e-4)
+
+
+def test_thresholds_equal_a_plain_sweep(spark):
+    draw, rows, expected = random.Random(0), [], {}
+    for lang in range(12):
+        labels = [0, 1, *draw.choices([0, 0, 1], k=lang**2)]
+        scored = [(min(max(draw.gauss(0.1 + lang / 25 + 0.3 * label, 0.15), 0.0), 1.0), label) for label in labels]
+        rows += [(str(lang), *pair) for pair in scored]
+        trials, rarer = [], min(labels.count(0), labels.count(1))
+        for cut in range(1, 20):
+            flagged = [label for score, label in scored if score >= cut / 20]
+            f1 = 2 * sum(flagged) / (sum(labels) + len(flagged))
+            trials.append((toxicity.STEP_COST * abs(cut - 10) / rarer - f1, abs(cut - 10), -cut))
+        expected[str(lang)] = -min(trials)[2] / 20
+    found = calibrate(spark.createDataFrame(rows, "lang string, score double, label int"))
+    assert dict(found.collect()) == expected and len(set(expected.values())) > 3
+
+
 def test_gradients_equal_finite_differences():
     texts, labels = hashed([prose(seed, 9) for seed in range(6)] + [""]), np.arange(7) % 2
     draw, network = np.random.default_rng(0), text_cnn.train([], labels[:0], epochs=1)
