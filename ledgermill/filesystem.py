@@ -2,6 +2,8 @@
 
 import os
 import re
+from collections.abc import Iterator
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +36,17 @@ class Location:
         children = self._files.listStatus(self._path) if self.exists() else []
         return [child.getPath().getName() for child in children if not folders_only or child.isDirectory()]
 
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._path)
+
+    def children(self) -> Iterator[tuple[str, int | None, datetime]]:
+        """The name, size and time of each entry of this folder, fetched a page at a time. Folders have no size."""
+        entries = self._files.listStatusIterator(self._path)
+        while entries.hasNext():
+            entry = entries.next()
+            modified_at = datetime.fromtimestamp(entry.getModificationTime() / 1000, UTC)
+            yield entry.getPath().getName(), entry.getLen() if entry.isFile() else None, modified_at
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

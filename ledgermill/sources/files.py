@@ -4,19 +4,20 @@ Spark's file sources silently skip empty files and names that start with '_' or
 a listed path for a pattern. A filing must never vanish like that, so tasks list and read the files themselves,
 through Arrow's file systems: shared mounts, HDFS, S3 and GCS.
 
-One task goes through the names in a folder, a page at a time, and all tasks share the work of looking them up. A path
-is a small row that stands for much work, so paths are dealt out explicitly: evenly while they are listed, and by the
-sizes of their files when those are read.
+The names in one folder can only be gone through in order. That happens a page at a time, and all tasks share the work
+of looking them up and of listing the sub-folders. A path is a small row that stands for much work, so paths are dealt
+out explicitly: evenly while they are listed, and by the sizes of their files when those are read.
 """
 
 import os
 import re
 from collections.abc import Iterator, Sequence
 from fnmatch import fnmatchcase
-from functools import partial
-from itertools import islice
+from functools import partial, reduce
+from itertools import batched
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ HTML_PATTERNS = ("*.htm", "*.html")
 # This many folder levels are listed one at a time and spread over the cluster; deeper ones go with their parent.
 FAN_OUT_LEVELS = 2
 ROWS_PER_BATCH = 10_000
+ROWS_PER_PAGE = 100_000
 BYTES_PER_BATCH = 32 << 20
 # A task reads about this many bytes, and opening a file counts as reading this many.
 BYTES_PER_TASK = 128 << 20
@@ -92,7 +94,7 @@ def _mounted_entries(folder: str, recursive: bool) -> Iterator[tuple[str, bool,
 
 
 def _stored_entries(system: fs.FileSystem, folder: str, recursive: bool) -> Iterator[tuple[str, bool, fs.FileInfo]]:
-    """The same for a remote store. Arrow offers no pages there, so one folder, though never a tree, is held at once."""
+    """The same within a remote store. Arrow offers no pages, so one sub-folder, but never a tree, is held at once."""
     for info in system.get_file_info(fs.FileSelector(folder)):
         if recursive and not info.is_file:
             yield from _stored_entries(system, info.path, recursive)
@@ -100,6 +102,10 @@ def _stored_entries(system: fs.FileSystem, folder: str, recursive: bool) -> Iter
             yield info.path, info.is_file, info
 
 
+def _fits(name: str, patterns: Sequence[str]) -> bool:
+    return any(fnmatchcase(name, pattern) for pattern in patterns)
+
+
 def _details(info: fs.FileInfo | None) -> dict:
     return {"modified_at": info.mtime, "file_bytes": info.size} if info and info.is_file else {}
 
@@ -112,7 +118,7 @@ def _look_up(systems: FileSystems, row: dict, patterns: Sequence[str], recursive
         return
     list_folder = _mounted_entries if isinstance(system, fs.LocalFileSystem) else partial(_stored_entries, system)
     for path, is_file, info in list_folder(inner, recursive):
-        if not is_file or any(fnmatchcase(path.rpartition("/")[2], pattern) for pattern in patterns):
+        if not is_file or _fits(path.rpartition("/")[2], patterns):
             yield {**row, "path": row["path"] + path.removeprefix(inner), **_details(info)}
 
 
@@ -127,7 +133,7 @@ def list_level(
         for row in batch.to_pylist()
         for entry in (_look_up(systems, row, patterns, recursive) if row.get("file_bytes") is None else [row])
     )
-    while rows := list(islice(listed, ROWS_PER_BATCH)):
+    for rows in batched(listed, ROWS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(rows, _LISTING)
 
 
@@ -150,18 +156,47 @@ def with_contents(listing: DataFrame) -> DataFrame:
     return listing.mapInArrow(_add_contents, f"{listing.schema.toDDL()}, content binary")
 
 
+def _remote_folder(spark: SparkSession, path: str) -> Location | None:
+    """The path as a folder on a remote file system that the session can reach; else it is left to Arrow."""
+    try:
+        is_remote = _origin(path) and not path.startswith("file:")
+        return folder if is_remote and (folder := Location(spark, path)).is_folder() else None
+    except Py4JJavaError:
+        return None
+
+
+def _starting_rows(spark: SparkSession, paths: Names, patterns: Sequence[str]) -> Iterator[dict]:
+    """The given paths. A remote folder is opened here, since only Spark's own connectors can list it in pages."""
+    for place, path in enumerate(qualified(spark, paths)):
+        if not (folder := _remote_folder(spark, path)):
+            yield {"place": place, "path": path}
+            continue
+        for name, size, modified_at in folder.children():
+            if size is None or _fits(name, patterns):
+                yield {"place": place, "path": f"{path}/{name}", "modified_at": modified_at, "file_bytes": size}
+
+
+def _paged_table(spark: SparkSession, rows: Iterator[dict]) -> DataFrame:
+    """Listing rows as a table. Each full page goes to the shared folder before the next one is taken."""
+
+    def table(page: Sequence[dict]) -> DataFrame:
+        frame = spark.createDataFrame(pa.Table.from_pylist(page, _LISTING))
+        return materialize(frame) if len(page) == ROWS_PER_PAGE else frame
+
+    return reduce(DataFrame.union, map(table, batched(rows, ROWS_PER_PAGE)), table([]))
+
+
 def list_files(spark: SparkSession, paths: Names, pattern: Names = "*") -> DataFrame:
     """Each named file, and each file under a named folder that fits a case-sensitive shell `pattern`.
 
     Gives `path`, `modified_at`, `file_bytes` and the `place` in `paths` that led to it. A missing path fails the job.
     """
-    roots = [{"place": place, "path": path} for place, path in enumerate(qualified(spark, paths))]
-    listing = spark.createDataFrame(pa.Table.from_pylist(roots, _LISTING))
+    patterns = _as_list(pattern)
+    listing = _paged_table(spark, _starting_rows(spark, paths, patterns))
     # The step after the recursive one only looks up the names that it found.
     for level in range(FAN_OUT_LEVELS + 2):
-        step = partial(list_level, patterns=_as_list(pattern), recursive=level >= FAN_OUT_LEVELS)
-        spread = listing.repartition(shuffle_width(spark), "path") if level else listing
-        listing = spread.mapInArrow(step, from_arrow_schema(_LISTING))
+        step = partial(list_level, patterns=patterns, recursive=level >= FAN_OUT_LEVELS)
+        listing = listing.repartition(shuffle_width(spark), "path").mapInArrow(step, from_arrow_schema(_LISTING))
     return listing
 
 

@@ -78,6 +78,19 @@ def test_links_are_followed_and_what_is_no_file_is_left_out(spark, tmp_path):
     assert_same_rows(listed, [(f"{tmp_path}/in/folder/a.pdf", 3), (f"{tmp_path}/in/b.pdf", 0)])
 
 
+def test_a_flat_remote_folder_is_stored_page_by_page(spark, tmp_path, monkeypatch):
+    """A mount that only Spark's connectors can open stands in for a remote store."""
+    files = {f"{'_.a'[size % 3]}{size} é%20[1].pdf": b"x" * size for size in range(25)}
+    folder = lay_out(tmp_path, files | {"other.txt": b""})
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.landing.link./in", f"file://{folder}")
+    pages, store = [], sources.materialize
+    monkeypatch.setattr(sources, "ROWS_PER_PAGE", 10)
+    monkeypatch.setattr(sources, "materialize", lambda page: pages.append(page.count()) or store(page))
+    listed = list_files(spark, "viewfs://landing/in", "*.pdf").select("path", "file_bytes")
+    assert_same_rows(listed, [(f"viewfs://landing/in/{name}", len(content)) for name, content in files.items()])
+    assert pages == [10, 10] and sources._remote_folder(spark, "unknown://landing/in") is None
+
+
 def test_a_remote_store_is_listed_folder_by_folder_with_sizes(tmp_path, monkeypatch):
     """A folder stands in for a bucket."""
     store = fs.SubTreeFileSystem(lay_out(tmp_path, {"b/in/_a.pdf": b"", "b/in/1/2/c.pdf": b"c"}), fs.LocalFileSystem())
