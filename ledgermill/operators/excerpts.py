@@ -26,17 +26,15 @@ LOOKAHEAD = 4
 _UNIONS = """aggregate(sequence(1, {budget}), array(array(0)), (unions, more) -> array_append(unions, array_distinct(
     flatten(transform(element_at(unions, -1), covered -> transform(kinds, kind -> covered | kind)))
 )))"""
-# The best union: that of most metrics, and then of fewest windows.
-_BEST = """array_max(flatten(transform(unions, (level, windows) ->
-    transform(level, covered -> struct(bit_count(covered) AS metrics, -windows AS spared, covered))
-)))"""
-# Walking back from it: the first kind of window that leaves no more missing than one window fewer can cover.
+# The most metrics that so many windows can cover.
+_REACH = "transform(unions, level -> array_max(transform(level, covered -> bit_count(covered))))"
+# One at a time, the first kind of window with which the remaining ones can still cover the most.
 _CHOSEN = """aggregate(
-    reverse(slice(unions, 1, -best.spared)),
-    struct(best.covered AS missing, cast(array() AS array<int>) AS chosen),
+    reverse(slice(unions, 1, int(array_position(reach, array_max(reach))) - 1)),
+    struct(0 AS covered, cast(array() AS array<int>) AS chosen),
     (so_far, level) -> transform(
-        filter(kinds, kind -> exists(level, covered -> (so_far.missing & ~kind & ~covered) = 0)),
-        kind -> struct(so_far.missing & ~kind AS missing, array_append(so_far.chosen, kind) AS chosen)
+        filter(kinds, kind -> exists(level, later -> bit_count(so_far.covered | kind | later) = array_max(reach))),
+        kind -> struct(so_far.covered | kind AS covered, array_append(so_far.chosen, kind) AS chosen)
     )[0]
 ).chosen"""
 
@@ -76,7 +74,7 @@ class WindowSearch:
             "coverage": self._coverage(F.col("text")),
             "kinds": F.expr("array_distinct(array_append(coverage, 0))"),
             "unions": F.expr(_UNIONS.format(budget=min(self.budget, len(STATEMENTS)))),
-            "best": F.expr(_BEST),
+            "reach": F.expr(_REACH),
             "window_starts": F.sort_array(
                 F.transform(F.expr(_CHOSEN), lambda kind: (F.array_position("coverage", kind) - 1) * self.stride)
             ).cast("array<int>"),
@@ -88,12 +86,12 @@ class WindowSearch:
     def fit(self, texts: DataFrame) -> DataFrame:
         """For each text, how many metrics it states and how many the chosen windows cover, and those windows.
 
-        Of windows that cover the same metrics, the first is taken. A null text, or one without statements, has none.
+        Of equally good choices, the earliest is taken. A null text, or one without statements, has none.
         """
         return self._choose(texts).select(
             "file_name",
             F.bit_count(_as_bits([F.col("text").rlike(pattern) for pattern in STATEMENTS])).alias("metrics_stated"),
-            F.col("best.metrics").alias("metrics_covered"),
+            F.array_max("reach").alias("metrics_covered"),
             F.size("window_starts").alias("window_count"),
             "window_starts",
             F.transform("window_starts", lambda start: F.substring("text", start + 1, self.width)).alias("excerpts"),
@@ -101,8 +99,9 @@ class WindowSearch:
 
     def _safe_excerpt(self, start: Column) -> Column:
         """The window from `start`, less an amount that its end cuts short and that a model would therefore misread."""
-        window, after = F.substring("text", start + 1, self.width), F.substring("text", start + self.width + 1, LOOKAHEAD)
+        window = F.substring("text", start + 1, self.width)
         last = F.regexp_extract(window, r"\$[0-9,.]*+\z", 0)
+        after = F.substring("text", start + self.width + 1, LOOKAHEAD)
         is_cut = F.length(F.regexp_extract(F.concat(last, after), f"^{WRITTEN_AMOUNT}", 0)) > F.length(last)
         return F.when(is_cut, F.left(window, F.length(window) - F.length(last))).otherwise(window)
 
