@@ -28,7 +28,7 @@ class BucketedGold(GoldTables):
     loose: GoldTables | None = None
 
     @classmethod
-    def of_parts(cls, bucketed: GoldTables, loose: GoldTables | None) -> "BucketedGold":
+    def of_parts(cls, bucketed: GoldTables, loose: GoldTables | None = None) -> "BucketedGold":
         whole = cls(*(map(DataFrame.union, bucketed, loose) if loose else bucketed))
         whole.bucketed, whole.loose = bucketed, loose
         return whole
@@ -48,8 +48,8 @@ def hot_documents(gold: GoldTables, max_rows: int = MAX_BUCKETED_ROWS) -> DataFr
     return reduce(DataFrame.union, counts).where(F.col("count") > max_rows).select("document_id").distinct()
 
 
-def filter_documents(gold: GoldTables, ids: DataFrame, how: str, join: Join = lookup_join) -> GoldTables:
+def filter_documents(gold: GoldTables, ids: DataFrame, how: str) -> GoldTables:
     """All four tables with only (`left_semi`) or without (`left_anti`) the rows of the documents with these `ids`."""
     return GoldTables(
-        *(join(rows, ids.toDF(key), [key], how).select(rows.columns) for rows, key in zip(gold, DOCUMENT_KEYS))
+        *(lookup_join(rows, ids.toDF(key), [key], how).select(rows.columns) for rows, key in zip(gold, DOCUMENT_KEYS))
     )

@@ -46,10 +46,9 @@ def replace_bucketed(draft: Draft, name: str, frame: DataFrame, key: str, bucket
     if not buckets:
         draft.replace(name, frame)
         return
-    folder = draft.new_folder(name)
+    folder, writer = draft.new_folder(name), frame.write.bucketBy(buckets, key).sortBy(key).option(_GLOB_PATHS, False)
     with _catalog_entry(draft.spark) as entry:
-        path = Location(draft.spark, f"{draft.root}/{folder}").address()
-        frame.write.bucketBy(buckets, key).sortBy(key).option(_GLOB_PATHS, False).saveAsTable(entry, "parquet", path=path)
+        writer.saveAsTable(entry, "parquet", path=Location(draft.spark, f"{draft.root}/{folder}").address())
     draft.register(name, frame.schema, [folder], bucket_key=key, buckets=buckets)
 
 
@@ -72,6 +71,7 @@ def read_bucketed(version: Version, name: str) -> DataFrame:
         return spark.table(entry)
 
 
-def read_appended(version: Version, name: str) -> DataFrame:
-    """The rows that were added to a table after `replace_bucketed`."""
-    return version.read(name, version.paths(name)[1:])
+def read_parts(version: Version, name: str) -> list[DataFrame]:
+    """The table's bucketed rows and then, if there are any, those appended since."""
+    appended = version.paths(name)[1:]
+    return [read_bucketed(version, name), *([version.read(name, appended)] if appended else [])]

@@ -19,7 +19,7 @@ from ledgermill.operators.skew import skew_join
 from ledgermill.schemas import DOCUMENT_KEYS, DOCUMENTS, FIELDS, GOLD_TABLES, GoldTables
 from ledgermill.scratch import materialize
 from ledgermill.session import side_by_side
-from ledgermill.sinks.buckets import bucket_count, is_bucketed, read_appended, read_bucketed, replace_bucketed
+from ledgermill.sinks.buckets import bucket_count, is_bucketed, read_bucketed, read_parts, replace_bucketed
 from ledgermill.sinks.exports import withdraw_derived_outputs
 from ledgermill.sinks.store import Draft, TableStore, Version
 
@@ -35,27 +35,24 @@ MERGE_PLAN = "merge_plan"
 MAX_ID = 2**63 - 1
 
 
+def _current_parts(version: Version, name: str) -> list[DataFrame]:
+    parts, key = read_parts(version, name), DOCUMENT_KEYS[GOLD_TABLES.index(name)]
+    if RETIRED_DOCUMENTS not in version:
+        return parts
+    retired, joins = version.read(RETIRED_DOCUMENTS).toDF(key), (DataFrame.join, skew_join)
+    return [join(rows, retired, [key], "left_anti").select(rows.columns) for rows, join in zip(parts, joins)]
+
+
 def stored_gold_table(version: Version, name: str) -> DataFrame:
     """One of the four tables, without the rows that merges have replaced."""
-    rows = version.read(name)
-    if RETIRED_DOCUMENTS not in version:
-        return rows
-    key = "id" if name == DOCUMENTS else "document_id"
-    return skew_join(rows, version.read(RETIRED_DOCUMENTS).toDF(key), [key], "left_anti").select(rows.columns)
+    return reduce(DataFrame.union, _current_parts(version, name))
 
 
 def stored_gold(version: Version) -> GoldTables:
-    """The four tables, in their bucketed and their loose part."""
+    """All four, in their bucketed and their loose part."""
     if not is_bucketed(version, DOCUMENTS):
         return GoldTables(*(stored_gold_table(version, name) for name in GOLD_TABLES))
-    bucketed, loose = GoldTables(*(read_bucketed(version, name) for name in GOLD_TABLES)), None
-    if len(version.paths(DOCUMENTS)) > 1:
-        loose = GoldTables(*(read_appended(version, name) for name in GOLD_TABLES))
-    if RETIRED_DOCUMENTS in version:
-        retired = version.read(RETIRED_DOCUMENTS)
-        bucketed = filter_documents(bucketed, retired, "left_anti", DataFrame.join)
-        loose = filter_documents(loose, retired, "left_anti", skew_join)
-    return BucketedGold.of_parts(bucketed, loose)
+    return BucketedGold.of_parts(*map(GoldTables, *(_current_parts(version, name) for name in GOLD_TABLES)))
 
 
 def stored_filings(version: Version) -> DataFrame:

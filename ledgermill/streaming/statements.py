@@ -62,8 +62,8 @@ class RevenueGrowthTracker(StreamingJob):
     SERIES = PartitionedTable("revenue_series", ("statement_id",), id_run("document_id"))
 
     def start(self, income_statements: DataFrame, documents: DataFrame) -> StreamingQuery:
-        """`documents` is a static table. Statements without a document are dropped."""
-        joined = join_documents(income_statements, documents)
+        """Statements without one of the static `documents` are dropped. If those are bucketed, they never move."""
+        joined = join_documents(income_statements, documents, DataFrame.join)
         arrivals = joined.selectExpr(*PER_COMPANY, *FILING_ORDER, "revenue", f"{self.SERIES.locality} AS id_run")
         ends = fold_by_key(arrivals, *PER_COMPANY, _stretch_ends)
         both = arrivals.unionByName(ends, allowMissingColumns=True)
