@@ -77,7 +77,7 @@ def _object_parts(value: object) -> list:
     try:
         reduce = cloudpickle.Pickler.dispatch_table.get(type(value))
         recipe = reduce(value) if reduce else value.__reduce_ex__(4)
-    except (TypeError, pickle.PicklingError):
+    except (TypeError, ValueError, RuntimeError, pickle.PicklingError):
         return [type(value), getattr(value, "__dict__", None)]
     if isinstance(recipe, str):
         return [getattr(value, "__module__", None), recipe, getattr(value, "__wrapped__", None)]

@@ -30,5 +30,7 @@ def records_from_narratives(texts: DataFrame, wordings: DataFrame) -> DataFrame:
     )
     passages = use_all_cores(texts, "file_name").select("file_name", F.posexplode(prose).alias("line_no", "passage"))
     stated = label_passages(passages, wordings).withColumn("amount", _first_amount(F.col("passage")))
-    surest = (F.expr(f"max_by(amount, (confidence, -line_no)) FILTER (WHERE metric = '{name}') {name}") for name in METRICS)
-    return headers.join(stated.where(is_finite(F.col("amount"))).groupBy("file_name").agg(*surest), "file_name", "left")
+    surest = stated.where(is_finite(F.col("amount"))).groupBy("file_name").agg(
+        *(F.expr(f"max_by(amount, (confidence, -line_no)) FILTER (WHERE metric = '{name}') {name}") for name in METRICS)
+    )
+    return headers.join(surest, "file_name", "left")

@@ -136,7 +136,7 @@ def statement_terms(statements: DataFrame, statement: Statement) -> DataFrame:
 
 
 def combination_sums(combined: DataFrame, keys: Sequence[str], sign: Column | int = 1) -> DataFrame:
-    """The terms `value` of each `figure` over all combinations, from each document's income terms beside its cash terms.
+    """The terms `value` of each `figure` over all combinations, from documents' income terms beside their cash terms.
 
     Each income row is part of as many combinations as there are cash flow rows, and vice versa. Multiplying by these
     counts gives the sums without ever forming the combinations. The figure `filings` only counts them.
@@ -144,8 +144,8 @@ def combination_sums(combined: DataFrame, keys: Sequence[str], sign: Column | in
 
     def weighted(figure: str, number: Column, multiple: Column, count: Column) -> Column:
         weight = F.col(INCOME.table if figure in CASH.metrics else CASH.table) * sign
-        parts = {"figure": F.lit(figure), "value_bin": number, "value_sum": multiple * weight, "value_count": count * weight}
-        return F.struct(*(part.alias(name) for name, part in parts.items()))
+        term = {"value_bin": number, "value_sum": multiple * weight, "value_count": count * weight}
+        return F.struct(F.lit(figure).alias("figure"), *(part.alias(name) for name, part in term.items()))
 
     figures = [weighted(name, *(F.col(f"{name}_{part}") for part in ("bin", "sum", "count"))) for name in AVERAGED]
     filings = weighted("filings", F.lit(0), F.lit(0).cast("decimal(38)"), F.col(INCOME.table))
@@ -182,7 +182,8 @@ def summary_by_year_and_type(gold: GoldTables) -> DataFrame:
     group, combined = F.expr(f"explode(array({', '.join(groups)}))"), _document_terms(gold)
     finest = combination_sums(combined, LEVELS["year_type"])
     sums = add_terms(finest.withColumn("group", group).drop(*LEVELS["year_type"]), ["group", "figure"])
-    companies = combined.withColumn("group", group).groupBy("group").agg(F.expr("count(DISTINCT company_name) companies"))
+    by_group = combined.withColumn("group", group).groupBy("group")
+    companies = by_group.agg(F.count_distinct("company_name").alias("companies"))
     means = (f"avg_{name}_billions" for name in AVERAGED)
     return means_in_billions(sums, ["group"]).join(companies, "group").select("group.*", "filings", "companies", *means)
 

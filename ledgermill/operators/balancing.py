@@ -48,7 +48,8 @@ def first_balancing(
             can_balance = _balances(some, liabilities, by_amount.take([above - 1, above], mode="clip"), tolerance)
             if can_balance.any():
                 first, second = divmod(int(can_balance.any(axis=0).argmax()), len(liabilities))
-                return start + first, second, int(_balances(some[first], liabilities[second], equity, tolerance).argmax())
+                third = int(_balances(some[first], liabilities[second], equity, tolerance).argmax())
+                return start + first, second, third
     return None
 
 
@@ -73,7 +74,8 @@ def _chunks(candidates: DataFrame, size: int) -> DataFrame:
 
 def _tiles(chunks: DataFrame, tolerance: float) -> DataFrame:
     """The members of each triple of a file's chunks that could hold a balance, spread over all tasks."""
-    ranges, width = chunks.selectExpr("file_name", "field", "(chunk, low, high) AS a"), shuffle_width(chunks.sparkSession)
+    width = shuffle_width(chunks.sparkSession)
+    ranges = chunks.selectExpr("file_name", "field", "(chunk, low, high) AS a")
     others = ranges.groupBy("file_name").agg(
         *(F.expr(f"collect_list(a) FILTER (WHERE field = '{side}') AS {side}") for side in (LIABILITIES, EQUITY))
     )

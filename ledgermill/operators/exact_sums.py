@@ -46,7 +46,8 @@ def add_terms(terms: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _mean(terms: list[dict]) -> float | None:
-    total, count = sum(int(term["sum"]) << BIN_BITS * term["bin"] for term in terms), sum(t["count"] for t in terms)
+    total = sum(int(term["sum"]) << BIN_BITS * term["bin"] for term in terms)
+    count = sum(term["count"] for term in terms)
     return total / (count << LEAST_UNIT_BITS) if count else None
 
 

@@ -10,7 +10,14 @@ from ledgermill.functions.contexts import CONTEXT_FIELDS, PERIOD_FIELDS, find_co
 from ledgermill.functions.evaluation import computed_once
 from ledgermill.functions.file_names import DATED_REPORT, filer_code
 from ledgermill.functions.markup import ELEMENT_FIELDS, Selection, find_elements
-from ledgermill.functions.numbers import RELATIVE_TOLERANCE, finite, finite_columns, is_finite, parse_number, to_millions
+from ledgermill.functions.numbers import (
+    RELATIVE_TOLERANCE,
+    finite,
+    finite_columns,
+    is_finite,
+    parse_number,
+    to_millions,
+)
 from ledgermill.functions.text import ascii_lower, attribute_or_default, strip_text
 from ledgermill.operators.balancing import CHUNK_AMOUNTS, choose_balancing
 from ledgermill.operators.name_filter import NameFilter

@@ -93,9 +93,9 @@ def run_narratives(
     texts: DataFrame, labelled_passages: DataFrame, output_dir: str | None = None, run_time: datetime | None = None
 ) -> Version:
     """The run with a model of our own: learn how filers word each metric, read their prose, and publish the tables."""
-    records = records_from_narratives(texts, learn_wordings(labelled_passages))
+    records = record_steps.require_headers(records_from_narratives(texts, learn_wordings(labelled_passages)))
     with TableStore(texts.sparkSession, output_dir).transaction() as draft:
-        gold.refresh_gold(draft, materialize(record_steps.require_headers(records)), run_instant(run_time), ["file_name"])
+        gold.refresh_gold(draft, materialize(records), run_instant(run_time), ["file_name"])
     return draft
 
 

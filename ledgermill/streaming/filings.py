@@ -63,7 +63,8 @@ class RecordAssembler(StreamingJob):
         candidates = with_field_candidates(elements, concept_map)
         new = candidates.select("file_name", "position", "field", "amount", "precedence")
         by_file = new.dropDuplicates(["file_name", "position"]).groupBy("file_name")
-        return self._publish(by_file.agg(F.count("*").alias("elements"), *best_candidates(METRICS)), self.RECORDS.upsert)
+        records = by_file.agg(F.count("*").alias("elements"), *best_candidates(METRICS))
+        return self._publish(records, self.RECORDS.upsert)
 
     def result(self) -> DataFrame:
         return self.RECORDS.read(self.store.current())

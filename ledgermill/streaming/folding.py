@@ -14,7 +14,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 SIGN = "sign"
 
 
-def fold_by_key(stream: DataFrame, key: str, combine: Callable[[pa.Table], pa.Table], retract: bool = False) -> DataFrame:
+def fold_by_key(
+    stream: DataFrame, key: str, combine: Callable[[pa.Table], pa.Table], retract: bool = False
+) -> DataFrame:
     """Keep `combine` of all rows so far for each value of the never-null `key`, and emit it whenever more rows come.
 
     `combine` reduces rows of any keys to fewer rows with the same columns, and must give the same result in whatever

@@ -43,7 +43,8 @@ def elements_of(spark, filings: dict[str, list[tuple]]):
     return table(spark, "tagged_elements", rows + rows[::3]), table(spark, "concept_map", CONCEPT_MAP)
 
 
-AMOUNTS = st.lists(st.integers(-9, 9).map(float) | st.floats(allow_nan=False, allow_infinity=False), min_size=1, max_size=7)
+AMOUNT = st.integers(-9, 9).map(float) | st.floats(allow_nan=False, allow_infinity=False)
+AMOUNTS = st.lists(AMOUNT, min_size=1, max_size=7)
 
 
 @settings(max_examples=400, deadline=None)

@@ -25,15 +25,17 @@ def true_mean(values: list) -> float | None:
 def test_each_mean_is_the_double_nearest_to_the_true_one(spark, partitions):
     draw, largest, least = random.Random(0), sys.float_info.max, math.ulp(0)
     powers = [2.0**exponent for exponent in range(-1074, 1024)]
-    groups = [[value] for power in powers for value in (power, math.nextafter(power, 0), -math.nextafter(power, largest))]
-    groups += [[largest] * 3, [largest, least, -largest], [least, least, 0.0], [1.005] * 3, [None], [None, -0.0], [0.1] * 999]
+    groups = [[math.nextafter(power, towards)] for power in powers for towards in (0, power, largest)]
+    groups += [[largest] * 3, [largest, least, -largest], [least, least, 0.0], [1.005] * 3, [-0.1] * 999]
+    groups += [[None], [None, -0.0]]
     groups += permutations([1e20, 3000.0, -1e20])
     for spread in (2, 30, 1000):
         for _ in range(50):
             values = [math.ldexp(draw.uniform(-1, 1), draw.randint(-spread, spread)) for _ in range(20)]
             groups.append([*values, None, *(-value for value in sorted(values, key=abs)[3:])])
     rows = [{"group": number, "x": value} for number, group in enumerate(groups) for value in group]
-    terms = spark.createDataFrame(pa.Table.from_pylist(rows)).repartition(partitions).select("group", *as_term("x", F.col("x")))
+    spread_out = spark.createDataFrame(pa.Table.from_pylist(rows)).repartition(partitions)
+    terms = spread_out.select("group", *as_term("x", F.col("x")))
     means = add_terms(terms, ["group"]).groupBy("group").agg(exact_mean("x"))
     assert dict(rows_of(means)) == dict(enumerate(map(true_mean, groups)))
 
@@ -54,7 +56,8 @@ def test_rows_are_weighted_exactly_by_their_combinations(spark):
     revenues, flows = {1: [3e22, 7.0], 2: [-2e22, None, 0.3]}, {1: [1e-9, 5e15], 2: [-1e16 / 3, 2.5, math.inf]}
 
     def statements(name: str, metric: str, values: dict):
-        return table(spark, name, [{"id": 0, "document_id": key, metric: each} for key in values for each in values[key]])
+        rows = [{"id": 0, "document_id": key, metric: each} for key in values for each in values[key]]
+        return table(spark, name, rows)
 
     gold = GoldTables(
         table(spark, "gold_documents", [{"id": key, "company_name": "Oak", "fiscal_year": "2020"} for key in revenues]),

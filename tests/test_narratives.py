@@ -23,7 +23,8 @@ def test_the_figures_read_from_prose_agree_with_the_held_out_statement_rows(spar
         lines = (filing["text"] or "").lower().split("\n")
         for metric in METRICS:
             name, read = metric.replace("_", " "), records[filing["file_name"]][metric]
-            if (truth := next((first_amount(line) for line in lines if line.startswith(f"{name}\t")), None)) is not None:
+            truth = next((first_amount(line) for line in lines if line.startswith(f"{name}\t")), None)
+            if truth is not None:
                 restating = (line for line in lines if "\t" not in line and first_amount(line) == truth)
                 reworded += [read == truth] * any(name not in line for line in restating)
                 given += [read == truth] * (read is not None)
@@ -33,7 +34,8 @@ def test_the_figures_read_from_prose_agree_with_the_held_out_statement_rows(spar
 def test_hand_made_narratives_are_loaded_or_quarantined(spark, tmp_path, store):
     wordings = {"Takings": "revenue", "The bottom line": "net_income", "Rent": None}
     labelled = [{"passage": f"{words} came to $1.", "metric": metric} for words, metric in wordings.items()]
-    prose = "Rent came to $2.\r\nTakings came to $1,204.5, against $9.\nThe bottom line came to ($8).\nTakings came to $3."
+    prose = "Rent came to $2.\r\nTakings came to $1,204.5, against $9.\n"
+    prose += "The bottom line came to ($8).\nTakings came to $3."
     texts = {
         "whole": f"Takings\t$7 in fiscal 1999\n Oak \nFor FISCAL 20215\n{prose}",
         "endless": f"\nfiscal 2020\nTakings came to ${'9' * 400}.",

@@ -67,7 +67,8 @@ def test_unused_folders_are_listed_and_left_in_place(spark, store):
 
 def test_upserts_and_deletes_rewrite_only_their_partitions_and_leave_plain_files(spark, store):
     prices, expected = PartitionedTable("prices", ("item",), "ascii(item)"), {}
-    for changes in ({}, {"a": 1, "ab": 9, "b": 2, "z": 7}, {"a": None, "c": 3}, {"b": 4, "c": None, "d": None}, {"a": 5}):
+    batches = {}, {"a": 1, "ab": 9, "b": 2, "z": 7}, {"a": None, "c": 3}, {"b": 4, "c": None, "d": None}, {"a": 5}
+    for changes in batches:
         frame = spark.createDataFrame(changes.items(), "item string, price int").coalesce(1)
         with store.transaction() as draft:
             prices.upsert(draft, frame.dropna(), replacing=frame)
