@@ -59,7 +59,8 @@ def _parts(item: dict, least_words: int) -> Iterator[dict]:
 
 def _split(batches: Batches, least_words: int) -> Batches:
     for rows in (part for batch in batches for part in slices(batch, "words")):
-        yield pa.RecordBatch.from_pylist([part for item in rows.to_pylist() for part in _parts(item, least_words)], ITEMS)
+        parts = [part for item in rows.to_pylist() for part in _parts(item, least_words)]
+        yield pa.RecordBatch.from_pylist(parts, ITEMS)
 
 
 def _merged(items: DataFrame) -> DataFrame:
@@ -77,7 +78,8 @@ def prepare_items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """
     if "answer" not in benchmark.columns:
         benchmark = benchmark.withColumn("answer", F.lit(""))
-    texts, size = benchmark.select(F.col("item_id").cast("long"), whole_text(), whole_text("answer")), WORD_TYPE.itemsize
+    size = WORD_TYPE.itemsize
+    texts = benchmark.select(F.col("item_id").cast("long"), whole_text(), whole_text("answer"))
     coded = texts.mapInArrow(_coded, "item_id long, words binary, answer binary").distinct().where("length(words) > 0")
     items = _merged(coded.selectExpr("*", f"length(words) div {size} AS length", "false AS is_shared", "1 AS n_items"))
     items = stored(items.withColumn("item_no", F.monotonically_increasing_id()))

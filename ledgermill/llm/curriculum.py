@@ -130,7 +130,7 @@ def plan_curriculum(
     size: Column | None = None,
     seed: int = 0,
 ) -> Curriculum:
-    """Plan a run of `budget` times the words of `docs` (`doc_id`, `text`, `source`), by `schedules` (`source`, `weights`).
+    """Plan a run of `budget` times the words of `docs`, by `schedules`, which holds the `weights` of each `source`.
 
     No document is drawn more than `max_epochs` times; what a full source cannot give goes to the others by weight, and
     the run is shorter if all are full. A source ends within half a document of its target, and mostly much nearer.

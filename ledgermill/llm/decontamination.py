@@ -128,10 +128,10 @@ class _Block:
         codes = [bytes_of(rows[name])[0].view(WORD_TYPE) for name in ("words", "answer")]
         self.codes = sorted_distinct(np.concatenate([np.zeros(1, WORD_TYPE), *codes]))
 
-        def numbered(words: bytes) -> list[int]:
+        def terms(words: bytes) -> list[int]:
             return self.codes.searchsorted(np.frombuffer(words, WORD_TYPE)).tolist()
 
-        self.items = [Item.of(numbered(row["words"]), numbered(row["answer"]), row["length"], rule) for row in self.rows]
+        self.items = [Item.of(terms(row["words"]), terms(row["answer"]), row["length"], rule) for row in self.rows]
         idf = space.idf[space.vocabulary.terms(self.codes)].tolist()
         self.index = _ProbeIndex(list(_probes(self.items, idf, rule)), len(self.codes))
         self.windows, self.owners, _ = space.windows(*passages_of(rows["words"]))

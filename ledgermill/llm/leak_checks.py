@@ -137,7 +137,7 @@ def _has_excerpt(terms: list[int], sections: list[list[int]], rule: LeakRule) ->
 def match_in_order(
     text: np.ndarray, start: int, end: int, item: Item, sections: list[list[int]], rule: LeakRule
 ) -> Match | None:
-    """The best stretch of `text[start:end]` that leaks the item, or the first such. Excerpts are sought in `sections`."""
+    """The first of the best stretches of `text[start:end]` that leak the item. Excerpts are sought in `sections`."""
     terms = text[start:end].tolist()
     is_present = set(terms).__contains__
     sections = [section for section in sections if sum(map(is_present, section)) >= rule.excerpt_words]

@@ -115,8 +115,9 @@ def train_toxicity(
     """Learn from `labels` (`doc_id`, `toxic`) for `docs` (`doc_id`, `text`, `lang`). Labels but 0 and 1 are ignored.
 
     The network is fitted on a sample of at most `max_rows` whole texts and about `max_bytes`. The thresholds are set
-    on all labels; the texts of that sample, and their copies, count with out-of-fold scores. Without any label, every
-    text scores 0.25.
+    on all labels; the texts of that sample, and their copies, count with out-of-fold scores. A text with both
+    labels is fitted once, under that of the copy drawn first, and calibrates under both. Without any label, every text
+    scores 0.25.
     """
     labels = labels.select("doc_id", F.col("toxic").try_cast("int").alias("label")).where("label IN (0, 1)")
     outside = copy_context()

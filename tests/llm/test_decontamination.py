@@ -150,8 +150,9 @@ def by_the_rule(text: list[str], item: list[str], is_close) -> tuple | None:
         return f" {' '.join(item[-5:])} " in f" {' '.join(stretch)} "
 
     def holds_excerpt(stretch: list[str]) -> bool:
-        passages = (item[at : at + 16] for at in range(len(item)) if common_subsequence(item[at : at + 16], stretch) > 12)
-        return any(common_subsequence(own, stretch[at : at + 48]) > 12 for own in passages for at in range(len(stretch)))
+        passages = (item[at : at + 16] for at in range(len(item)))
+        likely = (passage for passage in passages if common_subsequence(passage, stretch) > 12)
+        return any(common_subsequence(own, stretch[at : at + 48]) > 12 for own in likely for at in range(len(stretch)))
 
     for first in range(len(text)):
         if (matched := common_subsequence(item, text[first : first + span])) >= alone:
@@ -181,9 +182,9 @@ CHANGED = [inside(seed, change(item, seed)) for change in CHANGES for seed, item
 @pytest.fixture(scope="module")
 def changed_leaks(spark) -> tuple[list, LatentSpace]:
     """The leaks among the changed items, and the space that they were found in."""
-    spaces = []
+    spaces, fit = [], fit_latent_space
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(decontamination, "fit_latent_space", lambda *of: spaces.append(fit_latent_space(*of)) or spaces[0])
+        patch.setattr(decontamination, "fit_latent_space", lambda *of: spaces.append(fit(*of)) or spaces[0])
         return find_leaks(corpus(spark, CHANGED), benchmark(spark, ITEMS)).collect(), spaces[0]
 
 

@@ -83,7 +83,8 @@ def test_other_settings_equal_brute_force(spark, index):
 def test_the_index_holds_every_term_of_every_document(index):
     counted = [Counter(terms_of(text)) for _, text in DOCS if terms_of(text)]
     assert (index.documents, index.length) == (len(counted), sum(own.total() for own in counted))
-    df, uses = Counter(term for own in counted for term in own), Counter(term for own in counted for term in own.elements())
+    df = Counter(term for own in counted for term in own)
+    uses = Counter(term for own in counted for term in own.elements())
     listed = index.lists.where("term != ''").groupBy("term").sum("df", "uses")
     assert_same_rows(listed, [(term, df[term], uses[term]) for term in df])
     assert index.lists.select("segment").distinct().count() > 5

@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgermill.llm import jobs
-from ledgermill.llm.quality import BAD, GOOD, PRIOR_TEXTS, PRIOR_VOTES, RULES, assess_quality, fit_label_model, text_signals
+from ledgermill.llm import jobs, quality
+from ledgermill.llm.quality import BAD, GOOD, RULES, assess_quality, fit_label_model, text_signals
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashing_columns
 from tests.support import assert_same_rows, sample_data
 
@@ -82,9 +82,9 @@ def posteriors_row_by_row(votes: np.ndarray) -> np.ndarray:
     for _ in range(500):
         joint = {}
         for truth, belief in ((GOOD, good), (BAD, 1 - good)):
-            prior = PRIOR_VOTES[truth]
+            prior, texts = quality.PRIOR_VOTES[truth], belief.sum()
             chances = sum((votes == vote) * (count + belief @ (votes == vote)) for vote, count in prior.items())
-            joint[truth] = (PRIOR_TEXTS[truth] + belief.sum()) * (chances / (sum(prior.values()) + belief.sum())).prod(1)
+            joint[truth] = (quality.PRIOR_TEXTS[truth] + texts) * (chances / (sum(prior.values()) + texts)).prod(axis=1)
         good = joint[GOOD] / (joint[GOOD] + joint[BAD])
     return good
 

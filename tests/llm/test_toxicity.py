@@ -123,7 +123,7 @@ def test_batched_convolution_equals_a_network_in_plain_loops():
     network = text_cnn.train(texts, np.arange(len(texts)) % 2, epochs=1)
     widths, rows = np.repeat(text_cnn.WIDTHS, text_cnn.FILTERS_PER_WIDTH), 2**text_cnn.HASH_BITS
     for text, found in zip(texts, scores_of(network, texts), strict=True):
-        embedded = [np.minimum(network.table[word % rows], network.table[(word >> 32) % rows]) for word in text.tolist()]
+        embedded = [network.table[[word % rows, (word >> 32) % rows]].min(axis=0) for word in text.tolist()]
         logit = float(network.bias[0])
         for number, width in enumerate(widths):
             responses = []

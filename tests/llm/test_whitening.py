@@ -92,7 +92,7 @@ def test_the_job_equals_a_dense_decomposition_of_the_fixed_point_vectors(spark,
     sample = pq.read_table(f"{sample_data('sf0.001')}/embeddings.parquet")["embedding"].to_pylist()
     vectors = [*sample, sample[0], *UNUSABLE, [math.nan] * 64, [1e30] * 64]
     embeddings(spark, vectors).write.parquet(f"{tmp_path}/embeddings.parquet")
-    found = jobs.whitened_embeddings(spark, str(tmp_path)).toArrow().sort_by([("vec_id", "ascending"), ("component", "ascending")])
+    found = jobs.whitened_embeddings(spark, str(tmp_path)).orderBy("vec_id", "component").toArrow()
     x = np.floor(64 * np.array([*sample, sample[0]])).astype(np.int64) + 1_000_000
     column = {name: found[name].to_numpy().reshape(len(x), 32) for name in found.column_names}
     gaps = len(x) * x - x.sum(axis=0)
