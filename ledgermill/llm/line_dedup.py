@@ -227,6 +227,7 @@ def _with_crowds_linked(
 ) -> DataFrame:
     """The `lines`, with the sets of all similar lines among the `crowded` texts united."""
     members, lines = stored(_prefix_members(crowded, similarity)), stored(lines)
+    parities = stored(parities.join(crowded, "line_id", "left_semi"))
     with_hubs = _verified(_pairs_with_hubs(members.where("is_early"), parities, similarity), crowded, similarity)
     lines = stored(_bridged(lines, lines.select("line_id", "root"), with_hubs))
     roots = lines.select("line_id", "root")
@@ -243,12 +244,15 @@ def _fuzzy_components(members: DataFrame, places: DataFrame, similarity: LineSim
     others = members.where("size > 2 AND line_id != hub").select("bucket", "line_id")
     is_crowded, crowds = F.col("outsiders") > MAX_OUTSIDERS, Observation()
     contested = stored(_contested(others, parities, roots).observe(crowds, F.count_if(is_crowded).alias("lines")))
-    bridges = _verified(_pairs_across_sets(contested.where(~is_crowded), similarity), texts, similarity)
+    sparse, crowded = contested.where(~is_crowded), None
+    if crowds.get["lines"]:
+        crowded = stored(texts.join(contested.where(is_crowded), "line_id", "left_semi"))
+        # Crowded lines will meet by their prefixes anyway, so a bucket of none but those has nothing to add.
+        with_others = sparse.join(crowded, "line_id", "left_anti").select("bucket").distinct()
+        sparse = stored(skew_join(sparse, with_others, ["bucket"], "left_semi"))
+    bridges = _verified(_pairs_across_sets(sparse, similarity), texts, similarity)
     lines = _bridged(with_root(texts.select(LINE_KEY), roots, "line_id", "root"), roots, bridges)
-    if not crowds.get["lines"]:
-        return lines
-    crowded = stored(texts.join(contested.where(is_crowded), "line_id", "left_semi"))
-    return _with_crowds_linked(lines, crowded, stored(parities.join(crowded, "line_id", "left_semi")), similarity)
+    return lines if crowded is None else _with_crowds_linked(lines, crowded, parities, similarity)
 
 
 def _later_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 from string import ascii_lowercase
 
@@ -64,17 +65,21 @@ def test_crowded_buckets_lose_no_link(spark, python_steps, monkeypatch):
 
 
 def test_lines_from_one_template_cause_a_linear_number_of_comparisons(spark, monkeypatch):
-    comparisons, likely = {}, line_dedup._likely
+    comparisons, likely, with_hubs = Counter(), line_dedup._likely, line_dedup._pairs_with_hubs
 
-    def counted(met, similarity):
-        comparisons[count] = comparisons.get(count, 0) + met.count()
-        return likely(met, similarity)
+    def count_met(met, *more):
+        comparisons[count] += met.count()
+        return likely(met, *more)
 
-    monkeypatch.setattr(line_dedup, "_likely", counted)
+    def count_with_hubs(members, *more):
+        comparisons[count] += members.where("line_id != hub").count()
+        return with_hubs(members, *more)
+
+    monkeypatch.setattr(line_dedup, "_likely", count_met)
+    monkeypatch.setattr(line_dedup, "_pairs_with_hubs", count_with_hubs)
     for count in (2000, 8000):
         duplicate_lines(corpus(spark, from_template(count)))
-    print(comparisons)
-    assert comparisons[8000] < 6 * comparisons[2000] and comparisons[8000] < 100 * 8000
+    assert comparisons[8000] < 5 * comparisons[2000] and comparisons[8000] < 10 * 8000
 
 
 def test_recall_just_above_the_threshold_and_no_link_below_it(spark):
