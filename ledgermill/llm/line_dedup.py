@@ -34,8 +34,9 @@ LINE_KEY = ["line_id", "line_check"]
 SHINGLES_PER_ROW = 32
 FLIPS_PER_ROW = 16
 PARITY_WORDS = [f"parity_{word}" for word in range(16)]
-# A bucket is crowded if more lines than this lie outside its largest set. In any other, no line meets more than these.
-MAX_OUTSIDERS = 128
+# Ranking one shingle of a line costs about as much as meeting this many lines in each of its buckets. So a bucket is
+# crowded if its lines outside the largest set number more than this times the mean shingles of its lines.
+OUTSIDERS_PER_SHINGLE = 4
 _BOTH = "left_shingles + right_shingles AS both"
 
 
@@ -167,12 +168,15 @@ def _pairs_with_hubs(members: DataFrame, parities: DataFrame, similarity: LineSi
 
 
 def _contested(members: DataFrame, parities: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of buckets that hold several sets: with their `root`, the `largest` set and its `outsiders`."""
-    rooted = with_root(members, roots, "line_id", "root")
-    mixed = rooted.groupBy("bucket", "root").count().groupBy("bucket").agg(
-        F.max(F.struct("count", "root"))["root"].alias("largest"), F.expr("sum(count) - max(count) AS outsiders")
+    """The members of buckets that hold several sets: with their `root`, the `largest` set, and if it `is_crowded`."""
+    rooted = with_root(members, roots, "line_id", "root").join(parities, "line_id")
+    sets = rooted.groupBy("bucket", "root").agg(F.count("*").alias("lines"), F.sum("shingles").alias("shingles"))
+    mixed = sets.groupBy("bucket").agg(
+        F.count("*").alias("sets"),
+        F.max(F.struct("lines", "root"))["root"].alias("largest"),
+        F.expr(f"sum(lines) - max(lines) > {OUTSIDERS_PER_SHINGLE} * sum(shingles) / sum(lines) AS is_crowded"),
     )
-    return skew_join(rooted, mixed.where("outsiders > 0"), ["bucket"]).join(parities, "line_id")
+    return skew_join(rooted, mixed.where("sets > 1").drop("sets"), ["bucket"])
 
 
 def _likely(met: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -242,11 +246,11 @@ def _fuzzy_components(members: DataFrame, places: DataFrame, similarity: LineSim
     parities = stored(_parities(texts, similarity))
     roots = union_find(_verified(_pairs_with_hubs(members, parities, similarity), texts, similarity))
     others = members.where("size > 2 AND line_id != hub").select("bucket", "line_id")
-    is_crowded, crowds = F.col("outsiders") > MAX_OUTSIDERS, Observation()
-    contested = stored(_contested(others, parities, roots).observe(crowds, F.count_if(is_crowded).alias("lines")))
-    sparse, crowded = contested.where(~is_crowded), None
+    crowds = Observation()
+    contested = stored(_contested(others, parities, roots).observe(crowds, F.count_if("is_crowded").alias("lines")))
+    sparse, crowded = contested.where("NOT is_crowded"), None
     if crowds.get["lines"]:
-        crowded = stored(texts.join(contested.where(is_crowded), "line_id", "left_semi"))
+        crowded = stored(texts.join(contested.where("is_crowded"), "line_id", "left_semi"))
         # Crowded lines will meet by their prefixes anyway, so a bucket of none but those has nothing to add.
         with_others = sparse.join(crowded, "line_id", "left_anti").select("bucket").distinct()
         sparse = stored(skew_join(sparse, with_others, ["bucket"], "left_semi"))
