@@ -71,18 +71,18 @@ SELECT file_name, if(cover IS NULL, 'not_sent', 'replied') AS call_status, coale
   {each("CASE WHEN cover IS NULL THEN 0 WHEN isfinite({0}) THEN {0} END AS {0}", METRICS, ", ")}
 FROM filing_texts LEFT JOIN replies USING (file_name)"""
 
+_IS_STATED = f"regexp_matches(folded, {_STATED})::INT"
+_IS_COVERED = f"if(length(regexp_extract(rest, '(?s)^.*?' || {_STATED})) BETWEEN 1 AND 400, '1', '0')"
+
 FIT_REQUEST_TO_BUDGET = f"""
-WITH RECURSIVE statements AS (
-  SELECT unnest([{each(_STATED, METRICS)}]) AS pattern, 1 << unnest(range({len(METRICS)})) AS metric
-), texts AS (
+WITH RECURSIVE texts AS (
   SELECT file_name, coalesce(text, '') AS text, {ascii_lower("coalesce(text, '')")} AS folded FROM filing_texts
-), stated AS (
-  FROM texts JOIN statements ON regexp_matches(folded, pattern)
+), starts AS (
+  SELECT file_name, start::INT AS start, substr(folded, start + 1, 800) AS rest
+  FROM (SELECT *, unnest(range(0, length(text), 200)) AS start FROM texts)
 ), windows AS (
-  SELECT file_name, start::INT AS start, bit_or(metric) AS metrics
-  FROM (SELECT *, unnest(range(0, length(text), 200)) AS start FROM stated)
-  WHERE length(regexp_extract(substr(folded, start + 1, 800), '(?s)^.*?' || pattern)) BETWEEN 1 AND 400
-  GROUP BY file_name, start QUALIFY start = min(start) OVER (PARTITION BY file_name, metrics)
+  SELECT file_name, start, concat('0b', {each(_IS_COVERED, METRICS)})::BIGINT AS metrics
+  FROM starts QUALIFY start = min(start) OVER (PARTITION BY file_name, metrics)
 ), choices AS (
   SELECT file_name, []::INT[] AS starts, 0::BIGINT AS covered FROM texts
   UNION ALL
@@ -91,7 +91,7 @@ WITH RECURSIVE statements AS (
 ), best AS (
   FROM choices QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY -bit_count(covered), len(starts), starts) = 1
 )
-SELECT file_name, (SELECT count(*) FROM stated WHERE stated.file_name = texts.file_name)::INT AS metrics_stated,
+SELECT file_name, {each(_IS_STATED, METRICS, " + ")} AS metrics_stated,
   bit_count(covered)::INT AS metrics_covered, len(starts)::INT AS window_count, starts AS window_starts,
   list_transform(starts, lambda start: substr(text, start + 1, 400)) AS excerpts
 FROM texts JOIN best USING (file_name)"""

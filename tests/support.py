@@ -77,7 +77,7 @@ def message(message_id: int, filing_id: int, text: str | None, role: str = "assi
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in (*TABLE_SCHEMAS, "documents"):
+        for name in (*TABLE_SCHEMAS, "documents", "benchmark"):
             if (path := Path(data_dir) / f"{name}.parquet").exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return connection.sql(sql).to_arrow_table()
