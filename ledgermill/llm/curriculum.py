@@ -117,6 +117,7 @@ def _with_position(draws: DataFrame) -> DataFrame:
 def _draws(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     curves = sources.select("source_key", "target", "weights", "areas")
     timed = _with_position(lookup_join(_chosen(sized, sources, seed), curves, ["source_key"]))
+    # The running sum is taken in a range sort along this order, and so gives each draw its place in the run.
     order = ["position", "source_key", "before"]
     timed = stored(timed.select("row_no", "doc_id", *ROW_KEY, "source", "size", "epoch", *order))
     return with_sum_before(timed, (), order, "size", "offset").drop("source_key", "before")

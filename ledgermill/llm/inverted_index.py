@@ -69,6 +69,7 @@ def _inverted(batches: Batches, segment_bytes: int) -> Batches:
             continue
         ids, lengths = pa.concat_arrays([part["doc_id"] for part in parts]).filter(lengths > 0), lengths[lengths > 0]
         terms = pa.chunked_array(terms).dictionary_encode().combine_chunks()
+        # Each use of a term is its number, with the place of its document in the low bits.
         uses = terms.indices.to_numpy().astype(np.int64) << PLACE_BITS
         uses |= np.arange(len(ids), dtype=PLACE_TYPE).repeat(lengths)
         uses.sort()

@@ -14,7 +14,7 @@ Product = Callable[[np.ndarray], np.ndarray]
 
 EPSILON = np.finfo(np.float64).eps
 # So many Ritz vectors beyond the wanted ones are followed, so that a narrow gap after the last does not slow it down.
-GUARD_VECTORS = 4
+GUARD_VECTORS = 8
 
 
 class Eigenpairs(NamedTuple):
@@ -97,8 +97,8 @@ def leading_eigenpairs(
     """The `count` greatest eigenvalues of a matrix with `size` rows, repeated ones included, and their vectors.
 
     An iteration takes the Ritz pairs of the search space and locks the leading ones whose residuals are down to the
-    rounding error of a product. It then extends the space by corrections to the next `block` pairs, each from at most
-    `inner_steps` products. A space that would exceed the wanted pairs by four blocks is cut back to its best vectors.
+    rounding error of a product. It then restarts from the Ritz vectors that it follows and from corrections to the
+    next `block` of them, which take at most `inner_steps` products. So the space never grows with the iterations.
     """
     count, random = min(count, size), np.random.default_rng(0)
     locked = Eigenpairs(np.zeros(0), np.zeros((size, 0)), np.zeros(0))
@@ -123,10 +123,9 @@ def leading_eigenpairs(
             order = np.argsort(-locked.values, kind="stable")
             return Eigenpairs(*(part[..., order] for part in locked))
 
-        followed = np.hstack([locked.vectors, basis[:, done : wanted + GUARD_VECTORS]])
         active = np.flatnonzero(errors[: wanted + GUARD_VECTORS] > precision)[:block]
+        basis, images = (columns[:, done : wanted + GUARD_VECTORS] for columns in (basis, images))
         # Shifting a little above the Ritz value draws a pair that is still rough towards the greater eigenvalues.
-        proposals = _corrections(multiply, followed, values[active] + errors[active], residuals[:, active], inner_steps)
-        end = wanted + GUARD_VECTORS + block if len(values) > wanted + GUARD_VECTORS + 3 * block else None
-        basis, images = basis[:, done:end], images[:, done:end]
+        followed, shifts = np.hstack([locked.vectors, basis]), values[active] + errors[active]
+        proposals = _corrections(multiply, followed, shifts, residuals[:, active], inner_steps)
     raise ArithmeticError(f"Only {len(locked.values)} of {count} eigenpairs converged in {max_iterations} iterations.")

@@ -7,7 +7,7 @@ A vector is *usable* if it is not null or empty and all its entries are finite n
 length, the commonest length is the dimension, on a tie the greater one, and the others are unusable too.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -82,7 +82,7 @@ class _CentredVectors:
         moments = self._mean(lambda rest: np.stack([rest.sum(axis=0), np.square(rest).sum(axis=0)]), (2, dimension))
         self.offset, self.total_variance = moments[0], float(np.sum(moments[1] - moments[0] ** 2))
 
-    def _mean(self, summed, shape: tuple) -> np.ndarray:
+    def _mean(self, summed: Callable[[np.ndarray], np.ndarray], shape: tuple) -> np.ndarray:
         origin, offset = self.origin, self.offset
 
         def terms(batches: Batches) -> Iterator[np.ndarray]:
@@ -110,6 +110,7 @@ def fit_whitening(rows: DataFrame, components: int, vector: str = "embedding", *
     with scratch_scope():
         vectors = _CentredVectors(usable, vector, dimension)
         pairs = leading_eigenpairs(vectors.covariance_times, dimension, components, **solver)
+    # Equal vectors still differ from their mean by its own rounding.
     noise = np.sum(np.square(np.spacing(vectors.offset)))
     is_real = pairs.values > max(LEAST_VARIANCE_SHARE * pairs.values[0], noise / LEAST_VARIANCE_SHARE)
     variances, axes, residuals = (part[..., is_real] for part in pairs)

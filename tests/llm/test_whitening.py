@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from ledgermill.llm import jobs
+from ledgermill.llm import jacobi_davidson, jobs
 from ledgermill.llm.jacobi_davidson import leading_eigenpairs, minres
 from ledgermill.llm.whitening import fit_whitening, identity_error, whiten
 from tests.llm.support import with_clashing_columns
@@ -47,7 +47,7 @@ def test_eigenpairs_reach_double_precision_in_a_small_search_space(name):
     np.testing.assert_allclose(pairs.values, SPECTRA[name][:12], rtol=0, atol=1e-13 * scale)
     assert np.linalg.norm(matrix @ pairs.vectors - pairs.vectors * pairs.values, axis=0).max() <= 1e-13 * scale
     np.testing.assert_allclose(pairs.vectors.T @ pairs.vectors, np.eye(12), atol=1e-13)
-    assert max(widths) <= 16
+    assert max(widths) == 12 + jacobi_davidson.GUARD_VECTORS
 
 
 def test_the_correction_equations_do_the_work():
@@ -57,6 +57,14 @@ def test_the_correction_equations_do_the_work():
         leading_eigenpairs(lambda block: matrix @ block, 400, 4, block=8, inner_steps=1, max_iterations=20)
 
 
+def test_even_half_of_all_eigenpairs_come_from_corrections_and_not_from_filling_the_space(monkeypatch):
+    matrix = with_spectrum(np.linspace(2, 1, 64))
+    np.testing.assert_allclose(leading_eigenpairs(matrix.dot, 64, 32).values, np.linspace(2, 1, 64)[:32], rtol=1e-13)
+    monkeypatch.setattr(jacobi_davidson, "minres", lambda multiply, sides, *_, **__: 0 * sides)
+    with pytest.raises(ArithmeticError):
+        leading_eigenpairs(matrix.dot, 64, 32, max_iterations=15)
+
+
 def test_vectors_far_from_zero_are_whitened_like_by_a_dense_decomposition(spark):
     spread = np.random.default_rng(2).integers(-50, 50, (300, 3)) @ np.array([[9, 1, 0], [0, 3, 1], [1, 0, 1]])
     spread = np.vstack([spread, np.tile(spread[0], (150, 1))])
