@@ -52,12 +52,14 @@ FROM passages WHERE score > 0 QUALIFY passage_rank <= 10"""
 _STATED = r"""replace('{0}', '_', ' ') || '(?: was | of | at |\t)([(]?[$][0-9]+(?:,[0-9]{{3}})*(?:[.][0-9]+)?)'"""
 _STATED_AMOUNT = f"try_cast(translate(regexp_extract(folded, {_STATED}, 1), '($,', '-') AS DOUBLE) AS {{0}}"
 
-EXTRACT_FROM_PASSAGES = f"""
+
+def _read_by_the_offline_model(passages: str, openings: str) -> str:
+    return f"""
 WITH sent AS (
-  SELECT file_name, line_no, passage FROM ({SELECT_PASSAGES})
+  SELECT file_name, line_no, passage FROM ({passages})
   UNION
   SELECT file_name, place - 1, passage
-  FROM filing_texts, unnest(regexp_split_to_array(text, '\\r?\\n')) WITH ORDINALITY AS lines(passage, place)
+  FROM ({openings}), unnest(regexp_split_to_array(text, '\\r?\\n')) WITH ORDINALITY AS lines(passage, place)
   WHERE place <= 2 AND text != ''
 ), requests AS (
   SELECT file_name, count(*)::INT AS lines_sent, arg_min(passage, line_no) AS cover,
@@ -71,6 +73,9 @@ SELECT file_name, if(cover IS NULL, 'not_sent', 'replied') AS call_status, coale
   {each("CASE WHEN cover IS NULL THEN 0 WHEN isfinite({0}) THEN {0} END AS {0}", METRICS, ", ")}
 FROM filing_texts LEFT JOIN replies USING (file_name)"""
 
+
+EXTRACT_FROM_PASSAGES = _read_by_the_offline_model(SELECT_PASSAGES, "FROM filing_texts")
+
 _IS_STATED = f"regexp_matches(folded, {_STATED})::INT"
 _IS_COVERED = f"if(length(regexp_extract(rest, '(?s)^.*?' || {_STATED})) BETWEEN 1 AND 400, '1', '0')"
 
@@ -96,6 +101,17 @@ SELECT file_name, {each(_IS_STATED, METRICS, " + ")} AS metrics_stated,
   list_transform(starts, lambda start: substr(text, start + 1, 400)) AS excerpts
 FROM texts JOIN best USING (file_name)"""
 
+# The window of `text` from `start` as it is `shown`: without an amount that its end cuts short.
+_SHOWN = """substr(text, start + 1, 400) AS excerpt, regexp_extract(excerpt, '[$][0-9,.]*$') AS last,
+  regexp_extract(last || substr(text, start + 401), '^[$][0-9]+(,[0-9]{3})*([.][0-9]+)?') AS whole,
+  if(length(whole) > length(last), left(excerpt, -length(last)), excerpt) AS shown"""
+
+EXTRACT_WITHIN_BUDGET = _read_by_the_offline_model(
+    f"""SELECT file_name, start // 200 + 2 AS line_no, {_SHOWN}, shown AS passage FROM filing_texts
+    JOIN (SELECT file_name, unnest(window_starts) AS start FROM ({FIT_REQUEST_TO_BUDGET})) USING (file_name)""",
+    f"SELECT file_name, shown AS text FROM (SELECT file_name, 0 AS start, {_SHOWN} FROM filing_texts)",
+)
+
 EXTRACT_RECORDS = f"""
 WITH {RECORDS}
 SELECT file_name, filing_id, extraction_status, {FIELD_LIST} FROM records"""
