@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermill.operators.analyses import FILING, document_headers, join_documents
+from ledgermill.operators.analyses import FILING, document_headers, filed_statements
 from ledgermill.operators.company_years import (
     COMPANY_YEAR,
     ROW_COUNTS,
@@ -39,7 +39,7 @@ def balance_identity_check(gold: GoldTables, tolerance: float = 0.005, least_dif
     """The balance sheets whose liabilities and equity miss their assets by more than the share `tolerance`."""
     difference = F.col("total_assets") - F.col("total_liabilities") - F.col("total_equity")
     allowed = F.greatest(F.lit(least_difference), tolerance * F.abs("total_assets"))
-    unbalanced = join_documents(gold.balance_sheets, gold.documents).where(F.abs(difference) > allowed)
+    unbalanced = filed_statements(gold, BALANCE).where(F.abs(difference) > allowed)
     return unbalanced.select(*FILING, "total_assets", difference.alias("difference"))
 
 
@@ -51,7 +51,7 @@ def duplicate_company_years(gold: GoldTables) -> DataFrame:
         .where(F.col("filings") > 1)
     )
     revenues = (
-        join_documents(gold.income_statements, gold.documents)
+        filed_statements(gold, INCOME)
         .groupBy(COMPANY_YEAR)
         .agg(
             F.count_distinct("revenue").alias("distinct_revenues"),
@@ -78,7 +78,7 @@ def missing_fiscal_years(documents: DataFrame) -> DataFrame:
 
 def _metric_profile(gold: GoldTables, statement: Statement) -> DataFrame:
     as_default = " AND ".join(f"{name} <=> {DEFAULT_RECORD[name]!r}" for name in (*HEADERS, *statement.metrics))
-    flagged = join_documents(gold.of(statement), gold.documents).withColumn("is_default", F.expr(as_default))
+    flagged = filed_statements(gold, statement).withColumn("is_default", F.expr(as_default))
     profiles = ", ".join(
         f"""struct(
             '{metric}' AS metric,

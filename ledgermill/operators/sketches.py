@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.numbers import percent_of
 from ledgermill.functions.times import utc_day
-from ledgermill.operators.analyses import join_documents
+from ledgermill.operators.analyses import filed_statements
 from ledgermill.operators.frequent import frequent_values
-from ledgermill.schemas import GoldTables
+from ledgermill.schemas import INCOME, GoldTables
 
 # A quantile is off by at most one place in this many.
 QUANTILE_ACCURACY = 1000
@@ -19,7 +19,7 @@ HLL_LOG_REGISTERS = 14
 
 def approx_margin_quantiles(gold: GoldTables, percentiles: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
     """Percentiles of net margin for each fiscal year, over all filings with positive revenue."""
-    income = join_documents(gold.income_statements, gold.documents)
+    income = filed_statements(gold, INCOME)
     usable = income.where((F.col("revenue") > 0) & F.col("net_income").isNotNull())
     margin, shares = percent_of(F.col("net_income"), F.col("revenue")), [percentile / 100 for percentile in percentiles]
     per_year = usable.groupBy("fiscal_year").agg(

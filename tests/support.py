@@ -1,8 +1,10 @@
 """Helpers for building small tables and for comparing results."""
 
+import io
 import json
 import math
 import os
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -75,6 +77,19 @@ def message(message_id: int, filing_id: int, text: str | None, role: str = "assi
     return {"message_id": message_id, "filing_id": filing_id, "role": role, "content": content, **columns}
 
 
+def run_input(folder: Path, replies: dict[str, str], **other_tables) -> str:
+    """A data folder that lists these files, each with the model's reply to it."""
+    filings = [{"filing_id": number, "path": f"in/{name}"} for number, name in enumerate(replies)]
+    messages = [message(number, number, reply) for number, reply in enumerate(replies.values())]
+    return write_tables(folder, raw_filings=filings, model_messages=messages, **other_tables)
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in (*TABLE_SCHEMAS, "documents", "benchmark"):

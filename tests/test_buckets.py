@@ -16,9 +16,7 @@ from ledgermill.sinks.gold import compact_gold
 from ledgermill.sinks.store import TableStore
 from ledgermill.sources.tables import read_gold, read_tables
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, gold_rows, reply_text, write_tables
-from tests.test_loading import run_input
-from tests.test_plans import plan_of
+from tests.support import assert_matches_sql, assert_same_rows, gold_rows, plan_of, reply_text, run_input, write_tables
 
 JOINS = [
     lambda gold: filed_statements(gold, INCOME),

@@ -15,8 +15,7 @@ from ledgermill.operators.excerpts import WindowSearch
 from ledgermill.operators.passages import METRIC_TERMS
 from ledgermill.plans import extraction
 from ledgermill.schemas import METRICS
-from tests.support import rows_of, sample_data, table, write_tables
-from tests.test_plans import plan_of
+from tests.support import plan_of, rows_of, sample_data, table, write_tables
 
 STATEMENT = re.compile(
     rf"({'|'.join(METRIC_TERMS)})(?: was | of | at |\t)[(]?[$][0-9]+(?:,[0-9]{{3}})*(?:[.][0-9]+)?", re.ASCII | re.I

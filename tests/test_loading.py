@@ -16,18 +16,11 @@ from ledgermill.sinks.gold import compact_gold, replace_gold, stored_gold
 from ledgermill.sinks.growth import GROWTH, apply_changes, update_growth
 from ledgermill.sinks.snapshots import snapshot_runs, stored_snapshots
 from ledgermill.sources.tables import read_gold
-from tests.support import arrow_table, assert_same_rows, gold_rows, message, reply_text, rows_of, write_tables
+from tests.support import arrow_table, assert_same_rows, gold_rows, reply_text, rows_of, run_input
 
 RUN = datetime(2025, 3, 20, 6, tzinfo=UTC)
 
 
-def run_input(folder: Path, replies: dict[str, str], **other_tables) -> str:
-    """A data folder that lists these files, each with the model's reply to it."""
-    filings = [{"filing_id": number, "path": f"in/{name}"} for number, name in enumerate(replies)]
-    messages = [message(number, number, reply) for number, reply in enumerate(replies.values())]
-    return write_tables(folder, raw_filings=filings, model_messages=messages, **other_tables)
-
-
 def contents(version) -> list[list[tuple]]:
     return [sorted(rows_of(frame)) for frame in stored_gold(version)]
 

@@ -1,9 +1,7 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
-import io
 import re
 from collections import Counter
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,13 +10,7 @@ from ledgermill.operators.report import report_entries
 from ledgermill.operators.skew import lookup_join, skew_join, tiled_join
 from ledgermill.plans import analyses, extraction, facts, loading, quality, steps, trends
 from ledgermill.sources.tables import read_gold
-from tests.support import assert_same_rows, rows_of, sample_data
-
-
-def plan_of(frame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue()
+from tests.support import assert_same_rows, plan_of, rows_of, sample_data
 
 
 @pytest.fixture
