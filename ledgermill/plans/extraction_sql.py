@@ -104,7 +104,7 @@ FROM texts JOIN best USING (file_name)"""
 # The window of `text` from `start` as it is `shown`: without an amount that its end cuts short.
 _SHOWN = """substr(text, start + 1, 400) AS excerpt, regexp_extract(excerpt, '[$][0-9,.]*$') AS last,
   regexp_extract(last || substr(text, start + 401), '^[$][0-9]+(,[0-9]{3})*([.][0-9]+)?') AS whole,
-  if(length(whole) > length(last), left(excerpt, -length(last)), excerpt) AS shown"""
+  if(length(whole) > length(last), left(excerpt, length(excerpt) - length(last)), excerpt) AS shown"""
 
 EXTRACT_WITHIN_BUDGET = _read_by_the_offline_model(
     f"""SELECT file_name, start // 200 + 2 AS line_no, {_SHOWN}, shown AS passage FROM filing_texts
