@@ -1,5 +1,7 @@
 """Array helpers for work on Arrow batches inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 
@@ -15,6 +17,13 @@ SLICE_BYTES = 1 << 18
 SUMMED_PIECE = 32
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Else a worker keeps its peak, and carries it into its later tasks."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers, one to one. The constants are those of SplitMix64."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

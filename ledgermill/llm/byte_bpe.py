@@ -21,7 +21,8 @@ from ledgermill.llm.batches import Batches, as_lists, slices
 from ledgermill.llm.corpus import whole_text
 from ledgermill.llm.encoding import BYTE_BPE_PATTERN, Encoder
 
-TOKENS_LAYOUT = "doc_id long, token_ids array<int>, token_starts array<int>, token_ends array<int>"
+IDS_LAYOUT = "doc_id long, token_ids array<int>"
+TOKENS_LAYOUT = f"{IDS_LAYOUT}, token_starts array<int>, token_ends array<int>"
 
 
 def byte_characters() -> list[str]:
@@ -54,10 +55,11 @@ def encoder_from_ranks(path: Path | str, pattern: str = BYTE_BPE_PATTERN) -> Enc
     return Encoder.of(tokenizer)
 
 
-def _encoded(batches: Batches, encoder: Encoder) -> Batches:
-    for rows, tokens in encoder.encode(batches, with_spans=True):
-        lists = [as_lists(values, tokens.bounds) for values in (tokens.ids, *tokens.spans)]
-        yield pa.record_batch([rows["doc_id"], *lists], ["doc_id", "token_ids", "token_starts", "token_ends"])
+def _encoded(batches: Batches, encoder: Encoder, with_spans: bool = True) -> Batches:
+    for rows, tokens in encoder.encode(batches, with_spans):
+        spans = dict(zip(("token_starts", "token_ends"), tokens.spans)) if with_spans else {}
+        lists = {name: as_lists(values, tokens.bounds) for name, values in {"token_ids": tokens.ids, **spans}.items()}
+        yield pa.record_batch({"doc_id": rows["doc_id"], **lists})
 
 
 def encode(docs: DataFrame, encoder: Encoder) -> DataFrame:
@@ -112,13 +114,17 @@ def decode(tokens: DataFrame, encoder: Encoder) -> DataFrame:
     return _with_text(tokens.withColumn("decoded_bytes", spelled))
 
 
-def encode_and_decode(docs: DataFrame, encoder: Encoder) -> DataFrame:
-    """The same as `decode` after `encode`, but with one Python worker for each task instead of two."""
+def encode_and_decode(docs: DataFrame, encoder: Encoder, with_spans: bool = True) -> DataFrame:
+    """The same as `decode` after `encode`, but with one Python worker for each task instead of two.
+
+    Spark cannot prune what a Python step computes, so a job that needs no spans should turn `with_spans` off.
+    """
     table = _token_bytes(encoder)
 
     def there_and_back(batches: Batches) -> Batches:
-        for rows in _encoded(batches, encoder):
+        for rows in _encoded(batches, encoder, with_spans):
             yield rows.append_column("decoded_bytes", _spelled(rows["token_ids"], table))
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    return _with_text(texts.mapInArrow(there_and_back, f"{TOKENS_LAYOUT}, decoded_bytes binary"))
+    layout = f"{TOKENS_LAYOUT if with_spans else IDS_LAYOUT}, decoded_bytes binary"
+    return _with_text(texts.mapInArrow(there_and_back, layout))

@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from ledgermill.llm.batches import Batches, as_binaries, bounds_of, bytes_of, ranges, slices
+from ledgermill.llm.batches import Batches, as_binaries, bounds_of, bytes_of, ranges, release_memory, slices
 
 # The split patterns of the public GPT-2 and CLIP tokenizers.
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -161,15 +161,22 @@ class Encoder:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        release_memory()
         return tokenizer
 
     def encode(self, batches: Batches, with_spans: bool = False) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
         """Short runs of the rows, each with the tokens of its never-null `text`. No special tokens are added."""
+        yield from self._encode(batches, with_spans)
+        release_memory()
+
+    def _encode(self, batches: Batches, with_spans: bool) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
         table = None
         for part in (part for batch in batches for part in slices(batch, "text", LOOKUP_BYTES, batch.num_rows)):
             if table is None or table.pieces.nbytes > MAX_TABLE_BYTES:
                 table = _PieceTable(table.tokenizer if table else self.tokenizer(), self.splits_at_words)
             runs = list(slices(part, "text"))
             pieces, bounds = zip(*(_pieces(rows["text"], self.splits_at_words) for rows in runs))
-            for rows, numbers, piece_bounds in zip(runs, table.number(pieces), bounds):
+            numbered = table.number(pieces)
+            release_memory()
+            for rows, numbers, piece_bounds in zip(runs, numbered, bounds):
                 yield rows, table.gather(numbers, piece_bounds, with_spans)

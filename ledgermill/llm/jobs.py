@@ -73,10 +73,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessed.select("doc_id", *counts, "base_failed", "kept", "quality", "votes")
 
 
-def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def round_trip(docs: DataFrame, tokenizer_dir: str | None = None, with_spans: bool = True) -> DataFrame:
     """The byte-level tokens of `docs`, together with what they decode to."""
     encoder = byte_bpe.encoder_from_ranks(tokenizer_file(BYTE_BPE_RANKS, tokenizer_dir))
-    return byte_bpe.encode_and_decode(docs, encoder).withColumns(
+    return byte_bpe.encode_and_decode(docs, encoder, with_spans).withColumns(
         {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded_bytes", 256)}
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.llm import text_cnn
-from ledgermill.llm.batches import Batches, bounds_of, slices
+from ledgermill.llm.batches import Batches, bounds_of, release_memory, slices
 from ledgermill.llm.corpus import unpacked, whole_text
 from ledgermill.llm.sampling import training_sample
 from ledgermill.llm.stages import stored, stores_result
@@ -42,6 +42,7 @@ def _score(network: text_cnn.TextCnn) -> Column:
         for texts in columns:
             for rows in slices(pa.record_batch({"text": texts}), "text"):
                 yield pa.array(network.scores(*hash_words(rows["text"], alphabet)))
+        release_memory()
 
     # Declared so only to keep Spark from copying the call into later filters.
     return toxicity.asNondeterministic()(whole_text())
@@ -81,6 +82,7 @@ def _out_of_fold_scores(sample: DataFrame, epochs: int) -> DataFrame:
             network = text_cnn.train([texts[index] for index in seen], labels[seen], epochs)
             scores = [network.scores(texts[index], bounds_of([len(texts[index])])) for index in unseen]
             yield pa.record_batch({"text_hash": hashes[unseen], "fold_score": np.concatenate(scores, dtype=float)})
+            release_memory()
 
     return sample.select("text_hash", "label", "text").coalesce(1).mapInArrow(fit, "text_hash long, fold_score double")
 
