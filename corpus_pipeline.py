@@ -35,13 +35,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote or reword a benchmark item."""
+    """Drop the documents that quote or reword a benchmark item. An instruction that many items share drops none."""
     return drop_contaminated(docs.select(DOCUMENT_COLUMNS), read_benchmark(spark, sf_dir))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's byte-level `token_ids`, their number, and the SHA-256 of the bytes that they decode to."""
-    return round_trip(docs).select("doc_id", "n_tokens", "token_ids", "decoded_sha256")
+    return round_trip(docs, with_spans=False).select("doc_id", "n_tokens", "token_ids", "decoded_sha256")
 
 
 STAGES = [
