@@ -2,13 +2,15 @@
 
 import threading
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import copy_context
 from functools import wraps
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermill.llm.batches import release_memory
 from ledgermill.scratch import materialize, scratch_scope
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -19,11 +21,28 @@ _WRITES: dict[SparkSession, tuple[int, str]] = {}
 _WRITES_LOCK = threading.Lock()
 
 
-def _free_finished_broadcasts(spark: SparkSession) -> None:
-    """Spark keeps the broadcasts of finished stages until a full garbage collection, so ask for one in good time."""
+def _trim_native_heap(spark: SparkSession) -> None:
+    """Do what `jcmd System.trim_native_heap` does, on a JVM that offers it."""
+    jvm, arguments = spark._jvm, spark.sparkContext._gateway.new_array(spark._jvm.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    # The registry's class is not public, so it can only be called through its interface.
+    methods = jvm.Class.forName("javax.management.MBeanServer").getDeclaredMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    with suppress(Py4JJavaError):
+        invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
+
+
+def _free_driver_memory(spark: SparkSession) -> None:
+    """On a driver that is filling up, give back what finished stages left behind.
+
+    Their broadcasts stay until a full garbage collection, and the memory for compiling their plans until it is trimmed.
+    """
     runtime = spark._jvm.java.lang.Runtime.getRuntime()
     if runtime.totalMemory() - runtime.freeMemory() > runtime.maxMemory() / 3:
         runtime.gc()
+        _trim_native_heap(spark)
+        release_memory()
 
 
 @contextmanager
@@ -49,7 +68,7 @@ def stored(frame: DataFrame) -> DataFrame:
     with _freeing_shuffles(frame.sparkSession):
         # These tables hold mostly hashes and texts, which dictionaries do not shorten.
         table = materialize(frame, dictionaries=False)
-    _free_finished_broadcasts(frame.sparkSession)
+    _free_driver_memory(frame.sparkSession)
     return table
 
 
