@@ -9,6 +9,7 @@ import hashlib
 import pickle
 import sys
 from collections.abc import Iterator
+from functools import cache
 from pathlib import Path
 from types import CellType, CodeType, FunctionType, MethodType, ModuleType, NoneType
 
@@ -20,6 +21,16 @@ _PACKAGE_FOLDERS = {"site-packages", "dist-packages"}
 _CODE_PARTS = "code consts names varnames freevars argcount posonlyargcount kwonlyargcount exceptiontable".split()
 
 
+@cache
+def _package_version(package: str) -> str:
+    """An installed package's version and a digest of its sources, since it may be redeployed under the same number."""
+    module, digest = sys.modules[package], hashlib.sha256()
+    sources = [source for folder in getattr(module, "__path__", ()) for source in sorted(Path(folder).rglob("*.py"))]
+    for source in filter(Path.is_file, sources or [Path(module.__file__ or "")]):
+        digest.update(source.read_bytes())
+    return f"{getattr(module, '__version__', '')} {digest.hexdigest()}"
+
+
 def _library_version(module_name: str | None) -> str | None:
     """The version of the installed library that a module belongs to, perhaps empty; None for the caller's own code."""
     package = (module_name or "__main__").partition(".")[0]
@@ -29,7 +40,7 @@ def _library_version(module_name: str | None) -> str | None:
     travels = package in ("__main__", *cloudpickle.list_registry_pickle_by_value())
     if travels or _PACKAGE_FOLDERS.isdisjoint(path.parts):
         return None
-    return str(getattr(sys.modules.get(package), "__version__", ""))
+    return _package_version(package if package in sys.modules else module_name)
 
 
 def _given_identity(value: object) -> str | None:
@@ -117,7 +128,8 @@ def fingerprint(value: object) -> str:
 
     - An object counts with its class and its whole state, private attributes and every byte of its arrays included.
     - A function counts with its code, its defaults, what it encloses, and the globals and module attributes it names.
-    - A class counts with its methods, attributes and bases; one of an installed library with its name and version.
+    - A class counts with its methods, attributes and bases.
+    - Code of an installed package counts with its name, and the version and sources of that whole package.
     - A callable with a string attribute `identity` counts as that alone, and so does the owner of a bound method.
     """
     # Holding on to each value keeps its id from being given to another one.

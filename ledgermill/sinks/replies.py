@@ -41,10 +41,7 @@ class _RequestReader:
     """A passage model that takes its requests as JSON, under its own identity."""
 
     model: PassageModel
-
-    @property
-    def identity(self) -> str:
-        return model_identity(self.model)
+    identity: str
 
     def __call__(self, content: bytes) -> str:
         return self.model(json.loads(content))
@@ -126,4 +123,5 @@ def collect_passage_replies(
     """Like `collect_replies`, for `build_passage_requests`. A reply is reused for the same lines, model and prompt."""
     requests = materialize(requests.withColumn("filing_id", F.monotonically_increasing_id()))
     wanted = materialize(requests.withColumn("sha256", F.sha2("content", 256)).drop("content"))
-    return _ask_once(store, PASSAGE_CALLS, wanted, requests, _RequestReader(model), limits).drop("filing_id")
+    reader = _RequestReader(model, model_identity(model))
+    return _ask_once(store, PASSAGE_CALLS, wanted, requests, reader, limits).drop("filing_id")
