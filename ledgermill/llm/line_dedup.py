@@ -184,9 +184,20 @@ def _likely(met: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return likely.selectExpr("least(left, right) AS left", "greatest(left, right) AS right", _BOTH).distinct()
 
 
-def _pairs_across_sets(contested: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The candidates not yet known to be connected. A bucket's largest set never probes, so never meets itself."""
-    met = skew_join(_side(contested.where("root != largest"), "left"), _side(contested, "right"), ["bucket"])
+def _pairs_across_sets(contested: DataFrame, crowded: DataFrame | None, similarity: LineSimilarity) -> DataFrame:
+    """The candidates not yet known to be connected. A bucket's largest set never probes, so never meets itself.
+
+    Nor do two of the `crowded` lines meet here, since they will by their prefixes.
+    """
+
+    def meet(probing: DataFrame, others: DataFrame) -> DataFrame:
+        return skew_join(_side(probing.where("root != largest"), "left"), _side(others, "right"), ["bucket"])
+
+    if crowded is None:
+        met = meet(contested, contested)
+    else:
+        inside, outside = (contested.join(crowded, "line_id", how) for how in ("left_semi", "left_anti"))
+        met = meet(outside, contested).unionByName(meet(inside, outside))
     return _likely(met.where("right_root = right_largest OR left_root < right_root"), similarity)
 
 
@@ -248,13 +259,9 @@ def _fuzzy_components(members: DataFrame, places: DataFrame, similarity: LineSim
     others = members.where("size > 2 AND line_id != hub").select("bucket", "line_id")
     crowds = Observation()
     contested = stored(_contested(others, parities, roots).observe(crowds, F.count_if("is_crowded").alias("lines")))
-    sparse, crowded = contested.where("NOT is_crowded"), None
-    if crowds.get["lines"]:
-        crowded = stored(texts.join(contested.where("is_crowded"), "line_id", "left_semi"))
-        # Crowded lines will meet by their prefixes anyway, so a bucket of none but those has nothing to add.
-        with_others = sparse.join(crowded, "line_id", "left_anti").select("bucket").distinct()
-        sparse = stored(skew_join(sparse, with_others, ["bucket"], "left_semi"))
-    bridges = _verified(_pairs_across_sets(sparse, similarity), texts, similarity)
+    in_crowds = texts.join(contested.where("is_crowded"), "line_id", "left_semi")
+    crowded = stored(in_crowds) if crowds.get["lines"] else None
+    bridges = _verified(_pairs_across_sets(contested.where("NOT is_crowded"), crowded, similarity), texts, similarity)
     lines = _bridged(with_root(texts.select(LINE_KEY), roots, "line_id", "root"), roots, bridges)
     return lines if crowded is None else _with_crowds_linked(lines, crowded, parities, similarity)
 

@@ -54,8 +54,9 @@ def from_template(count: int, id_chars: int = 8, letters: str = "0123456789") ->
     return [f"Thank you for your order, number {each}, which has left our warehouse" for each in ids]
 
 
-def test_crowded_buckets_lose_no_link(spark, python_steps, monkeypatch):
-    monkeypatch.setattr(line_dedup, "OUTSIDERS_PER_SHINGLE", 0)
+@pytest.mark.parametrize("outsiders_per_shingle", [0, 2])
+def test_crowded_buckets_lose_no_link(spark, python_steps, monkeypatch, outsiders_per_shingle):
+    monkeypatch.setattr(line_dedup, "OUTSIDERS_PER_SHINGLE", outsiders_per_shingle)
     draw, lines = random.Random(0), from_template(150, 7, "abc")
     texts = lines + [line[draw.randrange(9) :] + "!" * draw.randrange(5) for line in lines for _ in range(2)]
     found, expected = duplicate_lines(corpus(spark, texts)), brute_force(texts)
