@@ -56,7 +56,7 @@ def encoder_from_ranks(path: Path | str, pattern: str = BYTE_BPE_PATTERN) -> Enc
 
 
 def _encoded(batches: Batches, encoder: Encoder, with_spans: bool = True) -> Batches:
-    for rows, tokens in encoder.encode(batches, with_spans):
+    for rows, tokens in encoder.encode(batches, with_spans, frugal=True):
         spans = dict(zip(("token_starts", "token_ends"), tokens.spans)) if with_spans else {}
         lists = {name: as_lists(values, tokens.bounds) for name, values in {"token_ids": tokens.ids, **spans}.items()}
         yield pa.record_batch({"doc_id": rows["doc_id"], **lists})

@@ -164,12 +164,17 @@ class Encoder:
         release_memory()
         return tokenizer
 
-    def encode(self, batches: Batches, with_spans: bool = False) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
-        """Short runs of the rows, each with the tokens of its never-null `text`. No special tokens are added."""
-        yield from self._encode(batches, with_spans)
+    def encode(
+        self, batches: Batches, with_spans: bool = False, frugal: bool = False
+    ) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
+        """Short runs of the rows, each with the tokens of its never-null `text`. No special tokens are added.
+
+        Freed memory is given back at the end or, if `frugal`, after every lookup, which costs time to take it again.
+        """
+        yield from self._encode(batches, with_spans, frugal)
         release_memory()
 
-    def _encode(self, batches: Batches, with_spans: bool) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
+    def _encode(self, batches: Batches, with_spans: bool, frugal: bool) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
         table = None
         for part in (part for batch in batches for part in slices(batch, "text", LOOKUP_BYTES, batch.num_rows)):
             if table is None or table.pieces.nbytes > MAX_TABLE_BYTES:
@@ -177,6 +182,7 @@ class Encoder:
             runs = list(slices(part, "text"))
             pieces, bounds = zip(*(_pieces(rows["text"], self.splits_at_words) for rows in runs))
             numbered = table.number(pieces)
-            release_memory()
+            if frugal:
+                release_memory()
             for rows, numbers, piece_bounds in zip(runs, numbered, bounds):
                 yield rows, table.gather(numbers, piece_bounds, with_spans)
