@@ -5,11 +5,15 @@ and they vary with the order of sets, with file paths and with which equal strin
 pickle protocol only takes objects apart here, and their parts are digested in a fixed order.
 """
 
+import dis
 import hashlib
 import pickle
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from functools import cache
+from importlib.util import find_spec
+from itertools import islice, takewhile
 from pathlib import Path
 from types import CellType, CodeType, FunctionType, MethodType, ModuleType, NoneType
 
@@ -19,16 +23,28 @@ _PLAIN_TYPES = (NoneType, bool, int, float, complex, str, bytes, bytearray)
 _PACKAGE_FOLDERS = {"site-packages", "dist-packages"}
 # What decides the behaviour of compiled code. Its file name and line numbers do not.
 _CODE_PARTS = "code consts names varnames freevars argcount posonlyargcount kwonlyargcount exceptiontable".split()
+# Instructions that read a global by its name, and built-ins through which code can read any.
+_GLOBAL_LOADS = {"LOAD_GLOBAL", "LOAD_NAME", "LOAD_FROM_DICT_OR_GLOBALS"}
+_OPEN_READERS = {"globals", "eval", "exec"}
+
+
+def _source_files(package: str) -> list[Path]:
+    """The files of a top-level package or module, which is not imported for this. None if it cannot be found."""
+    with suppress(ValueError):
+        if spec := find_spec(package):
+            within = [file for folder in spec.submodule_search_locations or () for file in Path(folder).rglob("*.py")]
+            return sorted(filter(Path.is_file, within or [Path(spec.origin or "")]))
+    return []
+
+
+def _digest_of(files: Sequence[Path]) -> str:
+    return hashlib.sha256(b"".join(hashlib.sha256(file.read_bytes()).digest() for file in files)).hexdigest()
 
 
 @cache
 def _package_version(package: str) -> str:
     """An installed package's version and a digest of its sources, since it may be redeployed under the same number."""
-    module, digest = sys.modules[package], hashlib.sha256()
-    sources = [source for folder in getattr(module, "__path__", ()) for source in sorted(Path(folder).rglob("*.py"))]
-    for source in filter(Path.is_file, sources or [Path(module.__file__ or "")]):
-        digest.update(source.read_bytes())
-    return f"{getattr(module, '__version__', '')} {digest.hexdigest()}"
+    return f"{getattr(sys.modules[package], '__version__', '')} {_digest_of(_source_files(package))}"
 
 
 def _library_version(module_name: str | None) -> str | None:
@@ -48,30 +64,67 @@ def _given_identity(value: object) -> str | None:
     return identity if isinstance(identity, str) else None
 
 
-def _names_in(code: CodeType) -> Iterator[str]:
-    yield from code.co_names
+def _instructions(code: CodeType) -> Iterator[dis.Instruction]:
+    yield from (step for step in dis.get_instructions(code) if step.opname != "EXTENDED_ARG")
     for constant in code.co_consts:
         if isinstance(constant, CodeType):
-            yield from _names_in(constant)
+            yield from _instructions(constant)
+
+
+def _global_paths(code: CodeType) -> Iterator[tuple[str, ...]]:
+    """Each global that the code reads, followed by the attributes that it takes straight from it."""
+    steps = list(_instructions(code))
+    for place, step in enumerate(steps):
+        if step.opname in _GLOBAL_LOADS:
+            attributes = takewhile(lambda later: later.opname == "LOAD_ATTR", islice(steps, place + 1, None))
+            yield step.argval, *(attribute.argval for attribute in attributes)
 
 
-def _reachable(namespace: dict, names: list[str], within: tuple[str, ...] = ()) -> Iterator[tuple]:
-    """What code that uses these names can read in a namespace, and from there in the caller's own modules."""
-    for name in (name for name in names if name in namespace):
-        value = namespace[name]
-        if not isinstance(value, ModuleType) or _library_version(value.__name__) is not None:
+def _members(namespace: dict) -> dict:
+    """The attributes of a class or module, without Python's own bookkeeping."""
+    return {name: value for name, value in sorted(namespace.items()) if callable(value) or not name.startswith("__")}
+
+
+def _globals_read(function: FunctionType) -> Iterator[tuple]:
+    """What a function can read through its globals.
+
+    Of a module of the caller's, only the attribute that is taken counts. Where the module itself is handed on, as
+    to `getattr` or to a helper, any attribute may be read, so all of it counts.
+    """
+    for name, *attributes in sorted(set(_global_paths(function.__code__))):
+        if name in function.__globals__:
+            value = function.__globals__[name]
+            for attribute in attributes:
+                is_own_module = isinstance(value, ModuleType) and _library_version(value.__name__) is None
+                if not is_own_module or attribute not in vars(value):
+                    break
+                value = vars(value)[attribute]
             yield name, value
-        elif value.__name__ not in within:
-            yield name, list(_reachable(vars(value), names, (*within, value.__name__)))
+        elif name in _OPEN_READERS:
+            yield name, _members(function.__globals__)
+
+
+def _imported_packages(code: CodeType, home: str) -> Iterator[str]:
+    """The top-level packages that the import statements of code in the package `home` name."""
+    steps = list(_instructions(code))
+    # An import's level, which is above 0 for a relative one, is loaded two instructions before it.
+    for level, step in zip(steps, steps[2:]):
+        if step.opname == "IMPORT_NAME":
+            yield (home if level.argval else step.argval).partition(".")[0]
 
 
-def _members(owner: type | ModuleType) -> dict:
-    """The attributes of a class or module, without Python's own bookkeeping and without imported modules."""
-    return {
-        name: value
-        for name, value in sorted(vars(owner).items())
-        if (callable(value) or not name.startswith("__")) and not isinstance(value, ModuleType)
-    }
+def _late_imports(function: FunctionType) -> list[tuple[str, str]]:
+    """The sources of what a function imports only when it runs, and of all that the caller's code there imports."""
+    digests, waiting = {}, list(_imported_packages(function.__code__, function.__globals__.get("__name__", "")))
+    while waiting:
+        if (package := waiting.pop()) in digests or package in sys.stdlib_module_names:
+            continue
+        files = _source_files(package)
+        digests[package] = _digest_of(files)
+        for file in (file for file in files if _PACKAGE_FOLDERS.isdisjoint(file.parts)):
+            with suppress(SyntaxError):
+                waiting += _imported_packages(compile(file.read_bytes(), file, "exec"), package)
+    return sorted(digests.items())
 
 
 def _function_parts(function: FunctionType) -> list:
@@ -79,8 +132,7 @@ def _function_parts(function: FunctionType) -> list:
     state = [function.__defaults__, function.__kwdefaults__, function.__closure__]
     if version is not None:
         return [function.__module__, function.__code__, version, *state]
-    read = list(_reachable(function.__globals__, sorted(set(_names_in(function.__code__)))))
-    return [function.__code__, read, vars(function), *state]
+    return [function.__code__, list(_globals_read(function)), _late_imports(function), vars(function), *state]
 
 
 def _object_parts(value: object) -> list:
@@ -100,11 +152,11 @@ def _parts(value: object) -> list:
         case ModuleType() if (version := _library_version(value.__name__)) is not None:
             return [value.__name__, version]
         case ModuleType():
-            return [_members(value)]
+            return [_members(vars(value))]
         case type() if (version := _library_version(value.__module__)) is not None:
             return [value.__module__, value.__qualname__, version]
         case type():
-            return [value.__name__, value.__bases__, _members(value)]
+            return [value.__name__, value.__bases__, _members(vars(value))]
         case MethodType() if (identity := _given_identity(value.__self__)) is not None:
             return [identity, value.__name__]
         case _ if callable(value) and (identity := _given_identity(value)) is not None:
@@ -128,6 +180,8 @@ def fingerprint(value: object) -> str:
 
     - An object counts with its class and its whole state, private attributes and every byte of its arrays included.
     - A function counts with its code, its defaults, what it encloses, and the globals and module attributes it names.
+    - A module that is used as a whole counts with all its attributes, as do globals that `eval` or `globals` can reach.
+    - A package that a function imports only when it runs counts with its sources. It is not imported here.
     - A class counts with its methods, attributes and bases.
     - Code of an installed package counts with its name, and the version and sources of that whole package.
     - A callable with a string attribute `identity` counts as that alone, and so does the owner of a bound method.
