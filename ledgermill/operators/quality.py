@@ -15,6 +15,7 @@ from ledgermill.operators.company_years import (
     over_years,
     with_statements,
 )
+from ledgermill.operators.exact_sums import add_terms, as_term, exact_mean
 from ledgermill.operators.skew import skew_join
 from ledgermill.schemas import BALANCE, DEFAULT_RECORD, HEADERS, INCOME, STATEMENTS, UNKNOWN, GoldTables, Statement
 
@@ -76,27 +77,28 @@ def missing_fiscal_years(documents: DataFrame) -> DataFrame:
     return gaps.where(F.col("missing_years") > 0)
 
 
-def _metric_profile(gold: GoldTables, statement: Statement) -> DataFrame:
+def _metric_values(gold: GoldTables, statement: Statement) -> DataFrame:
+    """Each `metric` and `value` of each row. One blank row of `weight` 0 keeps the metrics of an empty table."""
     as_default = " AND ".join(f"{name} <=> {DEFAULT_RECORD[name]!r}" for name in (*HEADERS, *statement.metrics))
-    flagged = filed_statements(gold, statement).withColumn("is_default", F.expr(as_default))
-    profiles = ", ".join(
-        f"""struct(
-            '{metric}' AS metric,
-            count(*) AS statements,
-            count_if(is_default) AS default_rows,
-            count_if({metric} IS NULL) AS null_values,
-            count_if({metric} = 0 AND NOT is_default) AS other_zeros,
-            avg({metric}) AS mean_all,
-            avg({metric}) FILTER (WHERE NOT is_default) AS mean_without_defaults
-        )"""
-        for metric in statement.metrics
-    )
-    return flagged.selectExpr(f"inline(array({profiles}))")
+    rows = filed_statements(gold, statement).selectExpr("1L AS weight", f"{as_default} is_default", *statement.metrics)
+    blank = rows.sparkSession.range(1, numPartitions=1).selectExpr("0L AS weight", "false AS is_default")
+    return rows.unionByName(blank, allowMissingColumns=True).unpivot(blank.columns, None, "metric", "value")
 
 
 def default_record_impact(gold: GoldTables) -> DataFrame:
-    """Per metric: its nulls and zeros, and its mean with and without the zero rows of failed extractions."""
-    return reduce(DataFrame.unionByName, [_metric_profile(gold, statement) for statement in STATEMENTS])
+    """Per metric: its nulls and zeros, and its exact mean with and without the zero rows of failed extractions."""
+    values = reduce(DataFrame.union, [_metric_values(gold, statement) for statement in STATEMENTS])
+    zeros = F.expr("bigint(value <=> 0 AND NOT is_default) AS zeros")
+    terms = values.select("metric", "is_default", "weight", zeros, *as_term("value", F.col("value")))
+    by_metric = add_terms(terms, ["metric", "is_default"]).groupBy("metric")
+    return by_metric.agg(
+        F.expr("sum(weight) AS statements"),
+        F.expr("sum(if(is_default, weight, 0)) AS default_rows"),
+        F.expr("sum(weight - value_count) AS null_values"),
+        F.expr("sum(zeros) AS other_zeros"),
+        exact_mean("value").alias("mean_all"),
+        exact_mean("value", ~F.col("is_default")).alias("mean_without_defaults"),
+    )
 
 
 def unit_error_suspects(gold: GoldTables, factor: float = 300) -> DataFrame:

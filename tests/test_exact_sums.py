@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgermill.operators.analyses import summary_by_year_and_type, summary_statistics
 from ledgermill.operators.exact_sums import add_terms, as_term, exact_mean
-from ledgermill.schemas import GOLD_TABLES, GoldTables
+from ledgermill.operators.quality import default_record_impact
+from ledgermill.schemas import DEFAULT_RECORD, GOLD_TABLES, GoldTables
 from tests.support import gold_rows, rows_of, table
 
 
@@ -52,6 +53,18 @@ def test_a_huge_figure_and_its_correction_cancel_in_every_order_and_partitioning
     assert rows_of(summary_by_year_and_type(gold).select("avg_revenue_billions")) == [(1.0,)] * 13
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_the_means_with_and_without_default_records_are_exact(spark, partitions):
+    revenues, largest = [1e20, 3000.0, -1e20, 0.0, None], sys.float_info.max
+    real = {"company_name": "Oak", "fiscal_year": "2020", "total_assets": largest}
+    rows = gold_rows([*(real | {"revenue": revenue} for revenue in revenues), DEFAULT_RECORD])
+    gold = GoldTables(*(table(spark, name, rows[name]).coalesce(partitions) for name in GOLD_TABLES))
+    profiles = {row[0]: row[1:] for row in rows_of(default_record_impact(gold))}
+    assert profiles["revenue"] == (6, 1, 1, 1, 600.0, 750.0)
+    assert profiles["total_assets"] == (6, 1, 0, 0, true_mean([largest] * 5 + [0]), largest)
+    assert profiles["net_income"] == (6, 1, 5, 0, 0.0, None)
+
+
 def test_rows_are_weighted_exactly_by_their_combinations(spark):
     revenues, flows = {1: [3e22, 7.0], 2: [-2e22, None, 0.3]}, {1: [1e-9, 5e15], 2: [-1e16 / 3, 2.5, math.inf]}
 
