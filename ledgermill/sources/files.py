@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 from fnmatch import fnmatchcase
 from functools import partial, reduce
 from itertools import batched
+from pathlib import Path
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -83,10 +84,17 @@ def qualified(spark: SparkSession, paths: Names) -> list[str]:
     return [prefix(path) + path.rstrip("/") for path in _as_list(paths)]
 
 
+def _leads_nowhere(link: Path) -> bool:
+    """Whether a link is broken, points at itself, or goes back to a folder that it lies in."""
+    return not link.exists() or link.is_dir() and any(map(link.samefile, link.parents))
+
+
 def _mounted_entries(folder: str, recursive: bool) -> Iterator[tuple[str, bool, None]]:
     """The paths in a folder as the operating system hands them out, and whether each is a file. None is looked up."""
     with os.scandir(folder) as entries:
         for entry in entries:
+            if entry.is_symlink() and _leads_nowhere(Path(entry.path)):
+                continue
             if recursive and entry.is_dir():
                 yield from _mounted_entries(entry.path, recursive)
             elif entry.is_dir() or entry.is_file():
@@ -252,5 +260,5 @@ def scan_html(spark: SparkSession, paths: Names, pattern: Names = HTML_PATTERNS)
 def read_html_filings(spark: SparkSession, paths: Names, pattern: Names = HTML_PATTERNS) -> DataFrame:
     """Like `scan_html`, but of several files with one name only the last listed one is read."""
     by_name = list_files(spark, paths, pattern).groupBy(base_name(F.col("path")))
-    last_listed = by_name.agg(F.max(F.struct("place", "path", "modified_at")).alias("file")).select("file.*")
+    last_listed = by_name.agg(F.max(F.struct(*_LISTING.names)).alias("file")).select("file.*")
     return _decoded(read_files(last_listed))

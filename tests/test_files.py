@@ -78,6 +78,14 @@ def test_links_are_followed_and_what_is_no_file_is_left_out(spark, tmp_path):
     assert_same_rows(listed, [(f"{tmp_path}/in/folder/a.pdf", 3), (f"{tmp_path}/in/b.pdf", 0)])
 
 
+def test_links_that_go_in_circles_list_no_file_twice(spark, tmp_path):
+    folder = lay_out(tmp_path, {"a.pdf": b"", "1/2/3/b.pdf": b""})
+    for link, target in {"here": ".", "1/2/3/up": "../..", "itself.pdf": "itself.pdf"}.items():
+        (tmp_path / link).symlink_to(target)
+    listed = list_files(spark, folder, "*.pdf").select("path")
+    assert_same_rows(listed, [(f"{folder}/a.pdf",), (f"{folder}/1/2/3/b.pdf",)])
+
+
 def test_a_flat_remote_folder_is_stored_page_by_page(spark, tmp_path, monkeypatch):
     """A mount that only Spark's connectors can open stands in for a remote store."""
     files = {f"{'_.a'[size % 3]}{size} é%20[1].pdf": b"x" * size for size in range(25)}
@@ -114,6 +122,14 @@ def test_read_tasks_are_packed_by_bytes(spark):
     assert all(abs(cost - sum(costs) / len(costs)) <= largest + sources.OPENING_BYTES for cost in costs)
 
 
+def test_the_last_html_file_of_each_name_is_dealt_out_by_its_own_size(spark, tmp_path, monkeypatch):
+    folder, dealt = lay_out(tmp_path, {"1/a.htm": b"replaced", "2/a.htm": b"last", "1/b.htm": b""}), []
+    monkeypatch.setattr(sources, "spread_for_reading", lambda rows: dealt.append(rows) or spread_for_reading(rows))
+    pages = sources.read_html_filings(spark, folder).select("file_name", "html")
+    assert_same_rows(pages, [("a.htm", "last"), ("b.htm", "")])
+    assert_same_rows(dealt[0].select("file_bytes"), [(4,), (0,)])
+
+
 def test_an_empty_folder_gives_no_rows(spark, tmp_path):
     assert scan_filings(spark, str(tmp_path)).collect() == []
 
