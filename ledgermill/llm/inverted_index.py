@@ -5,18 +5,22 @@ documents that it reads, in *segments* of bounded size, so building the index sh
 list in one segment: the `places` of its documents within the segment, ascending, and its `counts` in them. The row
 of the empty term, `DOCUMENT_LIST`, lists the segment's documents themselves: their `doc_ids`, and their lengths as
 `counts`.
+
+No list holds a figure about the whole corpus. So the indexes of several deliveries can be searched as one, with the
+scores that a single index would give, and new documents never cause old ones to be indexed again.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermill.filesystem import Location, literal_path
 from ledgermill.llm.batches import Batches, as_binaries, as_lists, bounds_of, bytes_of, slices
 from ledgermill.llm.corpus import whole_text
 from ledgermill.llm.stages import stored
@@ -92,15 +96,38 @@ def _inverted(batches: Batches, segment_bytes: int) -> Batches:
         )
 
 
+def _lists_of(docs: DataFrame, segment_bytes: int) -> DataFrame:
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    texts = docs.select(row_no, F.col("doc_id").cast("long"), whole_text())
+    return texts.mapInArrow(partial(_inverted, segment_bytes=segment_bytes), LISTS_LAYOUT)
+
+
 def build_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> InvertedIndex:
     """Index every term of every whole text of `docs`, in one pass, and store the lists in the shared folder.
 
     A segment has about `segment_bytes` of text, or one longer document. Each row is a document of its own, also if
     its id is null or repeated. A text without terms, a null one included, is not indexed and not counted.
     """
-    row_no = F.monotonically_increasing_id().alias("row_no")
-    lists = docs.select(row_no, F.col("doc_id").cast("long"), whole_text())
-    lists, totals = lists.mapInArrow(partial(_inverted, segment_bytes=segment_bytes), LISTS_LAYOUT), Observation()
+    totals = Observation()
     sums = (F.sum(F.when(F.col("term") == DOCUMENT_LIST, F.col(name))).alias(name) for name in ("df", "uses"))
-    lists = stored(lists.observe(totals, *sums))
+    lists = stored(_lists_of(docs, segment_bytes).observe(totals, *sums))
     return InvertedIndex(lists, totals.get["df"] or 0, totals.get["uses"] or 0)
+
+
+def write_index(docs: DataFrame, folder: str, segment_bytes: int = SEGMENT_BYTES) -> None:
+    """Index `docs` as `build_index` does, into a new `folder` that outlives the application."""
+    writer = _lists_of(docs, segment_bytes).write.option("parquet.enable.dictionary", False)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+
+
+def read_index(spark: SparkSession, folder: str, *more_folders: str) -> InvertedIndex:
+    """One index of all documents that `write_index` put into these folders. An unfinished folder is an error."""
+    folders, parts = (folder, *more_folders), []
+    for number, path in enumerate(folders):
+        if not Location(spark, f"{path}/_SUCCESS").exists():
+            raise FileNotFoundError(f"{path} holds no finished index.")
+        lists = spark.read.schema(LISTS_LAYOUT).parquet(literal_path(path))
+        parts.append(lists.withColumn("segment", F.col("segment") * len(folders) + number))
+    lists = reduce(DataFrame.union, parts)
+    documents, length = lists.where(F.col("term") == DOCUMENT_LIST).agg(F.sum("df"), F.sum("uses")).first()
+    return InvertedIndex(lists, documents or 0, length or 0)

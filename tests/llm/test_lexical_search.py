@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgermill.llm import jobs, jobs_sql
-from ledgermill.llm.inverted_index import TERM_PATTERN, build_index
+from ledgermill.llm.inverted_index import TERM_PATTERN, build_index, read_index, write_index
 from ledgermill.llm.lexical_search import END, Bm25, ScoredList, TopHits, document_at_a_time, search
 from tests.llm.support import ODD_TEXTS, assert_matches_document_sql, corpus, prose, with_clashing_columns
 from tests.support import assert_same_rows, sample_data
@@ -96,6 +96,20 @@ def test_a_task_with_more_documents_than_places_starts_a_new_segment(spark):
     assert [row.doc_id for row in found.orderBy("rank").collect()] == [69996, 69997, 69998, 69999]
 
 
+def test_indexes_of_separate_deliveries_are_searched_as_one(spark, tmp_path):
+    deliveries = {f"{tmp_path}/day[{day}]": rows for day, rows in enumerate([DOCS[::2], [], DOCS[1::2]])}
+    for folder, rows in deliveries.items():
+        write_index(spark.createDataFrame(rows, "doc_id long, text string"), folder, segment_bytes=40_000)
+    found = search(read_index(spark, *deliveries), queries_of(spark, QUERIES))
+    assert_same_rows(found, brute_force(DOCS, QUERIES))
+
+
+def test_an_unfinished_index_is_not_taken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    with pytest.raises(FileNotFoundError):
+        read_index(spark, str(tmp_path))
+
+
 def test_empty_tables_give_no_hits(spark, index):
     assert search(index, queries_of(spark, [])).collect() == []
     nothing = search(build_index(corpus(spark, [])), queries_of(spark, QUERIES))
