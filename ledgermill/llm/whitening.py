@@ -7,6 +7,7 @@ A vector is *usable* if it is not null or empty and all its entries are finite n
 length, the commonest length is the dimension, on a tie the greater one, and the others are unusable too.
 """
 
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -48,6 +49,16 @@ class Whitening:
     def apply(self, vectors: np.ndarray) -> np.ndarray:
         return (vectors - self.origin - self.offset) @ (self.components / np.sqrt(self.variances))
 
+    def to_json(self) -> str:
+        """The model to the last bit, so that later vectors can be whitened like those it was fitted on."""
+        return json.dumps(vars(self), default=np.ndarray.tolist)
+
+    @classmethod
+    def from_json(cls, text: str) -> "Whitening":
+        parts = {name: np.array(part) if isinstance(part, list) else part for name, part in json.loads(text).items()}
+        parts["components"] = parts["components"].reshape(len(parts["origin"]), len(parts["variances"]))
+        return cls(**parts)
+
 
 def _is_finite(vector: str) -> Column:
     return F.forall(vector, lambda entry: F.abs(entry.cast("double")) < float("inf")) & (F.size(vector) > 0)

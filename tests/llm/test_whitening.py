@@ -7,7 +7,7 @@ import pytest
 
 from ledgermill.llm import jacobi_davidson, jobs
 from ledgermill.llm.jacobi_davidson import leading_eigenpairs, minres
-from ledgermill.llm.whitening import fit_whitening, identity_error, whiten
+from ledgermill.llm.whitening import Whitening, fit_whitening, identity_error, whiten
 from tests.llm.support import with_clashing_columns
 from tests.support import sample_data
 
@@ -81,6 +81,13 @@ def test_vectors_far_from_zero_are_whitened_like_by_a_dense_decomposition(spark)
     np.testing.assert_allclose(found, (spread - spread.mean(axis=0)) @ axes / np.sqrt(values), atol=1e-11)
 
 
+@pytest.mark.parametrize("vectors", [[], [[0.1, 0.7]], [[0.1, 1e9 / 3, 5.0], [0.3, 1e9 / 7, 2.0], [0.9, 1e8, 4.0]]])
+def test_a_stored_model_comes_back_to_the_last_bit(spark, vectors):
+    model = fit_whitening(embeddings(spark, vectors), components=2)
+    for name, part in vars(Whitening.from_json(model.to_json())).items():
+        np.testing.assert_array_equal(part, getattr(model, name), strict=True)
+
+
 def test_the_identity_error_is_measured(spark):
     assert identity_error(embeddings(spark, [[7.0, 0.0], [13.0, 0.0]]), "embedding") == 8
 
