@@ -58,7 +58,7 @@ def model_identity(model: Callable) -> str:
     """A checksum of a model and of what it is asked. A stored reply is reused only under the same one.
 
     It covers all that the model is made of, as `fingerprint` tells, and so is the same after a restart. It cannot see
-    what a model fetches only while it runs: files, the environment, imports inside a function or a remote service.
+    what a model fetches only while it runs: files, the environment, a module by a computed name or a remote service.
     Such a model should name itself with a string attribute `identity`, which then counts alone.
     """
     return fingerprint((model, REQUEST_SETTINGS))
