@@ -13,14 +13,16 @@ from ledgermill.llm.decontamination import drop_contaminated
 from ledgermill.llm.jaccard_join import drop_near_duplicates
 from ledgermill.llm.jobs import round_trip, with_toxicity
 from ledgermill.llm.line_dedup import drop_duplicate_lines
-from ledgermill.llm.stages import stores_result
+from ledgermill.llm.stages import starts_lean, stores_result
 
 
+@starts_lean
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that reach their language's threshold. Without labels to learn from, all stay."""
     return with_toxicity(docs, read_labels(spark, sf_dir)).where("NOT rejected").select(DOCUMENT_COLUMNS)
 
 
+@starts_lean
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each set of similar lines, and correct `n_chars`. A document that loses all its words goes."""
     shortened = F.col("n_removed_lines") > 0
@@ -29,16 +31,19 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return kept.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
 
 
+@starts_lean
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, of least id, of each group linked by 80% Jaccard similarity of five-word shingles."""
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), width=5, threshold=0.8)
 
 
+@starts_lean
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote or reword a benchmark item. An instruction that many items share drops none."""
     return drop_contaminated(docs.select(DOCUMENT_COLUMNS), read_benchmark(spark, sf_dir))
 
 
+@starts_lean
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's byte-level `token_ids`, their number, and the SHA-256 of the bytes that they decode to."""
     return round_trip(docs, with_spans=False).select("doc_id", "n_tokens", "token_ids", "decoded_sha256")

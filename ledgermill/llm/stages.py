@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from contextvars import copy_context
 from functools import wraps
+from typing import Concatenate
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -45,6 +46,28 @@ def _free_driver_memory(spark: SparkSession) -> None:
         release_memory()
 
 
+def shrink_executor_heaps(spark: SparkSession) -> None:
+    """Have every executor collect its garbage in full, after which a JVM returns its unused heap to the system.
+
+    Otherwise the heap stays as large as the greatest shuffle made it, and the Python workers of later work come on
+    top of that. This takes one short task for each core.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    collections = spark.range(cores, numPartitions=cores).select(F.java_method(F.lit("java.lang.System"), F.lit("gc")))
+    collections.write.format("noop").mode("append").save()
+
+
+def starts_lean[**P](stage: Callable[Concatenate[SparkSession, P], DataFrame]) -> Callable[..., DataFrame]:
+    """Let a stage of a longer job start without the executor memory that the stages before it took."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, *arguments: P.args, **options: P.kwargs) -> DataFrame:
+        shrink_executor_heaps(spark)
+        return stage(spark, *arguments, **options)
+
+    return run
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """The setting is the whole session's, so of overlapping writes the first switches it on and the last back."""

@@ -1,6 +1,9 @@
 import hashlib
 
+import pytest
+
 import corpus_pipeline
+from ledgermill.llm import stages
 from ledgermill.llm.corpus import DOCUMENT_COLUMNS
 from ledgermill.scratch import materialize
 from tests.llm.support import ODD_TEXTS, corpus, edited, prose, with_clashing_columns
@@ -52,3 +55,22 @@ def test_a_whole_run_encodes_exactly_the_documents_that_every_stage_keeps(spark,
     tokens = corpus_pipeline.run(spark, write_side_tables(spark, tmp_path, [], [(0, item)]))
     digests = [(number, hashlib.sha256(text.encode()).hexdigest()) for number, text in enumerate(clean)]
     assert_same_rows(tokens.where("n_tokens = size(token_ids)").select("doc_id", "decoded_sha256"), digests)
+
+
+def test_shrinking_the_heaps_collects_garbage(spark):
+    collectors = spark._jvm.java.lang.management.ManagementFactory.getGarbageCollectorMXBeans()
+    interface = spark._jvm.Class.forName("java.lang.management.GarbageCollectorMXBean")
+    count = next(method for method in interface.getDeclaredMethods() if method.getName() == "getCollectionCount")
+    before = sum(count.invoke(collector, None) for collector in collectors)
+    stages.shrink_executor_heaps(spark)
+    assert sum(count.invoke(collector, None) for collector in collectors) > before
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_every_stage_shrinks_the_heaps_before_it_touches_its_input(spark, monkeypatch, name, stage):
+    def stop(session):
+        raise InterruptedError(name)
+
+    monkeypatch.setattr(stages, "shrink_executor_heaps", stop)
+    with pytest.raises(InterruptedError):
+        stage(spark, None, None)
