@@ -5,17 +5,22 @@ The built-in embedding needs no download. One half of it is the TF-IDF vector it
 dimension of its own. The other half is latent semantic analysis (Deerwester et al., 1990), in which words that occur
 together lie close. That half is learned from the filings by randomized subspace iteration (Halko, Martinsson and
 Tropp, 2011). The term vectors are a distributed table; only their small Gram matrix is ever collected.
+
+The matrix of passages by terms is multiplied in blocks of passages, whose number grows with the corpus. A term's vector
+travels once to each block that uses the term, and once back, however many of the block's passages hold it.
 """
 
 from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.operators.passages import METRIC_TERMS, split_passages
-from ledgermill.operators.skew import lookup_join, use_all_cores
+from ledgermill.operators.skew import use_all_cores
 from ledgermill.schemas import METRICS
 from ledgermill.scratch import materialize
 
@@ -27,6 +32,10 @@ QUESTIONS = {metric: f"{name} $" for metric, name in zip(METRICS, METRIC_TERMS)}
 
 MAX_DIMENSIONS = 64
 POWER_ITERATIONS = 2
+# The passages of a block hold about so many terms together, which bounds the memory of a task.
+USES_PER_BLOCK = 1 << 19
+# Runs of a file's lines share a block, so that most of them are outranked before the last shuffle.
+LINE_RUN_BITS = 8
 _PASSAGE_KEY = ["file_name", "line_no"]
 
 
@@ -42,23 +51,80 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-6)
 
 
+def _as_vectors(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(matrix) + 1) * matrix.shape[1], pa.int32()), matrix.ravel())
+
+
 def _mapped(vector: Column, width: int, function: Callable[[np.ndarray], np.ndarray]) -> Column:
     def apply(vectors: pa.Array) -> pa.Array:
-        return pa.array(list(function(_matrix(vectors, width))), pa.list_(pa.float64()))
+        return _as_vectors(function(_matrix(vectors, width)))
 
     return F.arrow_udf(apply, "array<double>")(vector)
 
 
-def _weighted_sum(factor: str, width: int) -> Column:
-    sums = ", ".join(f"sum({factor} * vector[{axis}])" for axis in range(width))
-    return F.expr(f"cast(array({sums}) AS array<double>) AS vector")
+@dataclass(frozen=True)
+class _Blocks:
+    """`total` passages, each in one `block` of `count`, and the `vocabularies`: how often each block uses each term."""
+
+    passages: DataFrame
+    vocabularies: DataFrame
+    count: int
+    total: int
+
+    def apply(self, space: DataFrame, function: Callable, schema: str, *columns: str) -> DataFrame:
+        """Call `function` with the key, `terms` and `columns` of each block's passages, and its rows of `space`."""
+        passages = self.passages.select("block", *_PASSAGE_KEY, "terms", *columns).dropna(subset=_PASSAGE_KEY)
+        terms = self.vocabularies.select("block", "term").join(space, "term")
+        left, right = (side.repartitionById(self.count, "block").groupBy("block") for side in (passages, terms))
+        return left.cogroup(right).applyInArrow(function, schema)
+
+
+def _in_blocks(passages: DataFrame) -> _Blocks:
+    total, uses = passages.agg(F.count("*"), F.sum(F.array_size("terms"))).first()
+    count = max((uses or 0) // USES_PER_BLOCK + 1, passages.sparkSession.sparkContext.defaultParallelism)
+    run = F.hash("file_name", F.shiftright("line_no", LINE_RUN_BITS))
+    passages = passages.withColumn("block", F.pmod(run, F.lit(count)))
+    vocabularies = passages.select("block", F.explode("terms").alias("term")).groupBy("block", "term").count()
+    return _Blocks(passages, materialize(vocabularies), count, total)
+
+
+def _uses(passages: pa.Table, terms: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of each row's key in its block; then, for each use of a term, that number and the row in `terms`."""
+    files = passages["file_name"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+    _, numbers = np.unique(files << 32 | passages["line_no"].to_numpy(), return_inverse=True)
+    held = passages["terms"].combine_chunks()
+    used = pc.index_in(held.flatten(), terms["term"].combine_chunks()).to_numpy().astype(np.intp)
+    return numbers, numbers[pc.list_parent_indices(held).to_numpy()], used
 
 
-def _embedded(passages: DataFrame, space: DataFrame, width: int, *aggregates: Column) -> DataFrame:
-    """Each passage's `vector`, the weighted sum of its terms' vectors, and the `energy` of its TF-IDF vector."""
-    uses = lookup_join(passages.select(*_PASSAGE_KEY, F.explode("terms").alias("term")), space, ["term"])
-    energy = F.expr("sum(weight * weight) AS energy")
-    return uses.groupBy(_PASSAGE_KEY).agg(_weighted_sum("weight", width), energy, *aggregates)
+def _sums(values: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+    """`size` rows, in which each of the `sources` among the rows of `values` is added to its row in `targets`."""
+    sums = np.zeros((values.shape[1], size))
+    for axis, column in enumerate(np.ascontiguousarray(values.T)):
+        sums[axis] = np.bincount(targets, column.take(sources), size)
+    return sums.T
+
+
+def _embedded(terms: pa.Table, users: np.ndarray, used: np.ndarray, size: int, width: int) -> tuple[np.ndarray, ...]:
+    """For `size` passages, the weighted sum of their terms' vectors, and the energy of their TF-IDF vector, or 1."""
+    weights = terms["weight"].to_numpy()[:, None]
+    vectors = _sums(weights * _matrix(terms["vector"].combine_chunks(), width), used, users, size)
+    energies = _sums(weights**2, used, users, size)
+    return vectors, np.where(energies > 0, energies, 1)
+
+
+def _multiplied(blocks: _Blocks, space: DataFrame, width: int) -> DataFrame:
+    """Each `term` with the sum of the embedded passages that hold it, each over its energy, as `vector`."""
+
+    def within_block(passages: pa.Table, terms: pa.Table) -> pa.Table:
+        _, users, used = _uses(passages, terms)
+        vectors, energies = _embedded(terms, users, used, len(passages), width)
+        sums = _sums(vectors / energies, users, used, len(terms))
+        return pa.table({"term": terms["term"], "vector": _as_vectors(sums)}).take(np.unique(used))
+
+    sums = ", ".join(f"sum(vector[{axis}])" for axis in range(width))
+    parts = blocks.apply(space, within_block, "term string, vector array<double>")
+    return parts.groupBy("term").agg(F.expr(f"cast(array({sums}) AS array<double>) AS vector"))
 
 
 def _gram_matrix(space: DataFrame, width: int) -> np.ndarray:
@@ -78,15 +144,16 @@ def learn_latent_space(passages: DataFrame, max_dimensions: int = MAX_DIMENSIONS
     Only directions that are stronger than the average of the whole spectrum stay (Kaiser's rule). Weaker ones tell
     single words apart again, and with all of them the space would know no synonyms.
     """
-    total, width = passages.count(), max_dimensions
-    counts = passages.select(F.explode("terms").alias("term")).groupBy("term").count()
+    return _learned_space(_in_blocks(passages), max_dimensions)
+
+
+def _learned_space(blocks: _Blocks, width: int) -> tuple[DataFrame, int]:
+    total, counts = blocks.total, blocks.vocabularies.groupBy("term").agg(F.sum("count").alias("count"))
     random_vector = f"transform(sequence(1, {width}), axis -> xxhash64(term, axis) / 9e18) AS vector"
     space = materialize(counts.selectExpr("term", f"log1p({total} / count) AS weight", random_vector))
     mean_strength = total / max(min(total, space.count()), 1)
     for iteration in range(1, POWER_ITERATIONS + 1):
-        rows = _embedded(passages, space, width).join(passages.select(*_PASSAGE_KEY, "terms"), _PASSAGE_KEY)
-        sums = rows.withColumn("term", F.explode("terms")).groupBy("term").agg(_weighted_sum("1 / energy", width))
-        product = sums.join(space.drop("vector"), "term")
+        product = _multiplied(blocks, space, width).join(space.drop("vector"), "term")
         product = materialize(product.selectExpr("term", "weight", "transform(vector, x -> weight * x) AS vector"))
         squares, turn = np.linalg.eigh(_gram_matrix(product, width))
         is_last = iteration == POWER_ITERATIONS
@@ -103,8 +170,8 @@ def _cosines(vector: Column, targets: np.ndarray) -> Column:
 
 def _by_learned_space(passages: DataFrame, asked: DataFrame, count: int) -> DataFrame:
     """The passages with their `similarities` to the `count` questions: the mean of the latent and the TF-IDF cosine."""
-    passages = materialize(passages.select("*", _terms("passage")))
-    space, width = learn_latent_space(passages)
+    blocks = _in_blocks(materialize(passages.select("*", _terms("passage"))))
+    space, width = _learned_space(blocks, MAX_DIMENSIONS)
     targets, weights = np.zeros((count, width)), [{} for _ in range(count)]
     for row in space.join(
         F.broadcast(asked.select("number", F.explode(_terms("text")).alias("term"))), "term"
@@ -112,14 +179,20 @@ def _by_learned_space(passages: DataFrame, asked: DataFrame, count: int) -> Data
         targets[row.number] += row.weight * np.array(row.vector)
         weights[row.number][row.term] = row.weight
 
-    def overlap(of_question: dict[str, float]) -> Column:
-        shared = F.sum(F.when(F.col("term").isin(list(of_question)), F.col("weight") ** 2).otherwise(0))
-        return shared / (float(np.linalg.norm(list(of_question.values()))) or 1.0)
+    lengths = np.array([np.linalg.norm(list(of_question.values())) or 1.0 for of_question in weights])
+
+    def within_block(rows: pa.Table, terms: pa.Table) -> pa.Table:
+        numbers, users, used = _uses(rows, terms)
+        vectors, energies = _embedded(terms, users, used, len(rows), width)
+        shared = np.zeros((len(terms), count))
+        for number, of_question in enumerate(weights):
+            shared[:, number] = pc.is_in(terms["term"], pa.array(list(of_question), terms["term"].type)).to_numpy()
+        overlaps = _sums(shared * terms["weight"].to_numpy()[:, None] ** 2, used, users, len(rows)) / lengths
+        means = (_unit_rows(vectors) @ _unit_rows(targets).T + overlaps / np.sqrt(energies)) / 2
+        return rows.select([*_PASSAGE_KEY, "passage"]).append_column("similarities", _as_vectors(means[numbers]))
 
-    rows = _embedded(passages, space, width, F.array(*map(overlap, weights)).alias("overlaps"))
-    rows = rows.withColumn("cosines", _cosines(F.col("vector"), targets))
-    means = "zip_with(cosines, overlaps, (cosine, overlap) -> (cosine + overlap / sqrt(energy)) / 2) AS similarities"
-    return rows.selectExpr(*_PASSAGE_KEY, means).join(passages.drop("terms"), _PASSAGE_KEY)
+    layout = f"{passages.schema.toDDL()}, similarities array<double>"
+    return blocks.apply(space, within_block, layout, "passage")
 
 
 def search_passages(

@@ -90,6 +90,23 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def step_metrics(frame: DataFrame, metric: str) -> list[int]:
+    """Run the frame, and return the value of one of Spark's metrics for each step that has it."""
+    frame.collect()
+    values, steps = [], [frame._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if (name := step.nodeName()) == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif name.endswith("QueryStage"):
+            steps.append(step.plan())
+        else:
+            steps += [step.children().apply(number) for number in range(step.children().size())]
+            if step.metrics().contains(metric):
+                values.append(step.metrics().apply(metric).value())
+    return values
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in (*TABLE_SCHEMAS, "documents", "benchmark"):
