@@ -1,7 +1,9 @@
 """Starting a Spark session and sharing it between jobs."""
 
-from collections.abc import Callable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -20,6 +22,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_ARROW_BATCH_LOCK = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -49,6 +53,18 @@ def splits_hot_join_keys(spark: SparkSession) -> bool:
     return shuffle_width(spark) <= int(setting("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
 
 
+@contextmanager
+def short_arrow_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Allow at most so many `rows` in an Arrow batch. A stream that starts inside the block keeps that for itself."""
+    with _ARROW_BATCH_LOCK:
+        before = int(spark.conf.get(ARROW_BATCH_SETTING))
+        spark.conf.set(ARROW_BATCH_SETTING, before if 0 < before < rows else rows)
+        try:
+            yield
+        finally:
+            spark.conf.set(ARROW_BATCH_SETTING, before)
+
+
 def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> list:
     """Run independent steps as concurrent Spark jobs, wait for all of them, and return their results in order."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -1,6 +1,6 @@
 """State of several rows for each key of a stream, which a streaming aggregate cannot hold, in Spark's state store."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import pandas as pd
@@ -12,6 +12,31 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 # The column that is 1 in the rows of a key's new state, and -1 in those of the state that it replaces.
 SIGN = "sign"
+# Spark hands keys to Python and back in batches that it bounds by rows, and here a row holds a key's whole state.
+# Start a stream that folds with this many rows in a batch, in place of Spark's 10,000.
+STATES_PER_BATCH = 128
+# Plain rows are worked on in runs of about this size.
+RUN_BYTES = 4 << 20
+# A greater pack is compressed. A plain one is known by the marker that every Arrow message starts with.
+MAX_PLAIN_BYTES = 4096
+_ARROW_MARKER = b"\xff\xff\xff\xff"
+
+
+def _packed(rows: pa.RecordBatch) -> bytes:
+    plain = rows.serialize()
+    return plain.to_pybytes() if plain.size <= MAX_PLAIN_BYTES else pa.compress(plain, "zstd", asbytes=True)
+
+
+def _in_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that end as soon as they have `RUN_BYTES`. None is empty."""
+    run, size = [], 0
+    for batch in (batch for batch in batches if batch.num_rows):
+        run.append(batch)
+        if (size := size + batch.nbytes) >= RUN_BYTES:
+            yield pa.concat_batches(run)
+            run, size = [], 0
+    if run:
+        yield pa.concat_batches(run)
 
 
 def fold_by_key(
@@ -30,27 +55,32 @@ def fold_by_key(
         return pa.concat_batches(rows.to_batches())
 
     def loaded(packed: bytes) -> pa.RecordBatch:
+        if not packed.startswith(_ARROW_MARKER):
+            packed = pa.input_stream(pa.py_buffer(packed), "zstd").read()
         return pa.ipc.read_record_batch(pa.py_buffer(packed), layout)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (combined([batch]).sort_by(key) for batch in batches if batch.num_rows):
+        for rows in (combined([batch]).sort_by(key) for batch in _in_runs(batches)):
             runs = pc.run_end_encode(rows[key])
-            packs = [rows[start:end].serialize().to_pybytes() for start, end in pairwise([0, *runs.run_ends.tolist()])]
+            packs = [_packed(rows[start:end]) for start, end in pairwise([0, *runs.run_ends.tolist()])]
             yield pa.record_batch({key: runs.values, "packed": packs})
 
     def merge(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         packs = [bytes(state.get[0])] if state.exists else []
         replaced = [(packed, -1) for packed in packs if retract]
         for arrived in arrivals:
-            packs = [combined([loaded(packed) for packed in (*packs, *arrived["packed"])]).serialize().to_pybytes()]
+            packs = [_packed(combined([loaded(packed) for packed in (*packs, *arrived["packed"])]))]
         state.update(tuple(packs))
         yield pd.DataFrame([*replaced, (packs[0], 1)], columns=["packed", SIGN])
 
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed, sign in zip(batch["packed"], batch[SIGN]):
+                rows = loaded(packed.as_py())
+                yield rows.append_column(SIGN, pa.repeat(sign, rows.num_rows))
+
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (batch for batch in batches if batch.num_rows):
-            states = [loaded(packed) for packed in batch["packed"].to_pylist()]
-            signs = batch[SIGN].to_numpy().repeat([rows.num_rows for rows in states])
-            yield pa.concat_batches(states).append_column(SIGN, pa.array(signs))
+        return _in_runs(signed(batches))
 
     packed = stream.mapInArrow(pack, f"{stream.select(key).schema.toDDL()}, packed binary")
     merged = packed.groupBy(key).applyInPandasWithState(

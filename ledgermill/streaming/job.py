@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgermill.scratch import materialize, scratch_scope
+from ledgermill.session import short_arrow_batches
 from ledgermill.sinks.store import Draft, TableStore
 
 
@@ -20,6 +21,8 @@ class StreamingJob(ABC):
     # The tables that `start` takes, in order: first as streams, then as plain DataFrames.
     STREAMED: tuple[str, ...]
     STATIC: tuple[str, ...] = ()
+    # The most rows that the stream hands to Python at once, if its rows are too large for the session's number.
+    ARROW_BATCH_ROWS: int | None = None
 
     def __init__(self, store: TableStore, every: str | None = None):
         self.store, self.every = store, every
@@ -55,4 +58,8 @@ class StreamingJob(ABC):
                     write_batch(draft, rows)
                     draft.progress[job] = number
 
-        return self._writer(stream).outputMode("update").foreachBatch(publish_once).start()
+        writer = self._writer(stream).outputMode("update").foreachBatch(publish_once)
+        if self.ARROW_BATCH_ROWS is None:
+            return writer.start()
+        with short_arrow_batches(stream.sparkSession, self.ARROW_BATCH_ROWS):
+            return writer.start()

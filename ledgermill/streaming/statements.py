@@ -27,7 +27,7 @@ from ledgermill.schemas import CASH, DOCUMENTS, INCOME
 from ledgermill.scratch import materialize
 from ledgermill.sinks.partitioned import PartitionedTable, id_run
 from ledgermill.sinks.store import Draft
-from ledgermill.streaming.folding import SIGN, fold_by_key
+from ledgermill.streaming.folding import SIGN, STATES_PER_BATCH, fold_by_key
 from ledgermill.streaming.job import StreamingJob
 
 # A company's series is cut into stretches, each of one fiscal year and one run of document ids.
@@ -96,6 +96,7 @@ class YearlySummary(StreamingJob):
     """
 
     STREAMED = (DOCUMENTS, INCOME.table, CASH.table)
+    ARROW_BATCH_ROWS = STATES_PER_BATCH
     SUMS = "yearly_sums"
 
     def start(self, documents: DataFrame, income_statements: DataFrame, cash_flows: DataFrame) -> StreamingQuery:
