@@ -37,3 +37,11 @@ def test_the_yearly_summary_takes_few_blocks_at_a_time(spark, tmp_path):
     folder = write_tables(tmp_path, gold_documents=rows, income_statements=rows, cash_flows=rows)
     summary = streams.stream_summary_statistics(spark, folder)
     assert rows_of(summary.select("filings", "avg_revenue_billions")) == [(len(rows), 3.0)]
+
+
+def test_revenue_growth_takes_few_companies_at_a_time(spark, tmp_path):
+    documents = [{"id": number, "company_name": str(number // 2), "fiscal_year": "2020"} for number in range(600)]
+    income = [{"id": number, "document_id": number, "revenue": 100 + number % 2} for number in range(600)]
+    folder = write_tables(tmp_path, gold_documents=documents, income_statements=income)
+    growth = streams.stream_revenue_growth(spark, folder)
+    assert rows_of(growth.groupBy("revenue_growth_percent").count()) == [(1.0, 300)]
