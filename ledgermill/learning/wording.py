@@ -7,7 +7,7 @@ A passage gets the label of its surest phrase, so every verdict comes with a phr
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.operators.skew import lookup_join
+from ledgermill.operators.skew import lookup_join, skew_join
 from ledgermill.scratch import materialize
 
 LONGEST_PHRASE = 5
@@ -43,9 +43,16 @@ def learn_wordings(labelled: DataFrame) -> DataFrame:
 
 
 def label_passages(passages: DataFrame, wordings: DataFrame) -> DataFrame:
-    """The distinct rows whose `passage` states a metric's figure, with that `metric`, its `confidence` and `phrase`."""
-    matched = lookup_join(_with_phrases(passages), wordings, ["phrase"]).groupBy(passages.columns)
-    surest = matched.agg(F.max(F.struct("confidence", "phrase", "metric")).alias("surest"))
-    return surest.select(
-        *passages.columns, "surest.metric", "surest.confidence", "surest.phrase"
-    ).dropna(subset="metric")
+    """The distinct rows whose `passage` states a metric's figure, with that `metric`, its `confidence` and `phrase`.
+
+    A passage has about five phrases for each word. So they carry only its number, and wordings only their rank: the
+    greatest rank is kept as the phrases go by, where the greatest wording could only be found by sorting them all.
+    """
+    number = F.monotonically_increasing_id()
+    ranked = materialize(wordings.orderBy("confidence", "phrase", "metric").withColumn("_rank", number))
+    stating = materialize(passages.where(F.col("passage").rlike(_AMOUNT)).withColumn("_row", number))
+    phrases = _with_phrases(stating.select("_row", "passage")).drop("passage")
+    matched = lookup_join(phrases, ranked.select("phrase", "_rank"), ["phrase"])
+    surest = matched.groupBy("_row").agg(F.max("_rank").alias("_rank"))
+    labels = skew_join(surest, ranked.dropna(subset="metric"), ["_rank"])
+    return stating.join(labels, "_row").select(*passages.columns, "metric", "confidence", "phrase").distinct()
