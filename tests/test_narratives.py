@@ -4,9 +4,10 @@ import re
 
 import pyarrow.parquet as pq
 
+from ledgermill.learning.narratives import records_from_narratives
 from ledgermill.plans import loading
 from ledgermill.schemas import GOLD_TABLES, METRICS
-from tests.support import assert_same_rows, rows_of, sample_data, write_tables
+from tests.support import assert_same_rows, rows_of, sample_data, step_metrics, table, write_tables
 
 
 def first_amount(line: str) -> float | None:
@@ -56,3 +57,16 @@ def test_hand_made_narratives_are_loaded_or_quarantined(spark, tmp_path, store):
     assert_same_rows(loaded.select(loaded.columns[:8]), expected)
     assert [store.current().read(name).count() for name in GOLD_TABLES] == [2] * 4
     assert rows_of(store.current().read("quarantine").select("reason")) == [("null_header",)] * 4
+
+
+def test_the_memory_of_a_task_does_not_follow_the_phrases_of_its_filings(spark):
+    words = [first + second for first in "abcdefghijklmnopqrst" for second in "abcdefghijklmnopqrst"]
+    known = [(word, "revenue", 0.7) for word in words]
+    wordings = spark.createDataFrame(known, "phrase string, metric string, confidence double")
+
+    def peak_bytes(lines: int) -> int:
+        text = "\n".join(f"{' '.join(words)} ${number}" for number in range(lines))
+        texts = table(spark, "reworded_texts", [{"file_name": "a", "text": text}])
+        return max(step_metrics(records_from_narratives(texts, wordings), "peakMemory"))
+
+    assert peak_bytes(400) < peak_bytes(4) + (16 << 20)
