@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.llm.corpus import ROW_KEY, unpacked, with_row_key
@@ -72,6 +72,12 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(line != "").withColumns({"line_id": F.xxhash64(line), "line_check": F.xxhash64(F.lit(1), line)})
 
 
+def _in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows in another session, whose settings decide the meaning of the steps that are added there."""
+    # A union belongs to the session of its first side. The optimizer drops it, as that side is known to be empty.
+    return spark.range(1).select().where(F.lit(False)).unionByName(rows, allowMissingColumns=True)
+
+
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each distinct line's number of `copies` and its `buckets`, one for each band.
 
@@ -87,13 +93,18 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     starts = [f"least(start | {2 * step}, last)" for step in range(SHINGLES_PER_ROW)]
     hashes = {f"h{step}": f"xxhash64(substring(wide, {at}, {width})) >> 32" for step, at in enumerate(starts)}
     hashed = runs.selectExpr("line_id", "start", *(f"{value} AS {name}" for name, value in hashes.items()))
-    # Hashes and factors have 32 bits, so no product overflows. The shift keeps the low half of it.
-    factors = [int.from_bytes(sha256(str(place).encode()).digest()[:4]) | 1 for place in range(count)]
-    minima = [f"min(least({', '.join(f'({name} * {factor}L) << 32' for name in hashes)}))" for factor in factors]
+    # A factor stands in the high half of a long, so a product that wraps around keeps just the 32 bits that count.
+    digests = (sha256(str(place).encode()).digest() for place in range(count))
+    factors = [(int.from_bytes(digest[:4], signed=True) | 1) << 32 for digest in digests]
+    # Checking for overflow costs more than multiplying. Called by its name, `*` follows the session of its frame.
+    wrapping = lines.sparkSession.newSession()
+    wrapping.conf.set("spark.sql.ansi.enabled", "false")
+    minima = [f"min(least({', '.join(f'`*`({name}, {factor}L)' for name in hashes)}))" for factor in factors]
     bands = [f"xxhash64({band}, {', '.join(minima[band :: similarity.bands])})" for band in range(similarity.bands)]
-    return hashed.groupBy("line_id").agg(
+    signatures = _in_session(hashed, wrapping).groupBy("line_id").agg(
         F.expr("count_if(start = 1) AS copies"), F.expr(f"array({', '.join(bands)}) AS buckets")
     )
+    return _in_session(signatures, lines.sparkSession)
 
 
 def _bucket_members(signatures: DataFrame) -> DataFrame:

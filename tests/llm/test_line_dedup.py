@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from hashlib import sha256
 from itertools import combinations
 from string import ascii_lowercase
 
@@ -47,6 +48,21 @@ def test_duplicates_equal_brute_force_without_python(spark, python_steps):
     assert python_steps(found) == []
 
 
+def test_signatures_are_exact_without_a_check_for_overflow_in_each_product(spark, capsys):
+    line = prose(3, 30)
+    signatures = line_dedup._signatures(line_dedup._lines(corpus(spark, [line, line])), LineSimilarity())
+    pieces = spark.createDataFrame([(shingle.encode("utf-16-le"),) for shingle in shingles(line)], "wide binary")
+    hashes = [value >> 32 for (value,) in pieces.selectExpr("xxhash64(wide)").collect()]
+    factors = [int.from_bytes(sha256(str(place).encode()).digest()[:4]) | 1 for place in range(24)]
+    minima = [f"{min((value * factor + 2**31) % 2**32 - 2**31 for value in hashes) << 32}L" for factor in factors]
+    bands = spark.range(1).selectExpr(*(f"xxhash64({band}, {', '.join(minima[band::8])})" for band in range(8)))
+    assert [(row.copies, *row.buckets) for row in signatures.collect()] == [(2, *bands.first())]
+    signatures.explain("codegen")
+    code = capsys.readouterr().out
+    assert "hashUnsafeBytes" in code and "Union" not in code and code.count("multiplyExact") < len(factors)
+    assert signatures.sparkSession is spark and spark.conf.get("spark.sql.ansi.enabled") == "true"
+
+
 def from_template(count: int, id_chars: int = 8, letters: str = "0123456789") -> list[str]:
     """Made-up notices that differ only in an id."""
     draw = random.Random(count)
