@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions.numbers import WRITTEN_AMOUNT, is_finite
 from ledgermill.functions.text import lines
 from ledgermill.learning.wording import label_passages
-from ledgermill.operators.skew import use_all_cores
+from ledgermill.operators.skew import tasks_for, use_all_cores
 from ledgermill.schemas import DEFAULT_HEADERS, METRICS
 
 
@@ -30,7 +30,8 @@ def records_from_narratives(texts: DataFrame, wordings: DataFrame) -> DataFrame:
     )
     passages = use_all_cores(texts, "file_name").select("file_name", F.posexplode(prose).alias("line_no", "passage"))
     stated = label_passages(passages, wordings).withColumn("amount", _first_amount(F.col("passage")))
-    surest = stated.where(is_finite(F.col("amount"))).groupBy("file_name").agg(
+    tasks = tasks_for(texts.select("file_name", "text"))
+    surest = stated.where(is_finite(F.col("amount"))).repartition(tasks, "file_name").groupBy("file_name").agg(
         *(F.expr(f"max_by(amount, (confidence, -line_no)) FILTER (WHERE metric = '{name}') {name}") for name in METRICS)
     )
-    return headers.join(surest, "file_name", "left")
+    return headers.repartition(tasks, "file_name").join(surest, "file_name", "left")

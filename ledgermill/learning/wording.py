@@ -7,7 +7,7 @@ A passage gets the label of its surest phrase, so every verdict comes with a phr
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.operators.skew import lookup_join, skew_join
+from ledgermill.operators.skew import lookup_join, tasks_for
 from ledgermill.scratch import materialize
 
 LONGEST_PHRASE = 5
@@ -15,6 +15,8 @@ LONGEST_PHRASE = 5
 # a rare, exact phrase like "funds from operations" beat a common one inside it.
 DOUBT = 0.25
 MIN_CONFIDENCE = 0.6
+# If no phrase repeats, the counts of a text's phrases take some fifty times the memory of that text.
+LABELLED_BYTES_PER_TASK = 4 << 20
 _AMOUNT = r"\(?\$[0-9][0-9,.]*+\)?"
 
 
@@ -33,8 +35,15 @@ def _with_phrases(passages: DataFrame) -> DataFrame:
 
 
 def learn_wordings(labelled: DataFrame) -> DataFrame:
-    """Each telling `phrase` with its `metric`, null if it points to none of them, and its `confidence`."""
-    counts = _with_phrases(labelled.select("passage", "metric").distinct()).groupBy("phrase", "metric").count()
+    """Each telling `phrase` with its `metric`, null if it points to none of them, and its `confidence`.
+
+    Phrases are first counted in lanes of bounded size, so a common one leaves a lane only once for each label.
+    """
+    examples = labelled.select("passage", "metric")
+    tasks = tasks_for(examples, LABELLED_BYTES_PER_TASK)
+    laned = examples.distinct().withColumn("_lane", F.pmod(F.xxhash64("passage"), F.lit(tasks)).cast("int"))
+    in_lanes = _with_phrases(laned.repartitionById(tasks, "_lane")).groupBy("_lane", "phrase", "metric").count()
+    counts = in_lanes.repartition(tasks, "phrase").groupBy("phrase", "metric").agg(F.sum("count").alias("count"))
     wordings = counts.groupBy("phrase").agg(
         F.max(F.struct("count", "metric"))["metric"].alias("metric"),
         (F.max("count") / (F.sum("count") + DOUBT)).alias("confidence"),
@@ -47,12 +56,17 @@ def label_passages(passages: DataFrame, wordings: DataFrame) -> DataFrame:
 
     A passage has about five phrases for each word. So they carry only its number, and wordings only their rank: the
     greatest rank is kept as the phrases go by, where the greatest wording could only be found by sorting them all.
+    Every step that holds passages is dealt over as many tasks as their size asks for.
     """
     number = F.monotonically_increasing_id()
     ranked = materialize(wordings.orderBy("confidence", "phrase", "metric").withColumn("_rank", number))
     stating = materialize(passages.where(F.col("passage").rlike(_AMOUNT)).withColumn("_row", number))
+    tasks = tasks_for(stating)
+    stating = stating.repartition(tasks, "_row")
     phrases = _with_phrases(stating.select("_row", "passage")).drop("passage")
-    matched = lookup_join(phrases, ranked.select("phrase", "_rank"), ["phrase"])
-    surest = matched.groupBy("_row").agg(F.max("_rank").alias("_rank"))
-    labels = skew_join(surest, ranked.dropna(subset="metric"), ["_rank"])
-    return stating.join(labels, "_row").select(*passages.columns, "metric", "confidence", "phrase").distinct()
+    # Rows stay in their tasks while the wordings are broadcast, and then Spark leaves out the next two shuffles.
+    matched = lookup_join(phrases, ranked.select("phrase", "_rank"), ["phrase"], unique=True)
+    surest = matched.repartition(tasks, "_row").groupBy("_row").agg(F.max("_rank").alias("_rank"))
+    labels = lookup_join(surest, ranked.dropna(subset="metric"), ["_rank"], unique=True).repartition(tasks, "_row")
+    labelled = stating.join(labels, "_row").select(*passages.columns, "metric", "confidence", "phrase")
+    return labelled.repartition(tasks, *passages.columns).distinct()

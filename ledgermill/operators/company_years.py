@@ -17,11 +17,15 @@ def is_four_digit_year(fiscal_year: Column) -> Column:
 
 
 def with_statements(documents: DataFrame, gold: GoldTables, *statements: Statement) -> DataFrame:
-    """Add to each `document_id` the metrics of its newest row in each statement table, and its number of rows there."""
+    """Add to each `document_id` the metrics of its newest row in each statement table, and its number of rows there.
+
+    Spark aggregates a struct by sorting, and the join reuses that order. So a task holds one sort for each table,
+    where a column for each metric would make it hold two hash tables besides.
+    """
     for statement in statements:
-        newest = [F.expr(f"max_by({metric}, id) AS {metric}") for metric in statement.metrics]
-        per_document = gold.of(statement).groupBy("document_id").agg(*newest, F.count("*").alias(ROW_COUNTS[statement]))
-        documents = documents.join(per_document, "document_id", "left")
+        newest, rows = F.max_by(F.struct(*statement.metrics), "id").alias("newest"), ROW_COUNTS[statement]
+        per_document = gold.of(statement).groupBy("document_id").agg(newest, F.count("*").alias(rows))
+        documents = documents.join(per_document.select("document_id", "newest.*", rows), "document_id", "left")
     return documents.fillna(0, [ROW_COUNTS[statement] for statement in statements])
 
 

@@ -13,6 +13,8 @@ from ledgermill.session import shuffle_width, splits_hot_join_keys
 
 FEW_FILES = 32
 MAX_BROADCAST_BYTES = 16 << 20
+MAX_HASHED_BYTES_PER_TASK = 64 << 20
+MIN_TASK_BYTES, MAX_TASK_BYTES = 256 << 10, 16 << 20
 # Keys with a smaller share of the rows are never salted, which bounds the list of hot keys at 2,000.
 MIN_HOT_SHARE = 0.001
 
@@ -73,17 +75,35 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     return tiles.drop("_row", "_column")
 
 
-def lookup_join(many: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def _plain_bytes(rows: DataFrame) -> int:
+    return rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
+def lookup_join(
+    many: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", unique: bool = False
+) -> DataFrame:
     """Join a table that is expected to be small. It is measured, and broadcast only if it really is.
 
-    This spares `many` its shuffle even when the table's source tells Spark nothing about its size.
+    This spares `many` its shuffle even when the table's source tells Spark nothing about its size. A larger table
+    with `unique` keys spreads evenly. If its parts are small, each task hashes its own, and `many` goes by unsorted.
     """
-    size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    size = _plain_bytes(table)
     if size > MAX_BROADCAST_BYTES:
-        return skew_join(many, table, keys, how)
+        is_hashed = unique and size <= MAX_HASHED_BYTES_PER_TASK * shuffle_width(table.sparkSession)
+        return skew_join(many, table.hint("shuffle_hash") if is_hashed else table, keys, how)
     return many.join(F.broadcast(table), list(keys), how)
 
 
+def tasks_for(rows: DataFrame, max_task_bytes: int | None = None) -> int:
+    """Over how many tasks to deal `rows`: one for each core, or as near to that as keeps them from being tiny or huge.
+
+    Spark sizes its tasks by compressed bytes, and never makes more of them than the session's shuffle width.
+    """
+    size = _plain_bytes(rows)
+    for_cores = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES + 1)
+    return max(for_cores, math.ceil(size / (max_task_bytes or MAX_TASK_BYTES)))
+
+
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Spread a scan of very few files over the cluster before costly per-row work. Any larger scan stays put."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

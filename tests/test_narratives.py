@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from ledgermill.learning.narratives import records_from_narratives
 from ledgermill.plans import loading
 from ledgermill.schemas import GOLD_TABLES, METRICS
+from ledgermill.sinks.gold import LOADED_RECORDS
 from tests.support import assert_same_rows, rows_of, sample_data, step_metrics, table, write_tables
 
 
@@ -70,3 +71,13 @@ def test_the_memory_of_a_task_does_not_follow_the_phrases_of_its_filings(spark):
         return max(step_metrics(records_from_narratives(texts, wordings), "peakMemory"))
 
     assert peak_bytes(400) < peak_bytes(4) + (16 << 20)
+
+
+def test_reading_the_loaded_tables_back_takes_one_sort_for_each_and_no_hash_table(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = [{"file_name": f"{number}", "text": f"Oak\nfiscal 2020\nTakings came to ${number}."} for number in range(9)]
+    labelled = [{"passage": "Takings came to $1.", "metric": "revenue"}]
+    folder = write_tables(tmp_path, reworded_texts=texts, labelled_passages=labelled)
+    loaded = loading.narrative_to_gold_tables(spark, folder)
+    assert len(step_metrics(loaded, "peakMemory")) == len([*GOLD_TABLES, LOADED_RECORDS])
+    assert_same_rows(loaded.select("file_name", "revenue"), [(f"{number}", float(number)) for number in range(9)])

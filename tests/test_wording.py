@@ -1,10 +1,14 @@
 """Labelling passages by their surest phrase. All passages and wordings are made up."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
-from ledgermill.learning.wording import label_passages
+from ledgermill.learning import wording
+from ledgermill.learning.wording import label_passages, learn_wordings
 from ledgermill.operators import skew
-from tests.support import assert_same_rows, step_metrics
+from tests.support import assert_same_rows, plan_of, rows_of, step_metrics
 
 WORDINGS = "phrase string, metric string, confidence double"
 
@@ -30,3 +34,31 @@ def test_a_task_holds_no_copy_of_a_passage_for_each_of_its_phrases(spark, config
         return max(step_metrics(label_passages(passages, wordings), "peakMemory"))
 
     assert peak_bytes(400) < peak_bytes(4) + (16 << 20)
+
+
+def test_more_passages_make_more_tasks_and_not_larger_ones(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(skew, "MAX_TASK_BYTES", 20_000, raising=False)
+    count = 1000 * spark.sparkContext.defaultParallelism
+    passages = spark.range(count, numPartitions=1).selectExpr("id", "'Takings came to $' || id AS passage")
+    labelled = label_passages(passages, spark.createDataFrame([("takings", "revenue", 0.7)], WORDINGS))
+    sizes = Counter(rows_of(labelled.select(F.spark_partition_id())))
+    assert sizes.total() == count and max(sizes.values()) < 500
+
+
+def test_phrases_are_not_sorted_to_meet_wordings_that_outgrow_a_broadcast(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    passages = spark.createDataFrame([("Takings: $1",)], "passage string")
+    labelled = label_passages(passages, spark.createDataFrame([("takings", "revenue", 0.7)], WORDINGS))
+    assert "ShuffledHashJoin [phrase" in plan_of(labelled) and "Sort [phrase" not in plan_of(labelled)
+    assert_same_rows(labelled, [("Takings: $1", "revenue", 0.7, "takings")])
+
+
+@pytest.mark.parametrize("bytes_per_task", [100, 1 << 20])
+def test_each_distinct_example_counts_once_in_any_number_of_lanes(spark, monkeypatch, bytes_per_task):
+    monkeypatch.setattr(wording, "LABELLED_BYTES_PER_TASK", bytes_per_task)
+    examples = [(f"Takings ${number}", "revenue" if number % 4 else None) for number in range(20)] * 2
+    wordings = learn_wordings(spark.createDataFrame([*examples, (None, "revenue")], "passage string, metric string"))
+    phrases = ["^", "takings", "$", "^ takings", "takings $", "^ takings $"]
+    assert_same_rows(wordings, [(phrase, "revenue", 15 / (20 + wording.DOUBT)) for phrase in phrases])
