@@ -22,6 +22,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermill.functions.evaluation import computed_once
 from ledgermill.llm.corpus import ROW_KEY, unpacked, with_row_key
 from ledgermill.llm.stages import stored, stored_lookup, stores_result
 from ledgermill.llm.union_find import union_find, with_root
@@ -33,6 +34,12 @@ LINE_KEY = ["line_id", "line_check"]
 # Taking many shingles in one row spreads the cost of finding and updating the line's aggregate. Powers of two.
 SHINGLES_PER_ROW = 32
 FLIPS_PER_ROW = 16
+HASHES = [f"h{step}" for step in range(SHINGLES_PER_ROW)]
+# So many products still fit in a method that the JVM compiles.
+SEED_PRODUCTS = 168
+CHAR_BYTES = {"UTF-16LE": 2, "UTF-32": 4}
+# A task that gathers shingles into sets holds about 17 bytes for each of them.
+SHINGLES_PER_TASK = 6_000_000
 PARITY_WORDS = [f"parity_{word}" for word in range(16)]
 # Ranking one shingle of a line costs about as much as meeting this many lines in each of its buckets. So a bucket is
 # crowded if its lines outside the largest set number more than this times the mean shingles of its lines.
@@ -78,64 +85,100 @@ def _in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
     return spark.range(1).select().where(F.lit(False)).unionByName(rows, allowMissingColumns=True)
 
 
+def _widened(lines: DataFrame, encoding: str, similarity: LineSimilarity) -> DataFrame:
+    """Each `line` as `wide` bytes, where a shingle is found without scanning, and the start of its `last` shingle."""
+    wide = lines.withColumn("wide", F.expr(f"coalesce(encode(line, '{encoding}'), x'')")).drop("line")
+    width = CHAR_BYTES[encoding] * similarity.shingle_chars
+    return wide.withColumn("last", F.expr(f"greatest(length(wide) - {width - 1}, 1)"))
+
+
+def _hashed_runs(wide: DataFrame, encoding: str, similarity: LineSimilarity) -> DataFrame:
+    """In place of each `wide` line, rows with the 64-bit `HASHES` of its shingles from `start` on. The last may repeat.
+
+    Spark compiles these columns, but would interpret a function over an array, shingle by shingle.
+    """
+    unit, others = CHAR_BYTES[encoding], wide.drop("wide", "last").columns
+    width = unit * similarity.shingle_chars
+    runs = wide.selectExpr("*", f"explode(sequence(1, last, {unit * SHINGLES_PER_ROW})) AS start")
+    # A run's start and a step within it share no bit, so OR adds them without the overflow check of a sum.
+    starts = (f"least(start | {unit * step}, last)" for step in range(SHINGLES_PER_ROW))
+    hashes = (F.expr(f"xxhash64(substring(wide, {at}, {width})) AS {name}") for name, at in zip(HASHES, starts))
+    return runs.select(*others, "start", *hashes)
+
+
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each distinct line's number of `copies` and its `buckets`, one for each band.
 
-    In UTF-16 a shingle is found without scanning the line; for signatures alone, a character beyond U+FFFF counts
-    as two. Each shingle is hashed once, and each permutation multiplies that hash by an odd factor of its own,
-    modulo 2³². The factors are unrelated, so a shingle that is least under one is no likelier to be so under another.
+    For signatures alone, a character beyond U+FFFF counts as two. Each shingle is hashed once, and each permutation
+    multiplies that hash by an odd factor of its own, modulo 2³². The factors are unrelated, so a shingle that is
+    least under one is no likelier to be so under another.
+
+    Every minimum starts from a `seed`: that of the line's last few shingles. So it changes less often within a run,
+    and the processor mispredicts fewer branches.
     """
-    width, count = 2 * similarity.shingle_chars, similarity.bands * similarity.band_rows
-    wide = lines.selectExpr("line_id", "coalesce(encode(line, 'UTF-16LE'), x'') AS wide")
-    wide = wide.selectExpr("*", f"greatest(length(wide) - {width - 1}, 1) AS last")
-    runs = wide.selectExpr("*", f"explode(sequence(1, last, {2 * SHINGLES_PER_ROW})) AS start")
-    # A run's start and a step within it share no bit, so OR adds them without the overflow check of a sum.
-    starts = [f"least(start | {2 * step}, last)" for step in range(SHINGLES_PER_ROW)]
-    hashes = {f"h{step}": f"xxhash64(substring(wide, {at}, {width})) >> 32" for step, at in enumerate(starts)}
-    hashed = runs.selectExpr("line_id", "start", *(f"{value} AS {name}" for name, value in hashes.items()))
-    # A factor stands in the high half of a long, so a product that wraps around keeps just the 32 bits that count.
-    digests = (sha256(str(place).encode()).digest() for place in range(count))
-    factors = [(int.from_bytes(digest[:4], signed=True) | 1) << 32 for digest in digests]
+    digests = (sha256(str(place).encode()).digest() for place in range(similarity.bands * similarity.band_rows))
+    factors = [int.from_bytes(digest[:4], signed=True) | 1 for digest in digests]
     # Checking for overflow costs more than multiplying. Called by its name, `*` follows the session of its frame.
     wrapping = lines.sparkSession.newSession()
     wrapping.conf.set("spark.sql.ansi.enabled", "false")
-    minima = [f"min(least({', '.join(f'`*`({name}, {factor}L)' for name in hashes)}))" for factor in factors]
+    wide = _widened(_in_session(lines.select("line_id", "line"), wrapping), "UTF-16LE", similarity)
+
+    def products(hashes: list[str], factor: int) -> str:
+        return ", ".join(f"`*`({value}, {factor})" for value in hashes)
+
+    tail = [f"tail_{step}" for step in range(max(SEED_PRODUCTS // len(factors), 2))]
+    ends = (f"substring(wide, greatest(last - {2 * at}, 1), {2 * similarity.shingle_chars})" for at in range(len(tail)))
+    seeded = wide.selectExpr("*", *(f"int(xxhash64({end}) >> 32) AS {name}" for name, end in zip(tail, ends)))
+    seeds = (f"least({products(tail, factor)}) AS seed_{at}" for at, factor in enumerate(factors))
+    seeded = seeded.selectExpr("line_id", "wide", f"greatest(last - {2 * len(tail)}, 1) AS last", *seeds)
+    run = [f"int(shiftright({name}, 32))" for name in HASHES]
+    minima = [f"bigint(min(least(seed_{at}, {products(run, factor)}))) << 32" for at, factor in enumerate(factors)]
     bands = [f"xxhash64({band}, {', '.join(minima[band :: similarity.bands])})" for band in range(similarity.bands)]
-    signatures = _in_session(hashed, wrapping).groupBy("line_id").agg(
+    signatures = _hashed_runs(seeded, "UTF-16LE", similarity).groupBy("line_id").agg(
         F.expr("count_if(start = 1) AS copies"), F.expr(f"array({', '.join(bands)}) AS buckets")
     )
     return _in_session(signatures, lines.sparkSession)
 
 
 def _bucket_members(signatures: DataFrame) -> DataFrame:
-    """The lines of each bucket that has several, with its `size` and its `hub`: the line with most copies."""
-    entries = signatures.select("line_id", "copies", F.explode("buckets").alias("bucket"))
-    rank = F.col("copies") + F.col("line_id") / 2.0**64
-    buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.max_by("line_id", rank).alias("hub"), F.bit_xor("line_id").alias("both")
-    )
+    """The lines of each bucket that has several, with its `size` and `hub`: of three or more, that with most copies."""
+    bands = F.array(signatures.drop("line_id", "copies").columns)
+    entries = signatures.select("line_id", "copies", F.explode(bands).alias("bucket"))
+    size, rank = F.count("*").alias("size"), F.col("copies") + F.col("line_id") / 2.0**64
+    # Nearly all entries are alone in their buckets, so they are shuffled with no more than their line's id.
+    buckets = entries.groupBy("bucket").agg(size, F.max("line_id").alias("hub"), F.min("line_id").alias("other"))
     buckets = stored(buckets.where("size > 1"))
-    # Most buckets hold two lines, and the aggregate already names both.
-    of_two = buckets.where("size = 2").selectExpr("bucket", "size", "hub", "explode(array(hub, hub ^ both)) AS line_id")
-    larger = buckets.where("size > 2").drop("both")
-    in_larger = lookup_join(entries.drop("copies"), larger.select("bucket"), ["bucket"], "left_semi")
-    return of_two.unionByName(skew_join(in_larger, larger, ["bucket"]))
+    # Most other buckets hold two lines, and the aggregate already names both.
+    of_two = buckets.where("size = 2").selectExpr("bucket", "size", "hub", "explode(array(hub, other)) AS line_id")
+    in_larger = stored(lookup_join(entries, buckets.where("size > 2").select("bucket"), ["bucket"], "left_semi"))
+    larger = in_larger.groupBy("bucket").agg(size, F.max_by("line_id", rank).alias("hub"))
+    return of_two.unionByName(skew_join(in_larger.drop("copies"), larger, ["bucket"]))
 
 
-def _shingles(line: str, similarity: LineSimilarity) -> Column:
-    """The 64-bit hashes of all shingles of a line. They are cut from UTF-32, where every character has four bytes."""
-    width = 4 * similarity.shingle_chars
+def _total(rows: DataFrame, size: Column) -> int:
+    return rows.select(F.sum(size)).first()[0] or 0
 
-    def hashes(wide: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(wide) - (width - 1), F.lit(1)), F.lit(4))
-        return F.transform(starts, lambda start: F.xxhash64(F.substring(wide, start, width)))
 
-    return F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]
+def _shingle_sets(lines: DataFrame, most_shingles: int, similarity: LineSimilarity) -> DataFrame:
+    """For each value of the columns beside `line`, the hashes of the distinct `shingles` of all its lines together.
+
+    The lines, which have `most_shingles` in all, are dealt out before they are cut, so no shingle is shuffled.
+    """
+    keys, cores = lines.drop("line").columns, lines.sparkSession.sparkContext.defaultParallelism
+    dealt = lines.repartition(max(most_shingles // SHINGLES_PER_TASK + 1, cores), *keys)
+    shingles = F.array_distinct(F.flatten(F.collect_list("run"))).alias("shingles")
+    hashed = _hashed_runs(_widened(dealt, "UTF-32", similarity), "UTF-32", similarity)
+    # Written inside `collect_list`, the hashes would be interpreted along with it.
+    return hashed.select(*keys, computed_once(F.array(HASHES)).alias("run")).groupBy(keys).agg(shingles)
+
+
+def _own_shingles(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    return _shingle_sets(texts.select("line_id", "line"), _total(texts, F.octet_length("line")), similarity)
 
 
 def _parities(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line's number of distinct `shingles`, and a bitmap in which every one of them flips one bit."""
-    sets = texts.select("line_id", F.array_distinct(_shingles("line", similarity)).alias("shingles"))
+    sets = _own_shingles(texts, similarity)
     starts = f"sequence(0, size(shingles) - 1, {FLIPS_PER_ROW})"
     runs = sets.selectExpr("*", "bigint(size(shingles)) AS size", f"explode({starts}) AS start")
     steps, flips = range(FLIPS_PER_ROW), []
@@ -164,15 +207,18 @@ def _may_be_similar(similarity: LineSimilarity) -> Column:
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The `left` and `right` lines that are similar enough by all their shingles, of which they have `both`."""
-    for end in ("left", "right"):
-        pairs = skew_join(pairs, _side(texts.select("line_id", "line"), end), [end])
+    pairs = stored(pairs)
+    ends = pairs.withColumn("line_id", F.explode(F.array("left", "right")))
+    lines = lookup_join(texts.select("line_id", "line"), ends, ["line_id"]).drop("line_id")
+    unions = _shingle_sets(lines, _total(pairs, F.col("both")), similarity)
     part, whole = similarity.ratio
-    union = F.size(F.array_union(_shingles("left_line", similarity), _shingles("right_line", similarity)))
-    return pairs.where(union.cast("long") * (whole + part) <= F.col("both") * whole).select("left", "right")
+    is_similar = F.size("shingles").cast("long") * (whole + part) <= F.col("both") * whole
+    return unions.where(is_similar).select("left", "right")
 
 
 def _pairs_with_hubs(members: DataFrame, parities: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    pairs = members.where("line_id != hub").selectExpr("line_id AS left", "hub AS right").distinct()
+    ends = "least(line_id, hub) AS left", "greatest(line_id, hub) AS right"
+    pairs = members.where("line_id != hub").selectExpr(*ends).distinct()
     for end in ("left", "right"):
         pairs = skew_join(pairs, _side(parities, end), [end])
     return pairs.where(_may_be_similar(similarity)).selectExpr("left", "right", _BOTH)
@@ -220,8 +266,8 @@ def _prefix_members(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     near duplicate detection", 2008). A shingle that leaves this greater share `is_early`.
     """
     part, whole = similarity.ratio
-    sets = texts.select("line_id", F.array_distinct(_shingles("line", similarity)).alias("own"))
-    entries = sets.selectExpr("line_id", "bigint(size(own)) AS length", "explode_outer(own) AS bucket")
+    sets = _own_shingles(texts, similarity)
+    entries = sets.selectExpr("line_id", "bigint(size(shingles)) AS length", "explode_outer(shingles) AS bucket")
     shared = skew_join(entries, entries.groupBy("bucket").count().where("count > 1"), ["bucket"])
     ordered = shared.groupBy("line_id", "length").agg(F.expr("sort_array(collect_list((count, bucket))).bucket shared"))
     places = ordered.selectExpr("line_id", "length", "bigint(size(shared)) size", "posexplode(shared) AS (at, bucket)")
@@ -280,7 +326,9 @@ def _fuzzy_components(members: DataFrame, places: DataFrame, similarity: LineSim
 def _later_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line that is not the first of its component, once for every row that holds it."""
     lines = _lines(docs.select("doc_id", "text"))
-    signatures = stored(_signatures(lines, similarity))
+    # Parquet writes and reads a column for each band faster than an array.
+    bands = (F.col("buckets")[band].alias(f"band_{band}") for band in range(similarity.bands))
+    signatures = stored(_signatures(lines, similarity).select("line_id", "copies", *bands))
     members = stored(_bucket_members(signatures))
     repeated = signatures.where("copies > 1").selectExpr("line_id", "false AS shares_bucket")
     suspects = repeated.union(members.selectExpr("line_id", "true")).groupBy("line_id")

@@ -6,10 +6,10 @@ from string import ascii_lowercase
 
 import pytest
 
-from ledgermill.llm import jobs, line_dedup
+from ledgermill.llm import jobs, line_dedup, stages
 from ledgermill.llm.line_dedup import LINE_PADDING, LineSimilarity, drop_duplicate_lines, duplicate_lines
 from tests.llm.support import ODD_TEXTS, components_of, corpus, edited, prose, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 def shingles(line: str) -> set:
@@ -63,6 +63,29 @@ def test_signatures_are_exact_without_a_check_for_overflow_in_each_product(spark
     assert signatures.sparkSession is spark and spark.conf.get("spark.sql.ansi.enabled") == "true"
 
 
+def test_no_shingle_is_hashed_by_an_interpreted_function(spark, monkeypatch):
+    plans, materialize = [], stages.materialize
+
+    def note_plan(frame, **how):
+        plans.append(plan_of(frame))
+        return materialize(frame, **how)
+
+    monkeypatch.setattr(stages, "materialize", note_plan)
+    assert duplicate_lines(corpus(spark, ["abcdefghijk", "abcdefghijkl"])).count() == 1
+    hashing = [step for plan in plans for step in plan.splitlines() if "xxhash64(substring" in step]
+    assert hashing and not [step for step in hashing if "lambdafunction" in step or "ObjectHashAggregate" in step]
+
+
+def test_shingle_sets_are_exact_at_every_length_and_only_their_lines_are_shuffled(spark):
+    text = "ab👍" * 6 + prose(4, 30, "el")
+    lines = spark.createDataFrame([(length, text[:length]) for length in range(1, 110)], "line_id long, line string")
+    sets = line_dedup._own_shingles(lines, LineSimilarity())
+    expected = [(length, len(shingles(text[:length]))) for length in range(1, 110)]
+    assert_same_rows(sets.selectExpr("line_id", "size(shingles)"), expected)
+    plan = plan_of(sets)
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") > plan.rindex("Generate")
+
+
 def from_template(count: int, id_chars: int = 8, letters: str = "0123456789") -> list[str]:
     """Made-up notices that differ only in an id."""
     draw = random.Random(count)
