inconsistent_facts: shuffle the amounts once instead of twice

Symptom: The query wrote and read 177 MB of shuffle for 0.02 GB of input.
Evidence: Counting distinct positions took two shuffles, of 86 and 91 MB, and neither combined much, since most facts are shown once.
Fix: Sort each fact's amounts after one shuffle and read its range and positions off that order. A scan of the keys finds hot facts, which keep the aggregate that spreads them over all tasks.
Effect: at 1 GB of input CPU 269 -> 265 s, shuffle 1.97 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.23 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 403 -> 201 MB; at 6 GB of input CPU 1185 -> 872 s, shuffle 11.76 -> 5.35 GB, spill 3.28 -> 0.00 GB, read 1.00 -> 1.35 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 1007 -> 201 MB; with hot keys, at 1 GB of input CPU 282 -> 290 s, shuffle 1.89 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.23 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -1,26 +1,46 @@
 """Checks of tagged figures: within a filing, between a filer's reports, and of what the number rule drops."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.file_names import DATED_REPORT, filer_code
 from ledgermill.functions.numbers import is_close, is_plain_number, number_text
 from ledgermill.functions.positions import distinct_positions, position_word
 from ledgermill.operators.facts import amounts, with_periods
-from ledgermill.operators.skew import lookup_join, skew_join
+from ledgermill.operators.skew import has_hot_key, lookup_join, skew_join
 from ledgermill.schemas import NUMERIC_TAG
 
+FACT = ["file_name", "name", "context_ref", "unit_ref"]
 PERIOD = ["period_start", "period_end"]
 
 
-def inconsistent_facts(elements: DataFrame) -> DataFrame:
-    """The facts that one filing shows with different values for the same concept, context and unit."""
-    identified = amounts(elements).dropna(subset=["name", "context_ref"])
-    spreads = identified.groupBy("file_name", "name", "context_ref", "unit_ref").agg(
+def _spreads_by_sorting(shown: DataFrame) -> DataFrame:
+    """The `occurrences` and range of each fact with several values. It takes one shuffle, and one task for a fact."""
+    in_order = Window.partitionBy(*FACT).orderBy("position")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranged = shown.withColumns({"min_value": F.min("value").over(whole), "max_value": F.max("value").over(whole)})
+    varying = ranged.where(F.col("min_value") < F.col("max_value")).withColumns(
+        {"previous": F.lag("position").over(in_order), "number": F.row_number().over(in_order)}
+    )
+    counted = varying.withColumn("occurrences", F.count(F.nullif("position", "previous")).over(whole))
+    return counted.where(F.col("number") == 1).select(*FACT, "occurrences", "min_value", "max_value")
+
+
+def _spreads_by_aggregating(shown: DataFrame) -> DataFrame:
+    """The `occurrences` and range of each fact. It takes two shuffles, but spreads a fact over all tasks."""
+    return shown.groupBy(*FACT).agg(
         F.count_distinct("position").alias("occurrences"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
+
+
+def inconsistent_facts(elements: DataFrame) -> DataFrame:
+    """The facts that one filing shows with different values for the same concept, context and unit."""
+    identified = elements.where(F.col("tag") == NUMERIC_TAG).dropna(subset=["name", "context_ref"])
+    is_hot = has_hot_key(identified, FACT)
+    hot, others = amounts(identified.where(is_hot)), amounts(identified.where(~is_hot))
+    spreads = _spreads_by_sorting(others).unionByName(_spreads_by_aggregating(hot))
     return spreads.where(~is_close(F.col("min_value"), F.col("max_value")))
 
 

@@ -19,6 +19,12 @@ MIN_TASK_BYTES, MAX_TASK_BYTES = 256 << 10, 16 << 20
 MIN_HOT_SHARE = 0.001
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """True for the keys that hold more of `rows` than a task's even share, and maybe a few others. Scans the keys."""
+    key_hash, share = F.hash(*keys), max(1 / shuffle_width(rows.sparkSession), MIN_HOT_SHARE)
+    return key_hash.isin([value for value, _, _ in frequent_values(rows, key_hash, share, error=share / 4).collect()])
+
+
 def _salted(side: DataFrame, other: DataFrame, keys: Sequence[str], salt: str) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of each hot key of `side` over as many salts as tasks they would fill; repeat `other` for each."""
     key_hash, width = F.hash(*keys), shuffle_width(side.sparkSession)
